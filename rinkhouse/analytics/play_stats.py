@@ -118,14 +118,17 @@ def penalty_kills(plays: DataFrame, games: DataFrame, minutes: int = 2) -> DataF
     penalty's length. However large the game, a penalty is compared with two stretches' seconds.
     """
     length = minutes * 60
-    timed = (
-        plays.withColumns({"team_id": F.col(OWNER), "second": play_seconds()})
-        .where(all_filled("game_id", "team_id", "second"))
-        .withColumn("stretch", F.col("second") - F.pmod("second", F.lit(length)))
-    )
+
+    def timed(wanted: Column) -> DataFrame:
+        return (
+            plays.where(wanted & all_filled("game_id", OWNER))
+            .select(*PLAY_KEY, F.col(OWNER).alias("team_id"), play_seconds().alias("second"))
+            .where(F.isnotnull("second"))
+            .withColumn("stretch", F.col("second") - F.pmod("second", F.lit(length)))
+        )
+
     penalties = (
-        timed.where(is_type("penalty") & (F.col("play_detail_duration") == minutes))
-        .select(*PLAY_KEY, "team_id", "stretch", "second")
+        timed(is_type("penalty") & (F.col("play_detail_duration") == minutes))
         .distinct()
         .groupBy("game_id", "team_id", "stretch", "second")
         .agg(F.count("*").alias("penalties"))
@@ -133,7 +136,7 @@ def penalty_kills(plays: DataFrame, games: DataFrame, minutes: int = 2) -> DataF
     # Some scorer is another team exactly if the least or the greatest of them is.
     goal = F.struct("second", "least_team", "greatest_team")
     nearby_goals = (
-        timed.where(is_type("goal"))
+        timed(is_type("goal"))
         .groupBy("game_id", "stretch", "second")
         .agg(F.min("team_id").alias("least_team"), F.max("team_id").alias("greatest_team"))
         .withColumn("stretch", F.explode(F.array("stretch", F.col("stretch") - length)))

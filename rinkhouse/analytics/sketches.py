@@ -19,11 +19,13 @@ def column_profile(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("filled_rows"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("approx_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias("approx_distinct"),
         )
         for name in rows.columns
     )
-    totals = rows.agg(F.count("*").alias("rows"), F.array(*profiles).alias("profiles"))
+    # Hashing first admits every type, and the empty string, which the sketch would skip.
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns)
+    totals = rows.select(*hashes).agg(F.count("*").alias("rows"), F.array(*profiles).alias("profiles"))
     return totals.select("rows", F.inline("profiles")).select(
         "column_name",
         "filled_rows",
@@ -43,7 +45,7 @@ def distinct_players(roster: DataFrame, games: DataFrame) -> DataFrame:
         roster.join(games.select("game_id", "season_id"), "game_id")
         .where(all_filled("season_id", "team_id", "player_id"))
         .groupBy("season_id", "team_id")
-        .agg(F.count("*").alias("rows"), _distinct_sketch("player_id").alias("players"))
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("player_id", SKETCH_BITS).alias("players"))
         .rollup("season_id", "team_id")
         .agg(
             grain.alias("grain"),
@@ -70,8 +72,3 @@ def goal_time_quantiles(plays: DataFrame) -> DataFrame:
             *(quantiles[index].alias(f"p{p}_seconds") for index, p in enumerate(percents)),
         )
     )
-
-
-def _distinct_sketch(column: str) -> Column:
-    # Hashing first admits every type, and the empty string, which the sketch would skip.
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)

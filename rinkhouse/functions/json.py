@@ -73,6 +73,8 @@ class Json:
 
     def read(self, spark_type: str) -> Column:
         """The value under Spark's own lenient cast, which also takes nested types."""
+        if (self.path, spark_type) == ("$", "variant"):
+            return F.col(self.variant) if isinstance(self.variant, str) else self.variant
         return F.try_variant_get(self.variant, self.path, spark_type)
 
     def cast(self, data_type: str) -> Column:
@@ -112,15 +114,15 @@ class Json:
         """An object's keys in code point order; null for anything else."""
         return F.sort_array(F.map_keys(self.read(KEYS_ONLY)))
 
-    def json_type(self) -> Column:
-        """One of object, array, string, number, boolean and null; SQL null for no value."""
-        scalar = F.schema_of_variant(self.read("variant"))
-        return (
-            F.when(self.read(UNREAD).isNotNull(), "object")
-            .when(self.length().isNotNull(), "array")
-            .when(scalar == "BIGINT", "number")
-            .when(scalar == "STRING", "string")
-            .when(scalar == "BOOLEAN", "boolean")
-            .when(scalar == "VOID", "null")
-            .when(scalar.isNotNull(), "number")
-        )
+    def spark_type(self) -> Column:
+        """Spark's name for the value's type, such as BIGINT, DECIMAL(3,1), VOID or OBJECT."""
+        return F.substring_index(F.schema_of_variant(self.read("variant")), "<", 1)
+
+
+def json_type(spark_type: Column) -> Column:
+    """A `Json.spark_type` as object, array, string, number, boolean or null."""
+    return (
+        F.when(spark_type.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(spark_type))
+        .when(spark_type == "VOID", "null")
+        .when(spark_type.isNotNull(), "number")
+    )

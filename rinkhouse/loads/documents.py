@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.json import Json
-from rinkhouse.operators.rows import first_per_key
+from rinkhouse.functions.json import UNREAD, Json
+from rinkhouse.operators.rows import first_per_key, select_once
 from rinkhouse.operators.shred import parse
 from rinkhouse.schemas import DOCUMENT_ID, DOCUMENT_TEXT, PLAYS_KEY
 from rinkhouse.session import concurrently
@@ -42,20 +42,29 @@ def split_batches(batches: DataFrame) -> DataFrame:
     A batch that is no JSON array gives one row with the whole text and no ``element_index``.
     """
     parsed, batch = parse(batches, DOCUMENT_TEXT)
-    unusable_text = F.when(batch.length().isNull(), F.coalesce(DOCUMENT_TEXT, F.lit("")))
-    exploded = F.posexplode_outer(batch.elements()).alias("element_index", "element")
-    element = Json("element")
+    summaries = batch.read(f"array<struct<id:variant,{PLAYS_KEY}:array<{UNREAD}>>>")
+    # Cutting the text keeps each document's key order, and is far cheaper than printing a variant.
+    elements = F.arrays_zip(
+        summaries.alias("summary"), F.from_json(DOCUMENT_TEXT, "array<string>").alias("text")
+    )
+    origin = ("batch_id", "retrieve_dtm")
+    is_unusable = F.isnull("elements")
+    play_count = F.coalesce(F.array_size(f"element.summary.{PLAYS_KEY}"), F.lit(0))
     return (
-        parsed.withColumn("unusable_text", unusable_text)
-        .select("batch_id", "retrieve_dtm", "unusable_text", exploded)
-        .where(F.isnotnull("element_index") | F.isnotnull("unusable_text"))
+        select_once(parsed, *origin, DOCUMENT_TEXT, elements.alias("elements"))
+        .where(is_unusable | (F.array_size("elements") > 0))
+        .select(
+            *origin,
+            F.when(is_unusable, F.col(DOCUMENT_TEXT)).alias("unusable_text"),
+            F.posexplode_outer("elements").alias("element_index", "element"),
+        )
         .select(
-            DOCUMENT_ID.read(element),
+            Json("element.summary.id").cast("bigint").alias("game_id"),
             "batch_id",
             "element_index",
             "retrieve_dtm",
-            element[PLAYS_KEY].count().alias("play_count"),
-            F.coalesce("unusable_text", F.to_json("element")).alias(DOCUMENT_TEXT),
+            play_count.cast("bigint").alias("play_count"),
+            F.coalesce("unusable_text", "element.text").alias(DOCUMENT_TEXT),
         )
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rinkhouse.functions.conditions import any_filled
 from rinkhouse.functions.ordering import latest_first, nulls_last
 from rinkhouse.functions.times import timestamp, utc_now
+from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.shred import Field, parse, shred
 from rinkhouse.schemas import (
     DOCUMENT_FIELDS,
@@ -90,31 +91,35 @@ def update_plays(warehouse: Warehouse, as_of: datetime | None = None) -> DataFra
 def latest_revisions(plays: DataFrame) -> DataFrame:
     """One whole row per play of a game, the latest retrieved, with its number of ``copies``.
 
-    Ties go to the least row, so the choice does not depend on input order.
+    Ties go to the least row, so the choice does not depend on input order. Few plays repeat, so a
+    count of key hashes finds them first and only their rows are compared.
     """
+    keyed = plays.where(F.isnotnull("game_id")).withColumn("key_hash", F.xxhash64(*PLAY_KEY))
+    repeats = keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash")
+    repeats = materialize(repeats, "repeated-plays")
+    singles = keyed.join(repeats, "key_hash", "left_anti").withColumn("copies", F.lit(1))
+
     rest = [name for name in plays.columns if name not in PLAY_KEY]
     preference = F.struct(latest_first("create_dtm"), nulls_last(*rest).alias("row"))
-    return (
-        plays.where(F.isnotnull("game_id"))
+    chosen = (
+        keyed.join(repeats, "key_hash", "left_semi")
         .groupBy(*PLAY_KEY)
         .agg(F.min(preference).alias("kept"), F.count("*").alias("copies"))
         .select(*PLAY_KEY, "kept.row.*", "copies")
-        .selectExpr(*plays.columns, "copies")
     )
+    return union_all(part.selectExpr(*plays.columns, "copies") for part in (singles, chosen))
 
 
 def compact_plays(warehouse: Warehouse) -> DataFrame:
-    """Replace the play table with its `latest_revisions`; rows without a game go to quarantine."""
+    """Replace the play table with its `latest_revisions` and return them.
+
+    Rows without a game go to quarantine. ``copies`` is written too, but is not a declared column.
+    """
     table = warehouse.table("play_by_play")
     plays = table.read()
-    homeless = plays.where(F.isnull("game_id"))
-    revisions, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(latest_revisions(plays), "plays"),
-        lambda: warehouse.quarantine("play_by_play").append(homeless, table.version()),
-    )
-    table.replace(revisions)
-    return revisions
+    warehouse.quarantine("play_by_play").append(plays.where(F.isnull("game_id")), table.version())
+    with_copies = warehouse.table("play_by_play", table.columns | {"copies": "bigint"})
+    return with_copies.replace(latest_revisions(plays))
 
 
 def _shred_documents(

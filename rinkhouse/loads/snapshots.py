@@ -4,6 +4,7 @@ A response is *usable* if its body is an object whose ``data`` is an array; that
 A *snapshot* is all pages of one feed that share a retrieval time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.json import Json
-from rinkhouse.functions.times import timestamp
+from rinkhouse.functions.times import timestamp, utc_now
 from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.shred import Field, parse, shred
 from rinkhouse.operators.upsert import unambiguous
@@ -19,7 +20,8 @@ from rinkhouse.schemas import GAME_FIELDS, SEASON_FIELDS, TABLES, TEAM_FIELDS
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
 from rinkhouse.sources.landing import read_landed
-from rinkhouse.sources.tables import conform
+from rinkhouse.sources.tables import conform, local_rows
+from rinkhouse.sources.transports import Transport
 from rinkhouse.warehouse import Warehouse
 
 RECENT_RETRIEVALS = 2
@@ -46,6 +48,18 @@ SEASONS = Feed("seasons", "season_feed", "staged_seasons", SEASON_FIELDS)
 FEEDS = (GAMES, TEAMS, SEASONS)
 
 
+def retrieve_feed(
+    warehouse: Warehouse, feed: Feed, page_urls: Sequence[str], transport: Transport
+) -> DataFrame:
+    """Request the feed's pages and land whatever comes back under one retrieval time."""
+    table = warehouse.table(feed.responses).create_if_absent()
+    last_id = table.read().agg(F.max("response_id")).first()[0] or 0
+    requests = [(number, url, 1) for number, url in enumerate(page_urls, last_id + 1)]
+    columns = {"response_id": "bigint", "url": "string", "attempt": "int"}
+    replies = transport.send(local_rows(warehouse.spark, requests, columns))
+    return table.append(replies.withColumn("retrieve_dtm", timestamp(utc_now())))
+
+
 def open_responses(responses: DataFrame) -> DataFrame:
     """Add each response's page as ``elements`` and its ``element_count``, null if unusable."""
     parsed, body = parse(responses, "body")

@@ -1,8 +1,9 @@
 """Iterative graph algorithms as joins. State is stored between steps, which also cuts lineage."""
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,10 @@ from rinkhouse.operators.rows import union_all
 from rinkhouse.sources.folders import materialize
 
 STEPS_PER_CHECK = 6
+EXTRAPOLATIONS = 6
+"""Extrapolating about halves the steps. Plain steps, which cannot stall, take over after these."""
+
+_RECENT_RANKS = ("rank", "rank_before_1", "rank_before_2", "rank_before_3")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
@@ -23,24 +28,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and less than 1.")
     links = materialize(_links(edges, damping), "links")
-    is_self = F.col("source") == F.col("node")
     ranks = links.select("node").distinct().withColumn("rank", F.lit(1.0))
-    while True:
+    moves = [F.col(newer) - F.col(older) for newer, older in pairwise(_RECENT_RANKS)]
+    products = F.array(*(F.array(*(F.sum(one * other) for other in moves)) for one in moves))
+    for check in count(1):
         for _ in range(STEPS_PER_CHECK):
-            sources = ranks.select(F.col("node").alias("source"), "rank")
-            ranks = (
-                links.join(sources.hint("merge"), "source")
-                .groupBy("node")
-                .agg(
-                    (1 + F.sum(F.col("share") * F.col("rank"))).alias("rank"),
-                    F.max(F.when(is_self, F.col("rank"))).alias("before"),
-                )
-            )
+            ranks = _step(links, ranks)
         ranks = materialize(ranks, "ranks")
-        move = F.col("rank") - F.col("before")
-        low, high, total = ranks.agg(F.min(move), F.max(move), F.sum("rank")).first()
+        low, high, total, gram = ranks.agg(
+            F.min(moves[0]), F.max(moves[0]), F.sum("rank"), products
+        ).first()
         if total is None or high - low <= tolerance * (1 - high):
             return ranks.select("node", (F.col("rank") / (total or 1)).alias("rank"))
+        if check <= EXTRAPOLATIONS:
+            ranks = _extrapolated(ranks, np.array(gram))
 
 
 def distances(members: DataFrame, node: str, group: Sequence[str], origin: Column) -> DataFrame:
@@ -61,6 +62,30 @@ def distances(members: DataFrame, node: str, group: Sequence[str], origin: Colum
         levels.append(materialize(new.withColumn("distance", F.lit(distance)), "reached"))
 
 
+def _step(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One step's ranks, with the ranks before it moved back by one column."""
+    is_self = F.col("source") == F.col("node")
+    earlier = (
+        F.max(F.when(is_self, F.col(newer))).alias(older)
+        for newer, older in zip(ranks.columns[1:], _RECENT_RANKS[1:])
+    )
+    # The ranks are already partitioned by node, so a merge join needs one shuffle per step.
+    return (
+        links.join(ranks.withColumnRenamed("node", "source").hint("merge"), "source")
+        .groupBy("node")
+        .agg((1 + F.sum(F.col("share") * F.col("rank"))).alias("rank"), *earlier)
+    )
+
+
+def _extrapolated(ranks: DataFrame, gram: np.ndarray) -> DataFrame:
+    """The mix of the recent ranks whose moves cancel best, given the moves' inner products."""
+    ridge = 1e-12 * np.trace(gram) * np.eye(len(gram))
+    weights = np.linalg.solve(gram + ridge, np.ones(len(gram)))
+    shares = (weights / weights.sum()).tolist()
+    mix = sum(share * F.col(name) for share, name in zip(shares, _RECENT_RANKS))
+    return ranks.select("node", mix.alias("rank"))
+
+
 def _links(edges: DataFrame, damping: float) -> DataFrame:
     """The damped ``share`` of each source's rank that flows to each node.
 

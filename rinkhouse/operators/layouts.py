@@ -2,7 +2,7 @@
 
 The root and the elements of every array, at any depth, each get a table. Every scalar that can be
 reached from there through objects alone gets a column. A layout only ever grows: a column keeps its
-name and type, and a later value that does not fit is kept as JSON text in the ``rescued`` map.
+name and type, and a later value that does not fit is kept as text in the ``rescued`` map.
 """
 
 import re
@@ -45,7 +45,7 @@ def derive_layouts(
 ) -> list[Layout]:
     """The ``known`` layouts, extended by the arrays and scalars that are new in these rows."""
     layouts = {old.steps: Layout(old.name, old.steps, dict(old.columns)) for old in known}
-    for steps, kinds in _kinds_by_path(rows, root, key).items():
+    for steps, kinds in sorted(_kinds_by_path(rows, root, key).items(), key=_naming_order):
         depth = max((place + 1 for place, step in enumerate(steps) if step is None), default=0)
         outer, inner = steps[:depth], steps[depth:]
         if outer not in layouts:
@@ -69,40 +69,65 @@ def shred_by_layout(rows: DataFrame, root: Json, key: str, layout: Layout) -> Da
         else:
             value = value[step]
 
-    typed, misfits = {}, []
+    # Casting all columns of a type in one array keeps the generated code small for wide tables.
+    by_type: dict[str, dict[str, Column]] = defaultdict(dict)
     for steps, (name, data_type) in layout.columns.items():
-        raw = value.at(steps)
-        typed[name] = _cast_exactly(raw, data_type)
-        misfits += [F.lit(name), F.when(F.isnull(name) & raw.is_filled(), raw.text())]
-    rescued = F.map_filter("rescued", lambda _, text: text.isNotNull())
-    return (
-        rows.withColumns(typed)
-        .withColumn("rescued", F.create_map(*misfits).cast("map<string,string>"))
-        .select(*identity, *typed, rescued.alias("rescued"))
+        by_type[data_type][name] = value.at(steps).read("variant")
+    cells = {f"_{data_type}": _cells(raw, data_type) for data_type, raw in by_type.items()}
+    typed = (
+        F.col(f"_{data_type}")[list(by_type[data_type]).index(name)]["value"].alias(name)
+        for name, data_type in layout.columns.values()
     )
+    misfits = (_misfits(F.col(f"_{data_type}"), list(raw)) for data_type, raw in by_type.items())
+    rescued = F.map_concat(*misfits).alias("rescued")
+    return rows.withColumns(cells).select(*identity, *typed, rescued)
+
+
+def _cells(raw_values: dict[str, Column], data_type: str) -> Column:
+    """For each variant, its cast ``value`` or else the text of the ``misfit``."""
+
+    def cell(raw: Column, value: Column) -> Column:
+        misfit = F.when(value.isNull(), raw.cast("string"))
+        return F.struct(value.alias("value"), misfit.alias("misfit"))
+
+    pairs = F.transform(
+        F.array(*raw_values.values()),
+        lambda raw: F.struct(raw.alias("raw"), _cast_exactly(Json(raw), data_type).alias("value")),
+    )
+    return F.transform(pairs, lambda pair: cell(pair["raw"], pair["value"]))
+
+
+def _misfits(cells: Column, names: list[str]) -> Column:
+    entries = F.arrays_zip(F.lit(names).alias("name"), cells["misfit"].alias("misfit"))
+    return F.map_from_entries(F.filter(entries, lambda entry: entry["misfit"].isNotNull()))
 
 
 def _kinds_by_path(rows: DataFrame, root: Json, key: str) -> dict[Steps, Counter]:
-    totals = count_values(rows, root, key, _kind).groupBy("steps", "kind").sum("occurrences")
+    """How often each path holds each kind of value, named for the column type that fits it."""
+    kind = F.when(F.col("kind").startswith("DECIMAL"), "double").otherwise(F.lower("kind"))
+    values = count_values(rows, root, key, _type_or_time)
+    totals = values.groupBy("steps", kind.alias("kind")).sum("occurrences")
     found = totals.orderBy("steps", "kind").take(MAX_PATHS + 1)
     if len(found) > MAX_PATHS:
         raise ValueError(f"More than {MAX_PATHS} paths: some keys are data, not column names.")
     kinds = defaultdict(Counter)
-    for steps, kind, occurrences in found:
-        kinds[tuple(steps)][kind] = occurrences
+    for steps, name, occurrences in found:
+        kinds[tuple(steps)][name] = occurrences
     return kinds
 
 
-def _kind(value: Json) -> Column:
-    """The JSON type, with numbers and strings narrowed to the column type that would hold them."""
-    json_type = value.json_type()
-    number = F.when(_cast_exactly(value, "bigint").isNotNull(), "bigint").otherwise("double")
-    text = (
-        F.when(value.cast("timestamp_ntz").isNull(), "string")
-        .when(F.length(value.cast("string")) == len("YYYY-MM-DD"), "date")
-        .otherwise("timestamp_ntz")
-    )
-    return F.when(json_type == "number", number).when(json_type == "string", text).otherwise(json_type)
+def _naming_order(path: tuple[Steps, Counter]) -> tuple:
+    """Of keys that want the same name, the commonest gets it, and then the one in lower case."""
+    steps, kinds = path
+    return len(steps), -kinds.total(), "".join(filter(None, steps)).swapcase()
+
+
+def _type_or_time(value: Json) -> Column:
+    """The value's Spark type, except that text which spells a date or a timestamp counts as one."""
+    text = value.cast("string")
+    is_time = (value.spark_type() == "STRING") & value.cast("timestamp_ntz").isNotNull()
+    time_type = F.when(F.length(text) == len("YYYY-MM-DD"), "DATE").otherwise("TIMESTAMP_NTZ")
+    return F.when(is_time, time_type).otherwise(value.spark_type())
 
 
 def _column_type(kinds: Counter) -> str | None:
@@ -115,7 +140,8 @@ def _column_type(kinds: Counter) -> str | None:
 def _cast_exactly(value: Json, data_type: str) -> Column:
     """A cast that neither drops a fraction nor reads a number as a boolean."""
     if data_type == "bigint":
-        return F.when(value.read("double") % 1 == 0, value.cast("bigint"))
+        is_plain, is_whole = value.spark_type() == "BIGINT", value.read("double") % 1 == 0
+        return F.when(is_plain, value.read("bigint")).when(is_whole, value.cast("bigint"))
     if data_type == "boolean":
         return F.when(value.cast("string").isin("true", "false"), value.cast("boolean"))
     return value.cast(data_type)

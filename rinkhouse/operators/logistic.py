@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +13,9 @@ PRIOR_WEIGHT = 0.5
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
     """Learn from rows with a ``weight``; return the chance of label 1 in terms of ``features``.
 
-    Coefficients have a standard normal prior, and half an example of each label is added, so that
-    little data, a single class or no data at all still gives a cautious answer.
+    Standardised coefficients have a unit normal prior, and half an example of each label is added,
+    so that little data, a single class or no data at all still gives a cautious answer.
+    ``examples`` is read three times; store it first if it is costly to compute.
     """
     values = F.array(*(feature.cast("double") for feature in features))
     prior = examples.sparkSession.range(2, numPartitions=1).select(
@@ -24,14 +25,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: str) ->
         examples.select(values.alias("features"), F.col(label).alias("label"), "weight")
         .union(prior)
         .withColumn("features", array_to_vector("features"))
-        .persist()
     )
-    try:
-        total_weight = training.agg(F.sum("weight")).first()[0]
-        model = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=1 / total_weight, tol=1e-4
-        ).fit(training)
-    finally:
-        training.unpersist()
+    total_weight = training.agg(F.sum("weight")).first()[0]
+    model = LogisticRegression(weightCol="weight", regParam=1 / total_weight).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.json import Json
+from rinkhouse.functions.json import KEYS_ONLY, Json
 from rinkhouse.operators.rows import union_all
 from rinkhouse.sources.folders import materialize
 
-LEVELS_PER_PASS = 7
+KEYS_PER_PASS = 4
+"""How many nested objects one pass opens, each of which may be followed by an array."""
 
 
 def key_positions(rows: DataFrame, objects: Json) -> DataFrame:
@@ -27,35 +28,28 @@ def key_positions(rows: DataFrame, objects: Json) -> DataFrame:
 
 
 def count_values(
-    rows: DataFrame, root: Json, per: str, classify: Callable[[Json], Column] = Json.json_type
+    rows: DataFrame, root: Json, per: str, classify: Callable[[Json], Column] = Json.spark_type
 ) -> DataFrame:
     """Count the values at any depth, by the column ``per``, their ``steps`` and their ``kind``.
 
-    ``steps`` lists the keys that lead to a value, with null for "an element". ``classify`` gives
-    the kind, and must call containers object and array. One pass over the data opens several
-    levels; only containers still closed after it are stored for another, so a group may come in
-    more than one row.
+    ``steps`` lists the keys that lead to a value, with null for "an element". The kind is OBJECT,
+    ARRAY or what ``classify`` says of a scalar. One pass over the data opens several levels; only
+    containers still closed after it are stored for another, so a group may come in several rows.
     """
     values = rows.where(root.is_readable()).select(
         per,
         F.array().cast("array<string>").alias("steps"),
-        F.lit(None).cast("string").alias("kind"),
         root.read("variant").alias("value"),
         F.lit(1).alias("occurrences"),
     )
     passes = []
     while True:
-        for _ in range(LEVELS_PER_PASS):
-            values = _open_level(values, per, classify)
-        counted = values.groupBy(per, "steps", "kind", F.to_json("value").alias("closed")).agg(
-            F.sum("occurrences").alias("occurrences")
-        )
-        counted = materialize(counted, "json-values")
-        passes.append(counted.where(F.isnull("closed")).drop("closed"))
-        closed = counted.where(F.isnotnull("closed"))
+        ends = materialize(_count_ends(values, per, classify), "json-values")
+        passes.append(_with_containers(ends, per))
+        closed = ends.where(F.isnotnull("closed"))
         if closed.isEmpty():
             return union_all(passes)
-        values = closed.withColumn("value", F.parse_json("closed"))
+        values = closed.select(per, "steps", F.parse_json("closed").alias("value"), "occurrences")
 
 
 def spelled_path(steps: Column | str) -> Column:
@@ -64,21 +58,48 @@ def spelled_path(steps: Column | str) -> Column:
     return F.concat(F.lit("$"), F.array_join(parts, ""))
 
 
-def _open_level(values: DataFrame, per: str, classify: Callable[[Json], Column]) -> DataFrame:
-    """Give each pending value its kind, and add its children as the next pending values."""
-    value = Json("value")
+def _count_ends(values: DataFrame, per: str, classify: Callable[[Json], Column]) -> DataFrame:
+    """Descend as far as one pass goes and count the values at which the descents end.
 
-    def row(steps: Column, kind: Column, content: Column) -> Column:
-        return F.struct(steps.alias("steps"), kind.alias("kind"), content.alias("value"))
+    ``entered`` is the number of containers directly above an end that were entered by their first
+    child. Counting those with it counts every container exactly once.
+    """
+    value = Json("value")
+    keys, places = [], []
+    for turn, children in enumerate([value.members(), value.elements()] * KEYS_PER_PASS):
+        place, key = f"place_{turn}", f"key_{turn}"
+        names = (place, "child") if turn % 2 else (place, key, "child")
+        opened = values.select("*", F.posexplode_outer(children).alias(*names))
+        values = opened.withColumn("value", F.coalesce("child", "value")).drop("child")
+        keys.append((F.lit(None).cast("string") if turn % 2 else F.col(key)).alias(key))
+        places.append((F.col(place) == 0).alias(f"is_first_{turn}"))
+
+    is_closed = F.coalesce(value.length(), F.size(value.read(KEYS_ONLY))) > 0
+    closed = F.when(is_closed, F.col("value").cast("string")).alias("closed")
+    kind = F.when(~F.coalesce(is_closed, F.lit(False)), classify(value)).alias("kind")
+    ends = values.groupBy(per, "steps", *keys, *places, kind, closed).agg(
+        F.sum("occurrences").alias("occurrences")
+    )
+    turns = (F.expr(f"struct(key_{n} AS key, is_first_{n} AS is_first)") for n in range(len(keys)))
+    taken = F.filter(F.array(*turns), lambda turn: turn["is_first"].isNotNull())
+    firsts = F.array_append(F.reverse("taken.is_first"), False)
+    return ends.withColumn("taken", taken).select(
+        per,
+        F.concat("steps", "taken.key").alias("steps"),
+        (F.array_position(firsts, False) - 1).cast("int").alias("entered"),
+        "kind",
+        "closed",
+        "occurrences",
+    )
 
-    def child(key: Column, content: Column) -> Column:
-        return row(F.array_append("steps", key), no_text, content)
 
-    no_text, no_value = F.lit(None).cast("string"), F.lit(None).cast("variant")
-    itself = row(F.col("steps"), F.coalesce("kind", classify(value)), no_value)
-    children = F.coalesce(
-        F.transform(F.map_entries(value.members()), lambda m: child(m["key"], m["value"])),
-        F.transform(value.elements(), lambda element: child(no_text, element)),
-        F.array(),
+def _with_containers(ends: DataFrame, per: str) -> DataFrame:
+    """The finished ends, and the containers that they entered."""
+    depth = F.size("steps") - F.col("up")
+    container = F.when(F.get("steps", depth).isNull(), "ARRAY").otherwise("OBJECT")
+    kind = F.when(F.col("up") > 0, container).otherwise(F.col("kind"))
+    return (
+        ends.withColumn("up", F.explode(F.sequence(F.lit(0), "entered")))
+        .select(per, F.slice("steps", 1, depth).alias("steps"), kind.alias("kind"), "occurrences")
+        .where(F.isnotnull("kind"))
     )
-    return values.select(per, "occurrences", F.inline(F.array_append(children, itself)))

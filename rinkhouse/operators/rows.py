@@ -15,6 +15,23 @@ COPIES_PER_BLOCK = 100_000
 _ROW_BITS = 33
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generated column, for use on its own in ``withColumn``.
+
+    Spark pushes a filter below a projection by repeating the projection's expressions in it, which
+    repeats their cost. It pushes nothing below the generator of a column that the filter reads.
+    """
+    return F.explode(F.array(value))
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """A ``select`` whose columns are `computed_once`, also ahead of an explode.
+
+    Generated code would otherwise compute a parent's columns again for each of its elements.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda whole, part: whole.unionByName(part, allowMissingColumns=True), parts)

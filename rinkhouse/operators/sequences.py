@@ -14,12 +14,12 @@ copies first where there may be very many.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import flag
 from rinkhouse.functions.ordering import nulls_last
-from rinkhouse.operators.shred import computed_once
+from rinkhouse.operators.rows import computed_once, union_all
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 2**16 - 1
@@ -39,108 +39,102 @@ def with_previous(
     Only a key's first row gets ``default``; a null previous value stays null. Ties in ``order``
     are broken by ``columns``.
     """
-    order = _extended(order, columns)
-    window = _slice_window(keys, order)
-    previous = {f"previous_{name}": _previous(name, default, window) for name in columns}
-    return _sliced(rows, keys, order).withColumns(previous).drop("_slice", "_cut")
+    slices = _Slices(rows, keys, [*order, *columns])
+    previous = (slices.previous(name, default).alias(f"previous_{name}") for name in columns)
+    return slices.rows.select(*rows.columns, *previous)
 
 
 def with_latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
     """Add ``latest_COLUMN``: the key's last non-null value up to and including this row."""
-    order = _extended(order, [column])
-    placed_value = F.when(F.isnotnull(column), nulls_last(*order))
-    sliced = _sliced(rows, keys, order).withColumn("_value", placed_value)
-    latest = F.coalesce(
-        F.last(column, ignorenulls=True).over(_so_far(keys, order)), F.col("_carried")[column]
-    )
-    return _with_carried(sliced, keys, F.max).select(
-        *rows.columns, latest.alias(f"latest_{column}")
-    )
+    slices = _Slices(rows, keys, [*order, column])
+    filled = slices.rows.where(F.isnotnull(column)).withColumn("_value", slices.place)
+    within_slice = F.last(column, ignorenulls=True).over(slices.so_far)
+    latest = F.coalesce(within_slice, F.col("_carried")[column]).alias(f"latest_{column}")
+    return slices.with_carried(slices.rows, filled, F.max).select(*rows.columns, latest)
 
 
 def with_run_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
     """Add ``run_number``, which counts a key's unbroken runs of one value from 1."""
-    order = _extended(order, [column])
-    window = _slice_window(keys, order)
-    changed = ~_previous(column, F.col(column), window).eqNullSafe(F.col(column))
-    sliced = _sliced(rows, keys, order).withColumn("_value", flag(changed))
-    changes = F.sum("_value").over(_so_far(keys, order)) + F.coalesce("_carried", F.lit(0))
-    return _with_carried(sliced, keys, F.sum).select(
-        *rows.columns, (changes + 1).alias("run_number")
-    )
+    slices = _Slices(rows, keys, [*order, column])
+    changed = ~slices.previous(column, F.col(column)).eqNullSafe(F.col(column))
+    flagged = slices.rows.withColumn("_value", flag(changed))
+    changes = F.sum("_value").over(slices.so_far) + F.coalesce("_carried", F.lit(0))
+    run_number = (changes + 1).alias("run_number")
+    return slices.with_carried(flagged, flagged, F.sum).select(*rows.columns, run_number)
 
 
-def _extended(order: Sequence[str], columns: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys([*order, *columns]))
+class _Slices:
+    """Sequences divided at their cuts.
 
-
-def _slice_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_slice").orderBy(*map(F.asc_nulls_last, order))
-
-
-def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return _slice_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _previous(column: str, default: object, window: WindowSpec) -> Column:
-    return (
-        F.when(F.row_number().over(window) > 1, F.lag(column).over(window))
-        .when(F.isnotnull("_cut"), F.col("_cut")[column])
-        .otherwise(default)
-    )
-
-
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """At most ``count`` rows' places, as one sorted array per key.
-
-    The pick depends on the rows' values alone, so a retried task makes the same one.
-    """
-    ticket = F.xxhash64(*keys, *order)
-    entry = F.struct(ticket, *keys, nulls_last(*order).alias("_place"))
-    return (
-        rows.where(F.pmod(ticket, F.lit(MIN_ROWS_PER_CUT)) == 0)
-        .groupBy(F.pmod(F.hash(ticket), F.lit(count)))
-        .agg(F.min(entry).alias("winner"))
-        .select("winner.*")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    )
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, the number of cuts before the row, and ``_cut``, the last of them.
-
-    Both are null for a key without cuts.
+    ``rows`` has two more columns: ``_slice``, the number of its key's cuts before the row, and
+    ``_cut``, the place of the last of them. Both are null for a key without cuts.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(partitions * CUTS_PER_PARTITION - 1, MAX_CUTS)
-    searched = rows.join(F.broadcast(_cuts(rows, keys, order, count)), list(keys), "left")
-    searched = searched.withColumns({"_place": nulls_last(*order), "_slice": F.lit(0)})
-    # A binary search, one projection per step. Array lambdas would leave generated code, and the
-    # cuts would then be copied into every row.
-    for step in (2**bit for bit in reversed(range(count.bit_length()))):
-        is_past = F.try_element_at("_cuts", F.col("_slice") + step) < F.col("_place")
-        searched = searched.withColumn("_slice", F.col("_slice") + flag(is_past) * step)
-    return (
-        searched.withColumn("_slice", computed_once(F.when(F.isnotnull("_cuts"), F.col("_slice"))))
-        .withColumn("_cut", F.get("_cuts", F.col("_slice") - 1))
-        .select(*rows.columns, "_slice", "_cut")
-    )
-
-
-def _with_carried(
-    sliced: DataFrame, keys: Sequence[str], total: Callable[[str], Column]
-) -> DataFrame:
-    """Add ``_carried``: the ``total`` of ``_value`` over the key's earlier slices."""
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.where(F.isnotnull("_slice"))
-        .groupBy(*keys, "_slice")
-        .agg(total("_value").alias("_value"))
-        .select(*keys, "_slice", total("_value").over(earlier).alias("_carried"))
-    )
-    return sliced.join(F.broadcast(carried), [*keys, "_slice"], "left")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys, self.order = list(keys), list(dict.fromkeys(order))
+        self.place = nulls_last(*self.order)
+        self.window = Window.partitionBy(*keys, "_slice").orderBy(*map(F.asc_nulls_last, self.order))
+        self.so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._max_cuts = min(partitions * CUTS_PER_PARTITION - 1, MAX_CUTS)
+        self._cuts = self._pick_cuts(rows)
+        self.rows = self._assign(rows)
+
+    def previous(self, column: str, default: object) -> Column:
+        """An order column's value on the preceding row of the whole sequence."""
+        return (
+            F.when(F.row_number().over(self.window) > 1, F.lag(column).over(self.window))
+            .when(F.isnotnull("_cut"), F.col("_cut")[column])
+            .otherwise(default)
+        )
+
+    def with_carried(
+        self, rows: DataFrame, values: DataFrame, total: Callable[[str], Column]
+    ) -> DataFrame:
+        """Add ``_carried`` to sliced rows: the ``total`` of ``_value`` in all earlier slices."""
+        every_slice = self._cuts.select(
+            *self.keys, F.explode(F.sequence(F.lit(1), F.size("_cuts"))).alias("_slice")
+        )
+        by_slice = Window.partitionBy(self.keys).orderBy("_slice")
+        earlier = total("_value").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
+        carried = (
+            union_all([values.where(F.isnotnull("_slice")), every_slice])
+            .groupBy(*self.keys, "_slice")
+            .agg(total("_value").alias("_value"))
+            .select(*self.keys, "_slice", earlier.alias("_carried"))
+        )
+        return rows.join(F.broadcast(carried), [*self.keys, "_slice"], "left")
+
+    def _pick_cuts(self, rows: DataFrame) -> DataFrame:
+        """One row's place per hash bucket, gathered into a sorted array per key.
+
+        The pick depends on the rows' values alone, so a retried task makes the same one.
+        """
+        ticket = F.xxhash64(*self.keys, *self.order)
+        return (
+            rows.where(F.pmod(ticket, F.lit(MIN_ROWS_PER_CUT)) == 0)
+            .groupBy(F.pmod(F.hash(ticket), F.lit(self._max_cuts)))
+            .agg(F.min(F.struct(ticket, *self.keys, self.place.alias("_place"))).alias("winner"))
+            .select("winner.*")
+            .groupBy(self.keys)
+            .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        )
+
+    def _assign(self, rows: DataFrame) -> DataFrame:
+        searched = rows.join(F.broadcast(self._cuts), self.keys, "left")
+        searched = searched.withColumns({"_place": self.place, "_slice": F.lit(0)})
+        passed = F.col("_slice")
+        # A binary search, one projection per step. Array lambdas would leave generated code, and
+        # the cuts would then be copied into every row.
+        for step in (2**bit for bit in reversed(range(self._max_cuts.bit_length()))):
+            is_past = F.try_element_at("_cuts", passed + step) < F.col("_place")
+            searched = searched.withColumn("_slice", passed + flag(is_past) * step)
+        return (
+            searched.withColumn("_slice", computed_once(F.when(F.isnotnull("_cuts"), passed)))
+            .withColumn("_cut", F.get("_cuts", passed - 1))
+            .select(*rows.columns, "_slice", "_cut")
+        )

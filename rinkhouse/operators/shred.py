@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.json import Json, from_raw, raw_type
+from rinkhouse.operators.rows import computed_once, select_once
 
 _END_OF_TEXT = "end of text 5f0c2a71"
 
@@ -34,15 +35,6 @@ class Field:
         return value.alias(self.column)
 
 
-def computed_once(value: Column) -> Column:
-    """The value as a generated column, for use on its own in ``withColumn``.
-
-    Spark pushes a filter below a projection by repeating the projection's expressions in it, which
-    repeats their cost. It pushes nothing below the generator of a column that the filter reads.
-    """
-    return F.explode(F.array(value))
-
-
 def parse(rows: DataFrame, text_column: str) -> tuple[DataFrame, Json]:
     """Parse a text column once; return the rows and a handle on each row's value.
 
@@ -80,11 +72,9 @@ def shred(
     # One cast of the whole array is about twice as fast as looking up each path in each element,
     # but it cannot tell an uncastable value from a missing one.
     element_type = "variant" if strict else _struct_type(fields)
-    parents = rows.select(*keep, array.read(f"array<{element_type}>").alias("_elements"))
+    parents = select_once(rows, *keep, array.read(f"array<{element_type}>").alias("_elements"))
     kept = parents.columns[:-1]
-    # For an inner explode Spark would repeat the cast twice more, to filter out empty arrays.
-    exploded = F.posexplode_outer("_elements").alias("_index", "_element")
-    elements = parents.select(*kept, exploded).where(F.isnotnull("_index"))
+    elements = parents.select(*kept, F.explode("_elements").alias("_element"))
     if strict:
         values = [field.read(Json("_element"), strict) for field in fields]
     else:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import all_filled
-from rinkhouse.operators.shred import computed_once
+from rinkhouse.operators.rows import computed_once
 
 Settled = Callable[[Column, Column], Column]
 """Given a stored and an incoming row as structs, whether the stored one stays untouched."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.json import KEYS_ONLY, Json
+from rinkhouse.functions.json import KEYS_ONLY, Json, json_type
 from rinkhouse.operators.profile import count_values, key_positions, spelled_path
 from rinkhouse.operators.rows import one_row_each, union_all
 from rinkhouse.operators.shred import Field, parse, shred
@@ -61,7 +61,7 @@ def path_census(documents: DataFrame) -> DataFrame:
     parsed, document = parse(documents, DOCUMENT_TEXT)
     return (
         count_values(parsed, document, per="document_id")
-        .groupBy(spelled_path("steps").alias("path"), F.col("kind").alias("json_type"))
+        .groupBy(spelled_path("steps").alias("path"), json_type(F.col("kind")).alias("json_type"))
         .agg(
             F.sum("occurrences").alias("occurrences"),
             F.count_distinct("document_id").alias("document_count"),

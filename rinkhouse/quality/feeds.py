@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.json import Json
+from rinkhouse.functions.json import Json, json_type
 from rinkhouse.loads.snapshots import Feed, open_responses, typed_rows, usable_pages
 from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.shred import flatten
@@ -15,12 +15,12 @@ def raw_elements(responses: DataFrame, feed: Feed) -> DataFrame:
     """Every element of every page with its place, its JSON type, its id and its JSON text."""
     pages = usable_pages(responses)
     elements, element = flatten(pages, Json("elements"), ["response_id", "retrieve_dtm"])
-    return elements.select(
+    return elements.withColumn("spark_type", element.spark_type()).select(
         "response_id",
         "element_index",
         "retrieve_dtm",
         F.concat(F.lit("["), "element_index", F.lit("]")).alias("path"),
-        element.json_type().alias("json_type"),
+        json_type(F.col("spark_type")).alias("json_type"),
         feed.fields[0].read(element),
         element.text().alias("element_json"),
     )

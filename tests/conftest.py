@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # An odd zone with daylight saving shows up any result that depends on the session's.

@@ -5,14 +5,18 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse import Warehouse
 from rinkhouse.schemas import AWAY_SCORE, DOCUMENT_TEXT, HOME_SCORE, RAW_TABLES, TABLES
-from rinkhouse.sources.tables import local_rows
+from rinkhouse.sources.tables import Table, local_rows
 
 SOURCE_TABLES = (*RAW_TABLES, "games", "teams", "seasons", "play_by_play", "game_roster")
 
@@ -78,6 +82,18 @@ def goals(game_id: int | None, *scores: tuple[int | None, int | None]) -> list[d
     ]
 
 
+def walk(value: object, path: str = "$") -> Iterator[tuple[str, str]]:
+    """The path and JSON type of a value and of everything inside it."""
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    yield path, names.get(type(value), "number")
+    if isinstance(value, dict):
+        for key, member in value.items():
+            yield from walk(member, f"{path}.{key}")
+    elif isinstance(value, list):
+        for element in value:
+            yield from walk(element, f"{path}[]")
+
+
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples, sorted with nulls last."""
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
@@ -125,6 +141,27 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(table: str, write: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or after, its nth write to the named table."""
+    writes, real_write = count(1), Table._write
+
+    def stopping_write(self: Table, *arguments: object) -> DataFrame:
+        if not self.path.endswith(f"warehouse/{table}") or next(writes) != write:
+            return real_write(self, *arguments)
+        if after:
+            real_write(self, *arguments)
+        raise Stopped("stopped on purpose")
+
+    with patch.object(Table, "_write", stopping_write):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 def _same_value(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
