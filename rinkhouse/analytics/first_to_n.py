@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rinkhouse.analytics.teams import team_names
 from rinkhouse.functions.conditions import any_filled, flag
 from rinkhouse.functions.rates import percent
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.rows import repeated
 from rinkhouse.operators.sequences import with_previous
 from rinkhouse.schemas import AWAY_SCORE, HOME_SCORE, PLAY_KEY, PLAY_ORDER, SCORES
@@ -33,7 +34,7 @@ def outcomes(games: DataFrame, *keep: str) -> DataFrame:
 
 def plays_with_outcome(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The plays of known games that carry a running score, with who won in the end."""
-    return plays.where(any_filled(*SCORES)).join(outcomes(games), "game_id")
+    return join_lookup(plays.where(any_filled(*SCORES)), outcomes(games), "game_id")
 
 
 def counter_steps(plays: DataFrame, counter: Counter = SCORES) -> DataFrame:
@@ -60,37 +61,43 @@ def with_rises(steps: DataFrame, counter: Counter = SCORES) -> DataFrame:
     return flagged.drop(*(f"previous_{name}" for name in counter))
 
 
-def classify(steps: DataFrame, counter: Counter = SCORES) -> DataFrame:
-    """For steps with an outcome: who scored, which point it was, and whether first and to win."""
+def with_arrivals(steps: DataFrame, counter: Counter = SCORES) -> DataFrame:
+    """`with_rises`, the ``scored_point`` reached and whether it was ``scored_first``."""
     home, away = map(F.col, counter)
+    point = F.when(F.col("visiting_scored") == 1, away).otherwise(home)
+    columns = {"scored_point": point, "scored_first": _for_a_scorer(home > away, away > home)}
+    return with_rises(steps, counter).withColumns(columns)
 
-    def for_a_scorer(home_test: Column, visiting_test: Column) -> Column:
-        by_home = (F.col("home_scored") == 1) & home_test
-        return flag(by_home | (F.col("visiting_scored") == 1) & visiting_test)
-
-    won = for_a_scorer(F.col("home_win") == 1, F.col("visiting_win") == 1)
-    first = for_a_scorer(home > away, away > home)
-    return with_rises(steps, counter).withColumns(
-        {
-            "scored_and_won": won,
-            "scored_point": F.when(F.col("visiting_scored") == 1, away).otherwise(home),
-            "scored_first": first,
-            "scored_first_and_won": won * first,
-        }
-    )
+
+def scored_and_won() -> Column:
+    """For a step with its rises and its game's outcome: whether a side that scored won."""
+    return _for_a_scorer(F.col("home_win") == 1, F.col("visiting_win") == 1)
 
 
 def scoring_events(plays: DataFrame, games: DataFrame) -> DataFrame:
-    """`classify` for every score-bearing play of a known game, repeated rows included."""
-    return classify(counter_steps_with_copies(plays).join(outcomes(games), "game_id"))
+    """All of these flags for every score-bearing play of a known game, repeated rows included."""
+    steps = with_arrivals(counter_steps_with_copies(plays))
+    scores = _counter_rows(plays, SCORES)
+    return join_lookup(steps, outcomes(games), "game_id", skewed_like=scores).select(
+        *scores.columns,
+        *OUTCOME,
+        "home_scored",
+        "visiting_scored",
+        scored_and_won().alias("scored_and_won"),
+        "scored_point",
+        "scored_first",
+        (scored_and_won() * F.col("scored_first")).alias("scored_first_and_won"),
+    )
 
 
 def arrivals(
     plays: DataFrame, games: DataFrame, counter: Counter = SCORES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The plays on which a side arrived first, with the game's ``keep`` columns."""
-    steps = counter_steps(plays, counter).join(outcomes(games, *keep), "game_id")
-    return classify(steps, counter).where(F.col("scored_first") == 1)
+    """The plays on which a side arrived first, with ``scored_and_won`` and game columns to keep."""
+    firsts = with_arrivals(counter_steps(plays, counter), counter).where(F.col("scored_first") == 1)
+    counters = _counter_rows(plays, counter)
+    with_outcome = join_lookup(firsts, outcomes(games, *keep), "game_id", skewed_like=counters)
+    return with_outcome.withColumn("scored_and_won", scored_and_won())
 
 
 def win_rates(plays: DataFrame, games: DataFrame, counter: Counter = SCORES) -> DataFrame:
@@ -166,6 +173,11 @@ def _counter_rows(plays: DataFrame, counter: Counter) -> DataFrame:
     return plays.where(F.isnotnull("game_id") & any_filled(*counter)).select(*PLAY_KEY, *counter)
 
 
+def _for_a_scorer(home_test: Column, visiting_test: Column) -> Column:
+    home_scored, visitors_scored = F.col("home_scored") == 1, F.col("visiting_scored") == 1
+    return flag((home_scored & home_test) | (visitors_scored & visiting_test))
+
+
 def _count_wins(first_arrivals: DataFrame, *groups: str) -> DataFrame:
     won = F.col("scored_and_won") == 1
     return first_arrivals.groupBy(*groups).agg(

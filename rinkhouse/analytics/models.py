@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from rinkhouse.analytics.leads import final_outcomes
 from rinkhouse.analytics.play_stats import UNBLOCKED_ATTEMPTS, is_type
 from rinkhouse.functions.conditions import all_filled, flag
-from rinkhouse.functions.times import PERIOD_SECONDS, clock_seconds
+from rinkhouse.functions.times import PERIOD_SECONDS, REGULATION_PERIODS, clock_seconds
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.logistic import fit_logistic
 from rinkhouse.schemas import AWAY_SCORE, COORDINATES, HOME_SCORE, PLAY_KEY, SCORES
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
 
-REGULATION_PERIODS = 3
 DECISIVE_LEAD = 6
 NET_X = 89
 RINK_HALF_LENGTH, RINK_HALF_WIDTH = 100, 43
@@ -44,13 +44,9 @@ def is_held_out() -> Column:
 def win_probabilities(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The home side's chance of winning in each score situation of the held-out games."""
     situation = ["game_id", "play_period_num", "play_time_in_period", *SCORES]
-    situations = (
-        plays.where(all_filled(*SCORES))
-        .select(situation)
-        .distinct()
-        .join(final_outcomes(games), "game_id")
-        .select(*situation, F.col("home_win").alias("home_won"))
-    )
+    seen = plays.where(all_filled(*SCORES)).select(situation).distinct()
+    decided = join_lookup(seen, final_outcomes(games), "game_id", skewed_like=plays)
+    situations = decided.select(*situation, F.col("home_win").alias("home_won"))
     lead = F.col(HOME_SCORE).cast("double") - F.col(AWAY_SCORE)
     described = situations.withColumns(
         {"lead": _clamp(lead, -DECISIVE_LEAD, DECISIVE_LEAD), "minutes_left": _minutes_left()}

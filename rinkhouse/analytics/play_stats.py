@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rinkhouse.functions.conditions import all_filled
 from rinkhouse.functions.ordering import nulls_last
 from rinkhouse.functions.times import elapsed_seconds
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.sequences import with_latest
 from rinkhouse.schemas import (
@@ -105,7 +106,8 @@ def shots_by_lead(plays: DataFrame, games: DataFrame) -> DataFrame:
 
     team, home_lead = F.col("team_id"), F.coalesce("latest_home_lead", F.lit(0))
     lead = F.when(team == F.col("home_team_id"), home_lead).otherwise(-home_lead)
-    in_game = timeline.join(games, "game_id").where(
+    sides = games.select("game_id", "home_team_id", "visiting_team_id")
+    in_game = join_lookup(timeline, sides, "game_id", skewed_like=plays).where(
         (team == F.col("home_team_id")) | (team == F.col("visiting_team_id"))
     )
     return _goal_rates(in_game, team, lead.alias("goal_lead"))
@@ -152,7 +154,8 @@ def penalty_kills(plays: DataFrame, games: DataFrame, minutes: int = 2) -> DataF
     conceded = F.when(F.exists("goals", is_against), F.col("penalties")).otherwise(0)
     return (
         penalties.join(nearby_goals, ["game_id", "stretch"], "left")
-        .select("game_id", "team_id", "penalties", conceded.alias("conceded"))
+        .groupBy("game_id", "team_id")
+        .agg(F.sum("penalties").alias("penalties"), F.sum(conceded).alias("conceded"))
         .join(games.select("game_id", "season_id"), "game_id")
         .groupBy("season_id", "team_id")
         .agg(F.sum("penalties").alias("penalties"), F.sum("conceded").alias("conceded"))

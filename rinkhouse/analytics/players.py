@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.analytics.play_stats import SHOTS_ON_GOAL, is_type, outside_shootout
 from rinkhouse.functions.conditions import all_filled
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.sequences import with_run_number
 from rinkhouse.schemas import (
     HELPERS,
@@ -23,7 +24,7 @@ def directory(roster: DataFrame, games: DataFrame) -> DataFrame:
     dressed = listed.groupBy("player_id").agg(F.count_distinct("game_id").alias("games_dressed"))
     # A player has few versions of their details, so the distinct counts run on very few rows.
     careers = (
-        listed.join(games.select("game_id", "game_date"), "game_id", "left")
+        join_lookup(listed, games.select("game_id", "game_date"), "game_id", "left")
         .groupBy("player_id", *details)
         .agg(
             F.min("game_date").alias("first_game_date"),
@@ -54,13 +55,10 @@ def directory(roster: DataFrame, games: DataFrame) -> DataFrame:
 def team_stints(roster: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's unbroken spells with one team in league games, numbered in order."""
     league_games = games.where(F.col("game_type").isin(*LEAGUE_GAME_TYPES))
+    dates = league_games.where(F.isnotnull("game_date")).select("game_id", "game_date")
     appearance = ["player_id", "game_id", "team_id"]
-    appearances = (
-        roster.where(all_filled(*appearance))
-        .join(league_games.where(F.isnotnull("game_date")), "game_id")
-        .select(*appearance, "game_date")
-        .distinct()
-    )
+    listed = roster.where(all_filled(*appearance)).select(appearance)
+    appearances = join_lookup(listed, dates, "game_id").distinct()
     return (
         with_run_number(appearances, ["player_id"], ["game_date", "game_id"], "team_id")
         .groupBy("player_id", F.col("run_number").cast("int").alias("stint_no"), "team_id")
@@ -77,9 +75,9 @@ def scoring_leaders(
 ) -> DataFrame:
     """Each regular season's best point scorers. Ties may give more rows than ``places``."""
     by_points = Window.partitionBy("season_id").orderBy(F.desc("points"), F.desc("goals"))
+    seasons = _regular_season_games(games)
     leaders = (
-        _goal_credits(plays)
-        .join(_regular_season_games(games), "game_id")
+        join_lookup(_goal_credits(plays), seasons, "game_id", skewed_like=plays)
         .groupBy("season_id", "player_id")
         .agg(
             F.count_if("is_scorer").alias("goals"),

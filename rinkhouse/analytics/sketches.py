@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.analytics.play_stats import outside_shootout, play_seconds
 from rinkhouse.functions.conditions import all_filled
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.schemas import AWAY_SCORE, HOME_SCORE, PLAY_KEY, SCORES
 
 SKETCH_BITS = 14
@@ -42,7 +43,7 @@ def distinct_players(roster: DataFrame, games: DataFrame) -> DataFrame:
         .otherwise("season_team")
     )
     return (
-        roster.join(games.select("game_id", "season_id"), "game_id")
+        join_lookup(roster, games.select("game_id", "season_id"), "game_id")
         .where(all_filled("season_id", "team_id", "player_id"))
         .groupBy("season_id", "team_id")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("player_id", SKETCH_BITS).alias("players"))

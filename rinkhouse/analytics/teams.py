@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.conditions import all_filled
+from rinkhouse.functions.conditions import all_filled, flag
 from rinkhouse.functions.ordering import latest_first, nulls_last
-from rinkhouse.loads.backlog import is_finished
+from rinkhouse.functions.times import REGULATION_PERIODS
 from rinkhouse.operators.paired_comparisons import bradley_terry
 from rinkhouse.operators.sequences import with_run_number
-from rinkhouse.schemas import COMPETITIVE_GAME_TYPES, REGULAR_SEASON
+from rinkhouse.schemas import COMPETITIVE_GAME_TYPES, REGULAR_SEASON, is_finished
 
 POINTS_PER_WIN = 2
 
@@ -22,7 +22,7 @@ def team_names(teams: DataFrame) -> DataFrame:
 
 
 def team_games(games: DataFrame, game_types: Sequence[int]) -> DataFrame:
-    """Each finished game with a season, a result and two teams, once from either team's side."""
+    """Each finished game with a result and two teams, once from either team's side."""
 
     def seen_by(own: str, other: str) -> Column:
         return F.struct(
@@ -35,7 +35,7 @@ def team_games(games: DataFrame, game_types: Sequence[int]) -> DataFrame:
     sides = F.inline(F.array(seen_by("home", "visiting"), seen_by("visiting", "home")))
     scored, conceded = F.col("goals_for"), F.col("goals_against")
     return (
-        games.where(_has_result(game_types) & F.isnotnull("season_id"))
+        games.where(is_finished(game_types) & all_filled("home_score", "visiting_score"))
         .where(F.col("home_team_id") != F.col("visiting_team_id"))
         .select("season_id", "game_id", "game_date", "period", sides)
         .withColumns({"won": scored > conceded, "tied": scored == conceded})
@@ -44,35 +44,43 @@ def team_games(games: DataFrame, game_types: Sequence[int]) -> DataFrame:
 
 def standings(games: DataFrame, seasons: DataFrame) -> DataFrame:
     """Regular-season tables, giving a point for an overtime loss in the seasons that did."""
-    lost = ~F.col("won") & ~F.col("tied")
-    earns_point = (F.col("period") > 3) & (F.col("point_for_ot_loss_in_us") == 1)
-    overtime_losses = F.count_if(lost & earns_point)
-    wins, ties = F.count_if("won"), F.count_if("tied")
-    table_order = Window.partitionBy("season_id").orderBy(
-        F.desc("points"), F.desc("wins"), F.desc(F.col("goals_for") - F.col("goals_against"))
-    )
-    return (
+    lost_late = ~F.col("won") & ~F.col("tied") & (F.col("period") > REGULATION_PERIODS)
+    records = (
         team_games(games, [REGULAR_SEASON])
-        .join(seasons.select("season_id", "point_for_ot_loss_in_us"), "season_id")
         .groupBy("season_id", "team_id")
         .agg(
             F.count("*").alias("games_played"),
-            wins.alias("wins"),
-            (F.count_if(lost) - overtime_losses).alias("losses"),
-            overtime_losses.alias("overtime_losses"),
-            ties.alias("tied_games"),
-            (POINTS_PER_WIN * wins + ties + overtime_losses).alias("points"),
+            F.count_if("won").alias("wins"),
+            F.count_if(lost_late).alias("late_defeats"),
+            F.count_if("tied").alias("tied_games"),
             F.sum("goals_for").alias("goals_for"),
             F.sum("goals_against").alias("goals_against"),
         )
-        .withColumn("standing", F.rank().over(table_order))
     )
+    wins, ties = F.col("wins"), F.col("tied_games")
+    overtime_losses = F.col("late_defeats") * flag(F.col("point_for_ot_loss_in_us") == 1)
+    table = records.join(seasons, "season_id").select(
+        "season_id",
+        "team_id",
+        "games_played",
+        wins,
+        (F.col("games_played") - wins - ties - overtime_losses).alias("losses"),
+        overtime_losses.alias("overtime_losses"),
+        ties,
+        (POINTS_PER_WIN * wins + ties + overtime_losses).alias("points"),
+        "goals_for",
+        "goals_against",
+    )
+    table_order = Window.partitionBy("season_id").orderBy(
+        F.desc("points"), F.desc("wins"), F.desc(F.col("goals_for") - F.col("goals_against"))
+    )
+    return table.withColumn("standing", F.rank().over(table_order))
 
 
 def win_streaks(games: DataFrame) -> DataFrame:
     """Each team's number of winning runs in a season, and the earliest of its longest ones."""
     team_season, order = ["season_id", "team_id"], ["game_date", "game_id"]
-    results = team_games(games.where(F.isnotnull("game_date")), COMPETITIVE_GAME_TYPES)
+    results = team_games(games.where(all_filled("season_id", "game_date")), COMPETITIVE_GAME_TYPES)
     runs = (
         with_run_number(results.select(*team_season, *order, "won"), team_season, order, "won")
         .groupBy(*team_season, "run_number", "won")
@@ -96,41 +104,37 @@ def head_to_head(games: DataFrame, teams: DataFrame) -> DataFrame:
     """The all-time record of every two franchises that met; side a has the lower id."""
     latest_franchise = F.max(F.struct("update_dtm", "franchise_id"))["franchise_id"]
     franchises = teams.groupBy("team_id").agg(latest_franchise)
-
-    def side(name: str) -> Column:
-        return F.struct(F.col(f"{name}_club").alias("id"), F.col(f"{name}_score").alias("goals"))
-
-    a, b = F.least(side("home"), side("visiting")), F.greatest(side("home"), side("visiting"))
-    return (
-        games.where(_has_result(COMPETITIVE_GAME_TYPES))
-        .join(franchises.toDF("home_team_id", "home_club"), "home_team_id")
-        .join(franchises.toDF("visiting_team_id", "visiting_club"), "visiting_team_id")
-        .where(F.col("home_club") != F.col("visiting_club"))
-        .groupBy(a["id"].alias("franchise_a"), b["id"].alias("franchise_b"))
+    records = (
+        team_games(games, COMPETITIVE_GAME_TYPES)
+        .groupBy("team_id", "opponent_id")
         .agg(
             F.count("*").alias("game_count"),
-            F.count_if(a["goals"] > b["goals"]).alias("a_wins"),
-            F.count_if(a["goals"] < b["goals"]).alias("b_wins"),
-            F.count_if(a["goals"] == b["goals"]).alias("tied_games"),
-            F.sum(a["goals"]).alias("a_goals"),
-            F.sum(b["goals"]).alias("b_goals"),
+            F.count_if("won").alias("a_wins"),
+            F.count_if(~F.col("won") & ~F.col("tied")).alias("b_wins"),
+            F.count_if("tied").alias("tied_games"),
+            F.sum("goals_for").alias("a_goals"),
+            F.sum("goals_against").alias("b_goals"),
             F.max("game_date").alias("last_game_date"),
         )
     )
+    sums = (F.sum(name).alias(name) for name in records.columns[2:-1])
+    return (
+        records.join(franchises.toDF("team_id", "franchise_a"), "team_id")
+        .join(franchises.toDF("opponent_id", "franchise_b"), "opponent_id")
+        .where(F.col("franchise_a") < F.col("franchise_b"))
+        .groupBy("franchise_a", "franchise_b")
+        .agg(*sums, F.max("last_game_date").alias("last_game_date"))
+    )
 
 
 def strength_ratings(games: DataFrame) -> DataFrame:
     """Each team's Bradley-Terry strength per season; a tie is half a win."""
     credit = F.count_if("won") + F.count_if("tied") / 2
     pairings = (
-        team_games(games, COMPETITIVE_GAME_TYPES)
+        team_games(games.where(F.isnotnull("season_id")), COMPETITIVE_GAME_TYPES)
         .groupBy("season_id", "team_id", "opponent_id")
         .agg(F.count("*"), credit)
         .toDF("league", "side", "opponent", "games", "wins")
     )
     ratings = bradley_terry(pairings)
     return ratings.toDF("season_id", "team_id", "games_played", "win_credit", "strength")
-
-
-def _has_result(game_types: Sequence[int]) -> Column:
-    return is_finished(game_types) & all_filled("home_score", "visiting_score")

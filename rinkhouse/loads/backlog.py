@@ -5,21 +5,17 @@ Progress lives in the stored ids themselves; there is no cursor to lose.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.loads.documents import staged_game_ids
 from rinkhouse.operators.rows import numbered, union_all
-from rinkhouse.schemas import FINISHED, LEAGUE_GAME_TYPES
+from rinkhouse.schemas import FINISHED, LEAGUE_GAME_TYPES, is_finished
 from rinkhouse.warehouse import Warehouse
 
 BATCH_SIZE = 100
 
 
-def is_finished(game_types: Sequence[int] = LEAGUE_GAME_TYPES, state: int = FINISHED) -> Column:
-    return F.col("game_type").isin(list(game_types)) & (F.col("game_state_id") == state)
-
-
 def pending_games(
     games: DataFrame,
     *layers: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rinkhouse.functions.conditions import flag
 from rinkhouse.loads.merges import same_state
 from rinkhouse.loads.snapshots import GAMES, sightings, typed_rows
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.rows import numbered
 from rinkhouse.operators.shred import Field
 from rinkhouse.session import concurrently
@@ -43,21 +44,16 @@ def missed_corrections(pages: DataFrame, games: DataFrame) -> DataFrame:
 
 def snapshot_changes(pages: DataFrame) -> DataFrame:
     """The games added, removed or changed from each snapshot to the next."""
-    retrievals = pages.select(F.col("retrieve_dtm").alias("taken")).distinct()
-    snapshots, seen = concurrently(
+    steps, seen = concurrently(
         pages.sparkSession,
-        lambda: numbered(retrievals, "taken", "place"),
+        lambda: materialize(_successive_retrievals(pages), "retrievals"),
         lambda: materialize(sightings(typed_rows(pages, GAMES), GAMES), "sightings"),
     )
-    earlier = snapshots.select((F.col("place") + 1).alias("place"), "taken")
-    steps = earlier.withColumnRenamed("taken", "previous_dtm").join(
-        snapshots.withColumnRenamed("taken", "retrieve_dtm"), "place"
-    )
 
     def side(name: str, time: str) -> DataFrame:
         fields = F.struct(*(field.column for field in _COMPARED))
         games = seen.select("game_id", F.col("update_dtm").alias(time), fields.alias(name))
-        return games.join(steps.drop("place"), time)
+        return join_lookup(games, steps, time)
 
     before, after = F.col("before"), F.col("after")
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
@@ -97,6 +93,13 @@ def state_intervals(pages: DataFrame) -> DataFrame:
     )
 
 
+def _successive_retrievals(pages: DataFrame) -> DataFrame:
+    """Each snapshot's ``retrieve_dtm`` with the ``previous_dtm``; the first has no row."""
+    times = numbered(pages.select("retrieve_dtm").distinct(), "retrieve_dtm", "place")
+    earlier = times.select(F.col("place") + 1, "retrieve_dtm").toDF("place", "previous_dtm")
+    return times.join(earlier, "place").drop("place")
+
+
 def _changed_columns(before: Column, after: Column) -> Column:
     names = (field.column for field in _COMPARED)
     differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in names)

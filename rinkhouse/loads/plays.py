@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rinkhouse.functions.conditions import any_filled
 from rinkhouse.functions.ordering import latest_first, nulls_last
 from rinkhouse.functions.times import timestamp, utc_now
+from rinkhouse.operators.joins import fits_broadcast, join_lookup
 from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.shred import Field, parse, shred
 from rinkhouse.schemas import (
@@ -22,7 +23,6 @@ from rinkhouse.schemas import (
     ROSTER_KEY,
     SCORES,
 )
-from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
 from rinkhouse.warehouse import Warehouse
 
@@ -70,8 +70,8 @@ def update_plays(warehouse: Warehouse, as_of: datetime | None = None) -> DataFra
     fresh = play_rows(documents.join(changes, "document_id", "left_semi"), as_of)
     actions = {row["action"] for row in changes.select("action").distinct().collect()}
     if "replaced" in actions:
-        replaced = changes.where(F.col("action") == "replaced")
-        table.replace(stored.join(replaced, "game_id", "left_anti").unionByName(fresh))
+        replaced = changes.where(F.col("action") == "replaced").select("game_id")
+        table.replace(join_lookup(stored, replaced, "game_id", "left_anti").unionByName(fresh))
     elif actions:
         table.append(fresh)
 
@@ -91,23 +91,26 @@ def update_plays(warehouse: Warehouse, as_of: datetime | None = None) -> DataFra
 def latest_revisions(plays: DataFrame) -> DataFrame:
     """One whole row per play of a game, the latest retrieved, with its number of ``copies``.
 
-    Ties go to the least row, so the choice does not depend on input order. Few plays repeat, so a
-    count of key hashes finds them first and only their rows are compared.
+    Ties go to the least row, so the choice does not depend on input order. If the plays that repeat
+    are few enough to broadcast their hashes, only their rows are shuffled.
     """
     keyed = plays.where(F.isnotnull("game_id")).withColumn("key_hash", F.xxhash64(*PLAY_KEY))
     repeats = keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash")
     repeats = materialize(repeats, "repeated-plays")
-    singles = keyed.join(repeats, "key_hash", "left_anti").withColumn("copies", F.lit(1))
+    parts = []
+    if fits_broadcast(repeats):
+        singles = keyed.join(F.broadcast(repeats), "key_hash", "left_anti")
+        parts.append(singles.withColumn("copies", F.lit(1)))
+        keyed = keyed.join(F.broadcast(repeats), "key_hash", "left_semi")
 
     rest = [name for name in plays.columns if name not in PLAY_KEY]
     preference = F.struct(latest_first("create_dtm"), nulls_last(*rest).alias("row"))
-    chosen = (
-        keyed.join(repeats, "key_hash", "left_semi")
-        .groupBy(*PLAY_KEY)
+    parts.append(
+        keyed.groupBy(*PLAY_KEY)
         .agg(F.min(preference).alias("kept"), F.count("*").alias("copies"))
         .select(*PLAY_KEY, "kept.row.*", "copies")
     )
-    return union_all(part.selectExpr(*plays.columns, "copies") for part in (singles, chosen))
+    return union_all(part.selectExpr(*plays.columns, "copies") for part in parts)
 
 
 def compact_plays(warehouse: Warehouse) -> DataFrame:

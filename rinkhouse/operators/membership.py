@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkhouse.operators.joins import join_lookup
+
 
 def with_not_in(rows: DataFrame, key: str, entries: DataFrame, name: str) -> DataFrame:
     """Add the three-valued result of ``key NOT IN (SELECT key FROM entries)``.
 
     Spark's own null-aware anti join always broadcasts the list. This is an ordinary equi-join plus
     two facts about the list, so the list may be as large as the rows. ``entries`` must be
-    distinct, and is read more than once.
+    distinct. Both inputs are read more than once; store them first if they are costly.
     """
     is_empty = entries.agg(F.count("*") == 0).scalar()
     holds_null = entries.agg(F.count("*") > F.count(key)).scalar()
@@ -18,6 +20,5 @@ def with_not_in(rows: DataFrame, key: str, entries: DataFrame, name: str) -> Dat
         .when(F.isnotnull("_entry"), False)
         .when(F.isnotnull(key) & ~holds_null, True)
     )
-    listed = entries.select(F.col(key).alias("_entry"))
-    matched = rows.join(listed, F.col(key) == F.col("_entry"), "left")
-    return matched.withColumn(name, result).drop("_entry")
+    matched = join_lookup(rows, entries.select(key, F.lit(True).alias("_entry")), key, "left")
+    return matched.select(*rows.columns, result.alias(name))

@@ -15,6 +15,11 @@ COPIES_PER_BLOCK = 100_000
 _ROW_BITS = 33
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session shuffles into, which is its measure of the cluster's size."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def computed_once(value: Column) -> Column:
     """The value as a generated column, for use on its own in ``withColumn``.
 
@@ -71,7 +76,7 @@ def repeated(rows: DataFrame, times: Column) -> DataFrame:
     block_starts = F.sequence(F.lit(0), F.col("_times") - 1, F.lit(COPIES_PER_BLOCK))
     block_size = F.least(F.col("_times") - F.col("_start"), F.lit(COPIES_PER_BLOCK))
     # Blocks are tiny until they are expanded; a fixed number keeps Spark from merging partitions.
-    partitions = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = shuffle_partitions(rows)
     return (
         rows.withColumn("_times", times)
         .where(F.col("_times") > 0)

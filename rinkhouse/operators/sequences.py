@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import flag
 from rinkhouse.functions.ordering import nulls_last
-from rinkhouse.operators.rows import computed_once, union_all
+from rinkhouse.operators.rows import computed_once, shuffle_partitions, union_all
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 2**16 - 1
@@ -79,8 +79,7 @@ class _Slices:
         self.place = nulls_last(*self.order)
         self.window = Window.partitionBy(*keys, "_slice").orderBy(*map(F.asc_nulls_last, self.order))
         self.so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._max_cuts = min(partitions * CUTS_PER_PARTITION - 1, MAX_CUTS)
+        self._max_cuts = min(shuffle_partitions(rows) * CUTS_PER_PARTITION - 1, MAX_CUTS)
         self._cuts = self._pick_cuts(rows)
         self.rows = self._assign(rows)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import all_filled
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.rows import computed_once
 
 Settled = Callable[[Column, Column], Column]
@@ -21,7 +22,7 @@ def unambiguous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def ambiguous(rows: DataFrame, key: str) -> DataFrame:
     """The rows that `unambiguous` leaves out, with the ``reason``."""
     in_conflict = _extremes(rows, [key]).where(F.col("least") != F.col("greatest"))
-    conflicting = rows.join(in_conflict, key, "left_semi")
+    conflicting = join_lookup(rows, in_conflict.select(key), key, "left_semi")
     rejected = rows.where(F.isnull(key)).unionByName(conflicting)
     return rejected.withColumn("reason", F.when(F.isnull(key), "no_key").otherwise("conflict"))
 

@@ -9,9 +9,10 @@ from rinkhouse.analytics import first_to_n
 from rinkhouse.analytics.play_stats import SHOTS_ON_GOAL, is_type
 from rinkhouse.functions.conditions import any_filled, flag
 from rinkhouse.functions.rates import percent
-from rinkhouse.loads.backlog import batch_lists, is_finished, unstaged_games
+from rinkhouse.loads.backlog import batch_lists, unstaged_games
 from rinkhouse.loads.documents import staged_game_ids
 from rinkhouse.loads.refresh import LOADED_TABLES
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.rows import union_all
 from rinkhouse.schemas import (
     COMPETITIVE_GAME_TYPES,
@@ -21,6 +22,7 @@ from rinkhouse.schemas import (
     PLAY_TYPE,
     SCORER,
     SCORES,
+    is_finished,
 )
 from rinkhouse.warehouse import Warehouse, read_tables
 
@@ -136,8 +138,8 @@ def all_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play of a known game with the game's season and date."""
-    plays = all_plays(spark, data_dir).join(_games(spark, data_dir), "game_id")
-    return plays.select(*PLAY_KEY, PLAY_TYPE, "season_id", "game_date")
+    dates = _games(spark, data_dir).select("game_id", "season_id", "game_date")
+    return join_lookup(all_plays(spark, data_dir).select(*PLAY_KEY, PLAY_TYPE), dates, "game_id")
 
 
 def create_goal_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +178,7 @@ def score_rises(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals behind the first-to-N rates: those that put a side ahead."""
     goals = first_to_n.arrivals(all_plays(spark, data_dir), _games(spark, data_dir))
-    return goals.select(*PLAY_KEY, "scored_point", "scored_first_and_won")
+    return goals.select(*PLAY_KEY, "scored_point", "scored_and_won")
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:

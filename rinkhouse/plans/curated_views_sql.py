@@ -89,4 +89,4 @@ SELECT {_STEP}, h_rose::INT AS home_scored, a_rose::INT AS visiting_scored FROM
 
 FIRST_ARRIVALS = f"""
 WITH {counter_steps("score")}
-SELECT {_PLAY_KEY}, scored_point, won::INT AS scored_first_and_won FROM arrivals"""
+SELECT {_PLAY_KEY}, scored_point, won::INT AS scored_and_won FROM arrivals"""

@@ -12,7 +12,7 @@ from rinkhouse.loads.backfill import DOCUMENT_URL, Backfill, judge_replies
 from rinkhouse.loads.backlog import BATCH_SIZE
 from rinkhouse.loads.refresh import refresh
 from rinkhouse.loads.snapshots import GAMES, SEASONS, latest_pages, typed_rows, usable_pages
-from rinkhouse.schemas import FINISHED, LEAGUE_GAME_TYPES
+from rinkhouse.schemas import FINISHED, LEAGUE_GAME_TYPES, is_finished
 from rinkhouse.sources.fetch import fetch_with_retries
 from rinkhouse.sources.transports import RecordedTransport
 from rinkhouse.warehouse import Warehouse, read_tables
@@ -97,7 +97,7 @@ def batch_plan(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE)
 def fetch_by_key(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:
     """Request every finished game's document, with retries, and describe its last reply."""
     warehouse = Warehouse(spark, data_dir)
-    wanted = warehouse.read("games").where(backlog.is_finished())
+    wanted = warehouse.read("games").where(is_finished())
     replies = fetch_with_retries(wanted, "game_id", DOCUMENT_URL, _recorded(warehouse), max_attempts)
     return judge_replies(replies).select(
         "game_id",

@@ -1,16 +1,13 @@
 """Profiles of the raw JSON and checks of the curated tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rinkhouse.analytics.sketches import column_profile
-from rinkhouse.loads.documents import split_batches, staged_game_ids
+from rinkhouse.loads.documents import staged_game_ids
 from rinkhouse.loads.history import missed_corrections
 from rinkhouse.loads.snapshots import FEEDS, GAMES, latest_pages
-from rinkhouse.operators.membership import with_not_in
 from rinkhouse.quality import documents, feeds, integrity, scores
 from rinkhouse.schemas import PLAYS_KEY
-from rinkhouse.sources.folders import materialize
 from rinkhouse.warehouse import Warehouse, read_tables
 
 
@@ -56,11 +53,8 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_in_null_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why staging does not use NOT IN: one staged document without an id would block all."""
-    elements = split_batches(Warehouse(spark, data_dir).read("fetched_batches"))
-    ids = elements.where(F.isnotnull("element_index")).select("batch_id", "element_index", "game_id")
-    staged = materialize(staged_game_ids(_staged(spark, data_dir)).distinct(), "staged-ids")
-    tested = with_not_in(ids, "game_id", staged, "absent_from_all")
-    return with_not_in(tested, "game_id", staged.where(F.isnotnull("game_id")), "absent_from_known")
+    batches = Warehouse(spark, data_dir).read("fetched_batches")
+    return documents.absence_from_staging(batches, _staged(spark, data_dir))
 
 
 def flatten_indexed(spark: SparkSession, data_dir: str) -> DataFrame:

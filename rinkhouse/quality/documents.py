@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.json import KEYS_ONLY, Json, json_type
+from rinkhouse.loads.documents import staged_game_ids
+from rinkhouse.operators.membership import with_not_in
 from rinkhouse.operators.profile import count_values, key_positions, spelled_path
 from rinkhouse.operators.rows import one_row_each, union_all
-from rinkhouse.operators.shred import Field, parse, shred
+from rinkhouse.operators.shred import Field, flatten, parse, shred
 from rinkhouse.schemas import (
     DOCUMENT_FIELDS,
     DOCUMENT_ID,
@@ -18,6 +20,7 @@ from rinkhouse.schemas import (
     ROSTER_FIELDS,
     ROSTER_KEY,
 )
+from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
 from rinkhouse.warehouse import Warehouse
 
@@ -139,6 +142,19 @@ def cast_failures(documents: DataFrame) -> DataFrame:
     )
 
 
+def absence_from_staging(batches: DataFrame, documents: DataFrame) -> DataFrame:
+    """``NOT IN`` of each fetched element's id against all staged ids, and the non-null ones."""
+    elements, element = flatten(*parse(batches, DOCUMENT_TEXT), keep=["batch_id"])
+    ids = elements.select("batch_id", "element_index", DOCUMENT_ID.read(element))
+    fetched, staged = concurrently(
+        batches.sparkSession,
+        lambda: materialize(ids, "fetched-ids"),
+        lambda: materialize(staged_game_ids(documents).distinct(), "staged-ids"),
+    )
+    tested = with_not_in(fetched, "game_id", staged, "absent_from_all")
+    return with_not_in(tested, "game_id", staged.where(F.isnotnull("game_id")), "absent_from_known")
+
+
 def document_verdicts(documents: DataFrame, games: DataFrame) -> DataFrame:
     """Each document's id, its array sizes and the first thing wrong with it, or ok."""
     parsed, document = parse(documents, DOCUMENT_TEXT)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import all_filled
-from rinkhouse.loads.backlog import is_finished
 from rinkhouse.operators.rows import one_row_each, union_all
-from rinkhouse.schemas import OWNER
+from rinkhouse.schemas import OWNER, is_finished
 
 
 class Key(NamedTuple):

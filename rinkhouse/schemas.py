@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from rinkhouse.operators.shred import Field
 from rinkhouse.sources.tables import Columns
 
@@ -205,3 +208,8 @@ PLAY_TYPE = "play_type_description_key"
 OWNER = "play_detail_event_owner_team_id"
 PLAY_ORDER = ("play_sort_order", "play_event_id")
 PLAY_KEY = ("game_id", *PLAY_ORDER)
+
+
+def is_finished(game_types: Sequence[int] = LEAGUE_GAME_TYPES, state: int = FINISHED) -> Column:
+    """Whether a games row is of one of the types and in that state."""
+    return F.col("game_type").isin(list(game_types)) & (F.col("game_state_id") == state)

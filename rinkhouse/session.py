@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot key of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads and iterations repeat their plans, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a call site for every column takes longer than planning a 47-column query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

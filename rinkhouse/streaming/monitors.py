@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rinkhouse.analytics.first_to_n import OUTCOME, classify, plays_with_outcome, with_win_pct
+from rinkhouse.analytics.first_to_n import (
+    OUTCOME,
+    plays_with_outcome,
+    scored_and_won,
+    with_arrivals,
+    with_win_pct,
+)
 from rinkhouse.functions.conditions import all_filled, any_filled
 from rinkhouse.functions.ordering import nulls_last
 from rinkhouse.loads.backfill import judge_replies
@@ -93,7 +99,7 @@ def win_rates(
     rates = warehouse.table("live_win_rates").create_if_absent()
 
     def handle(batch: MicroBatch) -> None:
-        scores = plays_with_outcome(batch.rows, games)
+        scores = plays_with_outcome(batch.rows.distinct(), games)
         new = log.append(scores.withColumn("micro_batch", F.lit(batch.number)), batch.label)
         changes = _count_changes(rows_of_same_games(log.read(), new), batch.number)
         totals = (
@@ -114,9 +120,9 @@ def _count_changes(history: DataFrame, micro_batch: int) -> DataFrame:
     rows = history.select(*PLAY_KEY, *SCORES, *OUTCOME, F.explode(signs).alias("sign")).distinct()
     order = [*PLAY_ORDER, *SCORES, *OUTCOME]
     steps = with_previous(rows, ["game_id", "sign"], order, SCORES, default=0)
-    sign, won = F.col("sign"), F.col("scored_and_won")
+    sign, won = F.col("sign"), scored_and_won()
     return (
-        classify(steps)
+        with_arrivals(steps)
         .where(F.col("scored_first") == 1)
         .withColumns({"won_cnt": sign * won, "no_won_cnt": sign * (1 - won)})
         .select("scored_point", "won_cnt", "no_won_cnt")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.schemas import TABLES
 from rinkhouse.sources.tables import ddl
 from rinkhouse.warehouse import Warehouse
@@ -71,4 +72,4 @@ def rows_of_same_games(log: DataFrame, new_rows: DataFrame) -> DataFrame:
     """
     low, high = new_rows.agg(F.min("game_id"), F.max("game_id")).first()
     nearby = log.where(F.col("game_id").between(low, high))
-    return nearby.join(new_rows.select("game_id").distinct(), "game_id", "left_semi")
+    return join_lookup(nearby, new_rows.select("game_id").distinct(), "game_id", "left_semi")

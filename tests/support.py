@@ -138,7 +138,9 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 class Stopped(Exception):
