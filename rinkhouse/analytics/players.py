@@ -20,7 +20,8 @@ from rinkhouse.schemas import (
 def directory(roster: DataFrame, games: DataFrame) -> DataFrame:
     """One record per player: the details on their latest roster row, and a career summary."""
     details = ["team_id", "player_last_name", "player_first_name", "player_position_code"]
-    listed = roster.where(F.isnotnull("player_id"))
+    listed = roster.select("player_id", "game_id", "create_dtm", *details)
+    listed = listed.where(F.isnotnull("player_id"))
     dressed = listed.groupBy("player_id").agg(F.count_distinct("game_id").alias("games_dressed"))
     # A player has few versions of their details, so the distinct counts run on very few rows.
     careers = (

@@ -42,9 +42,11 @@ def distinct_players(roster: DataFrame, games: DataFrame) -> DataFrame:
         .when(F.grouping("team_id") == 1, "season")
         .otherwise("season_team")
     )
+    appearance = ("game_id", "team_id", "player_id")
+    listed = roster.where(all_filled(*appearance)).select(*appearance)
+    seasons = games.where(F.isnotnull("season_id")).select("game_id", "season_id")
     return (
-        join_lookup(roster, games.select("game_id", "season_id"), "game_id")
-        .where(all_filled("season_id", "team_id", "player_id"))
+        join_lookup(listed, seasons, "game_id")
         .groupBy("season_id", "team_id")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("player_id", SKETCH_BITS).alias("players"))
         .rollup("season_id", "team_id")

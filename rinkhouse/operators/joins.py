@@ -30,7 +30,7 @@ def join_lookup(
 
     A small lookup is broadcast. Otherwise each hot key's rows are spread over several salts and its
     lookup row is repeated once per salt. Finding the hot keys takes a pass over ``rows``, or over
-    ``skewed_like`` if those are costly to compute. Filter before the join, not after it.
+    ``skewed_like`` if those are costly to compute. Filter and select before the join, not after.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
@@ -38,9 +38,8 @@ def join_lookup(
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition tells even identical rows apart, and is the same when a task is retried.
-    salted = rows.join(hot_keys, is_hot, "left").select(
-        *rows.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt")
-    )
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts).alias("_salt")
+    salted = rows.join(hot_keys, is_hot, "left").select(*rows.columns, salt)
     copies = lookup.join(hot_keys, is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
