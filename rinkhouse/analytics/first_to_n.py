@@ -38,20 +38,15 @@ def plays_with_outcome(plays: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def counter_steps(plays: DataFrame, counter: Counter = SCORES) -> DataFrame:
-    """Each distinct play that carries the counter, with the ``previous_`` values, 0 at first.
+    """Every play that carries the counter, with the ``previous_`` values, which are 0 at first.
 
-    Leaving out exact copies loses no goal: a copy follows its original and so never scores.
+    Exact copies stay out of the sort: each follows its original, so it comes after its own values.
     """
-    distinct_rows = _counter_rows(plays, counter).distinct()
-    return with_previous(distinct_rows, ["game_id"], PLAY_ORDER, counter, default=0)
-
-
-def counter_steps_with_copies(plays: DataFrame, counter: Counter = SCORES) -> DataFrame:
-    """`counter_steps` with one row for every input row."""
-    counted = _counter_rows(plays, counter).groupBy(*PLAY_KEY, *counter).count()
-    copies = repeated(counted, F.col("count") - 1).drop("count")
-    after_themselves = {f"previous_{name}": F.col(name) for name in counter}
-    return counter_steps(plays, counter).unionByName(copies.withColumns(after_themselves))
+    readings = _counter_rows(plays, counter).groupBy(*PLAY_KEY, *counter).count()
+    # Both halves test the count, so that they share one scan and one shuffle.
+    originals, copies = readings.where(F.col("count") > 0), repeated(readings, F.col("count") - 1)
+    after_themselves = copies.withColumns({f"previous_{name}": F.col(name) for name in counter})
+    return _in_sequence(originals, counter).unionByName(after_themselves).drop("count")
 
 
 def with_rises(steps: DataFrame, counter: Counter = SCORES) -> DataFrame:
@@ -76,8 +71,7 @@ def scored_and_won() -> Column:
 
 def scoring_events(plays: DataFrame, games: DataFrame) -> DataFrame:
     """All of these flags for every score-bearing play of a known game, repeated rows included."""
-    steps = with_arrivals(counter_steps_with_copies(plays))
-    scores = _counter_rows(plays, SCORES)
+    steps, scores = with_arrivals(counter_steps(plays)), _counter_rows(plays, SCORES)
     return join_lookup(steps, outcomes(games), "game_id", skewed_like=scores).select(
         *scores.columns,
         *OUTCOME,
@@ -94,9 +88,11 @@ def arrivals(
     plays: DataFrame, games: DataFrame, counter: Counter = SCORES, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The plays on which a side arrived first, with ``scored_and_won`` and game columns to keep."""
-    firsts = with_arrivals(counter_steps(plays, counter), counter).where(F.col("scored_first") == 1)
-    counters = _counter_rows(plays, counter)
-    with_outcome = join_lookup(firsts, outcomes(games, *keep), "game_id", skewed_like=counters)
+    # A copy of a play never scores, so distinct plays are enough.
+    readings = _counter_rows(plays, counter).distinct()
+    steps = with_arrivals(_in_sequence(readings, counter), counter)
+    firsts = steps.where(F.col("scored_first") == 1)
+    with_outcome = join_lookup(firsts, outcomes(games, *keep), "game_id", skewed_like=readings)
     return with_outcome.withColumn("scored_and_won", scored_and_won())
 
 
@@ -173,6 +169,10 @@ def _counter_rows(plays: DataFrame, counter: Counter) -> DataFrame:
     return plays.where(F.isnotnull("game_id") & any_filled(*counter)).select(*PLAY_KEY, *counter)
 
 
+def _in_sequence(readings: DataFrame, counter: Counter) -> DataFrame:
+    return with_previous(readings, ["game_id"], PLAY_ORDER, counter, default=0)
+
+
 def _for_a_scorer(home_test: Column, visiting_test: Column) -> Column:
     home_scored, visitors_scored = F.col("home_scored") == 1, F.col("visiting_scored") == 1
     return flag((home_scored & home_test) | (visitors_scored & visiting_test))

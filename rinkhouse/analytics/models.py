@@ -44,8 +44,8 @@ def is_held_out() -> Column:
 def win_probabilities(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The home side's chance of winning in each score situation of the held-out games."""
     situation = ["game_id", "play_period_num", "play_time_in_period", *SCORES]
-    seen = plays.where(all_filled(*SCORES)).select(situation).distinct()
-    decided = join_lookup(seen, final_outcomes(games), "game_id", skewed_like=plays)
+    seen = plays.where(all_filled("game_id", *SCORES)).select(situation).distinct()
+    decided = join_lookup(seen, final_outcomes(games), "game_id")
     situations = decided.select(*situation, F.col("home_win").alias("home_won"))
     lead = F.col(HOME_SCORE).cast("double") - F.col(AWAY_SCORE)
     described = situations.withColumns(

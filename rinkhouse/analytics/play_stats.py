@@ -107,7 +107,7 @@ def shots_by_lead(plays: DataFrame, games: DataFrame) -> DataFrame:
     team, home_lead = F.col("team_id"), F.coalesce("latest_home_lead", F.lit(0))
     lead = F.when(team == F.col("home_team_id"), home_lead).otherwise(-home_lead)
     sides = games.select("game_id", "home_team_id", "visiting_team_id")
-    in_game = join_lookup(timeline, sides, "game_id", skewed_like=plays).where(
+    in_game = join_lookup(timeline, sides, "game_id", skewed_like=attempts).where(
         (team == F.col("home_team_id")) | (team == F.col("visiting_team_id"))
     )
     return _goal_rates(in_game, team, lead.alias("goal_lead"))

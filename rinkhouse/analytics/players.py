@@ -78,7 +78,7 @@ def scoring_leaders(
     by_points = Window.partitionBy("season_id").orderBy(F.desc("points"), F.desc("goals"))
     seasons = _regular_season_games(games)
     leaders = (
-        join_lookup(_goal_credits(plays), seasons, "game_id", skewed_like=plays)
+        join_lookup(_goal_credits(plays), seasons, "game_id")
         .groupBy("season_id", "player_id")
         .agg(
             F.count_if("is_scorer").alias("goals"),

@@ -56,17 +56,15 @@ def judge_replies(replies: DataFrame) -> DataFrame:
 class Backfill:
     """Requests pending games in batches of ascending ids and stages the accepted documents.
 
-    One Spark job takes as many batches as the transport can fetch in ``seconds_per_append``, or all
-    of them without a rate limit. That is also the most work a stopped run loses: the next run
-    finds what is left from the staged ids alone. Failed games are listed in the ``backfill``
-    quarantine and stay pending.
+    One Spark job fetches and appends as many whole batches as the transport's ``requests_per_job``
+    allows. That is also the most work a stopped run loses: the next run finds what is left from the
+    staged ids alone. Failed games are listed in the ``backfill`` quarantine and stay pending.
     """
 
     warehouse: Warehouse
     transport: Transport
     url_template: str = DOCUMENT_URL
     batch_size: int = BATCH_SIZE
-    seconds_per_append: float = 300.0
     game_types: Sequence[int] = LEAGUE_GAME_TYPES
     state: int = FINISHED
 
@@ -91,11 +89,10 @@ class Backfill:
 
     def _portions(self, plan: DataFrame) -> Iterator[DataFrame]:
         """The plan cut into runs of whole batches, one for each append."""
-        rate = self.transport.requests_per_second
-        if rate is None:
+        if self.transport.requests_per_job is None:
             yield plan
             return
-        batches = max(1, int(rate * self.seconds_per_append) // self.batch_size)
+        batches = max(1, self.transport.requests_per_job // self.batch_size)
         batch_no, start = F.col("batch_no"), 1
         while start := plan.where(batch_no >= start).agg(F.min(batch_no)).first()[0]:
             yield plan.where(batch_no.between(start, start + batches - 1))

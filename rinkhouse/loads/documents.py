@@ -9,6 +9,7 @@ from rinkhouse.operators.shred import parse
 from rinkhouse.schemas import DOCUMENT_ID, DOCUMENT_TEXT, PLAYS_KEY
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
+from rinkhouse.sources.tables import input_label
 from rinkhouse.warehouse import Warehouse
 
 
@@ -100,9 +101,8 @@ def stage_batches(
 
 def drain_batch_buffer(warehouse: Warehouse) -> DataFrame:
     """`stage_batches` for the ``fetched_batches`` table, which is emptied afterwards."""
-    buffer = warehouse.table("fetched_batches")
-    warehouse.table("staged_documents").create_if_absent()
-    staged_ids = staged_game_ids(warehouse.read("staged_documents"))
-    new = stage_batches(warehouse, warehouse.read("fetched_batches"), staged_ids, buffer.version())
-    buffer.truncate()
+    batches = warehouse.read("fetched_batches")
+    staged_ids = staged_game_ids(warehouse.read("staged_documents", missing_ok=True))
+    new = stage_batches(warehouse, batches, staged_ids, input_label(batches))
+    warehouse.table("fetched_batches").truncate()
     return new

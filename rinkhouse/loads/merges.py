@@ -63,15 +63,15 @@ def replay_seasons(
 ) -> DataFrame:
     """Merge the snapshots not yet replayed, oldest first; return the table with its ``writes``.
 
-    Merging a snapshot twice can reopen a season, so a ledger records what each write applied. An
-    entry counts only if the table write with the same label completed, which lets a stopped run
-    resume.
+    Merging a snapshot twice can reopen a season, so a ledger records what each write applied. Until
+    a run clears its label at the end, an entry counts only if the table write with that label
+    completed, which lets a stopped run resume.
     """
     table = warehouse.table(SEASONS.name).create_if_absent()
     ledger = warehouse.table("season_replays", _REPLAY_LEDGER).create_if_absent()
 
     def completed() -> DataFrame:
-        return ledger.read().where(F.col("label").isin(list(table.labels())))
+        return ledger.read().where(F.isnull("label") | F.col("label").isin(list(table.labels())))
 
     taken = F.col("update_dtm")
     applied = completed().select(F.explode("turns").alias("update_dtm")).distinct()
@@ -87,7 +87,8 @@ def replay_seasons(
         table.replace(merged, label)
         waiting = waiting.where(~is_due)
 
-    writes = completed().groupBy(SEASONS.key).agg(F.sum("writes").cast("int").alias("writes"))
+    entries = ledger.replace(completed().withColumn("label", F.lit(None)))
+    writes = entries.groupBy(SEASONS.key).agg(F.sum("writes").cast("int").alias("writes"))
     return table.read().join(writes, SEASONS.key, "left").fillna(0, ["writes"])
 
 

@@ -24,6 +24,7 @@ from rinkhouse.schemas import (
     SCORES,
 )
 from rinkhouse.sources.folders import materialize
+from rinkhouse.sources.tables import input_label
 from rinkhouse.warehouse import Warehouse
 
 
@@ -120,7 +121,8 @@ def compact_plays(warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table("play_by_play")
     plays = table.read()
-    warehouse.quarantine("play_by_play").append(plays.where(F.isnull("game_id")), table.version())
+    without_game = plays.where(F.isnull("game_id"))
+    warehouse.quarantine("play_by_play").append(without_game, input_label(plays))
     with_copies = warehouse.table("play_by_play", table.columns | {"copies": "bigint"})
     return with_copies.replace(latest_revisions(plays))
 

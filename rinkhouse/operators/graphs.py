@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.rows import union_all
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.sources.folders import materialize
 
 STEPS_PER_CHECK = 6
@@ -51,15 +51,15 @@ def distances(members: DataFrame, node: str, group: Sequence[str], origin: Colum
     and on to the groups' nodes, so the pairs within a group are never formed.
     """
     start = members.where(F.col(node) == origin).select(node).distinct()
-    levels = [materialize(start.withColumn("distance", F.lit(0)), "reached")]
+    reached = materialize(start.withColumn("distance", F.lit(0)), "reached")
     for distance in count(1):
-        if levels[-1].isEmpty():
-            return union_all(levels)
-        groups = members.join(levels[-1], node, "left_semi").select(*group).distinct()
-        neighbours = members.join(groups, list(group), "left_semi").select(node).distinct()
-        # A neighbour of the last level is in it, in the one before, or new.
-        new = neighbours.join(union_all(levels[-2:]), node, "left_anti")
-        levels.append(materialize(new.withColumn("distance", F.lit(distance)), "reached"))
+        frontier = reached.where(F.col("distance") == distance - 1).select(node)
+        if frontier.isEmpty():
+            return reached
+        groups = join_lookup(members, frontier, node, "left_semi").select(*group).distinct()
+        unreached = join_lookup(members, reached.select(node), node, "left_anti")
+        new = join_lookup(unreached, groups, list(group), "left_semi").select(node).distinct()
+        reached = materialize(reached.union(new.withColumn("distance", F.lit(distance))), "reached")
 
 
 def _step(links: DataFrame, ranks: DataFrame) -> DataFrame:

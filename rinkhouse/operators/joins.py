@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.rows import shuffle_partitions
-from rinkhouse.sources.folders import materialize
+from rinkhouse.sources.tables import estimated_bytes
 
 SALTS_PER_PARTITION = 4
 
@@ -16,26 +16,27 @@ SALTS_PER_PARTITION = 4
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | list[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, key, how)`` for inner, left, left_semi and left_anti joins.
+    """``rows.join(lookup, on, how)`` for inner, left, left_semi and left_anti joins.
 
     A small lookup is broadcast. Otherwise each hot key's rows are spread over several salts and its
     lookup row is repeated once per salt. Finding the hot keys takes a pass over ``rows``, or over
     ``skewed_like`` if those are costly to compute. Filter and select before the join, not after.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    hot_keys = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, key))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+        return rows.join(F.broadcast(lookup), on, how)
+    keys = [on] if isinstance(on, str) else on
+    hot_keys = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, keys))
+    is_hot = F.struct(*keys) == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition tells even identical rows apart, and is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts).alias("_salt")
@@ -43,12 +44,15 @@ def join_lookup(
     copies = lookup.join(hot_keys, is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with more than one salt's share of the rows, which are fewer than the salts."""
-    sizes = rows.groupBy(F.col(key).alias("_hot_key")).count()
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys, null ones too, with more than one salt's share of the rows.
+
+    There are fewer of them than `SALTS_PER_PARTITION` times the shuffle partitions.
+    """
+    sizes = rows.groupBy(keys).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     salts = F.ceil(share * shuffle_partitions(rows) * SALTS_PER_PARTITION).alias("_salts")
-    return materialize(sizes.select("_hot_key", salts).where(F.col("_salts") > 1), "hot-keys")
+    return sizes.select(F.struct(*keys).alias("_hot_key"), salts).where(F.col("_salts") > 1)

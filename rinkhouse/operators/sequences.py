@@ -56,12 +56,20 @@ def with_latest(
 
 
 def with_run_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    continues: Callable[[Column, Column], Column] = F.equal_null,
 ) -> DataFrame:
-    """Add ``run_number``, which counts a key's unbroken runs of one value from 1."""
+    """Add ``run_number``, which counts a key's unbroken runs from 1.
+
+    A run goes on while ``continues(previous value, value)`` is not false: by default, while the
+    value stays the same. Equal values must continue a run.
+    """
     slices = _Slices(rows, keys, [*order, column])
-    changed = ~slices.previous(column, F.col(column)).eqNullSafe(F.col(column))
-    flagged = slices.rows.withColumn("_value", flag(changed))
+    breaks = ~continues(slices.previous(column, F.col(column)), F.col(column))
+    flagged = slices.rows.withColumn("_value", flag(breaks))
     changes = F.sum("_value").over(slices.so_far) + F.coalesce("_carried", F.lit(0))
     run_number = (changes + 1).alias("run_number")
     return slices.with_carried(flagged, flagged, F.sum).select(*rows.columns, run_number)
@@ -111,9 +119,10 @@ class _Slices:
     def _pick_cuts(self, rows: DataFrame) -> DataFrame:
         """One row's place per hash bucket, gathered into a sorted array per key.
 
-        The pick depends on the rows' values alone, so a retried task makes the same one.
+        The pick depends on the rows' values alone, so a retried task makes the same one. It reads
+        every column, so a shuffle that produced the rows is shared with the main pass.
         """
-        ticket = F.xxhash64(*self.keys, *self.order)
+        ticket = F.xxhash64(*rows.columns)
         return (
             rows.where(F.pmod(ticket, F.lit(MIN_ROWS_PER_CUT)) == 0)
             .groupBy(F.pmod(F.hash(ticket), F.lit(self._max_cuts)))

@@ -167,7 +167,7 @@ def running_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each running score beside the one before it in its game, which is 0-0 at first."""
-    return first_to_n.counter_steps_with_copies(all_plays(spark, data_dir))
+    return first_to_n.counter_steps(all_plays(spark, data_dir))
 
 
 def score_rises(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,16 @@ def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Columns)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def input_label(rows: DataFrame) -> str:
+    """A label for writes derived from these rows, which is the same while their files are."""
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:16]
+
+
 class Table:
     """The table in folder ``path``, conformed to ``columns`` where they are declared.
 
@@ -109,10 +119,6 @@ class Table:
         names = self._completed()
         return {label: f"{self.path}/{name}" for name in names for label in name.split("-", 2)[2:]}
 
-    def version(self) -> str:
-        """A name for the current content, to label what is derived from it."""
-        return hashlib.sha256("\n".join(self.current_paths()).encode()).hexdigest()[:16]
-
     def current_paths(self) -> list[str]:
         """The plain Parquet paths that together hold the rows."""
         paths = []
@@ -125,7 +131,7 @@ class Table:
         return [self._plain.path, *paths] if self._plain.exists() else paths
 
     def unused_paths(self) -> list[str]:
-        """Superseded and unfinished writes, for a retention policy to remove between runs."""
+        """Superseded and unfinished writes, safe to remove after a job has run to its end."""
         current = set(self.current_paths())
         written = (f"{self.path}/{name}" for name in self._folder.children())
         return [path for path in written if path not in current]

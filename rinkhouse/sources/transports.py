@@ -20,8 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Transport(Protocol):
-    requests_per_second: float | None
-    """The most requests that the whole cluster sends in a second; None for no limit."""
+    requests_per_job: int | None
+    """How many requests to send before saving progress; None if repeating them costs nothing."""
 
     def send(self, requests: DataFrame) -> DataFrame:
         """Add ``http_status`` and ``body`` to rows that have a ``url`` and an ``attempt``.
@@ -37,7 +37,7 @@ class RecordedTransport:
 
     replies: DataFrame
     key: str = "game_id"
-    requests_per_second = None
+    requests_per_job: int | None = None
 
     def send(self, requests: DataFrame) -> DataFrame:
         recorded = self.replies.select(self.key, "attempt", "http_status", "body")
@@ -58,6 +58,7 @@ class HttpTransport:
     """
 
     requests_per_second: float | None = 2.0
+    requests_per_job: int | None = 500
     connections: int = 4
     timeout_seconds: float = 30.0
     connect: Callable[[str, str, float], HTTPConnection] = open_connection

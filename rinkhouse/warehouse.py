@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.schemas import RAW_TABLES, TABLES
-from rinkhouse.sources.folders import Folder, new_scratch_folder
-from rinkhouse.sources.tables import Columns, Table
+from rinkhouse.sources.folders import new_scratch_folder
+from rinkhouse.sources.tables import Columns, Table, estimated_bytes
 
 # Spark gives a scan task at least 4 MiB of files, which is some 50 MiB of JSON to parse.
 _SMALLEST_SCAN_TASK = 4 << 20
@@ -45,12 +45,10 @@ class Warehouse:
 
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A table's rows. Raw JSON too small to occupy every core is first spread over them."""
-        table = self.table(name)
-        rows = table.read(missing_ok)
+        rows = self.table(name).read(missing_ok)
         if name in RAW_TABLES:
             cores = self.spark.sparkContext.defaultParallelism
-            size = sum(Folder(self.spark, path).size() for path in table.current_paths())
-            if _TOO_SMALL_TO_SHARE < size < cores * _SMALLEST_SCAN_TASK // 2:
+            if _TOO_SMALL_TO_SHARE < estimated_bytes(rows) < cores * _SMALLEST_SCAN_TASK // 2:
                 return rows.repartition(cores, rows.columns[0])
         return rows
 

@@ -29,17 +29,15 @@ from tests.support import (
 )
 
 
-@dataclass
-class WatchedTransport:
-    """Recorded replies behind a nominal rate limit, noting the games asked for in each job."""
+@dataclass(frozen=True)
+class WatchedTransport(RecordedTransport):
+    """Recorded replies, noting the games asked for in each job."""
 
-    recorded: RecordedTransport
-    requests_per_second: float | None = None
     asked: list[list[int]] = field(default_factory=list)
 
     def send(self, requests):
         self.asked.append(sorted(row.game_id for row in requests.collect()))
-        return self.recorded.send(requests)
+        return super().send(requests)
 
 
 def reply(game_id, attempt=1, status=200, body=None):
@@ -47,8 +45,8 @@ def reply(game_id, attempt=1, status=200, body=None):
     return {"game_id": game_id, "attempt": attempt, "http_status": status, "body": text}
 
 
-def service(spark, replies, rate=None):
-    return WatchedTransport(RecordedTransport(frame(spark, "source_replies", replies)), rate)
+def service(spark, replies, **options):
+    return WatchedTransport(frame(spark, "source_replies", replies), **options)
 
 
 def staged_ids(warehouse):
@@ -71,8 +69,8 @@ def test_a_document_without_an_id_hides_no_pending_game(spark, warehouse):
 def test_a_stopped_backfill_resumes_from_the_staged_ids(spark, warehouse):
     store(warehouse, "games", [final(n, 0, 0) for n in range(250)])
     store(warehouse, "staged_documents", [staged(n, {"id": n}) for n in range(20)])
-    transport = service(spark, map(reply, range(250)), rate=2)
-    backfill = Backfill(warehouse, transport, seconds_per_append=50)
+    transport = service(spark, map(reply, range(250)), requests_per_job=100)
+    backfill = Backfill(warehouse, transport)
 
     with stopped_at("staged_documents", after=True):
         backfill.run()
