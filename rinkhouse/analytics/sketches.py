@@ -1,6 +1,6 @@
 """Estimates from fixed-size sketches, which merge across tasks instead of shuffling values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.analytics.play_stats import outside_shootout, play_seconds
@@ -26,7 +26,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
     # Hashing first admits every type, and the empty string, which the sketch would skip.
     hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns)
-    totals = rows.select(*hashes).agg(F.count("*").alias("rows"), F.array(*profiles).alias("profiles"))
+    hashed = rows.select(*hashes)
+    totals = hashed.agg(F.count("*").alias("rows"), F.array(*profiles).alias("profiles"))
     return totals.select("rows", F.inline("profiles")).select(
         "column_name",
         "filled_rows",
@@ -48,7 +49,10 @@ def distinct_players(roster: DataFrame, games: DataFrame) -> DataFrame:
     return (
         join_lookup(listed, seasons, "game_id")
         .groupBy("season_id", "team_id")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("player_id", SKETCH_BITS).alias("players"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("player_id", SKETCH_BITS).alias("players"),
+        )
         .rollup("season_id", "team_id")
         .agg(
             grain.alias("grain"),

@@ -84,7 +84,8 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
 
     def counts(layout: Layout) -> DataFrame:
         per_column = (
-            f"struct('{layout.name}', '{name}', count(*), count(`{name}`), count(rescued['{name}']))"
+            f"struct('{layout.name}', '{name}', count(*), "
+            f"count(`{name}`), count(rescued['{name}']))"
             for name, _ in layout.columns.values()
         )
         totals = F.expr(f"array({', '.join(per_column)})").alias("totals")

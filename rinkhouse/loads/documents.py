@@ -45,9 +45,8 @@ def split_batches(batches: DataFrame) -> DataFrame:
     parsed, batch = parse(batches, DOCUMENT_TEXT)
     summaries = batch.read(f"array<struct<id:variant,{PLAYS_KEY}:array<{UNREAD}>>>")
     # Cutting the text keeps each document's key order, and is far cheaper than printing a variant.
-    elements = F.arrays_zip(
-        summaries.alias("summary"), F.from_json(DOCUMENT_TEXT, "array<string>").alias("text")
-    )
+    texts = F.coalesce(F.from_json(DOCUMENT_TEXT, "array<string>"), batch.read("array<string>"))
+    elements = F.arrays_zip(summaries.alias("summary"), texts.alias("text"))
     origin = ("batch_id", "retrieve_dtm")
     is_unusable = F.isnull("elements")
     play_count = F.coalesce(F.array_size(f"element.summary.{PLAYS_KEY}"), F.lit(0))

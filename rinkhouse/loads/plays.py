@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.conditions import any_filled
-from rinkhouse.functions.ordering import latest_first, nulls_last
+from rinkhouse.functions.conditions import all_filled, any_filled
 from rinkhouse.functions.times import timestamp, utc_now
-from rinkhouse.operators.joins import fits_broadcast, join_lookup
-from rinkhouse.operators.rows import union_all
+from rinkhouse.operators.joins import join_lookup
+from rinkhouse.operators.revisions import latest_revisions
 from rinkhouse.operators.shred import Field, parse, shred
 from rinkhouse.schemas import (
     DOCUMENT_FIELDS,
@@ -22,6 +21,7 @@ from rinkhouse.schemas import (
     ROSTER_FIELDS,
     ROSTER_KEY,
     SCORES,
+    TABLES,
 )
 from rinkhouse.sources.folders import materialize
 from rinkhouse.sources.tables import input_label
@@ -89,42 +89,25 @@ def update_plays(warehouse: Warehouse, as_of: datetime | None = None) -> DataFra
     return games.join(changes, "game_id", "left").select("game_id", action, *games.columns[1:])
 
 
-def latest_revisions(plays: DataFrame) -> DataFrame:
-    """One whole row per play of a game, the latest retrieved, with its number of ``copies``.
+def compact_plays(warehouse: Warehouse) -> DataFrame:
+    """Reduce the play table to one row per play; rows without a game go to quarantine."""
+    return _compact(warehouse, "play_by_play", PLAY_KEY, required=["game_id"])
 
-    Ties go to the least row, so the choice does not depend on input order. If the plays that repeat
-    are few enough to broadcast their hashes, only their rows are shuffled.
-    """
-    keyed = plays.where(F.isnotnull("game_id")).withColumn("key_hash", F.xxhash64(*PLAY_KEY))
-    repeats = keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash")
-    repeats = materialize(repeats, "repeated-plays")
-    parts = []
-    if fits_broadcast(repeats):
-        singles = keyed.join(F.broadcast(repeats), "key_hash", "left_anti")
-        parts.append(singles.withColumn("copies", F.lit(1)))
-        keyed = keyed.join(F.broadcast(repeats), "key_hash", "left_semi")
-
-    rest = [name for name in plays.columns if name not in PLAY_KEY]
-    preference = F.struct(latest_first("create_dtm"), nulls_last(*rest).alias("row"))
-    parts.append(
-        keyed.groupBy(*PLAY_KEY)
-        .agg(F.min(preference).alias("kept"), F.count("*").alias("copies"))
-        .select(*PLAY_KEY, "kept.row.*", "copies")
-    )
-    return union_all(part.selectExpr(*plays.columns, "copies") for part in parts)
 
+def compact_roster(warehouse: Warehouse) -> DataFrame:
+    """Reduce the roster table to one row per game and player; rows lacking one go to quarantine."""
+    key = ["game_id", "player_id"]
+    return _compact(warehouse, "game_roster", key, required=key)
 
-def compact_plays(warehouse: Warehouse) -> DataFrame:
-    """Replace the play table with its `latest_revisions` and return them.
 
-    Rows without a game go to quarantine. ``copies`` is written too, but is not a declared column.
-    """
-    table = warehouse.table("play_by_play")
-    plays = table.read()
-    without_game = plays.where(F.isnull("game_id"))
-    warehouse.quarantine("play_by_play").append(without_game, input_label(plays))
-    with_copies = warehouse.table("play_by_play", table.columns | {"copies": "bigint"})
-    return with_copies.replace(latest_revisions(plays))
+def _compact(
+    warehouse: Warehouse, name: str, keys: Sequence[str], required: Sequence[str]
+) -> DataFrame:
+    """Keep each key's last retrieved row. ``copies`` is written too, but is no declared column."""
+    rows, is_complete = warehouse.read(name), all_filled(*required)
+    warehouse.quarantine(name).append(rows.where(~is_complete), input_label(rows))
+    with_copies = warehouse.table(name, TABLES[name] | {"copies": "bigint"})
+    return with_copies.replace(latest_revisions(rows.where(is_complete), keys, "create_dtm"))
 
 
 def _shred_documents(

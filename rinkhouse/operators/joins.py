@@ -47,6 +47,16 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_same_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history whose whole-number key occurs among a few recent rows.
+
+    Recent ids tend to be neighbours, so stating their range lets the scan skip most old files.
+    """
+    low, high = recent.agg(F.min(key), F.max(key)).first()
+    nearby = history.where(F.col(key).between(low, high))
+    return join_lookup(nearby, recent.select(key).distinct(), key, "left_semi")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys, null ones too, with more than one salt's share of the rows.
 

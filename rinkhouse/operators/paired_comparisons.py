@@ -74,7 +74,8 @@ def _newton_step(
     direction = residual / diagonal
     error = first_error = residual @ direction
     while error > 1e-20 * first_error:
-        pushed = prior * direction + np.bincount(own, coupling * (direction[own] - direction[other]))
+        gaps = direction[own] - direction[other]
+        pushed = prior * direction + np.bincount(own, coupling * gaps)
         length = error / (direction @ pushed)
         solution, residual = solution + length * direction, residual - length * pushed
         error, last_error = residual @ (residual / diagonal), error
@@ -89,6 +90,7 @@ def _solve_with_joins(pairings: DataFrame) -> DataFrame:
     """
     strength = F.col("strength")
     prior_wins, prior_curvature = 2 * strength / (strength + 1), 2 * strength / (strength + 1) ** 2
+    chance = strength / (strength + F.col("opposition"))
     expected = F.col("expected") + prior_wins
     sides = pairings.select("league", "side").distinct().withColumn("strength", F.lit(1.0))
     for _ in range(MAX_STEPS):
@@ -100,7 +102,7 @@ def _solve_with_joins(pairings: DataFrame) -> DataFrame:
             .agg(
                 F.sum("games").alias("games"),
                 F.sum("wins").alias("wins"),
-                F.sum(F.col("games") * strength / (strength + F.col("opposition"))).alias("expected"),
+                F.sum(F.col("games") * chance).alias("expected"),
             )
         )
         fitted = materialize(fitted, "strengths")

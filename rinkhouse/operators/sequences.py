@@ -85,7 +85,8 @@ class _Slices:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(dict.fromkeys(order))
         self.place = nulls_last(*self.order)
-        self.window = Window.partitionBy(*keys, "_slice").orderBy(*map(F.asc_nulls_last, self.order))
+        ascending = [F.asc_nulls_last(name) for name in self.order]
+        self.window = Window.partitionBy(*keys, "_slice").orderBy(ascending)
         self.so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self._max_cuts = min(shuffle_partitions(rows) * CUTS_PER_PARTITION - 1, MAX_CUTS)
         self._cuts = self._pick_cuts(rows)
@@ -122,9 +123,10 @@ class _Slices:
         The pick depends on the rows' values alone, so a retried task makes the same one. It reads
         every column, so a shuffle that produced the rows is shared with the main pass.
         """
-        ticket = F.xxhash64(*rows.columns)
+        ticket = F.col("_ticket")
         return (
-            rows.where(F.pmod(ticket, F.lit(MIN_ROWS_PER_CUT)) == 0)
+            rows.withColumn("_ticket", computed_once(F.xxhash64(*rows.columns)))
+            .where(F.pmod(ticket, F.lit(MIN_ROWS_PER_CUT)) == 0)
             .groupBy(F.pmod(F.hash(ticket), F.lit(self._max_cuts)))
             .agg(F.min(F.struct(ticket, *self.keys, self.place.alias("_place"))).alias("winner"))
             .select("winner.*")

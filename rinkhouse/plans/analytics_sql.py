@@ -76,7 +76,8 @@ WIN_RATE_BY_PERIOD_LEAD = f"""
 WITH {FULL_SCORES},
 breaks AS (
     SELECT game_id, home_score - visiting_score AS margin, unnest([1, 2]) AS after_period
-    FROM games SEMI JOIN play_by_play USING (game_id) WHERE game_state_id = 7 AND margin IS NOT NULL),
+    FROM games SEMI JOIN play_by_play USING (game_id)
+    WHERE game_state_id = 7 AND margin IS NOT NULL),
 leads AS (
     SELECT *, coalesce((SELECT h - a FROM scores s
                         WHERE s.game_id = b.game_id AND play_period_num <= after_period
@@ -108,10 +109,12 @@ SHOTS_BY_SCORE_STATE = f"""
 WITH {FULL_SCORES},
 moments AS (
     SELECT game_id, play_sort_order, h - a AS margin FROM scores WHERE play_sort_order IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY game_id, play_sort_order ORDER BY {LAST_PLAY_FIRST}) = 1),
+    QUALIFY row_number() OVER (PARTITION BY game_id, play_sort_order
+                               ORDER BY {LAST_PLAY_FIRST}) = 1),
 attempts AS (
     SELECT DISTINCT game_id, play_sort_order, play_event_id, play_type_description_key AS kind,
-           play_detail_event_owner_team_id AS team_id, if(team_id = home_team_id, 1, -1) AS direction
+           play_detail_event_owner_team_id AS team_id,
+           if(team_id = home_team_id, 1, -1) AS direction
     FROM play_by_play JOIN games USING (game_id)
     WHERE play_sort_order IS NOT NULL AND team_id IN (home_team_id, visiting_team_id)
       AND kind IN ('goal', 'shot-on-goal', 'missed-shot', 'blocked-shot'))
@@ -169,7 +172,8 @@ FROM attempts GROUP BY cell_x, cell_y"""
 SEASON_STANDINGS = f"""
 WITH {_TEAM_GAMES},
 records AS (
-    SELECT season_id, team_id, count(*) AS games_played, count(*) FILTER (scored > conceded) AS wins,
+    SELECT season_id, team_id, count(*) AS games_played,
+           count(*) FILTER (scored > conceded) AS wins,
            count(*) FILTER (scored < conceded AND NOT consoled) AS losses,
            count(*) FILTER (scored < conceded AND consoled) AS overtime_losses,
            count(*) FILTER (scored = conceded) AS tied_games,
@@ -194,7 +198,8 @@ streaks AS (
 best AS (
     SELECT season_id, team_id, count(ids) AS streak_count,
            first(ids ORDER BY len(ids) DESC, setbacks) AS ids
-    FROM (SELECT DISTINCT season_id, team_id FROM dated) LEFT JOIN streaks USING (season_id, team_id)
+    FROM (SELECT DISTINCT season_id, team_id FROM dated)
+    LEFT JOIN streaks USING (season_id, team_id)
     GROUP BY season_id, team_id)
 SELECT season_id, team_id, streak_count, coalesce(len(ids), 0) AS longest_streak,
        ids[1] AS first_game_id, ids[-1] AS last_game_id
@@ -204,7 +209,8 @@ FRANCHISE_HEAD_TO_HEAD = f"""
 WITH {_TEAM_GAMES},
 clubs AS (
     FROM teams
-    QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY update_dtm DESC, franchise_id DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY team_id
+                               ORDER BY update_dtm DESC, franchise_id DESC) = 1)
 SELECT a.franchise_id AS franchise_a, b.franchise_id AS franchise_b, count(*) AS game_count,
        count(*) FILTER (scored > conceded) AS a_wins, count(*) FILTER (scored < conceded) AS b_wins,
        count(*) FILTER (scored = conceded) AS tied_games, sum(scored)::BIGINT AS a_goals,
@@ -214,12 +220,14 @@ WHERE a.franchise_id < b.franchise_id GROUP BY ALL"""
 
 PLAYER_TEAM_STINTS = """
 WITH appearances AS (
-    SELECT DISTINCT player_id, game_id, team_id, game_date FROM game_roster JOIN games USING (game_id)
+    SELECT DISTINCT player_id, game_id, team_id, game_date
+    FROM game_roster JOIN games USING (game_id)
     WHERE player_id IS NOT NULL AND team_id IS NOT NULL AND game_date IS NOT NULL
       AND game_type IN (1, 2, 3)),
 placed AS (
     SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date, game_id, team_id) AS n,
-           row_number() OVER (PARTITION BY player_id, team_id ORDER BY game_date, game_id) AS in_team
+           row_number() OVER (PARTITION BY player_id, team_id
+                              ORDER BY game_date, game_id) AS in_team
     FROM appearances)
 SELECT player_id, row_number() OVER (PARTITION BY player_id ORDER BY min(n))::INT AS stint_no,
        team_id, min(game_date) AS first_game_date, max(game_date) AS last_game_date,

@@ -102,7 +102,8 @@ def game_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team with the higher score in each game that is not level."""
     home, visiting = F.col("home_score"), F.col("visiting_score")
     winner = F.when(home > visiting, F.col("home_team_id")).otherwise(F.col("visiting_team_id"))
-    return _games(spark, data_dir).where(home != visiting).select("game_id", winner.alias("team_id"))
+    decided = _games(spark, data_dir).where(home != visiting)
+    return decided.select("game_id", winner.alias("team_id"))
 
 
 def game_margins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +152,12 @@ def create_goal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shooting_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each team's recorded shots on goal that went in."""
-    goals, shots = F.count_if(is_type("goal")), F.count("*")
     return (
         all_plays(spark, data_dir)
         .where(is_type(*SHOTS_ON_GOAL))
         .groupBy(F.col(OWNER).alias("team_id"))
-        .agg(goals.alias("goals"), shots.alias("shots"), percent(goals, shots).alias("shooting_pct"))
+        .agg(F.count_if(is_type("goal")).alias("goals"), F.count("*").alias("shots"))
+        .withColumn("shooting_pct", percent(F.col("goals"), F.col("shots")))
     )
 
 

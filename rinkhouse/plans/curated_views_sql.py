@@ -35,7 +35,8 @@ ORDER BY season_id NULLS LAST, game_date DESC NULLS FIRST, game_id"""
 
 GAME_RESULTS = """
 SELECT game_id, if(game_state_id <> 7, 'unfinished',
-    coalesce(['visiting', 'tie', 'home'][sign(home_score - visiting_score) + 2], 'unknown')) AS result
+    coalesce(['visiting', 'tie', 'home'][sign(home_score - visiting_score) + 2], 'unknown')
+) AS result
 FROM games"""
 
 GAME_WINNERS = """

@@ -98,7 +98,8 @@ def fetch_by_key(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> D
     """Request every finished game's document, with retries, and describe its last reply."""
     warehouse = Warehouse(spark, data_dir)
     wanted = warehouse.read("games").where(is_finished())
-    replies = fetch_with_retries(wanted, "game_id", DOCUMENT_URL, _recorded(warehouse), max_attempts)
+    transport = _recorded(warehouse)
+    replies = fetch_with_retries(wanted, "game_id", DOCUMENT_URL, transport, max_attempts)
     return judge_replies(replies).select(
         "game_id",
         "url",
@@ -153,6 +154,11 @@ def dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.compact_plays(Warehouse(spark, data_dir).working_copy())
 
 
+def dedupe_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the roster table to the latest row of each player in each game."""
+    return plays.compact_roster(Warehouse(spark, data_dir).working_copy())
+
+
 def auto_shred_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shred every array of the documents into a table of its own, and list the derived columns."""
     copy = Warehouse(spark, data_dir).working_copy()
@@ -173,7 +179,9 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(copy, _recorded(copy))
 
 
-def first_load_to_win_rate(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+def first_load_to_win_rate(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Build a new warehouse from the feeds alone and answer the first-to-N question from it."""
     source = Warehouse(spark, data_dir)
     warehouse = Warehouse(spark, into) if into else Warehouse.empty(spark)

@@ -117,7 +117,8 @@ BACKFILL_UNTIL_DRAINED = f"""
 WITH {DOCUMENTS}, {REPLIES},
 successes AS (
     SELECT game_id, min(attempt) AS pass, arg_min(play_count, attempt) AS play_count
-    FROM replies SEMI JOIN pending USING (game_id) WHERE accepted AND attempt >= 1 GROUP BY game_id),
+    FROM replies SEMI JOIN pending USING (game_id)
+    WHERE accepted AND attempt >= 1 GROUP BY game_id),
 idle AS (
     SELECT min(pass) AS idle_pass
     FROM (SELECT 1 AS pass UNION SELECT pass + 1 FROM successes EXCEPT SELECT pass FROM successes))
@@ -136,7 +137,8 @@ INCREMENTAL_SHRED_PLAYS = f"""
 WITH {SHREDDED},
 newest AS (
     FROM docs WHERE game_id IS NOT NULL AND {length("j", "plays")} > 0
-    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY retrieve_dtm DESC, document_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY game_id
+                               ORDER BY retrieve_dtm DESC, document_id DESC) = 1),
 loaded AS (SELECT game_id, max(create_dtm) AS loaded_dtm FROM play_by_play GROUP BY game_id),
 changes AS (
     SELECT game_id, document_id, if(loaded_dtm IS NULL, 'added', 'replaced') AS action
@@ -156,6 +158,12 @@ SELECT p.*, count(*) OVER play AS copies FROM play_by_play p WHERE game_id IS NO
 WINDOW play AS (PARTITION BY game_id, play_sort_order, play_event_id)
 QUALIFY row_number() OVER (play ORDER BY create_dtm DESC, p) = 1"""
 
+DEDUPE_ROSTER = """
+SELECT r.*, count(*) OVER spot AS copies FROM game_roster r
+WHERE game_id IS NOT NULL AND player_id IS NOT NULL
+WINDOW spot AS (PARTITION BY game_id, player_id)
+QUALIFY row_number() OVER (spot ORDER BY create_dtm DESC, r) = 1"""
+
 PLAYER_DIRECTORY = """
 SELECT player_id, player_first_name, player_last_name, player_position_code, team_id,
        count(DISTINCT game_id) OVER career AS games_dressed,

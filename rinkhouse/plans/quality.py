@@ -95,6 +95,16 @@ def score_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.sequence_anomalies(Warehouse(spark, data_dir).read("play_by_play"))
 
 
+def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate scoring sessions filed under each game id; a sound game has one."""
+    return scores.sessions(Warehouse(spark, data_dir).read("play_by_play"))
+
+
+def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the games table holds as many games as each season announces."""
+    return integrity.completeness(*read_tables(spark, data_dir, "games", "seasons"))
+
+
 def approx_play_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each play column is filled, and roughly how many values it has."""
     return column_profile(Warehouse(spark, data_dir).read("play_by_play"))

@@ -96,7 +96,8 @@ FROM sized"""
 
 NOT_IN_NULL_AWARE = f"""
 WITH {DOCUMENTS}, {BATCH_ELEMENTS}
-SELECT batch_id, element_index, game_id, game_id NOT IN (SELECT game_id FROM docs) AS absent_from_all,
+SELECT batch_id, element_index, game_id,
+       game_id NOT IN (SELECT game_id FROM docs) AS absent_from_all,
        game_id NOT IN (SELECT game_id FROM docs WHERE game_id IS NOT NULL) AS absent_from_known
 FROM batch_elements"""
 
@@ -141,7 +142,8 @@ MISSED_GAME_CORRECTIONS = f"WITH {GAME_FEED} {_DIFFERENCES}"
 
 _ORPHAN_COUNTS = (
     f"""
-    SELECT '{link}' AS link, count(*) AS checked_rows, count(*) FILTER (found IS NULL) AS orphan_rows,
+    SELECT '{link}' AS link, count(*) AS checked_rows,
+           count(*) FILTER (found IS NULL) AS orphan_rows,
            count(DISTINCT key) FILTER (found IS NULL) AS orphan_keys
     FROM (SELECT [{child_key}] AS key FROM {child} WHERE list_count(key) = len(key))
     LEFT JOIN (SELECT DISTINCT [{parent_key}] AS key, 1 AS found FROM {parent}) USING (key)"""
@@ -206,6 +208,30 @@ kinds AS (
 SELECT game_id, count(*) FILTER (kind = 'one') AS one_score_rows,
        count(*) FILTER (kind = 'fell') AS fell_rows,
        count(*) FILTER (kind = 'unchanged') AS unchanged_rows,
-       count(*) FILTER (kind = 'both') AS both_rose_rows, count(*) FILTER (kind = 'jump') AS jump_rows,
+       count(*) FILTER (kind = 'both') AS both_rose_rows,
+       count(*) FILTER (kind = 'jump') AS jump_rows,
        count(*) FILTER (kind = 'regular') AS regular_rows
 FROM kinds WHERE game_id IS NOT NULL GROUP BY game_id HAVING regular_rows < count(*)"""
+
+PLAY_SESSIONS = """
+WITH placed AS (
+    SELECT DISTINCT game_id, play_sort_order AS place, play_event_id, play_period_num AS period
+    FROM play_by_play WHERE game_id IS NOT NULL AND place IS NOT NULL AND period IS NOT NULL),
+marked AS (
+    SELECT *, row_number() OVER in_order AS n, period < lag(period) OVER in_order AS restarts
+    FROM placed WINDOW in_order AS (PARTITION BY game_id ORDER BY place, play_event_id, period))
+SELECT game_id, session_no, min(place) AS first_sort_order, max(place) AS last_sort_order,
+       max(period) AS last_period, count(*) AS plays
+FROM (SELECT *, 1 + count(*) FILTER (restarts) OVER (PARTITION BY game_id ORDER BY n) AS session_no
+      FROM marked)
+GROUP BY game_id, session_no"""
+
+SEASON_COMPLETENESS = """
+WITH counted AS (
+    SELECT season_id, game_type, NULL AS total, game_id FROM games
+    WHERE season_id IS NOT NULL AND game_type IN (2, 3)
+    UNION ALL SELECT season_id, 2, total_regular_season_games, NULL FROM seasons
+    UNION ALL SELECT season_id, 3, total_playoff_games, NULL FROM seasons)
+SELECT season_id, game_type, max(total) AS announced_games, count(game_id) AS stored_games,
+       announced_games - stored_games AS missing_games
+FROM counted GROUP BY season_id, game_type"""

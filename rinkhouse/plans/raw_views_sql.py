@@ -66,8 +66,9 @@ FROM docs"""
 
 DOCUMENT_SHAPES = f"""
 WITH {DOCUMENTS}
-SELECT if(json_type(j) = 'OBJECT', coalesce(array_to_string(list_sort(json_keys(j)), ','), ''), NULL)
-       AS root_keys, count(*) AS document_count
+SELECT if(json_type(j) = 'OBJECT',
+          coalesce(array_to_string(list_sort(json_keys(j)), ','), ''), NULL) AS root_keys,
+       count(*) AS document_count
 FROM docs GROUP BY root_keys"""
 
 RAW_ROSTER_SPOTS = f"""

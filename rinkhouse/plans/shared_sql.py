@@ -28,7 +28,8 @@ def value(json: str, path: str, data_type: str = "bigint") -> str:
     if data_type == "string":
         return text
     if data_type == "bigint":
-        return f"""CASE WHEN json_type({json}, '$.{path}') = 'BOOLEAN' THEN ({text} = 'true')::BIGINT
+        return f"""CASE WHEN json_type({json}, '$.{path}') = 'BOOLEAN'
+            THEN ({text} = 'true')::BIGINT
             ELSE try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT) END"""
     moment = f"try_cast(regexp_extract({text}, '{_ISO_8601}', 1) AS TIMESTAMP)"
     return f"{moment}::DATE" if data_type == "date" else moment
@@ -93,7 +94,8 @@ placed AS (
 steps AS (
     SELECT now.* EXCLUDE (n), if(now.n = 1, 0, before.h) AS h0, if(now.n = 1, 0, before.a) AS a0,
            (now.h > h0) IS TRUE AS h_rose, (now.a > a0) IS TRUE AS a_rose
-    FROM placed now LEFT JOIN placed before ON before.game_id = now.game_id AND before.n = now.n - 1),
+    FROM placed now
+    LEFT JOIN placed before ON before.game_id = now.game_id AND before.n = now.n - 1),
 events AS (
     SELECT *, (home_score > visiting_score) IS TRUE AS h_won,
            (visiting_score > home_score) IS TRUE AS a_won,
@@ -152,7 +154,8 @@ WIN_COUNTS = f"""count(*) FILTER (won) AS won_cnt, count(*) FILTER (NOT won) AS
 
 def batches_of(games: str) -> str:
     return f"""
-SELECT batch_no, count(*) AS game_count, min(game_id) AS first_game_id, max(game_id) AS last_game_id,
+SELECT batch_no, count(*) AS game_count,
+       min(game_id) AS first_game_id, max(game_id) AS last_game_id,
        string_agg(game_id::VARCHAR, ',' ORDER BY game_id) AS game_ids
 FROM (SELECT game_id, (row_number() OVER (ORDER BY game_id) + 99) // 100 AS batch_no FROM {games})
 GROUP BY batch_no"""

@@ -45,7 +45,8 @@ def stream_shred_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_to_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first-to-N win rates current as plays arrive, late ones too."""
-    copy, plays = Warehouse(spark, data_dir).working_copy(), _landing(spark, data_dir, "play_by_play")
+    copy = Warehouse(spark, data_dir).working_copy()
+    plays = _landing(spark, data_dir, "play_by_play")
     monitors.win_rates(copy, plays, copy.read("games")).awaitTermination()
     return copy.read("live_win_rates").orderBy("scored_point")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import all_filled
 from rinkhouse.operators.rows import one_row_each, union_all
-from rinkhouse.schemas import OWNER, is_finished
+from rinkhouse.schemas import OWNER, PLAYOFFS, REGULAR_SEASON, is_finished
 
 
 class Key(NamedTuple):
@@ -87,6 +87,30 @@ def coverage(
     )
 
 
+def completeness(games: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Each season's regular and playoff games as announced and as stored, and how many are missing.
+
+    A season known to only one of the tables is listed too.
+    """
+    totals = {REGULAR_SEASON: "total_regular_season_games", PLAYOFFS: "total_playoff_games"}
+    announced = union_all(
+        seasons.select("season_id", F.lit(game_type).cast("bigint"), total).toDF(
+            "season_id", "game_type", "announced_games"
+        )
+        for game_type, total in totals.items()
+    )
+    stored = (
+        games.where(F.isnotnull("season_id") & F.col("game_type").isin(*totals))
+        .groupBy("season_id", "game_type")
+        .agg(F.count("*").alias("stored_games"))
+    )
+    return (
+        announced.join(stored, ["season_id", "game_type"], "full_outer")
+        .fillna(0, ["stored_games"])
+        .withColumn("missing_games", F.col("announced_games") - F.col("stored_games"))
+    )
+
+
 def _link_keys(read: Callable[[str], DataFrame], ends: Iterable[tuple[str, Key]]) -> DataFrame:
     """A row of ``link, first, second`` for every filled key, from one scan of each table."""
     by_table: dict[str, list] = {}

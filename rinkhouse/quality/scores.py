@@ -1,11 +1,13 @@
 """Checks of the running scores that the first-to-N answers rest on."""
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import all_filled, any_filled
 from rinkhouse.functions.ordering import nulls_last
-from rinkhouse.operators.sequences import with_previous
+from rinkhouse.operators.sequences import with_previous, with_run_number
 from rinkhouse.schemas import AWAY_SCORE, HOME_SCORE, PLAY_KEY, PLAY_ORDER, SCORES
 
 _IRREGULAR = ("one_score_rows", "fell_rows", "unchanged_rows", "both_rose_rows", "jump_rows")
@@ -74,3 +76,23 @@ def sequence_anomalies(plays: DataFrame) -> DataFrame:
     )
     games = steps.withColumn("kind", kind).groupBy("game_id").agg(*totals)
     return games.where(F.greatest(*_IRREGULAR) > 0)
+
+
+def sessions(plays: DataFrame) -> DataFrame:
+    """Each game's plays split wherever the period falls back, which a real game's never does.
+
+    Scoring consoles file many sessions under one default game id. The ranges of sort orders found
+    here tell those sessions apart. Plays without a sort order or a period cannot be placed.
+    """
+    period = "play_period_num"
+    placed = plays.where(all_filled("game_id", "play_sort_order", period)).select(*PLAY_KEY, period)
+    return (
+        with_run_number(placed.distinct(), ["game_id"], PLAY_ORDER, period, continues=operator.le)
+        .groupBy("game_id", F.col("run_number").alias("session_no"))
+        .agg(
+            F.min("play_sort_order").alias("first_sort_order"),
+            F.max("play_sort_order").alias("last_sort_order"),
+            F.max(period).alias("last_period"),
+            F.count("*").alias("plays"),
+        )
+    )

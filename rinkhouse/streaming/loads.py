@@ -1,10 +1,11 @@
 """The loads as streams: merging games, staging documents and shredding them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rinkhouse.functions.times import utc_now
+from rinkhouse.functions.conditions import flag
+from rinkhouse.functions.times import timestamp, utc_now
 from rinkhouse.loads.documents import stage_batches, staged_game_ids
 from rinkhouse.loads.merges import PRESERVED, same_state
 from rinkhouse.loads.plays import play_rows, roster_rows
@@ -15,11 +16,12 @@ from rinkhouse.loads.snapshots import (
     sightings,
     typed_rows,
 )
+from rinkhouse.operators.joins import with_same_keys
 from rinkhouse.operators.upsert import upsert_in_turn
 from rinkhouse.schemas import TABLES
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
-from rinkhouse.streaming.runner import MicroBatch, rows_of_same_games, start
+from rinkhouse.streaming.runner import MicroBatch, start
 from rinkhouse.warehouse import Warehouse
 
 
@@ -29,26 +31,36 @@ def merge_games(
     """Keep the games table equal to merging all snapshots so far in order of retrieval.
 
     A late page can come before merged ones or conflict with them. So typed elements are logged,
-    and the games that a micro-batch names are merged afresh from how the stream first found them.
+    and a game that arrives late is merged afresh from how the stream first found it. All other
+    games are merged straight into the current table.
     """
     games = warehouse.table("games").create_if_absent()
     baseline = warehouse.table("games_before_stream").replace(games.read(), label="first_start")
-    log = warehouse.table("streamed_games", TABLES["games"])
-
-    def merge(pages: DataFrame, label: str) -> None:
-        new = log.append(typed_rows(pages, GAMES).where(F.isnotnull("game_id")), label)
-        history = sightings(rows_of_same_games(log.read(), new), GAMES)
-        named = new.select("game_id").distinct()
-        before = baseline.join(named, "game_id", "left_semi")
-        after = upsert_in_turn(before, history, "game_id", "update_dtm", same_state, PRESERVED)
-        others = games.read().join(named, "game_id", "left_anti")
-        games.replace(others.unionByName(after.select(others.columns)), label)
+    log = warehouse.table("streamed_games", TABLES["games"] | {"micro_batch": "bigint"})
+
+    def merge(pages: DataFrame, batch: MicroBatch) -> None:
+        typed = typed_rows(pages, GAMES).where(F.isnotnull("game_id"))
+        incoming = log.append(typed.withColumn("micro_batch", F.lit(batch.number)), batch.label)
+        oldest = incoming.agg(F.min("update_dtm")).first()[0]
+        if oldest is None:
+            return
+        merged_before = log.read().where(F.col("micro_batch") < batch.number)
+        not_older = merged_before.where(F.col("update_dtm") >= timestamp(oldest))
+        late = with_same_keys(not_older, incoming, "game_id").select("game_id").distinct()
+        stored = games.read()
+        if not late.isEmpty():
+            rewound = baseline.join(late, "game_id", "left_semi")
+            stored = stored.join(late, "game_id", "left_anti").union(rewound)
+            incoming = incoming.union(with_same_keys(merged_before, late, "game_id"))
+        turns = _state_changes(sightings(incoming.drop("micro_batch"), GAMES))
+        merged = upsert_in_turn(stored, turns, "game_id", "update_dtm", same_state, PRESERVED)
+        games.replace(merged, batch.label)
 
     def handle(batch: MicroBatch) -> None:
         opened = open_responses(batch.rows).withColumn("feed", F.lit(GAMES.name))
         concurrently(
             warehouse.spark,
-            lambda: merge(opened.where(F.isnotnull("element_count")), batch.label),
+            lambda: merge(opened.where(F.isnotnull("element_count")), batch),
             lambda: quarantine_responses(warehouse, opened.where(F.isnull("element_count"))),
         )
 
@@ -90,3 +102,10 @@ def shred_documents(
         )
 
     return start(warehouse, "shred_documents", documents, handle, every)
+
+
+def _state_changes(seen: DataFrame) -> DataFrame:
+    """Sightings without those that repeat the state before them, which a merge would ignore."""
+    before = F.lag("game_state_id").over(Window.partitionBy("game_id").orderBy("update_dtm"))
+    flagged = seen.withColumn("repeats", flag(before == F.col("game_state_id")))
+    return flagged.where(F.col("repeats") == 0).drop("repeats")

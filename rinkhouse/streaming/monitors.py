@@ -16,9 +16,10 @@ from rinkhouse.analytics.first_to_n import (
 from rinkhouse.functions.conditions import all_filled, any_filled
 from rinkhouse.functions.ordering import nulls_last
 from rinkhouse.loads.backfill import judge_replies
+from rinkhouse.operators.joins import with_same_keys
 from rinkhouse.operators.sequences import with_previous
 from rinkhouse.schemas import PLAY_KEY, PLAY_ORDER, SCORES, SHOT_COUNTS
-from rinkhouse.streaming.runner import MicroBatch, rows_of_same_games, start
+from rinkhouse.streaming.runner import MicroBatch, start
 from rinkhouse.streaming.sinks import UpsertSink
 from rinkhouse.warehouse import Warehouse
 
@@ -26,6 +27,7 @@ HTTP_TOO_MANY_REQUESTS = 429
 
 _BOARD_COUNTERS = ("home_score", "away_score", "home_shots", "away_shots")
 _REPLY_CLASSES = ("accepted", "bad_documents", "throttled", "http_errors", "timeouts")
+_STREAMED_SCORES = dict.fromkeys((*PLAY_KEY, *SCORES, *OUTCOME, "micro_batch"), "bigint")
 
 SCOREBOARD = UpsertSink(
     "scoreboard",
@@ -95,13 +97,13 @@ def win_rates(
     They go to a table rather than to per-game state, which would put a hot game in one task. Each
     micro-batch then adds its games' new counts to the rates and takes their former ones away.
     """
-    log = warehouse.table("streamed_scores")
+    log = warehouse.table("streamed_scores", _STREAMED_SCORES)
     rates = warehouse.table("live_win_rates").create_if_absent()
 
     def handle(batch: MicroBatch) -> None:
         scores = plays_with_outcome(batch.rows.distinct(), games)
         new = log.append(scores.withColumn("micro_batch", F.lit(batch.number)), batch.label)
-        changes = _count_changes(rows_of_same_games(log.read(), new), batch.number)
+        changes = _count_changes(with_same_keys(log.read(), new, "game_id"), batch.number)
         totals = (
             changes.unionByName(rates.read().drop("win_pct"))
             .groupBy("scored_point")

@@ -11,10 +11,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rinkhouse.operators.joins import join_lookup
 from rinkhouse.schemas import TABLES
 from rinkhouse.sources.tables import ddl
 from rinkhouse.warehouse import Warehouse
@@ -63,13 +61,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def rows_of_same_games(log: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The log's rows for the games in ``new_rows``.
-
-    Games in play have neighbouring ids, so stating their range lets the scan skip most old files.
-    """
-    low, high = new_rows.agg(F.min("game_id"), F.max("game_id")).first()
-    nearby = log.where(F.col("game_id").between(low, high))
-    return join_lookup(nearby, new_rows.select("game_id").distinct(), "game_id", "left_semi")

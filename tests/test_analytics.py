@@ -88,7 +88,8 @@ def test_a_penalty_lasts_two_minutes_across_periods(spark, scorers, period, cloc
 
 def test_overtime_losses_earn_a_point_only_in_seasons_that_say_so(spark):
     games = frame(spark, "games", [final(n, 2, 1, season_id=n, period=4) for n in (0, 1, 2)])
-    seasons = frame(spark, "seasons", [{"season_id": n, "point_for_ot_loss_in_us": n} for n in (0, 1)])
+    rules = [{"season_id": n, "point_for_ot_loss_in_us": n} for n in (0, 1)]
+    seasons = frame(spark, "seasons", rules)
     table = rows_of(teams.standings(games, seasons), "season_id", "team_id", "losses", "points")
     assert table == [(0, 1, 0, 2), (0, 2, 1, 0), (1, 1, 0, 2), (1, 2, 0, 1)]
 

@@ -10,6 +10,7 @@ from rinkhouse import Warehouse
 from rinkhouse.loads import backlog, documents, plays
 from rinkhouse.loads.auto_shred import auto_shred, auto_table, describe_columns
 from rinkhouse.loads.backfill import Backfill
+from rinkhouse.loads.refresh import LOADED_TABLES, refresh
 from rinkhouse.operators import layouts
 from rinkhouse.plans import loads, loads_sql
 from rinkhouse.quality.documents import validate_staging
@@ -91,7 +92,8 @@ def test_failed_games_are_reported_and_stay_pending(spark, warehouse):
     failures = [(2, "http_error"), (3, "no_reply"), (4, "bad_document"), (5, "bad_document")]
     reported = warehouse.quarantine("backfill").read()
     assert rows_of(reported, "game_id", "outcome") == [*failures, (7, "no_reply")]
-    assert rows_of(outcomes.where("outcome = 'staged'"), "game_id", "play_count") == [(1, 1), (6, 0)]
+    accepted = outcomes.where("outcome = 'staged'")
+    assert rows_of(accepted, "game_id", "play_count") == [(1, 1), (6, 0)]
     assert rows_of(backlog.unstaged_games(warehouse)) == rows_of(reported, "game_id")
 
 
@@ -145,9 +147,10 @@ def test_a_failed_rebuild_leaves_the_earlier_table(warehouse):
 
 
 def test_plays_are_updated_only_from_newer_documents(warehouse):
-    stored = [{"game_id": n, "play_sort_order": 0, "create_dtm": day(5)} for n in (1, 1, 2, 3, None)]
+    stored = [{"game_id": n, "period_num": 3, "create_dtm": day(5)} for n in (1, 1, 2, 3, None)]
     store(warehouse, "play_by_play", stored)
-    versions = [(1, [11], 6), (1, [12, 13], 7), (1, [], 8), (2, [21], 5), (4, [41], 1), (None, [9], 9)]
+    versions = [(1, [11], 6), (1, [12, 13], 7), (1, [], 8)]
+    versions += [(2, [21], 5), (4, [41], 1), (None, [9], 9)]
     rows = (staged(n, with_plays(g, *orders), day(d)) for n, (g, orders, d) in enumerate(versions))
     store(warehouse, "staged_documents", rows)
     kept = rows_of(warehouse.read("play_by_play").where("game_id IS DISTINCT FROM 1"))
@@ -171,7 +174,8 @@ def test_compaction_keeps_one_whole_latest_row(warehouse):
         return {"game_id": game_id, "play_event_id": event, "create_dtm": day(created), **details}
 
     rows = [copy(1, "A", 1), copy(2, None, 2), copy(2, "a", 3), copy(2, "Z", None)]
-    store(warehouse, "play_by_play", [*rows, copy(1, "x", 4, event=7), copy(1, "y", 5, game_id=None)])
+    rows += [copy(1, "x", 4, event=7), copy(1, "y", 5, game_id=None)]
+    store(warehouse, "play_by_play", rows)
     with stopped_at("play_by_play"):
         plays.compact_plays(warehouse)
     columns = ("play_detail_reason", "play_detail_duration", "copies")
@@ -188,13 +192,14 @@ def test_flawed_documents_are_quarantined_with_their_text(warehouse):
     store(warehouse, "staged_documents", rows)
     store(warehouse, "games", [{"game_id": n} for n in (1, 2, 3)])
     verdicts = ["ok", "unreadable", "no_id", "repeated", "unknown_game", "no_plays", "no_roster"]
-    assert rows_of(validate_staging(warehouse), "document_id", "verdict") == list(enumerate(verdicts))
+    result = validate_staging(warehouse)
+    assert rows_of(result, "document_id", "verdict") == list(enumerate(verdicts))
     quarantined = warehouse.quarantine("staged_documents").read()
     expected = [(n, rows[n][DOCUMENT_TEXT], verdicts[n]) for n in range(1, 7)]
     assert rows_of(quarantined, "document_id", DOCUMENT_TEXT, "verdict") == expected
 
 
-def test_a_stopped_first_load_keeps_its_documents_and_gives_the_same_answer(spark, league, warehouse):
+def test_a_stopped_first_load_keeps_its_documents_and_its_answer(spark, league, warehouse):
     with stopped_at("play_by_play"):
         loads.first_load_to_win_rate(spark, league, into=warehouse.root)
     fetched = rows_of(warehouse.read("staged_documents"))
@@ -204,6 +209,21 @@ def test_a_stopped_first_load_keeps_its_documents_and_gives_the_same_answer(spar
     assert_matches_sql(answer, loads_sql.FIRST_LOAD_TO_WIN_RATE, league, ordered=True)
 
 
+def test_a_stopped_refresh_restarts_to_the_same_tables(spark, league, warehouse):
+    source = Warehouse(spark, league)
+    transport = RecordedTransport(source.read("source_replies"))
+    undisturbed, stopped = source.working_copy(), Warehouse(spark, warehouse.root, base=source)
+    refresh(undisturbed, transport)
+    with stopped_at("games", after=True):
+        refresh(stopped, transport)
+    refresh(stopped, transport)
+    for name in LOADED_TABLES:
+        from_feed = name in ("games", "teams", "seasons")
+        clock_times = () if from_feed else ("retrieve_dtm", "create_dtm", "update_dtm")
+        expected, actual = (each.read(name).drop(*clock_times) for each in (undisturbed, stopped))
+        assert rows_of(actual) == rows_of(expected), name
+
+
 def auto_tables(warehouse):
     return {layout.name: auto_table(warehouse, layout).read() for layout in auto_shred(warehouse)}
 

@@ -62,7 +62,8 @@ def test_goal_time_quantiles(spark, data_dir):
                (play_period_num - 1) * 1200 + try_cast(play_time_in_period[1:2] AS INT) * 60
                + try_cast(play_time_in_period[4:5] AS INT) AS moment
         FROM play_by_play WHERE game_id + goal_number + moment IS NOT NULL
-        AND play_period_type IS DISTINCT FROM 'SO' AND play_time_in_period ~ '[0-9]{{2}}:[0-5][0-9]')
+        AND play_period_type IS DISTINCT FROM 'SO'
+        AND play_time_in_period ~ '[0-9]{{2}}:[0-5][0-9]')
         GROUP BY goal_number"""
     times = dict(fetch(data_dir, sql))
     result = analytics.approx_goal_time_quantiles(spark, data_dir).collect()

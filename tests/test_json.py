@@ -118,7 +118,8 @@ def test_every_play_field_lands_in_its_own_column(spark):
         target = play.setdefault(parents[0], {}) if parents else play
         target[key] = expected[field.column] = n if field.data_type == "bigint" else f"text {n}"
     ending = {"number": 104, "otPeriods": 101, "periodType": "OT"}
-    rows = play_rows(documents(spark, {"id": "9", "periodDescriptor": ending, "plays": [play]}), day(5))
+    source = documents(spark, {"id": "9", "periodDescriptor": ending, "plays": [play]})
+    rows = play_rows(source, as_of=day(5))
     assert rows.dtypes == list(TABLES["play_by_play"].items())
     root = {"game_id": 9, "period_num": 104, "ot_periods": 101, "period_type": "OT"}
     assert rows.first().asDict() == root | expected | {"create_dtm": day(1), "update_dtm": day(5)}

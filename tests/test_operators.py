@@ -143,8 +143,8 @@ def test_only_a_well_formed_clock_has_elapsed_seconds(spark):
 
 
 def test_page_rank_is_the_fixed_point(spark):
-    chance = random.Random(2)
-    weights = {(chance.randrange(25), chance.randrange(30)): chance.randint(1, 9) for _ in range(70)}
+    draw = random.Random(2).randrange
+    weights = {(draw(25), draw(30)): draw(1, 10) for _ in range(70)}
     # A closed cycle and a long chain, which both settle slowly.
     weights |= {(0, 40): 1, (40, 41): 1, (41, 40): 1} | {(n, n + 1): 1 for n in range(50, 70)}
     nodes = sorted({node for edge in weights for node in edge})

@@ -7,7 +7,7 @@ import pytest
 
 from rinkhouse.plans import catalog, loads, loads_sql, quality, quality_sql, raw_views
 from tests.damaged_tables import write_damaged, write_empty
-from tests.support import assert_matches_sql, day, duck, rows_of
+from tests.support import assert_matches_sql, day, duck
 
 PLANS = catalog()
 SQL = {
@@ -75,8 +75,8 @@ def test_flattened_elements_equal_the_landed_ones(spark, data_dir):
     sql = quality_sql.FLATTEN_INDEXED_WITHOUT_TEXT
     assert_matches_sql(elements.drop("element_json"), sql, data_dir)
     pages = _landed_pages(data_dir, "game_feed")
-    for response_id, index, text in rows_of(elements, "response_id", "element_index", "element_json"):
-        assert json.loads(text) == pages[response_id][index]
+    for row in elements.collect():
+        assert json.loads(row.element_json) == pages[row.response_id][row.element_index]
 
 
 @pytest.mark.parametrize(

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkhouse.analytics import first_to_n, leads, play_stats, players, teams
-from rinkhouse.loads.plays import latest_revisions
 from rinkhouse.operators import rows as row_operators
 from rinkhouse.operators import sequences
 from rinkhouse.operators.joins import join_lookup
+from rinkhouse.operators.revisions import latest_revisions
 from rinkhouse.plans import analytics, analytics_sql, loads_sql, quality_sql
 from rinkhouse.quality import scores
+from rinkhouse.schemas import PLAY_KEY
 from rinkhouse.warehouse import read_tables
 from tests.support import SOURCE_TABLES, assert_matches_sql, duck, physical_plan, rows_of, settings
 
@@ -77,6 +78,10 @@ def largest_share(result):
     return max(map(max, shuffles)) / max(map(sum, shuffles))
 
 
+def latest_plays(plays):
+    return latest_revisions(plays.where("game_id IS NOT NULL"), PLAY_KEY, "create_dtm")
+
+
 CASES = [
     (first_to_n.plays_with_outcome, (PLAYS, "games"), analytics_sql.PLAYS_WITH_OUTCOME),
     (first_to_n.scoring_events, (PLAYS, "games"), analytics_sql.SCORING_EVENTS),
@@ -90,7 +95,8 @@ CASES = [
     (players.scoring_leaders, (PLAYS, "games", ROSTER), analytics_sql.SCORING_LEADERS),
     (teams.win_streaks, ("games",), analytics_sql.TEAM_WIN_STREAKS),
     (scores.sequence_anomalies, (PLAYS,), quality_sql.SCORE_SEQUENCE_ANOMALIES),
-    (latest_revisions, (PLAYS,), loads_sql.DEDUPE_PLAYS),
+    (scores.sessions, (PLAYS,), quality_sql.PLAY_SESSIONS),
+    (latest_plays, (PLAYS,), loads_sql.DEDUPE_PLAYS),
 ]
 
 
@@ -117,17 +123,15 @@ def test_a_salted_join_equals_a_plain_one(large_cluster, how):
     assert (salted.columns, rows_of(salted)) == (plain.columns, rows_of(plain))
 
 
-def test_the_main_question_reads_five_play_columns_and_sorts_once(spark, league):
+def test_the_main_question_scans_five_play_columns_once(spark, league):
     result = analytics.first_to_n_win_rate(spark, league)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(result)
     assert len(re.findall(r"\bWindow \[", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
-    scans = [line for line in plan.splitlines() if "play_by_play.parquet" in line]
-    assert scans
-    for scan in scans:
-        assert scan.partition("ReadSchema")[2].count(":bigint") == 5
-        assert "Or(IsNotNull(play_detail_home_score),IsNotNull(play_detail_away_score))" in scan
+    [scan] = [line for line in plan.splitlines() if "play_by_play.parquet" in line]
+    assert scan.partition("ReadSchema")[2].count(":bigint") == 5
+    assert "Or(IsNotNull(play_detail_home_score),IsNotNull(play_detail_away_score))" in scan
 
 
 def test_the_search_through_the_cuts_stays_in_generated_code(spark):

@@ -113,7 +113,8 @@ def test_a_reload_forgets_earlier_teams(spark, warehouse):
 
 @pytest.mark.parametrize("after", [False, True], ids=["before a write", "after a write"])
 def test_a_stopped_replay_applies_each_snapshot_once(spark, warehouse, after):
-    store(warehouse, "seasons", [{"season_id": 1, "season_end_dtm": day(10), "update_dtm": day(11)}])
+    closed = {"season_id": 1, "season_end_dtm": day(10), "update_dtm": day(11)}
+    store(warehouse, "seasons", [closed])
     waiting = pages(
         spark,
         response(1, day(15), {"id": 1, "endDate": "2024-01-12", "numberOfGames": 2}),

@@ -14,7 +14,17 @@ from rinkhouse.schemas import DOCUMENT_TEXT
 from rinkhouse.streaming import loads, monitors
 from rinkhouse.streaming.runner import MicroBatch, read_stream
 from rinkhouse.streaming.sinks import UpsertSink
-from tests.support import assert_matches_sql, duck, final, frame, goals, rows_of, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    day,
+    duck,
+    final,
+    frame,
+    goals,
+    response,
+    rows_of,
+    stopped_at,
+)
 
 
 @pytest.fixture
@@ -58,6 +68,21 @@ def test_merging_games(copy, league, shuffled, run_with_stop):
     assert rows_of(copy.quarantine("responses").read(), "response_id") == unusable.fetchall()
 
 
+def test_late_and_conflicting_pages_rewind_their_games(spark, warehouse, tmp_path):
+    def land(number, retrieved, *games):
+        elements = [dict(zip(("id", "gameStateId", "homeScore"), game)) for game in games]
+        page = frame(spark, "game_feed", [response(number, day(retrieved), *elements)])
+        page.write.mode("append").parquet(str(tmp_path / "feed"))
+        stream = read_stream(spark, str(tmp_path / "feed"), "game_feed")
+        loads.merge_games(warehouse, stream).awaitTermination()
+        return rows_of(warehouse.read("games"), "game_id", "home_score", "create_dtm")
+
+    assert land(1, 5, (1, 7, 3), (2, 7, 1)) == [(1, 3, day(5)), (2, 1, day(5))]
+    assert land(2, 6, (1, 7, 4)) == [(1, 3, day(5)), (2, 1, day(5))]
+    assert land(3, 2, (1, 7, 2)) == [(1, 2, day(2)), (2, 1, day(5))]
+    assert land(4, 5, (2, 7, 9)) == [(1, 2, day(2))]
+
+
 def test_staging_documents(copy, league, shuffled, run_with_stop):
     batches = shuffled("fetched_batches")
     run_with_stop(lambda: loads.stage_documents(copy, batches), "staged_documents")
