@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot key of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw rows hold up to megabytes of JSON; the default 4,096 of them would not fit one vector.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Loads and iterations repeat their plans, which can then share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",

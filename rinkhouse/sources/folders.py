@@ -24,9 +24,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def size(self) -> int:
-        """The bytes in all files below this path."""
-        return self._files.getContentSummary(self._location).getLength()
+    def uri(self) -> str:
+        """The path in full, with the file system that Spark takes it to be on."""
+        return self._files.makeQualified(self._location).toUri().toString()
 
     def children(self) -> list[str]:
         """The names directly inside, sorted."""

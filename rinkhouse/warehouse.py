@@ -12,7 +12,7 @@ from rinkhouse.sources.tables import Columns, Table, estimated_bytes
 
 # Spark gives a scan task at least 4 MiB of files, which is some 50 MiB of JSON to parse.
 _SMALLEST_SCAN_TASK = 4 << 20
-_TOO_SMALL_TO_SHARE = 1 << 19
+_TOO_SMALL_TO_SHARE = 256 << 10
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,10 @@
 """Building small tables and comparing results."""
 
-import atexit
 import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from functools import cache
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -105,11 +103,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order((result.select(*columns) if columns else result).collect())
 
 
-@cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per table."""
     connection = duckdb.connect()
-    atexit.register(connection.close)
     for name in SOURCE_TABLES:
         connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
     return connection

@@ -1,6 +1,7 @@
 """Every plan on whole tables: as supplied, damaged and empty."""
 
 import json
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -41,14 +42,30 @@ def damaged_tables(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["league", "damaged_tables", "empty_tables"])
+@pytest.fixture(scope="module", params=["league", "damaged_tables", "empty_tables"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> dict[str, Future]:
+    """The selected plans' comparisons, run side by side as one small query leaves cores idle."""
+
+    def compare(name):
+        assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir, name in SORTED)
+
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    }
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, name) for name in SQL if name in selected}
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir, ordered=name in SORTED)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - SQL.keys()))
