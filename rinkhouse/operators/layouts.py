@@ -14,8 +14,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.json import Json
+from rinkhouse.functions.json import Json, from_raw
 from rinkhouse.operators.profile import count_values
+from rinkhouse.operators.rows import select_once
 from rinkhouse.operators.shred import flatten
 
 MAX_PATHS = 2000
@@ -69,51 +70,78 @@ def shred_by_layout(rows: DataFrame, root: Json, key: str, layout: Layout) -> Da
         else:
             value = value[step]
 
-    # Casting all columns of a type in one array keeps the generated code small for wide tables.
-    by_type: dict[str, dict[str, Column]] = defaultdict(dict)
+    texts, text_at = _read_texts(value, list(layout.columns))
+    typed, misfits = {}, {}
     for steps, (name, data_type) in layout.columns.items():
-        by_type[data_type][name] = value.at(steps).read("variant")
-    cells = {f"_{data_type}": _cells(raw, data_type) for data_type, raw in by_type.items()}
-    typed = (
-        F.col(f"_{data_type}")[list(by_type[data_type]).index(name)]["value"].alias(name)
-        for name, data_type in layout.columns.values()
-    )
-    misfits = (_misfits(F.col(f"_{data_type}"), list(raw)) for data_type, raw in by_type.items())
-    rescued = F.map_concat(*misfits).alias("rescued")
-    return rows.withColumns(cells).select(*identity, *typed, rescued)
-
-
-def _cells(raw_values: dict[str, Column], data_type: str) -> Column:
-    """For each variant, its cast ``value`` or else the text of the ``misfit``."""
-
-    def cell(raw: Column, value: Column) -> Column:
-        misfit = F.when(value.isNull(), raw.cast("string"))
-        return F.struct(value.alias("value"), misfit.alias("misfit"))
-
-    pairs = F.transform(
-        F.array(*raw_values.values()),
-        lambda raw: F.struct(raw.alias("raw"), _cast_exactly(Json(raw), data_type).alias("value")),
-    )
-    return F.transform(pairs, lambda pair: cell(pair["raw"], pair["value"]))
+        text = F.col(f"_texts.{text_at[steps]}")
+        typed[name] = _from_text(text, data_type)
+        if data_type != "string":
+            misfits[name] = F.when(F.isnull(name), text)
+    typed_rows = select_once(rows, *identity, texts.alias("_texts")).withColumns(typed)
+    return typed_rows.select(*identity, *typed, _filled_entries(misfits).alias("rescued"))
+
+
+def _read_texts(value: Json, paths: list[Steps]) -> tuple[Column, dict[Steps, str]]:
+    """A struct of the text at every path, and the fields that lead to each text within it.
+
+    One cast reads nearly all paths. Keys may differ only in case or hold any character, so a second
+    cast numbers the fields.
+    """
+    # A path that is sometimes a scalar and sometimes has members cannot be both in one struct.
+    parents = {path[:length] for path in paths for length in range(len(path))} | {()}
+    fields_to = {path: f"p{number}" for number, path in enumerate(paths) if path in parents}
+    apart = [value.at(path).read("string").alias(name) for path, name in fields_to.items()]
+
+    def struct_types(prefix: Steps, fields: str) -> tuple[str, str]:
+        if prefix not in parents:
+            fields_to[prefix] = fields
+            return "string", "string"
+        below = (path for path in paths if path[: len(prefix)] == prefix and path != prefix)
+        by_key, by_number = [], []
+        for number, key in enumerate(dict.fromkeys(path[len(prefix)] for path in below)):
+            keyed, numbered = struct_types((*prefix, key), f"{fields}.f{number}")
+            by_key.append(f"`{key.replace('`', '``')}`:{keyed}")
+            by_number.append(f"f{number}:{numbered}")
+        return f"struct<{','.join(by_key)}>", f"struct<{','.join(by_number)}>"
+
+    keyed, numbered = struct_types((), "members")
+    return F.struct(value.read(keyed).cast(numbered).alias("members"), *apart), fields_to
+
+
+def _from_text(text: Column, data_type: str) -> Column:
+    """A cast that neither drops a fraction nor reads a number as a boolean."""
+    if data_type == "boolean":
+        return F.when(text.isin("true", "false"), text == "true")
+    if data_type in ("date", "timestamp_ntz"):
+        return from_raw(text, data_type)
+    return text.try_cast(data_type)
 
 
-def _misfits(cells: Column, names: list[str]) -> Column:
-    entries = F.arrays_zip(F.lit(names).alias("name"), cells["misfit"].alias("misfit"))
-    return F.map_from_entries(F.filter(entries, lambda entry: entry["misfit"].isNotNull()))
+def _filled_entries(values: dict[str, Column]) -> Column:
+    """A map of the values that are not null, built only on the rows that have one."""
+    nothing = F.create_map().cast("map<string,string>")
+    if not values:
+        return nothing
+    everything = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+    filled = F.map_filter(everything, lambda _, value: value.isNotNull())
+    return F.when(F.coalesce(*values.values()).isNull(), nothing).otherwise(filled)
 
 
 def _kinds_by_path(rows: DataFrame, root: Json, key: str) -> dict[Steps, Counter]:
     """How often each path holds each kind of value, named for the column type that fits it."""
     kind = F.when(F.col("kind").startswith("DECIMAL"), "double").otherwise(F.lower("kind"))
-    values = count_values(rows, root, key, _type_or_time)
-    totals = values.groupBy("steps", kind.alias("kind")).sum("occurrences")
-    found = totals.orderBy("steps", "kind").take(MAX_PATHS + 1)
+    values = count_values(rows, root, key, _text_kind)
+    found = (
+        values.groupBy("steps", kind.alias("kind"))
+        .agg(F.sum("occurrences").alias("occurrences"))
+        .groupBy("steps")
+        .agg(F.collect_list(F.struct("kind", "occurrences")))
+        .orderBy("steps")
+        .take(MAX_PATHS + 1)
+    )
     if len(found) > MAX_PATHS:
         raise ValueError(f"More than {MAX_PATHS} paths: some keys are data, not column names.")
-    kinds = defaultdict(Counter)
-    for steps, name, occurrences in found:
-        kinds[tuple(steps)][name] = occurrences
-    return kinds
+    return {tuple(steps): Counter(dict(kinds)) for steps, kinds in found}
 
 
 def _naming_order(path: tuple[Steps, Counter]) -> tuple:
@@ -122,12 +150,11 @@ def _naming_order(path: tuple[Steps, Counter]) -> tuple:
     return len(steps), -kinds.total(), "".join(filter(None, steps)).swapcase()
 
 
-def _type_or_time(value: Json) -> Column:
-    """The value's Spark type, except that text which spells a date or a timestamp counts as one."""
-    text = value.cast("string")
-    is_time = (value.spark_type() == "STRING") & value.cast("timestamp_ntz").isNotNull()
+def _text_kind(text: Column) -> Column:
+    """STRING, unless the text spells a date or a timestamp."""
+    is_time = (F.substring(text, 5, 1) == "-") & from_raw(text, "timestamp_ntz").isNotNull()
     time_type = F.when(F.length(text) == len("YYYY-MM-DD"), "DATE").otherwise("TIMESTAMP_NTZ")
-    return F.when(is_time, time_type).otherwise(value.spark_type())
+    return F.when(is_time, time_type).otherwise("STRING")
 
 
 def _column_type(kinds: Counter) -> str | None:
@@ -137,16 +164,6 @@ def _column_type(kinds: Counter) -> str | None:
     return next((kind for kind in commonest if kinds[kind]), None)
 
 
-def _cast_exactly(value: Json, data_type: str) -> Column:
-    """A cast that neither drops a fraction nor reads a number as a boolean."""
-    if data_type == "bigint":
-        is_plain, is_whole = value.spark_type() == "BIGINT", value.read("double") % 1 == 0
-        return F.when(is_plain, value.read("bigint")).when(is_whole, value.cast("bigint"))
-    if data_type == "boolean":
-        return F.when(value.cast("string").isin("true", "false"), value.cast("boolean"))
-    return value.cast(data_type)
-
-
 def _name(steps: Steps, fallback: str, taken: Collection[str]) -> str:
     """The keys in snake case, with a number added if that name is taken."""
     words = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+", " ".join(filter(None, steps)))

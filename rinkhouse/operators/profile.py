@@ -9,6 +9,8 @@ from rinkhouse.functions.json import KEYS_ONLY, Json
 from rinkhouse.operators.rows import union_all
 from rinkhouse.sources.folders import materialize
 
+TextKind = Callable[[Column], Column]
+
 KEYS_PER_PASS = 4
 """How many nested objects one pass opens, each of which may be followed by an array."""
 
@@ -28,12 +30,12 @@ def key_positions(rows: DataFrame, objects: Json) -> DataFrame:
 
 
 def count_values(
-    rows: DataFrame, root: Json, per: str, classify: Callable[[Json], Column] = Json.spark_type
+    rows: DataFrame, root: Json, per: str, text_kind: TextKind | None = None
 ) -> DataFrame:
     """Count the values at any depth, by the column ``per``, their ``steps`` and their ``kind``.
 
-    ``steps`` lists the keys that lead to a value, with null for "an element". The kind is OBJECT,
-    ARRAY or what ``classify`` says of a scalar. One pass over the data opens several levels; only
+    ``steps`` lists the keys that lead to a value, with null for "an element". The kind is its
+    `Json.spark_type`, or for a string what ``text_kind`` says. One pass opens several levels; only
     containers still closed after it are stored for another, so a group may come in several rows.
     """
     values = rows.where(root.is_readable()).select(
@@ -44,7 +46,7 @@ def count_values(
     )
     passes = []
     while True:
-        ends = materialize(_count_ends(values, per, classify), "json-values")
+        ends = materialize(_count_ends(values, per, text_kind), "json-values")
         passes.append(_with_containers(ends, per))
         closed = ends.where(F.isnotnull("closed"))
         if closed.isEmpty():
@@ -58,7 +60,7 @@ def spelled_path(steps: Column | str) -> Column:
     return F.concat(F.lit("$"), F.array_join(parts, ""))
 
 
-def _count_ends(values: DataFrame, per: str, classify: Callable[[Json], Column]) -> DataFrame:
+def _count_ends(values: DataFrame, per: str, text_kind: TextKind | None) -> DataFrame:
     """Descend as far as one pass goes and count the values at which the descents end.
 
     ``entered`` is the number of containers directly above an end that were entered by their first
@@ -76,9 +78,14 @@ def _count_ends(values: DataFrame, per: str, classify: Callable[[Json], Column])
 
     is_closed = F.coalesce(value.length(), F.size(value.read(KEYS_ONLY))) > 0
     closed = F.when(is_closed, F.col("value").cast("string")).alias("closed")
-    kind = F.when(~F.coalesce(is_closed, F.lit(False)), classify(value)).alias("kind")
-    ends = values.groupBy(per, "steps", *keys, *places, kind, closed).agg(
-        F.sum("occurrences").alias("occurrences")
+    kind = F.col("kind")
+    if text_kind:
+        kind = F.when(kind == "STRING", text_kind(F.col("text"))).otherwise(kind)
+    ends = (
+        values.withColumn("kind", value.spark_type())
+        .withColumn("text", F.when(F.col("kind") == "STRING", value.read("string")))
+        .groupBy(per, "steps", *keys, *places, kind.alias("kind"), closed)
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
     turns = (F.expr(f"struct(key_{n} AS key, is_first_{n} AS is_first)") for n in range(len(keys)))
     taken = F.filter(F.array(*turns), lambda turn: turn["is_first"].isNotNull())
@@ -87,7 +94,7 @@ def _count_ends(values: DataFrame, per: str, classify: Callable[[Json], Column])
         per,
         F.concat("steps", "taken.key").alias("steps"),
         (F.array_position(firsts, False) - 1).cast("int").alias("entered"),
-        "kind",
+        F.when(F.isnull("closed"), F.col("kind")).alias("kind"),
         "closed",
         "occurrences",
     )

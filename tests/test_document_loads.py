@@ -268,6 +268,17 @@ def test_auto_shred_adds_columns_rescues_misfits_and_survives_a_stop(warehouse):
     ]
 
 
+def test_auto_shred_takes_any_key_and_a_path_of_mixed_shape(warehouse):
+    plays = [{"": 1, "a`b c": 2, "Zoë": 3, "rescued": 4, "spot": 5}, {"spot": {"x": 6}}]
+    store(warehouse, "staged_documents", [staged(1, {"plays": plays})])
+    rows = auto_tables(warehouse)["plays"].orderBy("index_1")
+    columns = ("value", "a_b_c", "zo", "rescued_2", "spot", "spot_x", "rescued")
+    assert rows.select(*columns).collect() == [
+        (1, 2, 3, 4, 5, None, {}),
+        (None, None, None, None, None, 6, {"spot": '{"x":6}'}),
+    ]
+
+
 def test_auto_shred_loses_no_scalar(spark, league):
     columns = loads.auto_shred_documents(spark, league).collect()
     readable = f"SELECT {DOCUMENT_TEXT} FROM staged_documents WHERE json_valid({DOCUMENT_TEXT})"
