@@ -17,7 +17,9 @@ _ROW_BITS = 33
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session shuffles into, which is its measure of the cluster's size."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
 def computed_once(value: Column) -> Column:

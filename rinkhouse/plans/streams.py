@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over what has landed in ``NAME.parquet`` until it is used up."""
+"""The streaming jobs, each run over its input table until that is used up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rinkhouse.functions.conditions import any_filled
 from rinkhouse.schemas import SCORES
 from rinkhouse.streaming import loads, monitors
-from rinkhouse.streaming.runner import read_stream
+from rinkhouse.streaming.runner import follow
 from rinkhouse.warehouse import Warehouse
 
 
@@ -66,4 +66,4 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, f"{data_dir}/{table}.parquet", table)
+    return follow(Warehouse(spark, data_dir), table)

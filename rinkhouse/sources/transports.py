@@ -3,10 +3,11 @@
 import sys
 import time
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from typing import Protocol
-from urllib.parse import urlsplit, urlunsplit
+from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 HTTP_OK = 200
+MAX_REDIRECTS = 5
+
+_REDIRECTS = (301, 302, 303, 307, 308)
+_HEADERS = {"Accept": "application/json", "User-Agent": "rinkhouse"}
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +51,7 @@ class RecordedTransport:
 
 
 def open_connection(scheme: str, host: str, timeout: float) -> HTTPConnection:
-    return {"http": HTTPConnection, "https": HTTPSConnection}[scheme](host, timeout=timeout)
+    return (HTTPConnection if scheme == "http" else HTTPSConnection)(host, timeout=timeout)
 
 
 @dataclass(frozen=True)
@@ -75,33 +80,52 @@ class HttpTransport:
         return queues.sortWithinPartitions(*requests.columns).mapInArrow(self._send_queue, schema)
 
     def _send_queue(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pause = self.connections / self.requests_per_second if self.requests_per_second else 0
-        connections: dict[tuple[str, str], HTTPConnection] = {}
-        due = time.monotonic()
-        try:
+        with closing(_Client(self)) as client:
             for batch in batches:
                 for index, url in enumerate(batch["url"].to_pylist()):
-                    due = max(due, time.monotonic()) + pause
-                    status, body = self._get(connections, url)
+                    status, body = client.get(url)
                     reply = batch.slice(index, 1)
                     reply = reply.append_column("http_status", pa.array([status], pa.int64()))
                     yield reply.append_column("body", pa.array([body], batch["url"].type))
-                    # Pausing after the last request too keeps the rate from one job to the next.
-                    time.sleep(max(0.0, due - time.monotonic()))
-        finally:
-            for connection in connections.values():
-                connection.close()
 
-    def _get(self, connections: dict, url: str) -> tuple[int | None, str | None]:
+
+class _Client:
+    """One task's open connections and its share of the rate."""
+
+    def __init__(self, transport: HttpTransport):
+        rate = transport.requests_per_second
+        self._transport = transport
+        self._interval = transport.connections / rate if rate else 0.0
+        self._open: dict[tuple[str, str], HTTPConnection] = {}
+
+    def get(self, url: str) -> tuple[int | None, str | None]:
+        """The status and body after any redirects; both None if no reply came."""
+        for _ in range(MAX_REDIRECTS + 1):
+            free_again = time.monotonic() + self._interval
+            status, location, body = self._request(url)
+            # Pausing after the last request too keeps the rate from one job to the next.
+            time.sleep(max(0.0, free_again - time.monotonic()))
+            if status not in _REDIRECTS or not location:
+                break
+            url = urljoin(url, location)
+        return status, body
+
+    def close(self) -> None:
+        while self._open:
+            self._open.popitem()[1].close()
+
+    def _request(self, url: str) -> tuple[int | None, str | None, str | None]:
         scheme, host, path, query, _ = urlsplit(url)
-        if (scheme, host) not in connections:
-            connections[scheme, host] = self.connect(scheme, host, self.timeout_seconds)
-        connection = connections[scheme, host]
         try:
+            if (scheme, host) not in self._open:
+                timeout = self._transport.timeout_seconds
+                self._open[scheme, host] = self._transport.connect(scheme, host, timeout)
+            connection = self._open[scheme, host]
             target = urlunsplit(("", "", path or "/", query, ""))
-            connection.request("GET", target, headers={"Accept": "application/json"})
+            connection.request("GET", target, headers=_HEADERS)
             response = connection.getresponse()
-            return response.status, response.read().decode("utf-8-sig", errors="replace")
+            body = response.read().decode("utf-8-sig", errors="replace")
+            return response.status, response.getheader("Location"), body
         except (OSError, HTTPException):
-            connections.pop((scheme, host)).close()
-            return None, None
+            self.close()
+            return None, None, None

@@ -29,12 +29,21 @@ def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet file at ``path``, or those landing in that folder, as rows of ``table``."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only when it is named by a pattern.
     folder, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder}{separator}{{{name}}}")
+    return _files(spark, f"{folder}{separator}{{{name}}}", table, files_per_batch)
+
+
+def follow(warehouse: Warehouse, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every row that is landed in, or appended to, a raw table under the warehouse's root.
+
+    Unlike `Table.read`, the stream sees files as they appear. If a writer dies in the middle of
+    committing them, the rows that it had got to are seen again when it is rerun.
+    """
+    if not warehouse.table(table).exists():
+        raise FileNotFoundError(f"There is no table {table} in {warehouse.root}.")
+    pattern = f"{warehouse.root}/{{{table}.parquet,{table}/*-append*}}"
+    return _files(warehouse.spark, pattern, table, files_per_batch)
 
 
 def start(
@@ -61,3 +70,10 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def _files(spark: SparkSession, pattern: str, table: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)

@@ -1,19 +1,14 @@
 """The commands, with a made-up service in place of the network."""
 
 import json
-import sys
 from functools import partial
-from types import SimpleNamespace
-
-from pyspark import cloudpickle
 
 from rinkhouse import __main__ as command_line
 from rinkhouse.plans import catalog
 from rinkhouse.sources.transports import HttpTransport
+from tests.fake_service import HOST, FakeService
 from tests.support import rows_of
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 GAME = {"id": 5, "gameType": 2, "gameStateId": 7, "homeScore": 1, "visitingScore": 0}
 PAGES = {
     "/games": {"data": [GAME]},
@@ -23,20 +18,6 @@ PAGES = {
 }
 
 
-class FakeConnection:
-    def __init__(self, scheme, host, timeout):
-        self.body = None
-
-    def request(self, method, target, headers):
-        self.body = json.dumps(PAGES[target]).encode()
-
-    def getresponse(self):
-        return SimpleNamespace(status=200, read=lambda: self.body)
-
-    def close(self):
-        pass
-
-
 def test_list_describes_every_plan(capsys):
     command_line.main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -45,11 +26,11 @@ def test_list_describes_every_plan(capsys):
 
 def test_a_refreshed_warehouse_answers_a_plan(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
-    offline = partial(HttpTransport, connect=FakeConnection)
+    replies = {target: [(200, json.dumps(page))] for target, page in PAGES.items()}
+    offline = partial(HttpTransport, connect=FakeService(tmp_path / "log", replies).connect)
     monkeypatch.setattr(command_line, "HttpTransport", offline)
-    host = "https://feed.test.invalid"
-    urls = [f"--{feed}-url={host}/{feed}" for feed in ("games", "teams", "seasons")]
-    urls.append(f"--document-url={host}/games/{{game_id}}")
+    urls = [f"--{feed}-url={HOST}/{feed}" for feed in ("games", "teams", "seasons")]
+    urls.append(f"--document-url={HOST}/games/{{game_id}}")
 
     command_line.main(["refresh", warehouse.root, "--rate=100", "--strict", *urls])
     command_line.main(["run", "first_to_n_win_rate", warehouse.root, f"--out={tmp_path}/answer"])

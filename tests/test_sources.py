@@ -1,13 +1,9 @@
 """Tables, scratch space, landed files and the transports. No test opens a socket."""
 
-import sys
-import time
-from dataclasses import dataclass
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -16,11 +12,10 @@ from rinkhouse.sources.folders import materialize, new_scratch_folder
 from rinkhouse.sources.landing import landed_name, read_landed
 from rinkhouse.sources.tables import Table
 from rinkhouse.sources.transports import HttpTransport
+from tests.fake_service import HOST, FakeService
 from tests.support import day, frame, rows_of
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-URL = "https://feed.test.invalid/games/{id}?v=1"
+URL = HOST + "/games/{id}?v=1"
 
 
 @pytest.fixture
@@ -113,54 +108,40 @@ def test_landed_files_are_read_back_whole(spark, tmp_path):
     assert rows_of(read_landed(spark, str(tmp_path))) == rows_of(responses)
 
 
-@dataclass
-class FakeConnection:
-    """A made-up service: game 1 times out once, game 2 is always busy, all others answer."""
-
-    log: Path
-    uses: int = 0
-
-    def request(self, method, target, headers):
-        self.uses += 1
-        self.game = int(target.removeprefix("/games/").removesuffix("?v=1"))
-        with self.log.open("a") as log:
-            log.write(f"{time.time()} {self.game} {self.uses}\n")
-
-    def getresponse(self):
-        if self.game == 1 and [game for _, game, _ in logged(self.log)].count(1) == 1:
-            raise TimeoutError
-        body = f'{{"id": {self.game}}}'.encode()
-        return SimpleNamespace(status=503 if self.game == 2 else 200, read=lambda: body)
-
-    def close(self):
-        pass
-
-
-def logged(log):
-    return sorted(tuple(map(float, line.split())) for line in log.read_text().splitlines())
-
-
-def fake_transport(log, **options):
-    return HttpTransport(connect=lambda scheme, host, timeout: FakeConnection(log), **options)
-
-
 def test_fetch_retries_failures_and_never_asks_again_on_reuse(spark, tmp_path):
-    transport = fake_transport(tmp_path / "log", requests_per_second=None)
-    replies = fetch_with_retries(spark.range(3), "id", URL, transport)
-    expected = [(0, 1, 200, '{"id": 0}'), (1, 2, 200, '{"id": 1}'), (2, 3, 503, '{"id": 2}')]
+    service = FakeService(
+        tmp_path / "log",
+        {
+            "/games/0?v=1": [(200, "Zoë")],
+            "/games/1?v=1": [None, (200, "second try")],
+            "/games/2?v=1": [(503, "busy")],
+            "/games/3?v=1": [(307, "/moved")],
+            "/moved": [(200, "found")],
+            "/games/4?v=1": [None],
+        },
+    )
+    transport = HttpTransport(requests_per_second=None, connect=service.connect)
+    replies = fetch_with_retries(spark.range(5), "id", URL, transport)
     for _ in range(2):
-        assert rows_of(replies, "id", "attempt", "http_status", "body") == expected
-    assert len(logged(tmp_path / "log")) == 6
+        assert rows_of(replies, "id", "attempt", "http_status", "body") == [
+            (0, 1, 200, "Zoë"),
+            (1, 2, 200, "second try"),
+            (2, 3, 503, "busy"),
+            (3, 1, 200, "found"),
+            (4, 3, None, None),
+        ]
+    assert len(service.requests()) == 1 + 2 + 3 + 2 + 3
 
 
-def test_the_rate_limit_is_shared_by_all_connections(spark, tmp_path):
-    transport = fake_transport(tmp_path / "log", requests_per_second=20, connections=4)
-    assert len(transport.send(as_requests(spark.range(10, 50), "id", URL, 1)).collect()) == 40
-    requests = logged(tmp_path / "log")
-    assert requests[-1][0] - requests[0][0] >= (40 - 4) / 20 * 0.99
-    assert sum(uses == 1 for _, _, uses in requests) <= 4
+def test_the_rate_limit_is_shared_by_connections_that_stay_open(spark, tmp_path):
+    service = FakeService(tmp_path / "log", {})
+    transport = HttpTransport(requests_per_second=20, connections=4, connect=service.connect)
+    assert len(transport.send(as_requests(spark.range(40), "id", URL, 1)).collect()) == 40
+    times, _, numbers = zip(*service.requests())
+    assert times[-1] - times[0] >= (40 - 4) / 20 * 0.99
+    assert numbers.count(1) <= 4
 
 
 def test_a_url_template_must_use_the_key(spark):
     with pytest.raises(ValueError, match="{id}"):
-        as_requests(spark.range(1), "id", "https://feed.test.invalid/games", 1)
+        as_requests(spark.range(1), "id", f"{HOST}/games", 1)

@@ -12,7 +12,7 @@ from rinkhouse.plans import loads_sql, streams_sql
 from rinkhouse.plans.shared_sql import BATCH_ELEMENTS
 from rinkhouse.schemas import DOCUMENT_TEXT
 from rinkhouse.streaming import loads, monitors
-from rinkhouse.streaming.runner import MicroBatch, read_stream
+from rinkhouse.streaming.runner import MicroBatch, follow, read_stream
 from rinkhouse.streaming.sinks import UpsertSink
 from tests.support import (
     assert_matches_sql,
@@ -23,7 +23,9 @@ from tests.support import (
     goals,
     response,
     rows_of,
+    staged,
     stopped_at,
+    store,
 )
 
 
@@ -105,6 +107,19 @@ def test_shredding_documents(spark, warehouse, league, shuffled, run_with_stop):
         assert rows_of(streamed.drop("update_dtm")) == rows_of(rebuilt.drop("update_dtm"))
 
 
+def test_shredding_follows_the_staging_table(spark, warehouse):
+    def document(number):
+        return staged(number, {"id": number, "plays": [{}]})
+
+    given = frame(spark, "staged_documents", [document(1)])
+    given.write.parquet(f"{warehouse.root}/staged_documents.parquet")
+    for number in (2, 3):
+        store(warehouse, "staged_documents", [document(number)])
+        warehouse.table("staged_documents").compact()
+        loads.shred_documents(warehouse, follow(warehouse, "staged_documents")).awaitTermination()
+    assert rows_of(warehouse.read("play_by_play"), "game_id") == [(1,), (2,), (3,)]
+
+
 def test_win_rates(copy, league, shuffled, run_with_stop):
     plays = shuffled("play_by_play")
     run_with_stop(lambda: monitors.win_rates(copy, plays, copy.read("games")), "live_win_rates")
