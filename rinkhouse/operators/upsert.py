@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.conditions import all_filled
+from rinkhouse.functions.conditions import all_filled, flag
 from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.rows import computed_once
 
@@ -27,6 +27,14 @@ def ambiguous(rows: DataFrame, key: str) -> DataFrame:
     return rejected.withColumn("reason", F.when(F.isnull(key), "no_key").otherwise("conflict"))
 
 
+def unsettled(stored: DataFrame, incoming: DataFrame, key: str, settled: Settled) -> DataFrame:
+    """The incoming rows that no stored row settles, whatever their keys: a merge's dry run."""
+    lookup = stored.select(key, F.struct(*stored.columns).alias("_old"))
+    is_settled = settled(F.col("_old"), F.struct(*incoming.columns)) & F.isnotnull("_old")
+    paired = join_lookup(incoming, lookup, key, "left")
+    return paired.where(flag(is_settled) == 0).select(*incoming.columns)
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,

@@ -18,7 +18,7 @@ from rinkhouse.loads.snapshots import (
 )
 from rinkhouse.operators.profile import key_positions
 from rinkhouse.operators.shred import Field, flatten, parse, shred
-from rinkhouse.operators.upsert import Settled, unambiguous
+from rinkhouse.operators.upsert import Settled, unambiguous, unsettled
 from rinkhouse.schemas import DOCUMENT_ID, DOCUMENT_TEXT, PLAYS_KEY, ROSTER_KEY, TABLES
 from rinkhouse.warehouse import Warehouse
 
@@ -69,12 +69,12 @@ def merge_game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_due_for_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's rows whose id and state are not stored together yet."""
-    return _unsettled(Warehouse(spark, data_dir), GAMES, merges.same_state)
+    return _due_for_merge(Warehouse(spark, data_dir), GAMES, merges.same_state)
 
 
 def seasons_due_for_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's rows whose season is not stored as closed."""
-    return _unsettled(Warehouse(spark, data_dir), SEASONS, merges.season_closed)
+    return _due_for_merge(Warehouse(spark, data_dir), SEASONS, merges.season_closed)
 
 
 def game_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +187,6 @@ def _pages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return pages.withColumn("elements_json", F.to_json("elements")).drop("elements")
 
 
-def _unsettled(warehouse: Warehouse, feed: Feed, settled: Settled) -> DataFrame:
-    stored = warehouse.read(feed.name)
+def _due_for_merge(warehouse: Warehouse, feed: Feed, settled: Settled) -> DataFrame:
     incoming = typed_rows(latest_pages(warehouse.read(feed.responses)), feed)
-    old, new = (F.struct(*(side[name] for name in side.columns)) for side in (stored, incoming))
-    return incoming.join(stored, (old[feed.key] == new[feed.key]) & settled(old, new), "left_anti")
+    return unsettled(warehouse.read(feed.name), incoming, feed.key, settled)

@@ -30,6 +30,10 @@ Columns = dict[str, str]
 _REPLACE, _APPEND = "replace", "append"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Spark gives a scan task at least 4 MiB of files, which is some 50 MiB of JSON to parse.
+_SMALLEST_SCAN_TASK = 4 << 20
+_TOO_SMALL_TO_SHARE = 256 << 10
+
 
 def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
@@ -54,6 +58,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Share raw JSON among all cores if its files are too small for the scan to do that.
+
+    The first column must tell the rows apart. Larger inputs are never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _TOO_SMALL_TO_SHARE < estimated_bytes(rows) < cores * _SMALLEST_SCAN_TASK // 2:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
+
+
 def input_label(rows: DataFrame) -> str:
     """A label for writes derived from these rows, which is the same while their files are."""
     return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:16]

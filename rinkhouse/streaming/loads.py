@@ -21,6 +21,7 @@ from rinkhouse.operators.upsert import upsert_in_turn
 from rinkhouse.schemas import TABLES
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
+from rinkhouse.sources.tables import spread_if_small
 from rinkhouse.streaming.runner import MicroBatch, start
 from rinkhouse.warehouse import Warehouse
 
@@ -57,7 +58,7 @@ def merge_games(
         games.replace(merged, batch.label)
 
     def handle(batch: MicroBatch) -> None:
-        opened = open_responses(batch.rows).withColumn("feed", F.lit(GAMES.name))
+        opened = open_responses(spread_if_small(batch.rows)).withColumn("feed", F.lit(GAMES.name))
         concurrently(
             warehouse.spark,
             lambda: merge(opened.where(F.isnotnull("element_count")), batch),
@@ -81,7 +82,7 @@ def stage_documents(
 
     def handle(batch: MicroBatch) -> None:
         staged_ids = parsed_ids.union(staging.read().select("staged_game_id"))
-        stage_batches(warehouse, batch.rows, staged_ids, batch.label)
+        stage_batches(warehouse, spread_if_small(batch.rows), staged_ids, batch.label)
 
     return start(warehouse, "stage_documents", batches, handle, every)
 
@@ -94,11 +95,11 @@ def shred_documents(
     roster = warehouse.table("game_roster").create_if_absent()
 
     def handle(batch: MicroBatch) -> None:
-        as_of = utc_now()
+        rows, as_of = spread_if_small(batch.rows), utc_now()
         concurrently(
             warehouse.spark,
-            lambda: plays.append(play_rows(batch.rows, as_of), batch.label),
-            lambda: roster.append(roster_rows(batch.rows, as_of), batch.label),
+            lambda: plays.append(play_rows(rows, as_of), batch.label),
+            lambda: roster.append(roster_rows(rows, as_of), batch.label),
         )
 
     return start(warehouse, "shred_documents", documents, handle, every)

@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.schemas import RAW_TABLES, TABLES
 from rinkhouse.sources.folders import new_scratch_folder
-from rinkhouse.sources.tables import Columns, Table, estimated_bytes
-
-# Spark gives a scan task at least 4 MiB of files, which is some 50 MiB of JSON to parse.
-_SMALLEST_SCAN_TASK = 4 << 20
-_TOO_SMALL_TO_SHARE = 256 << 10
+from rinkhouse.sources.tables import Columns, Table, spread_if_small
 
 
 @dataclass(frozen=True)
@@ -44,13 +40,9 @@ class Warehouse:
         return self.table(f"quarantine/{name}", columns)
 
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
-        """A table's rows. Raw JSON too small to occupy every core is first spread over them."""
+        """A table's rows as of now."""
         rows = self.table(name).read(missing_ok)
-        if name in RAW_TABLES:
-            cores = self.spark.sparkContext.defaultParallelism
-            if _TOO_SMALL_TO_SHARE < estimated_bytes(rows) < cores * _SMALLEST_SCAN_TASK // 2:
-                return rows.repartition(cores, rows.columns[0])
-        return rows
+        return spread_if_small(rows) if name in RAW_TABLES else rows
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rinkhouse import Warehouse, build_session
+from tests.crowded_tables import write_crowded
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -35,6 +36,13 @@ def league(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def crowded_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("crowded")
+    write_crowded(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 from rinkhouse.analytics import models, sketches
 from rinkhouse.plans import analytics, quality
-from rinkhouse.schemas import PLAY_TYPE
+from rinkhouse.schemas import COORDINATES, PLAY_TYPE
 from rinkhouse.warehouse import read_tables
-from tests.support import assert_matches_sql, duck, rows_of
+from tests.support import assert_matches_sql, duck, final, frame, goals, rows_of
 
 PLAY = "game_id, play_sort_order, play_event_id"
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
-def data_dir(request, data_root):
+def supplied(request, data_root):
     return str(data_root / request.param)
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1", "crowded"])
+def data_dir(request, data_root, crowded_tables):
+    return crowded_tables if request.param == "crowded" else str(data_root / request.param)
+
+
 def fetch(data_dir, sql):
     return duck(data_dir).sql(sql).fetchall()
 
@@ -144,27 +149,27 @@ def test_separation_equals_a_search_in_memory(spark, data_dir):
     assert rows_of(analytics.teammate_separation(spark, data_dir)) == expected
 
 
-def test_win_probability_on_held_out_games(spark, data_dir):
-    result = analytics.win_probability_model(spark, data_dir)
+def test_win_probability_on_held_out_games(spark, supplied):
+    result = analytics.win_probability_model(spark, supplied)
     situations = """SELECT DISTINCT game_id, play_period_num, play_time_in_period,
             play_detail_home_score, play_detail_away_score,
             (home_score > visiting_score)::INT AS home_won
         FROM play_by_play JOIN games USING (game_id) WHERE game_id % 3 = 0 AND game_state_id = 7
         AND home_won + play_detail_home_score + play_detail_away_score IS NOT NULL"""
-    assert_matches_sql(result.drop("home_win_probability"), situations, data_dir)
+    assert_matches_sql(result.drop("home_win_probability"), situations, supplied)
     scored = result.toPandas()
     assert scored.home_win_probability.between(0, 1).all()
     errors = (scored.home_win_probability - scored.home_won) ** 2
     assert errors.groupby(scored.game_id).mean().mean() <= 0.21
 
 
-def test_expected_goals_on_held_out_games(spark, data_dir):
-    result = analytics.expected_goals_model(spark, data_dir)
+def test_expected_goals_on_held_out_games(spark, supplied):
+    result = analytics.expected_goals_model(spark, supplied)
     attempts = f"""SELECT DISTINCT {PLAY}, play_detail_x_coordinate, play_detail_y_coordinate,
             play_detail_shot_type, ({PLAY_TYPE} = 'goal')::INT AS is_goal
         FROM play_by_play WHERE {PLAY_TYPE} IN ('goal', 'shot-on-goal', 'missed-shot')
         AND game_id % 3 = 0 AND play_detail_x_coordinate + play_detail_y_coordinate IS NOT NULL"""
-    assert_matches_sql(result.drop("goal_probability"), attempts, data_dir)
+    assert_matches_sql(result.drop("goal_probability"), attempts, supplied)
     scored = result.toPandas()
     chances, is_goal = scored.goal_probability, scored.is_goal == 1
     assert chances.between(0, 1).all()
@@ -173,6 +178,35 @@ def test_expected_goals_on_held_out_games(spark, data_dir):
     assert chances.sum() == pytest.approx(is_goal.sum(), rel=0.3)
 
 
+def test_win_probability_follows_the_lead_whatever_the_clock(spark):
+    clocks = [(3, "19:00"), (None, None), (2, "--:--"), (-(2**63), "00:00"), (2**63 - 1, "")]
+    games, plays = [], []
+    for game_id in range(30):
+        score = (2, 0) if game_id % 2 else (0, 10**15)
+        period, clock = clocks[game_id % 5]
+        games.append(final(game_id, *score))
+        [play] = goals(game_id, score)
+        plays.append(play | {"play_period_num": period, "play_time_in_period": clock})
+    tables = frame(spark, "play_by_play", plays), frame(spark, "games", games)
+    scored = models.win_probabilities(*tables).collect()
+    assert len(scored) == 10
+    assert all(abs(row.home_win_probability - row.home_won) < 0.5 for row in scored)
+
+
+def test_expected_goals_fall_with_distance_whatever_the_shot_type(spark):
+    def shot(game_id, x, kind, technique="wrist"):
+        place = dict(zip(COORDINATES, (x, 0)))
+        return {"game_id": game_id, PLAY_TYPE: kind, "play_detail_shot_type": technique, **place}
+
+    learned = [n for n in range(30) if n % 3]
+    plays = [shot(n, 85, "goal") for n in learned] + [shot(n, -30, "missed-shot") for n in learned]
+    for technique in (" Wrist", "unheard of", None):
+        plays += [shot(0, -85, "goal", technique), shot(0, 30, "missed-shot", technique)]
+    scored = models.goal_probabilities(frame(spark, "play_by_play", plays)).collect()
+    assert len(scored) == 6
+    assert all(abs(row.goal_probability - row.is_goal) < 0.5 for row in scored)
+
+
 def test_held_out_results_do_not_reach_the_models(spark, league):
     plays, games = read_tables(spark, league, "play_by_play", "games")
 

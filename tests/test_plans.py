@@ -1,4 +1,4 @@
-"""Every plan on whole tables: as supplied, damaged and empty."""
+"""Every plan on whole tables: as supplied, damaged, crowded with ties, and empty."""
 
 import json
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -42,7 +42,9 @@ def damaged_tables(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="module", params=["league", "damaged_tables", "empty_tables"])
+@pytest.fixture(
+    scope="module", params=["league", "damaged_tables", "crowded_tables", "empty_tables"]
+)
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
