@@ -26,7 +26,7 @@ DECISIVE_LEAD = 6
 NET_X = 89
 RINK_HALF_LENGTH, RINK_HALF_WIDTH = 100, 43
 SHOT_TYPES_LEARNED = 24
-"""The commonest shot types get a coefficient each; any others share the baseline."""
+"""How many shot types are told apart. Rarer and unknown ones count as the commonest."""
 
 STYLE_ROLES = {
     "shot_share": "play_detail_shooting_player_id",
@@ -98,7 +98,7 @@ def goal_probabilities(plays: DataFrame) -> DataFrame:
         F.log1p(distance),
         distance / RINK_HALF_LENGTH,
         F.atan2("width", "depth"),
-        *(flag(F.col("technique") == row["technique"]) for row in techniques),
+        *(flag(F.col("technique") == row["technique"]) for row in techniques[1:]),
     ]
     probability = fit_logistic(examples, features, "is_goal")
     held_out = described.where(is_held_out())

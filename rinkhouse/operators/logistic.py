@@ -13,20 +13,20 @@ PRIOR_WEIGHT = 0.5
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
     """Learn from rows with a ``weight``; return the chance of label 1 in terms of ``features``.
 
-    Standardised coefficients have a unit normal prior, and half an example of each label is added,
-    so that little data, a single class or no data at all still gives a cautious answer.
-    ``examples`` is read three times; store it first if it is costly to compute.
+    Standardised coefficients have a unit normal prior, and half an average example of each label is
+    added, so that little data or a single class still gives a cautious answer. ``examples`` is read
+    three times; store it first if it is costly to compute.
     """
-    values = F.array(*(feature.cast("double") for feature in features))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.lit([0.0] * len(features)), "id", F.lit(PRIOR_WEIGHT)
-    )
+    values = [feature.cast("double") for feature in features]
+    total_weight, average = examples.agg(F.sum("weight"), F.array(*map(F.avg, values))).first()
+    if not total_weight:
+        return F.lit(0.5)
+    both_labels = examples.sparkSession.range(2, numPartitions=1)
     training = (
-        examples.select(values.alias("features"), F.col(label).alias("label"), "weight")
-        .union(prior)
+        examples.select(F.array(*values).alias("features"), F.col(label).alias("label"), "weight")
+        .union(both_labels.select(F.lit(average), "id", F.lit(PRIOR_WEIGHT)))
         .withColumn("features", array_to_vector("features"))
     )
-    total_weight = training.agg(F.sum("weight")).first()[0]
     model = LogisticRegression(weightCol="weight", regParam=1 / total_weight).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
