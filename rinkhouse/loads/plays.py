@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import all_filled, any_filled
 from rinkhouse.functions.times import timestamp, utc_now
-from rinkhouse.operators.joins import join_lookup
+from rinkhouse.operators.joins import join_lookup, with_same_keys
 from rinkhouse.operators.revisions import latest_revisions
 from rinkhouse.operators.shred import Field, parse, shred
 from rinkhouse.schemas import (
@@ -68,7 +68,7 @@ def update_plays(warehouse: Warehouse, as_of: datetime | None = None) -> DataFra
     table = warehouse.table("play_by_play").create_if_absent()
     documents, stored = warehouse.read("staged_documents"), table.read()
     changes = materialize(_newer_documents(documents, stored), "play-changes")
-    fresh = play_rows(documents.join(changes, "document_id", "left_semi"), as_of)
+    fresh = play_rows(with_same_keys(documents, changes, "document_id"), as_of)
     actions = {row["action"] for row in changes.select("action").distinct().collect()}
     if "replaced" in actions:
         replaced = changes.where(F.col("action") == "replaced").select("game_id")
@@ -127,14 +127,15 @@ def _shred_documents(
 
 def _newer_documents(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """Each game's newest document with plays, if it is newer than all the game's stored rows."""
-    parsed, document = parse(documents, DOCUMENT_TEXT)
+    loaded = stored.groupBy("game_id").agg(F.max("create_dtm").alias("loaded_dtm"))
+    loaded = materialize(loaded, "loaded-games")
+    parsed, document = parse(_not_known_loaded(documents, loaded), DOCUMENT_TEXT)
     newest = (
         parsed.withColumn("game_id", DOCUMENT_ID.read(document))
         .where(F.isnotnull("game_id") & (document[PLAYS_KEY].count() > 0))
         .groupBy("game_id")
         .agg(F.max(F.struct("retrieve_dtm", "document_id")).alias("newest"))
     )
-    loaded = stored.groupBy("game_id").agg(F.max("create_dtm").alias("loaded_dtm"))
     action = F.when(F.isnull("loaded_dtm"), "added").when(
         F.col("newest.retrieve_dtm") > F.col("loaded_dtm"), "replaced"
     )
@@ -143,3 +144,13 @@ def _newer_documents(documents: DataFrame, stored: DataFrame) -> DataFrame:
         .select("game_id", "newest.document_id", action.alias("action"))
         .where(F.isnotnull("action"))
     )
+
+
+def _not_known_loaded(documents: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Leave out, unparsed, the documents whose stored id shows that they bring nothing new."""
+    has_id = F.isnotnull("staged_game_id")
+    labelled = documents.where(has_id)
+    ids = labelled.select("document_id", "retrieve_dtm", F.col("staged_game_id").alias("game_id"))
+    is_news = F.isnull("loaded_dtm") | (F.col("retrieve_dtm") > F.col("loaded_dtm"))
+    news = ids.join(loaded, "game_id", "left").where(is_news)
+    return documents.where(~has_id).unionByName(with_same_keys(labelled, news, "document_id"))

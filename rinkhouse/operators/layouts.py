@@ -109,10 +109,12 @@ def _read_texts(value: Json, paths: list[Steps]) -> tuple[Column, dict[Steps, st
 
 
 def _from_text(text: Column, data_type: str) -> Column:
-    """A cast that neither drops a fraction nor reads a number as a boolean."""
+    """A cast that drops no fraction and no time of day, and reads no number as a boolean."""
     if data_type == "boolean":
         return F.when(text.isin("true", "false"), text == "true")
-    if data_type in ("date", "timestamp_ntz"):
+    if data_type == "date":
+        return F.when(_text_kind(text) == "DATE", from_raw(text, data_type))
+    if data_type == "timestamp_ntz":
         return from_raw(text, data_type)
     return text.try_cast(data_type)
 

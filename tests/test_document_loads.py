@@ -168,6 +168,17 @@ def test_plays_are_updated_only_from_newer_documents(warehouse):
     assert table.current_paths()[:-1] == paths
 
 
+def test_a_stored_id_spares_the_parsing_of_a_loaded_document(warehouse):
+    # The first text disagrees with its stored id on purpose: parsing it would add game 9.
+    rows = [staged(1, with_plays(9, 1)) | {"staged_game_id": 1}]
+    rows += [staged(n, with_plays(n, 1), day(2)) | {"staged_game_id": n} for n in (2, 3)]
+    store(warehouse, "staged_documents", rows)
+    store(warehouse, "play_by_play", [{"game_id": 1}, {"game_id": 2}])
+    assert staged_ids(warehouse) == [1, 2, 3]
+    actions = rows_of(plays.update_plays(warehouse), "game_id", "action")
+    assert actions == [(1, "kept"), (2, "replaced"), (3, "added")]
+
+
 def test_compaction_keeps_one_whole_latest_row(warehouse):
     def copy(created, reason, duration, event=None, game_id=1):
         details = {"play_detail_reason": reason, "play_detail_duration": duration}
