@@ -69,16 +69,15 @@ def split_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def stage_batches(
-    warehouse: Warehouse, batches: DataFrame, staged_ids: DataFrame, label: str
+def stage_elements(
+    warehouse: Warehouse, elements: DataFrame, staged_ids: DataFrame, label: str
 ) -> DataFrame:
     """Append the earliest copy of each game not in ``staged_ids``; return where each came from.
 
-    Unusable batches and elements without an id go to quarantine. The copies are chosen from their
-    ids alone, so a game fetched very often costs no more than any other. Writes carry ``label``
-    and are not repeated under it.
+    ``elements`` is the stored result of `split_batches`. Unusable batches and elements without an
+    id go to quarantine. Copies are compared without their text. Writes carry ``label`` and are not
+    repeated under it.
     """
-    elements = materialize(split_batches(batches), "batch-elements")
     copies = elements.where(F.isnotnull("game_id")).drop(DOCUMENT_TEXT)
     arrival = F.struct("retrieve_dtm", "batch_id", "element_index")
     earliest = first_per_key(copies, ["game_id"], arrival)
@@ -99,9 +98,10 @@ def stage_batches(
 
 
 def drain_batch_buffer(warehouse: Warehouse) -> DataFrame:
-    """`stage_batches` for the ``fetched_batches`` table, which is emptied afterwards."""
+    """Stage the new documents in the ``fetched_batches`` table, and only then empty it."""
     batches = warehouse.read("fetched_batches")
+    elements = materialize(split_batches(batches), "batch-elements")
     staged_ids = staged_game_ids(warehouse.read("staged_documents", missing_ok=True))
-    new = stage_batches(warehouse, batches, staged_ids, input_label(batches))
+    new = stage_elements(warehouse, elements, staged_ids, input_label(batches))
     warehouse.table("fetched_batches").truncate()
     return new

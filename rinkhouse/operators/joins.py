@@ -47,14 +47,19 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_same_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
-    """The rows of a long history whose whole-number key occurs among a few recent rows.
+def in_key_range(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history whose whole-number key lies within the range of recent rows' keys.
 
-    Recent ids tend to be neighbours, so stating their range lets the scan skip most old files.
+    Recent ids tend to be neighbours, so this lets the scan skip most old files.
     """
     low, high = recent.agg(F.min(key), F.max(key)).first()
-    nearby = history.where(F.col(key).between(low, high))
-    return join_lookup(nearby, recent.select(key).distinct(), key, "left_semi")
+    return history.where(F.col(key).between(low, high))
+
+
+def with_same_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    """A semi join that reads only `in_key_range`."""
+    keys = recent.select(key).distinct()
+    return join_lookup(in_key_range(history, recent, key), keys, key, "left_semi")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

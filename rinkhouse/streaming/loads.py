@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rinkhouse.functions.conditions import flag
 from rinkhouse.functions.times import timestamp, utc_now
-from rinkhouse.loads.documents import stage_batches, staged_game_ids
+from rinkhouse.loads.documents import split_batches, stage_elements, staged_game_ids
 from rinkhouse.loads.merges import PRESERVED, same_state
 from rinkhouse.loads.plays import play_rows, roster_rows
 from rinkhouse.loads.snapshots import (
@@ -81,8 +81,10 @@ def stage_documents(
     parsed_ids = materialize(staged_game_ids(unlabelled), "staged-ids")
 
     def handle(batch: MicroBatch) -> None:
+        elements = materialize(split_batches(spread_if_small(batch.rows)), "batch-elements")
         staged_ids = parsed_ids.union(staging.read().select("staged_game_id"))
-        stage_batches(warehouse, spread_if_small(batch.rows), staged_ids, batch.label)
+        already_staged = with_same_keys(staged_ids, elements, "game_id")
+        stage_elements(warehouse, elements, already_staged, batch.label)
 
     return start(warehouse, "stage_documents", batches, handle, every)
 

@@ -16,7 +16,7 @@ from rinkhouse.analytics.first_to_n import (
 from rinkhouse.functions.conditions import all_filled, any_filled
 from rinkhouse.functions.ordering import nulls_last
 from rinkhouse.loads.backfill import judge_replies
-from rinkhouse.operators.joins import with_same_keys
+from rinkhouse.operators.joins import in_key_range, join_lookup
 from rinkhouse.operators.sequences import with_previous
 from rinkhouse.schemas import PLAY_KEY, PLAY_ORDER, SCORES, SHOT_COUNTS
 from rinkhouse.streaming.runner import MicroBatch, start
@@ -27,6 +27,7 @@ HTTP_TOO_MANY_REQUESTS = 429
 
 _BOARD_COUNTERS = ("home_score", "away_score", "home_shots", "away_shots")
 _REPLY_CLASSES = ("accepted", "bad_documents", "throttled", "http_errors", "timeouts")
+_SCORE_ORDER = (*PLAY_ORDER, *SCORES, *OUTCOME)
 _STREAMED_SCORES = dict.fromkeys((*PLAY_KEY, *SCORES, *OUTCOME, "micro_batch"), "bigint")
 
 SCOREBOARD = UpsertSink(
@@ -95,7 +96,7 @@ def win_rates(
 
     A late play changes what its neighbours mean, so a game's scoring plays must be remembered.
     They go to a table rather than to per-game state, which would put a hot game in one task. Each
-    micro-batch then adds its games' new counts to the rates and takes their former ones away.
+    micro-batch recounts its games from their earliest new play on, and applies the difference.
     """
     log = warehouse.table("streamed_scores", _STREAMED_SCORES)
     rates = warehouse.table("live_win_rates").create_if_absent()
@@ -103,7 +104,7 @@ def win_rates(
     def handle(batch: MicroBatch) -> None:
         scores = plays_with_outcome(batch.rows.distinct(), games)
         new = log.append(scores.withColumn("micro_batch", F.lit(batch.number)), batch.label)
-        changes = _count_changes(with_same_keys(log.read(), new, "game_id"), batch.number)
+        changes = _count_changes(_affected(log.read(), new), batch.number)
         totals = (
             changes.unionByName(rates.read().drop("win_pct"))
             .groupBy("scored_point")
@@ -116,12 +117,22 @@ def win_rates(
     return start(warehouse, "win_rates", scoring_plays, handle, every)
 
 
+def _affected(log: DataFrame, new: DataFrame) -> DataFrame:
+    """Each touched game's logged rows from its earliest new one on, and the one row before."""
+    place = nulls_last(*_SCORE_ORDER)
+    starts = new.groupBy("game_id").agg(F.min(place).alias("start"))
+    history = join_lookup(in_key_range(log, new, "game_id"), starts, "game_id")
+    is_earlier = place < F.col("start")
+    last_row = F.max_by(F.struct(*log.columns), place).alias("last")
+    lead_in = history.where(is_earlier).groupBy("game_id").agg(last_row).select("last.*")
+    return lead_in.unionByName(history.where(~is_earlier).drop("start"))
+
+
 def _count_changes(history: DataFrame, micro_batch: int) -> DataFrame:
     """The games' first arrivals with this micro-batch, as +1, and without it, as -1."""
     signs = F.when(F.col("micro_batch") < micro_batch, F.lit([1, -1])).otherwise(F.lit([1]))
     rows = history.select(*PLAY_KEY, *SCORES, *OUTCOME, F.explode(signs).alias("sign")).distinct()
-    order = [*PLAY_ORDER, *SCORES, *OUTCOME]
-    steps = with_previous(rows, ["game_id", "sign"], order, SCORES, default=0)
+    steps = with_previous(rows, ["game_id", "sign"], _SCORE_ORDER, SCORES, default=0)
     sign, won = F.col("sign"), scored_and_won()
     return (
         with_arrivals(steps)
