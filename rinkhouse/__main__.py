@@ -2,8 +2,11 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from rinkhouse.loads.refresh import refresh
 from rinkhouse.loads.snapshots import FEEDS, retrieve_feed
 from rinkhouse.plans import catalog
@@ -14,6 +17,9 @@ from rinkhouse.warehouse import Warehouse
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rinkhouse", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     commands.add_parser("list", help="name and describe every plan").set_defaults(act=_list_plans)
@@ -32,19 +38,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
         load.add_argument(f"--{feed.name}-url", help=f"first retrieve the {feed.name} from here")
     load.add_argument("--rate", type=float, default=2.0, help="requests per second, in all")
     load.add_argument("--strict", action="store_true", help="fail on an uncastable value")
+    load.add_argument("--incremental", action="store_true", help="shred only new documents")
     load.set_defaults(act=_refresh)
 
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rinkhouse").setLevel(logging.INFO)
     options.act(options)
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+
+
 def _list_plans(_: argparse.Namespace) -> None:
     for name, plan in catalog().items():
         print(f"{name:28} {inspect.getdoc(plan).splitlines()[0]}")
 
 
 def _run_plan(options: argparse.Namespace) -> None:
-    result = catalog()[options.plan](build_session(), options.data_dir)
+    result = catalog()[options.plan](_session(options), options.data_dir)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -52,11 +65,11 @@ def _run_plan(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    warehouse, transport = Warehouse(build_session(), options.root), HttpTransport(options.rate)
+    warehouse, transport = Warehouse(_session(options), options.root), HttpTransport(options.rate)
     for feed in FEEDS:
         if url := getattr(options, f"{feed.name}_url"):
             retrieve_feed(warehouse, feed, [url], transport)
-    refresh(warehouse, transport, options.document_url, options.strict).show()
+    refresh(warehouse, transport, options.document_url, options.strict, options.incremental).show()
 
 
 if __name__ == "__main__":

@@ -1,5 +1,6 @@
 """Fetching and staging the document of every finished game that lacks one."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -19,6 +20,8 @@ from rinkhouse.sources.tables import Table
 from rinkhouse.sources.transports import HTTP_OK, Transport
 from rinkhouse.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 DOCUMENT_URL = "https://feed.rink.invalid/games/{game_id}/play-by-play"
 
 _REPLIES = {
@@ -95,20 +98,22 @@ class Backfill:
         batches = max(1, self.transport.requests_per_job // self.batch_size)
         batch_no, start = F.col("batch_no"), 1
         while start := plan.where(batch_no >= start).agg(F.min(batch_no)).first()[0]:
+            logger.info("Fetching batches %d to %d", start, start + batches - 1)
             yield plan.where(batch_no.between(start, start + batches - 1))
             start += batches
 
     def _fetch_and_stage(self, plan: DataFrame, attempt: int) -> DataFrame:
+        logger.info("Requesting pending games, attempt %d", attempt)
         spark = self.warehouse.spark
-        log = Table(spark, new_scratch_folder(spark, "replies"), _REPLIES).create_if_absent()
+        stored = Table(spark, new_scratch_folder(spark, "replies"), _REPLIES).create_if_absent()
         for portion in self._portions(plan):
             retrieved = timestamp(utc_now()).alias("retrieve_dtm")
             requests = as_requests(portion, "game_id", self.url_template, attempt)
-            replies = log.append(judge_replies(self.transport.send(requests)))
+            replies = stored.append(judge_replies(self.transport.send(requests)))
             accepted = replies.where(F.col("outcome") == "staged")
             documents = accepted.select("game_id", F.col("body").alias(DOCUMENT_TEXT), retrieved)
             append_documents(self.warehouse, documents)
-        return log.read().drop("body")
+        return stored.read().drop("body")
 
     def _report(self, last_replies: DataFrame) -> DataFrame:
         failed = last_replies.where(F.col("outcome") != "staged").drop("play_count")

@@ -1,7 +1,8 @@
 """The play and roster tables: rebuilding, updating and compacting them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,26 +59,27 @@ def rebuild_roster(
     return warehouse.table("game_roster").replace(rows)
 
 
-def update_plays(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
+def update_roster(
+    warehouse: Warehouse, as_of: datetime | None = None, strict: bool = False
+) -> DataFrame:
+    """`update_plays` for the roster table; returns the games added or replaced."""
+    rows_of = partial(roster_rows, as_of=as_of, strict=strict)
+    return _update(warehouse, "game_roster", ROSTER_KEY, rows_of)
+
+
+def update_plays(
+    warehouse: Warehouse, as_of: datetime | None = None, strict: bool = False
+) -> DataFrame:
     """Shred only the documents that are newer than their game's stored plays.
 
     Returns a summary of every game in the updated table, with its ``action``: added, replaced or
     kept. New games are appended. Only if a game is replaced are the stored rows rewritten, in the
     same single write, so no game is ever half replaced.
     """
-    table = warehouse.table("play_by_play").create_if_absent()
-    documents, stored = warehouse.read("staged_documents"), table.read()
-    changes = materialize(_newer_documents(documents, stored), "play-changes")
-    fresh = play_rows(with_same_keys(documents, changes, "document_id"), as_of)
-    actions = {row["action"] for row in changes.select("action").distinct().collect()}
-    if "replaced" in actions:
-        replaced = changes.where(F.col("action") == "replaced").select("game_id")
-        table.replace(join_lookup(stored, replaced, "game_id", "left_anti").unionByName(fresh))
-    elif actions:
-        table.append(fresh)
-
+    rows_of = partial(play_rows, as_of=as_of, strict=strict)
+    changes = _update(warehouse, "play_by_play", PLAYS_KEY, rows_of)
     games = (
-        table.read()
+        warehouse.read("play_by_play")
         .groupBy("game_id")
         .agg(
             F.count("*").alias("play_rows"),
@@ -125,14 +127,30 @@ def _shred_documents(
     return rows.withColumns(stamps).drop("retrieve_dtm")
 
 
-def _newer_documents(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each game's newest document with plays, if it is newer than all the game's stored rows."""
+def _update(
+    warehouse: Warehouse, name: str, array_key: str, rows_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    table = warehouse.table(name).create_if_absent()
+    documents, stored = warehouse.read("staged_documents"), table.read()
+    changes = materialize(_newer_documents(documents, stored, array_key), "changed-games")
+    fresh = rows_of(with_same_keys(documents, changes, "document_id"))
+    actions = {row["action"] for row in changes.select("action").distinct().collect()}
+    if "replaced" in actions:
+        replaced = changes.where(F.col("action") == "replaced").select("game_id")
+        table.replace(join_lookup(stored, replaced, "game_id", "left_anti").unionByName(fresh))
+    elif actions:
+        table.append(fresh)
+    return changes
+
+
+def _newer_documents(documents: DataFrame, stored: DataFrame, array_key: str) -> DataFrame:
+    """Each game's newest document with that array filled, if newer than all its stored rows."""
     loaded = stored.groupBy("game_id").agg(F.max("create_dtm").alias("loaded_dtm"))
     loaded = materialize(loaded, "loaded-games")
     parsed, document = parse(_not_known_loaded(documents, loaded), DOCUMENT_TEXT)
     newest = (
         parsed.withColumn("game_id", DOCUMENT_ID.read(document))
-        .where(F.isnotnull("game_id") & (document[PLAYS_KEY].count() > 0))
+        .where(F.isnotnull("game_id") & (document[array_key].count() > 0))
         .groupBy("game_id")
         .agg(F.max(F.struct("retrieve_dtm", "document_id")).alias("newest"))
     )

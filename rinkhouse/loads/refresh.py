@@ -1,12 +1,15 @@
 """The whole load, in dependency order."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.times import utc_now
 from rinkhouse.loads.backfill import DOCUMENT_URL, Backfill
 from rinkhouse.loads.merges import merge_games, merge_seasons, reload_teams
-from rinkhouse.loads.plays import rebuild_plays, rebuild_roster
+from rinkhouse.loads.plays import rebuild_plays, rebuild_roster, update_plays, update_roster
 from rinkhouse.loads.snapshots import (
     GAMES,
     SEASONS,
@@ -19,6 +22,8 @@ from rinkhouse.session import concurrently
 from rinkhouse.sources.transports import Transport
 from rinkhouse.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOADED_TABLES = ("games", "teams", "seasons", "staged_documents", "play_by_play", "game_roster")
 
 
@@ -27,6 +32,7 @@ def refresh(
     transport: Transport,
     url_template: str = DOCUMENT_URL,
     strict: bool = False,
+    incremental: bool = False,
     feeds: Warehouse | None = None,
 ) -> DataFrame:
     """Bring every table up to date from the feeds; return each one's rows before and after.
@@ -34,20 +40,23 @@ def refresh(
     The first load and the recurring one are the same job: absent tables start empty. Every step
     may be repeated, so a stopped run is simply started again and keeps what it had fetched.
     The landed responses are read from ``feeds``, by default the warehouse itself.
+
+    Plays and rosters are rebuilt from staging. If ``incremental``, only new documents are shredded
+    and stored games whose documents have left staging are kept.
     """
     spark = warehouse.spark
     before = _all_rows(warehouse, "before")
 
     def load_games_and_plays() -> None:
+        logger.info("Merging games")
         merge_games(warehouse, latest_staged_pages(warehouse, GAMES), strict=strict)
         Backfill(warehouse, transport, url_template).run()
+        logger.info("Shredding plays and rosters")
         as_of = utc_now()
-        concurrently(
-            spark,
-            lambda: rebuild_plays(warehouse, as_of, strict),
-            lambda: rebuild_roster(warehouse, as_of, strict),
-        )
+        jobs = (update_plays, update_roster) if incremental else (rebuild_plays, rebuild_roster)
+        concurrently(spark, *(partial(job, warehouse, as_of, strict) for job in jobs))
 
+    logger.info("Staging the feeds")
     stage_new_retrievals(warehouse, feeds or warehouse)
     concurrently(
         spark,

@@ -9,7 +9,7 @@ a hot one has many. Results are exact for any choice of cuts:
 * a running total adds the totals of the earlier slices, of which there are at most two per cut.
 
 Orders are ascending with nulls last. Rows equal in key and order share a slice, so collapse exact
-copies first where there may be very many.
+copies first where there may be very many. A null key is a sequence too, but is never divided.
 """
 
 from collections.abc import Callable, Sequence

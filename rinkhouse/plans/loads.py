@@ -179,6 +179,12 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(copy, _recorded(copy))
 
 
+def refresh_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the recurring load but shred only new documents, keeping all other stored games."""
+    copy = Warehouse(spark, data_dir).working_copy()
+    return refresh(copy, _recorded(copy), incremental=True)
+
+
 def first_load_to_win_rate(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:

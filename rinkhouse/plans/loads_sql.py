@@ -1,5 +1,7 @@
 """The results of the load plans in DuckDB's SQL."""
 
+from collections.abc import Callable
+
 from rinkhouse.plans.shared_sql import (
     BATCH_ELEMENTS,
     DOCUMENTS,
@@ -175,13 +177,16 @@ WINDOW career AS (PARTITION BY player_id)
 QUALIFY row_number() OVER (career ORDER BY game_date DESC, game_id DESC, r.create_dtm DESC,
     team_id DESC, player_last_name DESC, player_first_name DESC, player_position_code DESC) = 1"""
 
-REFRESH_WAREHOUSE = f"""
+
+def _table_sizes(shredded_rows: Callable[[str, str], str]) -> str:
+    return f"""
 WITH {GAME_FEED}, {TEAM_FEED}, {SEASON_FEED}, {DOCUMENTS}, {REPLIES},
 {merged("game", SAME_STATE)}, {merged("season", SEASON_CLOSED)},
 wanted AS (FROM merged_games ANTI JOIN docs USING (game_id) WHERE {ELIGIBLE}),
 staging AS (
-    SELECT j FROM docs UNION ALL
-    SELECT j FROM replies SEMI JOIN wanted USING (game_id) WHERE accepted AND attempt = 1)
+    SELECT game_id, retrieve_dtm, document_id, j FROM docs UNION ALL
+    SELECT game_id, TIMESTAMP 'infinity', NULL, j
+    FROM replies SEMI JOIN wanted USING (game_id) WHERE accepted AND attempt = 1)
 SELECT table_name, rows_before, coalesce(rows_after, 0)::BIGINT AS rows_after
 FROM (VALUES
     ('games', (SELECT count(*) FROM games), (SELECT count(*) FROM merged_games)),
@@ -189,11 +194,31 @@ FROM (VALUES
     ('seasons', (SELECT count(*) FROM seasons), (SELECT count(*) FROM merged_seasons)),
     ('staged_documents', (SELECT count(*) FROM docs), (SELECT count(*) FROM staging)),
     ('play_by_play', (SELECT count(*) FROM play_by_play),
-        (SELECT sum({length("j", "plays")}) FROM staging)),
+        ({shredded_rows("play_by_play", "plays")})),
     ('game_roster', (SELECT count(*) FROM game_roster),
-        (SELECT sum({length("j", "rosterSpots")}) FROM staging))
+        ({shredded_rows("game_roster", "rosterSpots")}))
 ) sizes(table_name, rows_before, rows_after)"""
 
+
+def _rebuilt_rows(table: str, array_key: str) -> str:
+    return f"SELECT sum({length('j', array_key)}) FROM staging"
+
+
+def _updated_rows(table: str, array_key: str) -> str:
+    return f"""
+    SELECT sum(if(retrieve_dtm > loaded_dtm, fresh, coalesce(stored, fresh)))
+    FROM (SELECT game_id, count(*) AS stored, max(create_dtm) AS loaded_dtm FROM {table} GROUP BY 1)
+    FULL JOIN (SELECT game_id, retrieve_dtm, {length("j", array_key)} AS fresh
+               FROM staging WHERE game_id IS NOT NULL AND fresh > 0
+               QUALIFY row_number() OVER (PARTITION BY game_id
+                                          ORDER BY retrieve_dtm DESC, document_id DESC) = 1)
+    USING (game_id)"""
+
+
+REFRESH_WAREHOUSE = _table_sizes(_rebuilt_rows)
+
+REFRESH_INCREMENTALLY = _table_sizes(_updated_rows)
+
 FIRST_LOAD_TO_WIN_RATE = f"""
 WITH {GAME_FEED}, {REPLIES},
 games AS (FROM latest_game_sightings WHERE {ELIGIBLE}),

@@ -25,7 +25,7 @@ def test_list_describes_every_plan(capsys):
 
 
 def test_a_refreshed_warehouse_answers_a_plan(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    monkeypatch.setattr(command_line, "build_session", lambda settings: spark)
     replies = {target: [(200, json.dumps(page))] for target, page in PAGES.items()}
     offline = partial(HttpTransport, connect=FakeService(tmp_path / "log", replies).connect)
     monkeypatch.setattr(command_line, "HttpTransport", offline)
@@ -33,6 +33,7 @@ def test_a_refreshed_warehouse_answers_a_plan(spark, warehouse, tmp_path, monkey
     urls.append(f"--document-url={HOST}/games/{{game_id}}")
 
     command_line.main(["refresh", warehouse.root, "--rate=100", "--strict", *urls])
+    command_line.main(["refresh", warehouse.root, "--incremental", urls[-1]])
     command_line.main(["run", "first_to_n_win_rate", warehouse.root, f"--out={tmp_path}/answer"])
 
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(1, 1, 0, 100.0)]
