@@ -35,7 +35,7 @@ _REPLIES = {
 }
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
+def classify_replies(replies: DataFrame) -> DataFrame:
     """Add each reply's ``returned_id``, its ``outcome`` and, if that is staged, its ``play_count``.
 
     Only status 200 with the very game that was asked for is fit to be staged.
@@ -109,7 +109,7 @@ class Backfill:
         for portion in self._portions(plan):
             retrieved = timestamp(utc_now()).alias("retrieve_dtm")
             requests = as_requests(portion, "game_id", self.url_template, attempt)
-            replies = stored.append(judge_replies(self.transport.send(requests)))
+            replies = stored.append(classify_replies(self.transport.send(requests)))
             accepted = replies.where(F.col("outcome") == "staged")
             documents = accepted.select("game_id", F.col("body").alias(DOCUMENT_TEXT), retrieved)
             append_documents(self.warehouse, documents)

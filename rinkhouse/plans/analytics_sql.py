@@ -135,14 +135,14 @@ WITH timed AS (
 minors AS (
     SELECT DISTINCT game_id, play_sort_order, play_event_id, team_id, moment FROM timed
     WHERE play_type_description_key = 'penalty' AND play_detail_duration = 2),
-judged AS (
+outcomes AS (
     SELECT *, EXISTS (FROM timed g WHERE g.play_type_description_key = 'goal'
                       AND g.game_id = m.game_id AND g.team_id <> m.team_id
                       AND g.moment - m.moment BETWEEN 1 AND 120) AS scored_on
     FROM minors m)
 SELECT season_id, team_id, count(*) AS penalties, count(*) FILTER (scored_on) AS conceded,
        (penalties - conceded) / penalties AS kill_rate
-FROM judged JOIN games USING (game_id) GROUP BY season_id, team_id"""
+FROM outcomes JOIN games USING (game_id) GROUP BY season_id, team_id"""
 
 TEAM_BOX_SCORES = """
 WITH plays AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.analytics import first_to_n, players
 from rinkhouse.loads import auto_shred, backlog, documents, history, merges, plays
-from rinkhouse.loads.backfill import DOCUMENT_URL, Backfill, judge_replies
+from rinkhouse.loads.backfill import DOCUMENT_URL, Backfill, classify_replies
 from rinkhouse.loads.backlog import BATCH_SIZE
 from rinkhouse.loads.refresh import refresh
 from rinkhouse.loads.snapshots import GAMES, SEASONS, latest_pages, typed_rows, usable_pages
@@ -100,7 +100,7 @@ def fetch_by_key(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> D
     wanted = warehouse.read("games").where(is_finished())
     transport = _recorded(warehouse)
     replies = fetch_with_retries(wanted, "game_id", DOCUMENT_URL, transport, max_attempts)
-    return judge_replies(replies).select(
+    return classify_replies(replies).select(
         "game_id",
         "url",
         F.col("attempt").alias("requests"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions.json import Json
 from rinkhouse.loads import merges
-from rinkhouse.loads.backfill import judge_replies
+from rinkhouse.loads.backfill import classify_replies
 from rinkhouse.loads.plays import roster_rows
 from rinkhouse.loads.snapshots import (
     GAMES,
@@ -173,7 +173,7 @@ def roster_as_of_last_retrieval(spark: SparkSession, data_dir: str) -> DataFrame
 
 def misdirected_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reply, whether it holds another game than the one asked for; null without an id."""
-    replies = judge_replies(Warehouse(spark, data_dir).read("source_replies"))
+    replies = classify_replies(Warehouse(spark, data_dir).read("source_replies"))
     is_misdirected = (F.col("returned_id") != F.col("game_id")).alias("is_misdirected")
     return replies.select("game_id", "attempt", "returned_id", is_misdirected)
 

@@ -15,7 +15,7 @@ from rinkhouse.analytics.first_to_n import (
 )
 from rinkhouse.functions.conditions import all_filled, any_filled
 from rinkhouse.functions.ordering import nulls_last
-from rinkhouse.loads.backfill import judge_replies
+from rinkhouse.loads.backfill import classify_replies
 from rinkhouse.operators.joins import in_key_range, join_lookup
 from rinkhouse.operators.sequences import with_previous
 from rinkhouse.schemas import PLAY_KEY, PLAY_ORDER, SCORES, SHOT_COUNTS
@@ -73,7 +73,7 @@ def fetch_health(
     """Keep `FETCH_HEALTH` at the number of replies of each class per clock hour."""
     outcome, throttled = F.col("outcome"), F.col("http_status") == HTTP_TOO_MANY_REQUESTS
     hours = (
-        judge_replies(replies)
+        classify_replies(replies)
         .groupBy(F.window("retrieve_dtm", "1 hour"))
         .agg(
             F.count("*").alias("requests"),
