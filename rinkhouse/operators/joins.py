@@ -4,7 +4,8 @@ Adaptive execution splits a hot key only in the simplest plans: not when a side
 not below a union and not in a stream. This join does not depend on it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.rows import shuffle_partitions
@@ -38,8 +39,7 @@ def join_lookup(
     hot_keys = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, keys))
     is_hot = F.struct(*keys) == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
-    # The input partition tells even identical rows apart, and is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts).alias("_salt")
+    salt = F.pmod(F.hash(*_origin(rows), *rows.columns), salts).alias("_salt")
     salted = rows.join(hot_keys, is_hot, "left").select(*rows.columns, salt)
     copies = lookup.join(hot_keys, is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
@@ -71,3 +71,14 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     salts = F.ceil(share * shuffle_partitions(rows) * SALTS_PER_PARTITION).alias("_salts")
     return sizes.select(F.struct(*keys).alias("_hot_key"), salts).where(F.col("_salts") > 1)
+
+
+def _origin(rows: DataFrame) -> list[Column]:
+    """What tells identical rows apart and, unlike a random number, stays the same on a retry."""
+    try:
+        place_in_file = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(place_in_file)
+    except AnalysisException:
+        # Only rows that come straight from Parquet have one.
+        return [F.spark_partition_id()]
+    return [F.spark_partition_id(), place_in_file]

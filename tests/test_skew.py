@@ -123,6 +123,23 @@ def test_a_salted_join_equals_a_plain_one(large_cluster, how):
     assert (salted.columns, rows_of(salted)) == (plain.columns, rows_of(plain))
 
 
+def test_identical_rows_in_one_file_are_spread(large_cluster, tmp_path):
+    copies = large_cluster.range(50_000, numPartitions=1).selectExpr("1L AS id")
+    copies.write.parquet(f"{tmp_path}/t")
+    rows = large_cluster.read.parquet(f"{tmp_path}/t")
+    with settings(large_cluster, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_lookup(rows, large_cluster.range(10), "id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000
+    assert max(sizes) < 10_000
+
+
+def test_a_salted_join_takes_files_without_row_numbers(large_cluster, tmp_path):
+    large_cluster.range(5).write.json(f"{tmp_path}/t")
+    rows = large_cluster.read.json(f"{tmp_path}/t")
+    assert rows_of(join_lookup(rows, large_cluster.range(3, 9), "id")) == [(3,), (4,)]
+
+
 def test_the_main_question_scans_five_play_columns_once(spark, league):
     result = analytics.first_to_n_win_rate(spark, league)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -132,6 +132,18 @@ def test_scoreboard(warehouse, league, shuffled, run_with_stop):
     assert_matches_sql(monitors.SCOREBOARD.read(warehouse), streams_sql.STREAM_SCOREBOARD, league)
 
 
+def test_a_late_play_does_not_set_a_running_scoreboard_back(spark, warehouse):
+    warehouse.table("play_by_play").create_if_absent()
+    stream = monitors.scoreboard(warehouse, follow(warehouse, "play_by_play"), every="1 second")
+    try:
+        for play in reversed(goals(1, (1, 0), (1, 1))):
+            store(warehouse, "play_by_play", [play])
+            stream.processAllAvailable()
+            assert monitors.SCOREBOARD.read(warehouse).collect() == [(1, 20, None, 1, 1, 0, 0)]
+    finally:
+        stream.stop()
+
+
 def test_fetch_health(warehouse, league, shuffled, run_with_stop):
     replies = shuffled("source_replies")
     run_with_stop(lambda: monitors.fetch_health(warehouse, replies), "fetch_health")
