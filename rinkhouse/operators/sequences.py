@@ -10,6 +10,7 @@ a hot one has many. Results are exact for any choice of cuts:
 
 Orders are ascending with nulls last. Rows equal in key and order share a slice, so collapse exact
 copies first where there may be very many. A null key is a sequence too, but is never divided.
+Pass only the columns that are needed: Spark generates no code for rows of more than 100 fields.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,7 +24,7 @@ from rinkhouse.operators.rows import computed_once, shuffle_partitions, union_al
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 2**16 - 1
-"""The bound on everything broadcast here: a few megabytes of cuts or slice totals."""
+"""The bound on everything broadcast here: about ten megabytes of cuts or slice totals."""
 MIN_ROWS_PER_CUT = 256
 
 
