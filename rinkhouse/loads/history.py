@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import flag
+from rinkhouse.functions.json import Json
 from rinkhouse.loads.merges import same_state
 from rinkhouse.loads.snapshots import GAMES, sightings, typed_rows
 from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.rows import numbered
-from rinkhouse.operators.shred import Field
-from rinkhouse.session import concurrently
+from rinkhouse.operators.shred import Field, shred
+from rinkhouse.operators.upsert import unambiguous
 from rinkhouse.sources.folders import materialize
 
 _COMPARED = GAMES.fields[1:]
@@ -44,15 +45,15 @@ def missed_corrections(pages: DataFrame, games: DataFrame) -> DataFrame:
 
 def snapshot_changes(pages: DataFrame) -> DataFrame:
     """The games added, removed or changed from each snapshot to the next."""
-    steps, seen = concurrently(
-        pages.sparkSession,
-        lambda: materialize(_successive_retrievals(pages), "retrievals"),
-        lambda: materialize(sightings(typed_rows(pages, GAMES), GAMES), "sightings"),
-    )
+    # An empty page keeps a row, because a snapshot without games is still a snapshot.
+    elements = shred(pages, Json("elements"), GAMES.fields, ["retrieve_dtm"], outer=True)
+    elements = materialize(elements.drop("element_index"), "snapshots")
+    steps = materialize(_successive_retrievals(elements), "retrievals")
+    seen = unambiguous(elements, ["game_id", "retrieve_dtm"])
 
     def side(name: str, time: str) -> DataFrame:
         fields = F.struct(*(field.column for field in _COMPARED))
-        games = seen.select("game_id", F.col("update_dtm").alias(time), fields.alias(name))
+        games = seen.select("game_id", F.col("retrieve_dtm").alias(time), fields.alias(name))
         return join_lookup(games, steps, time)
 
     before, after = F.col("before"), F.col("after")
@@ -93,9 +94,9 @@ def state_intervals(pages: DataFrame) -> DataFrame:
     )
 
 
-def _successive_retrievals(pages: DataFrame) -> DataFrame:
+def _successive_retrievals(rows: DataFrame) -> DataFrame:
     """Each snapshot's ``retrieve_dtm`` with the ``previous_dtm``; the first has no row."""
-    times = numbered(pages.select("retrieve_dtm").distinct(), "retrieve_dtm", "place")
+    times = numbered(rows.select("retrieve_dtm").distinct(), "retrieve_dtm", "place")
     earlier = times.select(F.col("place") + 1, "retrieve_dtm").toDF("place", "previous_dtm")
     return times.join(earlier, "place").drop("place")
 

@@ -64,17 +64,22 @@ def shred(
     fields: Sequence[Field],
     keep: Sequence[Column | str] = (),
     strict: bool = False,
+    outer: bool = False,
 ) -> DataFrame:
     """One row per element, null ones too, of the parent's ``keep`` columns and the ``fields``.
 
-    ``keep`` is computed once per parent. Something that is no array gives no rows.
+    ``keep`` is computed once per parent. A parent without elements gives no row, unless ``outer``
+    is set: then every row has an ``element_index``, and such a parent gives one where it is null.
     """
     # One cast of the whole array is about twice as fast as looking up each path in each element,
     # but it cannot tell an uncastable value from a missing one.
     element_type = "variant" if strict else _struct_type(fields)
     parents = select_once(rows, *keep, array.read(f"array<{element_type}>").alias("_elements"))
     kept = parents.columns[:-1]
-    elements = parents.select(*kept, F.explode("_elements").alias("_element"))
+    explode = F.posexplode_outer if outer else F.posexplode
+    elements = parents.select(*kept, explode("_elements").alias("element_index", "_element"))
+    if outer:
+        kept.append("element_index")
     if strict:
         values = [field.read(Json("_element"), strict) for field in fields]
     else:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.json import Json, json_type
-from rinkhouse.loads.snapshots import Feed, open_responses, typed_rows, usable_pages
+from rinkhouse.loads.snapshots import Feed, open_responses, usable_pages
 from rinkhouse.operators.rows import union_all
-from rinkhouse.operators.shred import flatten
+from rinkhouse.operators.shred import flatten, shred
 
 
 def raw_elements(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -28,42 +28,39 @@ def raw_elements(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def key_problems(responses_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
     """For each feed and retrieval: unusable responses, and null, repeated and conflicting ids."""
-    responses, elements = [], []
-    for feed, landed in responses_by_feed.items():
-        name = F.lit(feed.name).alias("feed")
-        responses.append(open_responses(landed).select(name, "retrieve_dtm", "element_count"))
-        # As text, the rows of different feeds go through one aggregation.
-        content = F.to_json(F.array(*(F.col(f.column).cast("string") for f in feed.fields)))
-        elements.append(
-            typed_rows(usable_pages(landed), feed).select(
-                name,
-                F.col("update_dtm").alias("retrieve_dtm"),
-                F.col(feed.key).alias("id"),
-                content.alias("content"),
-            )
-        )
-
     retrieval = ["feed", "retrieve_dtm"]
-    response_counts = (
-        union_all(responses)
-        .groupBy(retrieval)
+    has_id, copies = F.isnotnull("id"), F.col("copies")
+    return (
+        union_all(_keyed_elements(landed, feed) for feed, landed in responses_by_feed.items())
+        .groupBy(*retrieval, "id")
         .agg(
-            F.count("*").alias("responses"),
+            F.count_if(F.coalesce("element_index", F.lit(0)) == 0).alias("responses"),
             F.count_if(F.isnull("element_count")).alias("unusable_responses"),
+            F.count("element_index").alias("copies"),
+            (F.min("content") < F.max("content")).alias("differ"),
         )
-    )
-    has_id, copies = F.isnotnull("id"), F.col("copies")
-    id_counts = (
-        union_all(elements)
-        .groupBy(*retrieval, "id")
-        .agg(F.count("*").alias("copies"), (F.min("content") < F.max("content")).alias("differ"))
         .groupBy(retrieval)
         .agg(
+            F.sum("responses").alias("responses"),
+            F.sum("unusable_responses").alias("unusable_responses"),
             F.sum(copies).alias("elements"),
-            F.sum(F.when(~has_id, copies)).alias("null_ids"),
+            F.sum(F.when(has_id, 0).otherwise(copies)).alias("null_ids"),
             F.count("id").alias("distinct_ids"),
             F.count_if(has_id & (copies > 1)).alias("repeated_ids"),
             F.count_if(has_id & F.col("differ")).alias("conflicting_ids"),
         )
     )
-    return response_counts.join(id_counts, retrieval, "left").fillna(0)
+
+
+def _keyed_elements(responses: DataFrame, feed: Feed) -> DataFrame:
+    """At least one row per response. Typed fields become text, so that all feeds look alike."""
+    keep = ["retrieve_dtm", "element_count"]
+    elements = shred(open_responses(responses), Json("elements"), feed.fields, keep, outer=True)
+    content = F.to_json(F.array(*(F.col(field.column).cast("string") for field in feed.fields)))
+    return elements.select(
+        F.lit(feed.name).alias("feed"),
+        *keep,
+        "element_index",
+        F.col(feed.key).alias("id"),
+        content.alias("content"),
+    )
