@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from pathlib import Path
 
 from rinkhouse import __main__ as command_line
 from rinkhouse.plans import catalog
@@ -24,6 +25,11 @@ def test_list_describes_every_plan(capsys):
     assert [name for name, _ in lines] == list(catalog())
 
 
+def test_the_guide_describes_every_plan():
+    guide = (Path(__file__).parent.parent / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in catalog() if f"| `{name}` |" not in guide] == []
+
+
 def test_a_refreshed_warehouse_answers_a_plan(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda settings: spark)
     replies = {target: [(200, json.dumps(page))] for target, page in PAGES.items()}
