@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from http.client import HTTPConnection, HTTPException, HTTPMessage, HTTPSConnection
 from typing import Protocol
 from urllib.parse import urljoin, urlsplit, urlunsplit
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 HTTP_OK = 200
 MAX_REDIRECTS = 5
+MAX_RETRY_AFTER_SECONDS = 120
 
 _REDIRECTS = (301, 302, 303, 307, 308)
 _HEADERS = {"Accept": "application/json", "User-Agent": "rinkhouse"}
@@ -58,8 +59,8 @@ def open_connection(scheme: str, host: str, timeout: float) -> HTTPConnection:
 class HttpTransport:
     """Sends GET requests from ``connections`` tasks, each with an equal share of the rate.
 
-    A task keeps its connection open between requests. Run with ``spark.speculation`` off, since a
-    speculative task would send its share a second time.
+    A task keeps its connection open between requests, and waits when told to by ``Retry-After``.
+    Run with ``spark.speculation`` off, since a speculative task would send its share again.
     """
 
     requests_per_second: float | None = 2.0
@@ -102,19 +103,19 @@ class _Client:
         """The status and body after any redirects; both None if no reply came."""
         for _ in range(MAX_REDIRECTS + 1):
             free_again = time.monotonic() + self._interval
-            status, location, body = self._request(url)
+            status, headers, body = self._request(url)
             # Pausing after the last request too keeps the rate from one job to the next.
-            time.sleep(max(0.0, free_again - time.monotonic()))
-            if status not in _REDIRECTS or not location:
+            time.sleep(max(_retry_after(headers), free_again - time.monotonic()))
+            if status not in _REDIRECTS or "Location" not in headers:
                 break
-            url = urljoin(url, location)
+            url = urljoin(url, headers["Location"])
         return status, body
 
     def close(self) -> None:
         while self._open:
             self._open.popitem()[1].close()
 
-    def _request(self, url: str) -> tuple[int | None, str | None, str | None]:
+    def _request(self, url: str) -> tuple[int | None, HTTPMessage, str | None]:
         scheme, host, path, query, _ = urlsplit(url)
         try:
             if (scheme, host) not in self._open:
@@ -125,7 +126,13 @@ class _Client:
             connection.request("GET", target, headers=_HEADERS)
             response = connection.getresponse()
             body = response.read().decode("utf-8-sig", errors="replace")
-            return response.status, response.getheader("Location"), body
+            return response.status, response.headers, body
         except (OSError, HTTPException):
             self.close()
-            return None, None, None
+            return None, HTTPMessage(), None
+
+
+def _retry_after(headers: HTTPMessage) -> int:
+    """The seconds for which the service asks to be left alone."""
+    seconds = headers.get("Retry-After", "")
+    return min(int(seconds), MAX_RETRY_AFTER_SECONDS) if seconds.isdecimal() else 0

@@ -18,8 +18,8 @@ HOST = "https://feed.test.invalid"
 class FakeService:
     """Gives each target's replies in turn, and the last one from then on.
 
-    A reply is a status with its body or redirect location, or None for a timeout. Requests are
-    logged to a file, which tasks and tests share.
+    A reply is a status with its body, redirect location or seconds to wait, or None for a
+    timeout. Requests are logged to a file, which tasks and tests share.
     """
 
     log: Path
@@ -53,8 +53,9 @@ class _Wire:
         if reply is None:
             raise TimeoutError
         status, text = reply
-        location, body = (f"Location: {text}\r\n", b"") if status == 307 else ("", text.encode())
-        head = f"HTTP/1.1 {status} -\r\n{location}Content-Length: {len(body)}\r\n\r\n"
+        name = {307: "Location", 429: "Retry-After"}.get(status)
+        header, body = (f"{name}: {text}\r\n", b"") if name else ("", text.encode())
+        head = f"HTTP/1.1 {status} -\r\n{header}Content-Length: {len(body)}\r\n\r\n"
         return io.BytesIO(head.encode() + body)
 
     def close(self) -> None:

@@ -142,6 +142,14 @@ def test_the_rate_limit_is_shared_by_connections_that_stay_open(spark, tmp_path)
     assert numbers.count(1) <= 4
 
 
+def test_a_throttled_request_waits_as_long_as_it_is_told(spark, tmp_path):
+    service = FakeService(tmp_path / "log", {"/games/0?v=1": [(429, "3"), (200, "at last")]})
+    transport = HttpTransport(requests_per_second=None, connect=service.connect)
+    assert fetch_with_retries(spark.range(1), "id", URL, transport).first().body == "at last"
+    throttled, retried = (moment for moment, _, _ in service.requests())
+    assert retried - throttled >= 3
+
+
 def test_a_url_template_must_use_the_key(spark):
     with pytest.raises(ValueError, match="{id}"):
         as_requests(spark.range(1), "id", f"{HOST}/games", 1)
