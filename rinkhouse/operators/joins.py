@@ -4,6 +4,9 @@ Adaptive execution splits a hot key only in the simplest plans: not when a side
 not below a union and not in a stream. This join does not depend on it.
 """
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,31 +23,44 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    return next(name for n in count() if (name := f"_{stem}{n or ''}") not in taken)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: str | list[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
+    salt_by: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for inner, left, left_semi and left_anti joins.
 
-    A small lookup is broadcast. Otherwise each hot key's rows are spread over several salts and its
-    lookup row is repeated once per salt. Finding the hot keys takes a pass over ``rows``, or over
-    ``skewed_like`` if those are costly to compute. Filter and select before the join, not after.
+    A small lookup is broadcast. Otherwise each hot key's rows are spread over several salts, by
+    ``salt_by`` or else by all columns, and its lookup row is repeated once per salt. Finding the
+    hot keys takes a pass over ``rows``, or over ``skewed_like`` if those are costly to compute,
+    unless ``key_counts`` has each key's ``count``. Filter and select before the join, not after.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     keys = [on] if isinstance(on, str) else on
-    hot_keys = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, keys))
-    is_hot = F.struct(*keys) == F.col("_hot_key")
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.hash(*_origin(rows), *rows.columns), salts).alias("_salt")
-    salted = rows.join(hot_keys, is_hot, "left").select(*rows.columns, salt)
-    copies = lookup.join(hot_keys, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    if key_counts is None:
+        key_counts = (rows if skewed_like is None else skewed_like).groupBy(keys).count()
+    hot_key, hot_salts, salt = (unused_name(n, rows, lookup) for n in ("hot_key", "salts", "salt"))
+    hot_keys = F.broadcast(_hot_keys(key_counts, keys).toDF(hot_key, hot_salts))
+    is_hot = F.struct(*keys) == F.col(hot_key)
+    salts = F.coalesce(hot_salts, F.lit(1))
+    own_salt = F.pmod(F.hash(*_origin(rows), *(salt_by or rows.columns)), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted, copies = (
+        side.join(hot_keys, is_hot, "left").withColumn(salt, value).drop(hot_key, hot_salts)
+        for side, value in ((rows, own_salt), (lookup, every_salt))
     )
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def in_key_range(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
@@ -62,14 +78,13 @@ def with_same_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame
     return join_lookup(in_key_range(history, recent, key), keys, key, "left_semi")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
     """The keys, null ones too, with more than one salt's share of the rows.
 
     There are fewer of them than `SALTS_PER_PARTITION` times the shuffle partitions.
     """
-    sizes = rows.groupBy(keys).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * shuffle_partitions(rows) * SALTS_PER_PARTITION).alias("_salts")
+    salts = F.ceil(share * shuffle_partitions(sizes) * SALTS_PER_PARTITION).alias("_salts")
     return sizes.select(F.struct(*keys).alias("_hot_key"), salts).where(F.col("_salts") > 1)
 
 
