@@ -41,7 +41,7 @@ class Training:
     hash_bits: int = 16
     epochs: int = 1
     averagings: int = 2
-    learning_rate: float = 0.3
+    learning_rate: float = 0.5
     tokens_per_task: int = 4_000_000
 
     def __post_init__(self):

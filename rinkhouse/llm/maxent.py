@@ -23,7 +23,7 @@ ENDING_BYTES = 3
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 """How far back each feature looks: a bigram, a trigram and two skip features."""
 
-MINIBATCH = 2048
+MINIBATCH = 1000
 
 _END_OF_TEXT = 1
 _GREATEST_LOGIT = 30.0
@@ -98,7 +98,6 @@ class Model:
         slots = self.outcomes.slots(tokens)
         contexts = _contexts(slots, tokens.sizes)
         order = np.random.default_rng(0).permutation(len(slots))
-        cells, within_row = self.weights.reshape(-1), np.arange(WIDTH)
         for first in range(0, len(slots), MINIBATCH):
             part = order[first : first + MINIBATCH]
             for features, gradient, chosen in self._decisions(contexts[:, part], slots[part]):
@@ -106,8 +105,7 @@ class Model:
                 np.add.at(visits, features.ravel(), 1)
                 steps = -rate / np.sqrt(_PRIOR_VISITS + visits[features], dtype=np.float32)
                 for rows, step in zip(features, steps):
-                    touched = rows[:, None] * WIDTH + within_row
-                    np.add.at(cells, touched.ravel(), (gradient * step[:, None]).ravel())
+                    _add_to_rows(self.weights, rows, gradient * step[:, None])
 
     def _decisions(self, contexts: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
         """The feature rows, the softmax and the index of the truth, for classes and then slots."""
@@ -119,13 +117,24 @@ class Model:
         )
         for hashed, prior, truth in levels:
             features = hashed.view(np.int64) & (len(self.weights) - 1)
-            logits = self.weights.take(features, axis=0).sum(axis=0)
+            logits = self.weights.take(features[0], axis=0)
+            for rows in features[1:]:
+                logits += self.weights.take(rows, axis=0)
             chances = np.exp(logits.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, logits), logits)
             chances *= prior
             chances /= (chances @ np.ones(WIDTH, np.float32))[:, None]
             yield features, chances, (np.arange(len(truth)), truth)
 
 
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values`` for 32-bit floats, with every repeat of a row counted.
+
+    NumPy scatters quickly in one dimension only, and as complex numbers two floats go at once.
+    """
+    cells = rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), values.view(np.complex64).ravel())
+
+
 def _contexts(slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash per feature and token, of the earlier slots in its text that the feature looks at."""
     places = ranks_within(sizes)
