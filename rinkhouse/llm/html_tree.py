@@ -62,6 +62,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in _RAW_TEXT}
+_MAY_HIDE = re.compile("hidden|display|visibility", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -69,6 +70,7 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
+    depth: int = 0
     invisible: bool = False
     """Whether its own text is hidden by ``visibility``, which its children may set again."""
     children: list["Element | str"] = field(default_factory=list)
@@ -146,7 +148,10 @@ class _TreeBuilder:
                 pass
         if tag in CELLS and self._find({"tr"}, _TABLE_SCOPE) is None:
             self.start("tr")
-        if len(self.open) > MAX_DEPTH and tag not in _VOID:
+        # Formatting that is never closed piles up on old pages, though it changes no text.
+        if tag in _FORMATTING and self._open_tags[tag] > 2 and not _MAY_HIDE.search(source):
+            return
+        if self.open[-1].depth >= MAX_DEPTH and tag not in _VOID:
             self._open_tags[self.open.pop().tag] -= 1
         element = self._attach(Element(tag, _attributes(source) if source else {}))
         if tag not in _VOID and not (source.endswith("/") and self._is_foreign(tag)):
@@ -166,7 +171,7 @@ class _TreeBuilder:
     def _attach(self, element: Element) -> Element:
         parent, attributes = self.open[-1], element.attributes
         style = _style(attributes["style"]) if "style" in attributes else {}
-        visibility = style.get("visibility")
+        element.depth, visibility = parent.depth + 1, style.get("visibility")
         element.invisible = visibility in ("hidden", "collapse") or (
             parent.invisible and visibility != "visible"
         )
