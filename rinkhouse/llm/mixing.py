@@ -62,8 +62,8 @@ def mix_sources(
     from 0, ``block``, and ``block_order``: sorting by that interleaves the blocks of all sources
     and epochs. The result depends on the seed and the rows, not on their partitioning.
 
-    Null is a source like any other. A null or negative token count is 0, and a source without
-    tokens has no weight and gives no rows. Rows equal in id and text are taken or left together.
+    Null is a source like any other. A null or negative token count is 0, and a document or source
+    without tokens gives no rows. Rows equal in id and text are taken or left together.
     """
     counted = F.size(words_of(text_of(text))) if tokens is None else tokens
     n_tokens = F.greatest(counted.cast("long"), F.lit(0))
@@ -87,7 +87,8 @@ def mix_sources(
         "exponent": F.col(quota)["exponent"],
         "block": F.shiftright(place, BLOCK_BITS * (LEVELS - 1)),
     }
-    epochs = F.when(F.col(quota) > 0, F.sequence(F.lit(0), F.col(quota) - 1))
+    is_taken = (F.col(quota) > 0) & (F.col("n_tokens") > 0)
+    epochs = F.when(is_taken, F.sequence(F.lit(0), F.col(quota) - 1))
     return (
         joined.withColumns(added)
         .withColumn("epoch", F.explode(epochs))
