@@ -1,7 +1,5 @@
 """Column expressions and DataFrame steps that the operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +37,6 @@ def in_fold(identifier: str, fold: int) -> Column:
     return (F.crc32(F.col(identifier).cast("string")) % FOLDS).eqNullSafe(fold)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once.
-
-    Spark would otherwise compute it again for every element that a lambda in ``body`` visits.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkhouse.functions.binding import let
 from rinkhouse.llm.batches import (
     AT_PUNCTUATION,
     Words,
@@ -23,7 +24,7 @@ from rinkhouse.llm.batches import (
     struct_array,
     window_hashes,
 )
-from rinkhouse.llm.columns import let, record, text_of, total, with_fields
+from rinkhouse.llm.columns import record, text_of, total, with_fields
 from rinkhouse.operators.joins import unused_name
 from rinkhouse.sources.folders import materialize
 

@@ -102,8 +102,10 @@ def source_weights(sizes: DataFrame, target: MixTarget) -> DataFrame:
     sizes = sizes.where(F.col("tokens") > 0)
     exponent = _bisect_exponent(sizes, target)
     raised = F.pow("tokens", F.lit(exponent))
-    all_raised, all_tokens = sizes.agg(F.sum(raised), F.sum("tokens")).first()
-    weight = raised / (all_raised or 1)
+    # Decimals add up to the same in any order, which doubles do not.
+    totals = sizes.agg(F.sum(raised.cast("decimal(38,16)")), F.sum("tokens"))
+    all_raised, all_tokens = totals.first()
+    weight = raised / float(all_raised or 1)
     budget = F.round(weight * (target.size * (all_tokens or 0))).cast("long")
     return sizes.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": budget})
 

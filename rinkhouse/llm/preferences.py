@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.llm.columns import let, record, text_of, with_fields
+from rinkhouse.functions.binding import let
+from rinkhouse.llm.columns import record, text_of, with_fields
 from rinkhouse.operators.joins import join_lookup
 from rinkhouse.sources.folders import materialize
 

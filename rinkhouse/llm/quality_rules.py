@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkhouse.functions.binding import let
 from rinkhouse.llm.columns import (
     WORD,
     digest,
     evenly_spaced,
-    let,
     record,
     text_of,
     total,

@@ -13,7 +13,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.llm.columns import let, record, text_of, with_fields, with_lookup
+from rinkhouse.functions.binding import let
+from rinkhouse.llm.columns import record, text_of, with_fields, with_lookup
 from rinkhouse.operators.joins import unused_name
 from rinkhouse.sources.folders import materialize
 
