@@ -128,7 +128,7 @@ def pieces(texts: pa.Array | pa.ChunkedArray, size: int = PIECE_BYTES) -> Iterat
 def map_texts(
     text: Column, returns: str, prepare: Callable[[], Callable[[list[bytes]], pa.Array]]
 ) -> Column:
-    """A column computed from pieces of texts by the function that ``prepare`` makes for each task."""
+    """A column computed from pieces of texts by the function that ``prepare`` makes per task."""
 
     @F.arrow_udf(returns)
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -132,7 +132,7 @@ def _with_classes(
 def _distinct_texts(
     documents: DataFrame, key: Column, join: JaccardJoin, identifier: str, text: str
 ) -> DataFrame:
-    """Each text's ``key``, ``count`` of rows, ``least_id``, signature and a short name, ``node``."""
+    """Each text's ``key``, ``count`` of rows, ``least_id``, signature and short name ``node``."""
     signature = map_texts(F.col(text), _SIGNATURE, lambda: _MinHash(join).sign)
     signed = documents.select(key, identifier, signature).toDF("key", "id", "signature")
     texts = signed.groupBy("key").agg(
@@ -175,7 +175,7 @@ def _neighbourhoods(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _links(seated: DataFrame, spelled: DataFrame, join: JaccardJoin) -> DataFrame:
-    """For each pair of blocks, the ``links`` of each linked ``node`` and an ``other`` of its class."""
+    """Per pair of blocks, each linked ``node``'s ``links`` and an ``other`` of its class."""
     once_each = spelled.groupBy("key").agg(F.any_value("text").alias("text"))
     placed = (
         seated.join(once_each, "key")

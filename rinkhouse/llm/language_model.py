@@ -51,7 +51,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` has the ``count`` of every ``token`` of the training texts."""
+    """A trained model. ``vocabulary`` has the ``count`` of every training ``token``."""
 
     vocabulary: DataFrame
     n_tokens: int
@@ -120,7 +120,7 @@ def train_language_model(
     only deal the rows into shares. Without any rows the model knows no token. Counts are exact;
     the weights depend a little on how the rows are partitioned.
     """
-    texts = documents.select(F.col(text).cast("binary").alias("text"), F.col(identifier).alias("id"))
+    texts = documents.select(identifier, F.col(text).cast("binary")).toDF("id", "text")
     counted = texts.select("text").mapInArrow(_count_tokens, "token long, ending int, count long")
     vocabulary = counted.groupBy("token").agg(
         F.min("ending").alias("ending"), F.sum("count").alias("count")

@@ -1,8 +1,8 @@
 """Temperature mixing of sources, in built-in Spark functions only.
 
-A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``: 1 keeps
-the natural mix and 0 makes all sources equal. The exponent is found by bisection, and each weight
-becomes a budget of tokens that is filled from a seeded permutation of the source's blocks.
+A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``: 1
+keeps the natural mix and 0 makes all sources equal. The exponent is found by bisection, and each
+weight becomes a budget of tokens that is filled from a seeded permutation of the source's blocks.
 """
 
 from dataclasses import dataclass

@@ -105,11 +105,11 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Pair two tables of ``conv_id, turn, role, text`` by id and format them as `format_pairs` does.
+    """Pair two tables of ``conv_id, turn, role, text`` by id and apply `format_pairs`.
 
     So that no task gathers an endless conversation, there is a row per ``conv_id`` and ``part`` of
-    ``turns_per_part`` turn numbers. All but very long conversations have only part 0; of the others,
-    the prompts and completions are those of their parts in order.
+    ``turns_per_part`` turn numbers. All but very long conversations have only part 0; of the
+    others, the prompts and completions are those of their parts in order.
 
     Turns are ordered by number and, on a tie, by role and text. A null number is 0, repeated rows
     count once, and null is an id like any other. An id that one table lacks has no turns there.

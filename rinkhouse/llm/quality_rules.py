@@ -102,7 +102,7 @@ def filter_by_rules(
     text: str = "text",
 ) -> DataFrame:
     """The documents that `apply_quality_rules` keeps, in their own columns, with the clean text."""
-    packed = documents.select(F.struct("*"), host, identifier, text)
+    packed = documents.select(F.struct("*").withField(text, F.lit("")), host, identifier, text)
     judged = apply_quality_rules(packed.toDF("document", "source", "doc_id", "text"), limits)
     cleaned = F.col("document").withField(text, F.col("clean_text"))
     return judged.where("kept").select(cleaned.alias("document")).select("document.*")

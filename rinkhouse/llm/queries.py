@@ -42,7 +42,7 @@ URL_RULES = (
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and the number of documents that it is linked to."""
+    """Each document's class of near duplicates, and how many documents it is linked to."""
     (documents,) = read_tables(spark, data_dir, "documents")
     return similarity_classes(documents).select("doc_id", "class_id", "n_links", "class_size")
 
@@ -55,7 +55,7 @@ def token_counts(
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context.
 
-    The tokenizer folder defaults to ``$TOKENIZER_DIR``, and the cache to a new one in scratch space.
+    The tokenizer folder defaults to ``$TOKENIZER_DIR``, and the cache to a new scratch table.
     """
     (documents,) = read_tables(spark, data_dir, "documents")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)

@@ -59,7 +59,8 @@ def test_turn_tables_round_trip_in_parts_of_any_size(spark, turns_per_part):
             row = (conv_id, turn, chance.choice(["user", "assistant", None]), chance.choice(texts))
             chosen += [row] * chance.choice([0, 1, 1, 1, 1, 1, 1, 1, 2])
             rejected.append(row if chance.random() < 0.85 else (*row[:3], "worse"))
-    tables = (with_clashing_columns(local_rows(spark, s, TURNS), "part") for s in (chosen, rejected))
+    tables = (local_rows(spark, rows, TURNS) for rows in (chosen, rejected))
+    tables = (with_clashing_columns(table, "part", "side") for table in tables)
     result = format_preferences(*tables, turns_per_part=turns_per_part).orderBy("part").collect()
 
     for conv_id in [None, *range(40)]:
