@@ -22,9 +22,9 @@ from rinkhouse.schemas import (
     ROSTER_FIELDS,
     ROSTER_KEY,
     SCORES,
-    TABLES,
 )
 from rinkhouse.sources.folders import materialize
+from rinkhouse.sources.ranges import RangedTable
 from rinkhouse.sources.tables import input_label
 from rinkhouse.warehouse import Warehouse
 
@@ -73,8 +73,8 @@ def update_plays(
     """Shred only the documents that are newer than their game's stored plays.
 
     Returns a summary of every game in the updated table, with its ``action``: added, replaced or
-    kept. New games are appended. Only if a game is replaced are the stored rows rewritten, in the
-    same single write, so no game is ever half replaced.
+    kept. New games are appended. Replacing games rewrites only their ranges of ids, in one write,
+    so no game is ever half replaced.
     """
     rows_of = partial(play_rows, as_of=as_of, strict=strict)
     changes = _update(warehouse, "play_by_play", PLAYS_KEY, rows_of)
@@ -105,11 +105,15 @@ def compact_roster(warehouse: Warehouse) -> DataFrame:
 def _compact(
     warehouse: Warehouse, name: str, keys: Sequence[str], required: Sequence[str]
 ) -> DataFrame:
-    """Keep each key's last retrieved row. ``copies`` is written too, but is no declared column."""
+    """Keep each key's last retrieved row; return the table with the ``copies`` that each had."""
     rows, is_complete = warehouse.read(name), all_filled(*required)
     warehouse.quarantine(name).append(rows.where(~is_complete), input_label(rows))
-    with_copies = warehouse.table(name, TABLES[name] | {"copies": "bigint"})
-    return with_copies.replace(latest_revisions(rows.where(is_complete), keys, "create_dtm"))
+    complete = rows.where(is_complete)
+    written = warehouse.table(name).replace(latest_revisions(complete, keys, "create_dtm"))
+    repeats = complete.groupBy(*keys).count().where(F.col("count") > 1)
+    repeats = repeats.select(F.struct(*keys).alias("repeated"), "count")
+    counted = written.join(repeats, F.struct(*keys) == F.col("repeated"), "left")
+    return counted.select(*written.columns, F.coalesce("count", F.lit(1)).alias("copies"))
 
 
 def _shred_documents(
@@ -131,44 +135,54 @@ def _update(
     warehouse: Warehouse, name: str, array_key: str, rows_of: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     table = warehouse.table(name).create_if_absent()
-    documents, stored = warehouse.read("staged_documents"), table.read()
-    changes = materialize(_newer_documents(documents, stored, array_key), "changed-games")
-    fresh = rows_of(with_same_keys(documents, changes, "document_id"))
+    documents = warehouse.read("staged_documents")
+    changes = materialize(_newer_documents(documents, table, array_key), "changed-games")
     actions = {row["action"] for row in changes.select("action").distinct().collect()}
+    replaced, added = (changes.where(F.col("action") == name) for name in ("replaced", "added"))
+
+    def shredded(games: DataFrame) -> DataFrame:
+        return rows_of(with_same_keys(documents, games, "document_id"))
+
+    def swap(stored: DataFrame) -> DataFrame:
+        others = join_lookup(stored, replaced.select("game_id"), "game_id", "left_anti")
+        return others.unionByName(shredded(replaced))
+
     if "replaced" in actions:
-        replaced = changes.where(F.col("action") == "replaced").select("game_id")
-        table.replace(join_lookup(stored, replaced, "game_id", "left_anti").unionByName(fresh))
-    elif actions:
-        table.append(fresh)
+        table.patch(replaced, swap)
+    if "added" in actions:
+        table.append(shredded(added))
     return changes
 
 
-def _newer_documents(documents: DataFrame, stored: DataFrame, array_key: str) -> DataFrame:
-    """Each game's newest document with that array filled, if newer than all its stored rows."""
-    loaded = stored.groupBy("game_id").agg(F.max("create_dtm").alias("loaded_dtm"))
-    loaded = materialize(loaded, "loaded-games")
-    parsed, document = parse(_not_known_loaded(documents, loaded), DOCUMENT_TEXT)
-    newest = (
-        parsed.withColumn("game_id", DOCUMENT_ID.read(document))
-        .where(F.isnotnull("game_id") & (document[array_key].count() > 0))
-        .groupBy("game_id")
-        .agg(F.max(F.struct("retrieve_dtm", "document_id")).alias("newest"))
-    )
-    action = F.when(F.isnull("loaded_dtm"), "added").when(
-        F.col("newest.retrieve_dtm") > F.col("loaded_dtm"), "replaced"
-    )
-    return (
-        newest.join(loaded, "game_id", "left")
-        .select("game_id", "newest.document_id", action.alias("action"))
-        .where(F.isnotnull("action"))
-    )
+def _newer_documents(documents: DataFrame, table: RangedTable, array_key: str) -> DataFrame:
+    """Each game's newest document with that array filled, if newer than all its stored rows.
+
+    A document whose stored id shows that it brings nothing new is not parsed.
+    """
 
+    def filled(rows: DataFrame) -> DataFrame:
+        parsed, document = parse(rows, DOCUMENT_TEXT)
+        with_array = parsed.where(document[array_key].count() > 0)
+        return with_array.select(DOCUMENT_ID.read(document), "retrieve_dtm", "document_id")
 
-def _not_known_loaded(documents: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Leave out, unparsed, the documents whose stored id shows that they bring nothing new."""
     has_id = F.isnotnull("staged_game_id")
     labelled = documents.where(has_id)
-    ids = labelled.select("document_id", "retrieve_dtm", F.col("staged_game_id").alias("game_id"))
+    ids = labelled.select(F.col("staged_game_id").alias("game_id"), "retrieve_dtm", "document_id")
+    unlabelled = materialize(filled(documents.where(~has_id)), "document-ids")
+    stored = table.read_around(ids.union(unlabelled))
+    loaded = stored.groupBy("game_id").agg(F.max("create_dtm").alias("loaded_dtm"))
+    loaded = materialize(loaded, "loaded-games")
+
     is_news = F.isnull("loaded_dtm") | (F.col("retrieve_dtm") > F.col("loaded_dtm"))
     news = ids.join(loaded, "game_id", "left").where(is_news)
-    return documents.where(~has_id).unionByName(with_same_keys(labelled, news, "document_id"))
+    action = F.when(F.isnull("loaded_dtm"), "added").otherwise("replaced")
+    return (
+        unlabelled.union(filled(with_same_keys(labelled, news, "document_id")))
+        .where(F.isnotnull("game_id"))
+        .groupBy("game_id")
+        .agg(F.max(F.struct("retrieve_dtm", "document_id")).alias("newest"))
+        .select("game_id", "newest.*")
+        .join(loaded, "game_id", "left")
+        .where(is_news)
+        .select("game_id", "document_id", action.alias("action"))
+    )

@@ -151,19 +151,25 @@ def _curated(fields: Sequence[Field]) -> Columns:
 _RETRIEVED = {"retrieve_dtm": "timestamp_ntz"}
 _RESPONSES = {"response_id": "bigint", "body": "string", **_RETRIEVED}
 _PAGES = {"response_id": "bigint", "elements": "variant", **_RETRIEVED}
+# staged_game_id repeats the id inside the text. It is null for documents staged by other tools.
+_STAGED = {
+    "document_id": "bigint",
+    DOCUMENT_TEXT: "string",
+    **_RETRIEVED,
+    "staged_game_id": "bigint",
+}
 
 RAW_TABLES: dict[str, Columns] = {
     "game_feed": _RESPONSES,
     "team_feed": _RESPONSES,
     "season_feed": _RESPONSES,
     "fetched_batches": {"batch_id": "bigint", DOCUMENT_TEXT: "string", **_RETRIEVED},
-    # staged_game_id repeats the id inside the text. It is null for documents staged by other tools.
-    "staged_documents": {
-        "document_id": "bigint",
-        DOCUMENT_TEXT: "string",
-        **_RETRIEVED,
-        "staged_game_id": "bigint",
+    "paged_game_feed": {
+        **dict.fromkeys(("response_id", "list_id", "page_offset", "list_total"), "bigint"),
+        **_RESPONSES,
     },
+    "staged_documents": _STAGED,
+    "gameday_documents": _STAGED,
     "source_replies": {
         "game_id": "bigint",
         "attempt": "bigint",
@@ -190,6 +196,7 @@ TABLES: dict[str, Columns] = {
     "seasons": _curated(SEASON_FIELDS),
     "play_by_play": _curated(DOCUMENT_FIELDS + PLAY_FIELDS),
     "game_roster": _curated((DOCUMENT_ID, *ROSTER_FIELDS)),
+    "game_endings": {"game_id": "bigint", "end_dtm": "timestamp_ntz"},
     "live_win_rates": {
         "scored_point": "bigint",
         "won_cnt": "bigint",
@@ -198,6 +205,9 @@ TABLES: dict[str, Columns] = {
     },
 }
 
+# The tables in which a few games can be read or replaced without touching the others.
+BY_GAME_RANGE = ("games", "play_by_play", "game_roster", "streamed_games", "streamed_scores")
+
 # Short names for the play columns that most jobs read.
 HOME_SCORE, AWAY_SCORE = SCORES = ("play_detail_home_score", "play_detail_away_score")
 SHOT_COUNTS = ("play_detail_home_shots_on_goal", "play_detail_away_shots_on_goal")

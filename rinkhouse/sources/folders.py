@@ -1,16 +1,16 @@
 """Folders on whatever file system the cluster uses, and scratch space in the shared one."""
 
-import tempfile
+import os
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "RINKHOUSE_LOCAL_SCRATCH"
 
 
 class Folder:
-    """A path on any Hadoop file system. It can be listed and created, never removed."""
+    """A path on any Hadoop file system. It can be listed, created and moved, never removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -28,21 +28,27 @@ class Folder:
         """The path in full, with the file system that Spark takes it to be on."""
         return self._files.makeQualified(self._location).toUri().toString()
 
-    def children(self) -> list[str]:
-        """The names directly inside, sorted."""
-        return sorted(path.getName() for path in self._matches("*"))
+    def move_to(self, path: str) -> None:
+        """Give the folder a name that is not taken, in one step where the file system can."""
+        target = self._hadoop_path(path)
+        if self._files.exists(target) or not self._files.rename(self._location, target):
+            raise OSError(f"Could not move {self.path} to {path}.")
 
-    def children_holding(self, file_name: str) -> list[str]:
-        """The names of the subfolders that hold a file of that name, sorted."""
-        return sorted(path.getParent().getName() for path in self._matches(f"*/{file_name}"))
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._location, name))
 
-    def _matches(self, pattern: str) -> list:
+    def children(self, pattern: str = "*") -> list[str]:
+        """The matching names directly inside, sorted."""
         found = self._files.globStatus(self._hadoop_path(self._location, pattern))
-        return [status.getPath() for status in found or ()]
+        return sorted(status.getPath().getName() for status in found or ())
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path nobody has used yet, in the shared folder that ``spark.checkpoint.dir`` names."""
+    """A path nobody has used yet, in the shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a single-machine session may leave that unset. It then uses the folder that
+    ``$RINKHOUSE_LOCAL_SCRATCH`` names, or else one inside its SQL warehouse.
+    """
     return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -63,10 +69,5 @@ def _scratch_root(spark: SparkSession) -> str:
         return shared
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach.")
-    return _local_scratch().name
-
-
-@cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    """Scratch space for a single-machine session, which lasts as long as this process."""
-    return tempfile.TemporaryDirectory(prefix="rinkhouse-", ignore_cleanup_errors=True)
+    local = os.environ.get(LOCAL_SCRATCH_VARIABLE)
+    return local or f"{spark.conf.get('spark.sql.warehouse.dir')}/rinkhouse-scratch"

@@ -4,10 +4,11 @@ Overwriting a Parquet folder deletes it first, and appending shows files one by
 write goes to a new numbered subfolder, and counts only once Spark has marked it complete::
 
     games/00000001-replace/            superseded
-    games/00000002-replace/            current
+    games/00000002-compact/            current; the same rows as before it, in fewer files
     games/00000003-append-batch_7/     current; the label makes a repeated write do nothing
-    games/00000004-append/             stopped before _SUCCESS, ignored
+    games/00000004-unfinished/         stopped midway, ignored
 
+A write gets its name only when it is complete, so that a running stream sees all of it or none.
 Nothing is ever deleted, so a DataFrame read before a write still shows the earlier rows after
 it. A table takes one writer at a time.
 """
@@ -15,10 +16,11 @@ it. A table takes one writer at a time.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +29,10 @@ from rinkhouse.sources.folders import Folder
 Columns = dict[str, str]
 """Column names and their Spark types, in table order."""
 
-_REPLACE, _APPEND = "replace", "append"
+REPLACE, COMPACT, APPEND, PATCH = "replace", "compact", "append", "patch"
+
+_UNFINISHED = "unfinished"
+_DIGITS = 8
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Spark gives a scan task at least 4 MiB of files, which is some 50 MiB of JSON to parse.
@@ -74,6 +79,25 @@ def input_label(rows: DataFrame) -> str:
     return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:16]
 
 
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the mark of completion, whatever the session's settings."""
+    return rows.write.option(_MARK_SUCCESS, "true")
+
+
+class Write(NamedTuple):
+    """One numbered subfolder of a table."""
+
+    path: str
+    number: int
+    mode: str
+    label: str | None = None
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether it supersedes all writes before it."""
+        return self.mode in (REPLACE, COMPACT)
+
+
 class Table:
     """The table in folder ``path``, conformed to ``columns`` where they are declared.
 
@@ -106,64 +130,109 @@ class Table:
 
     def read(self, missing_ok: bool = False) -> DataFrame:
         """The rows as of now. With ``missing_ok``, a declared table that is absent has none."""
-        if paths := self.current_paths():
-            if self.columns:
-                return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
-            return self.spark.read.parquet(*paths, mergeSchema=True)
-        if self.columns and (missing_ok or self.exists()):
-            return local_rows(self.spark, [], self.columns)
+        paths, is_current = self.locate(self.history())
+        if paths or (self.columns and (missing_ok or self.exists())):
+            return self._scan(paths, is_current)
         raise FileNotFoundError(f"There is no table at {self.path}.")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows``, which may come from this table, its whole content; read them back."""
-        return self._write(rows, _REPLACE, label)
+        return self._write(rows, REPLACE, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add all of ``rows`` or, if the job stops, none of them; read them back."""
-        return self._write(rows, _APPEND, label)
+        return self._write(rows, APPEND, label)
 
     def truncate(self) -> None:
         self.replace(self.read().limit(0))
 
     def compact(self) -> None:
-        """Rewrite many small appends as one folder of evenly sized files."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite many small writes as one plain folder of evenly sized files."""
+        self._write(self._evenly(self.read()), COMPACT, None)
 
     def labels(self) -> dict[str, str]:
         """The label and path of each completed write that has a label."""
-        names = self._completed()
-        return {label: f"{self.path}/{name}" for name in names for label in name.split("-", 2)[2:]}
+        return {w.label: w.path for w in self.writes() if w.label and self.is_complete(w)}
+
+    def path_of(self, label: str) -> str | None:
+        """The path of the completed write with this label, if there is one."""
+        labelled = (write for write in self.writes() if write.label == label)
+        return next((write.path for write in labelled if self.is_complete(write)), None)
 
     def current_paths(self) -> list[str]:
-        """The plain Parquet paths that together hold the rows."""
-        paths = []
-        for name in reversed(self._completed()):
-            paths.insert(0, f"{self.path}/{name}")
-            if name.split("-")[1] == _REPLACE:
-                return paths
-        if self._base:
-            return self._base.current_paths() + paths
-        return [self._plain.path, *paths] if self._plain.exists() else paths
+        """The Parquet paths that a read opens."""
+        return self.locate(self.history())[0]
 
     def unused_paths(self) -> list[str]:
-        """Superseded and unfinished writes, safe to remove after a job has run to its end."""
-        current = set(self.current_paths())
-        written = (f"{self.path}/{name}" for name in self._folder.children())
-        return [path for path in written if path not in current]
-
-    def _completed(self) -> list[str]:
-        return self._folder.children_holding("_SUCCESS")
-
-    def _next_path(self, mode: str, label: str | None) -> str:
-        taken = (name.partition("-")[0] for name in self._folder.children())
-        number = max((int(prefix) for prefix in taken if prefix.isdigit()), default=0) + 1
-        return "-".join(filter(None, [f"{self.path}/{number:08d}", mode, label]))
+        """Superseded and unfinished writes, safe to remove once jobs and streams have caught up."""
+        inside = (path.removeprefix(f"{self.path}/") for path in self.current_paths())
+        current = {path.partition("/")[0] for path in inside}
+        return [f"{self.path}/{name}" for name in self._folder.children() if name not in current]
+
+    def writes(self) -> list[Write]:
+        """All numbered subfolders in order, from one listing and without opening any."""
+        names = ((name, *name.split("-", 2)) for name in self._folder.children("[0-9]*-*"))
+        found = [Write(f"{self.path}/{name}", int(number), *rest) for name, number, *rest in names]
+        # An object store renames file by file, so a stop can leave a write under both its names.
+        stopped = {write.number for write in found if write.mode == _UNFINISHED}
+        return [w for w in found if w.mode == _UNFINISHED or w.number not in stopped]
+
+    def is_complete(self, write: Write) -> bool:
+        name = write.path.rpartition("/")[2]
+        return write.mode != _UNFINISHED and self._folder.holds(f"{name}/_SUCCESS")
+
+    def history(self, up_to: int | None = None) -> list[Write]:
+        """The last whole write and the completed ones after it. No earlier one is opened."""
+        later: list[Write] = []
+        for write in reversed(self.writes()):
+            if (up_to is None or write.number <= up_to) and self.is_complete(write):
+                later.insert(0, write)
+                if write.is_whole:
+                    return later
+        if self._base:
+            return self._base.history() + later
+        return [Write(self._plain.path, 0, REPLACE), *later] if self._plain.exists() else later
+
+    def locate(self, history: list[Write]) -> tuple[list[str], Column | None]:
+        """The paths that hold a history's rows and, if they hold others too, a test for them."""
+        return [write.path for write in history], None
+
+    def future_patterns(self, *modes: str) -> list[str]:
+        """Glob patterns for the writes of these modes that have no name yet."""
+        named = (write.number for write in self.writes() if write.mode != _UNFINISHED)
+        last = f"{max(named, default=0):0{_DIGITS}d}"
+        greater = [f"{last[:n]}[{int(digit) + 1}-9]" for n, digit in enumerate(last) if digit < "9"]
+        return [
+            f"{self.path}/{start}{'?' * (_DIGITS - 1 - start.index('['))}-{mode}*"
+            for start in greater
+            for mode in modes
+        ]
+
+    def _evenly(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _scan(self, paths: list[str], is_current: Column | None = None) -> DataFrame:
+        if not self.columns:
+            return self.spark.read.parquet(*paths, mergeSchema=True)
+        if not paths:
+            return local_rows(self.spark, [], self.columns)
+        rows = self.spark.read.schema(ddl(self.columns)).parquet(*paths)
+        return rows if is_current is None else rows.where(is_current)
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        label: str | None,
+        save: Callable[[DataFrame, str], None] = lambda rows, to: marked_writer(rows).parquet(to),
+    ) -> DataFrame:
         if self.columns:
             rows = conform(rows, self.columns)
-        path = label and self.labels().get(label)
+        path = label and self.path_of(label)
         if not path:
-            path = self._next_path(mode, label)
-            rows.write.option(_MARK_SUCCESS, "true").parquet(path)
+            number = max((write.number for write in self.writes()), default=0) + 1
+            stem = f"{self.path}/{number:0{_DIGITS}d}"
+            path = "-".join(filter(None, [stem, mode, label]))
+            save(rows, f"{stem}-{_UNFINISHED}")
+            Folder(self.spark, f"{stem}-{_UNFINISHED}").move_to(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -31,6 +31,7 @@ _VALUES = {
         "goal goal Goal shot-on-goal missed-shot blocked-shot penalty penalty hit".split()
     ),
     "play_time_in_period": ["00:00", "01:59", "02:00", "02:01", "19:00", "99:59", "1:00"],
+    "play_situation_code": [-1, 0, 651, 1451, 1551, 1551, 10_000],
     "play_detail_x_coordinate": [-6, -5, -1, 0, 4, 5],
     "play_detail_y_coordinate": [-6, -5, -1, 0, 4, 5],
 }
@@ -50,6 +51,9 @@ def write_crowded(target: Path, seed: int = 3) -> None:
         "seasons": [draw.row("seasons") | {"season_id": n} for n in (1, 2, 3)],
         "play_by_play": [draw.row("play_by_play") for _ in range(900)],
         "game_roster": [draw.row("game_roster") for _ in range(150)],
+        "game_endings": [draw.ending() for _ in range(40)],
+        "gameday_documents": draw.landed("document_id", DOCUMENT_TEXT, draw.document),
+        "paged_game_feed": [draw.page(n) for n in range(60)],
     }
     for name, rows in tables.items():
         fields = [(c, _ARROW_TYPES[kind]) for c, kind in TABLES[name].items() if c in rows[0]]
@@ -85,6 +89,19 @@ class _Draw(random.Random):
         result = {"gameStateId": self.maybe([7, 7, 1]), "homeScore": self.maybe([0, 1])}
         return {"id": self.maybe(range(60)), "gameType": 2, "visitingScore": 0, **result}
 
+    def ending(self):
+        return {"game_id": self.randrange(25), "end_dtm": self.maybe(_TIMES)}
+
+    def page(self, response_id):
+        return {
+            "response_id": response_id,
+            "list_id": self.randrange(3),
+            "page_offset": self.randrange(-2, 16),
+            "list_total": self.randrange(15),
+            "body": self.text({"data": self.some(self.game)}),
+            "retrieve_dtm": self.choice(_TIMES),
+        }
+
     def team(self):
         return {"id": self.maybe(range(3)), "fullName": self.maybe(_TEXTS)}
 

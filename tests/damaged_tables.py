@@ -11,7 +11,8 @@ from tests.support import SOURCE_TABLES
 
 _JSON_COLUMNS = ("body", "play_by_play_json")
 _NEVER_NULL = ("retrieve_dtm", "create_dtm", "update_dtm", "attempt")
-_WITHOUT_KEY = ("teams", "play_by_play", "game_roster")
+_NEVER_NULL += ("list_id", "page_offset", "list_total")
+_WITHOUT_KEY = ("teams", "play_by_play", "game_roster", "game_endings")
 _ODD_VALUES = (None, True, "n/a", "", "007", -2.5, 0.5, [], {}, [None, {"x": 1}], "2024-02-30")
 _ODD_KEYS = ("Id", "a.b", "", "é", "\uffee", "\U0001f3d2")
 

@@ -18,7 +18,8 @@ from rinkhouse import Warehouse
 from rinkhouse.schemas import AWAY_SCORE, DOCUMENT_TEXT, HOME_SCORE, RAW_TABLES, TABLES
 from rinkhouse.sources.tables import Table, local_rows
 
-SOURCE_TABLES = (*RAW_TABLES, "games", "teams", "seasons", "play_by_play", "game_roster")
+TYPED_TABLES = ("games", "teams", "seasons", "play_by_play", "game_roster", "game_endings")
+SOURCE_TABLES = (*RAW_TABLES, *TYPED_TABLES)
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
