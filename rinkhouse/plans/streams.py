@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rinkhouse.functions.conditions import any_filled
 from rinkhouse.schemas import SCORES
 from rinkhouse.streaming import loads, monitors
-from rinkhouse.streaming.runner import follow
+from rinkhouse.streaming.runner import FollowedTable, follow
 from rinkhouse.warehouse import Warehouse
 
 
@@ -65,5 +65,5 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.FETCH_HEALTH.read(warehouse)
 
 
-def _landing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _landing(spark: SparkSession, data_dir: str, table: str) -> FollowedTable:
     return follow(Warehouse(spark, data_dir), table)

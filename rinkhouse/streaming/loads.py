@@ -22,18 +22,19 @@ from rinkhouse.schemas import TABLES
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
 from rinkhouse.sources.tables import spread_if_small
-from rinkhouse.streaming.runner import MicroBatch, start
+from rinkhouse.streaming.runner import MicroBatch, Source, start
 from rinkhouse.warehouse import Warehouse
 
 
 def merge_games(
-    warehouse: Warehouse, responses: DataFrame, every: str | None = None
+    warehouse: Warehouse, responses: Source, every: str | None = None
 ) -> StreamingQuery:
     """Keep the games table equal to merging all snapshots so far in order of retrieval.
 
     A late page can come before merged ones or conflict with them. So typed elements are logged,
     and a game that arrives late is merged afresh from how the stream first found it. All other
-    games are merged straight into the current table.
+    games are merged straight into the current table. A micro-batch reads and rewrites only the id
+    ranges of its own games.
     """
     games = warehouse.table("games").create_if_absent()
     baseline = warehouse.table("games_before_stream").replace(games.read(), label="first_start")
@@ -45,17 +46,21 @@ def merge_games(
         oldest = incoming.agg(F.min("update_dtm")).first()[0]
         if oldest is None:
             return
-        merged_before = log.read().where(F.col("micro_batch") < batch.number)
+        merged_before = log.read_around(incoming).where(F.col("micro_batch") < batch.number)
         not_older = merged_before.where(F.col("update_dtm") >= timestamp(oldest))
         late = with_same_keys(not_older, incoming, "game_id").select("game_id").distinct()
-        stored = games.read()
-        if not late.isEmpty():
-            rewound = baseline.join(late, "game_id", "left_semi")
-            stored = stored.join(late, "game_id", "left_anti").union(rewound)
-            incoming = incoming.union(with_same_keys(merged_before, late, "game_id"))
-        turns = _state_changes(sightings(incoming.drop("micro_batch"), GAMES))
-        merged = upsert_in_turn(stored, turns, "game_id", "update_dtm", same_state, PRESERVED)
-        games.replace(merged, batch.label)
+
+        def merge_into(stored: DataFrame) -> DataFrame:
+            seen = incoming
+            if not late.isEmpty():
+                rewound = with_same_keys(baseline, late, "game_id")
+                stored = stored.join(late, "game_id", "left_anti").union(rewound)
+                seen = incoming.union(with_same_keys(merged_before, late, "game_id"))
+            turns = _state_changes(sightings(seen.drop("micro_batch"), GAMES))
+            return upsert_in_turn(stored, turns, "game_id", "update_dtm", same_state, PRESERVED)
+
+        games.patch(incoming, merge_into, batch.label)
+        log.absorb_appends()
 
     def handle(batch: MicroBatch) -> None:
         opened = open_responses(spread_if_small(batch.rows)).withColumn("feed", F.lit(GAMES.name))
@@ -69,7 +74,7 @@ def merge_games(
 
 
 def stage_documents(
-    warehouse: Warehouse, batches: DataFrame, every: str | None = None
+    warehouse: Warehouse, batches: Source, every: str | None = None
 ) -> StreamingQuery:
     """Stage the first copy of each game to arrive; ``document_origins`` says which that was.
 
@@ -90,7 +95,7 @@ def stage_documents(
 
 
 def shred_documents(
-    warehouse: Warehouse, documents: DataFrame, every: str | None = None
+    warehouse: Warehouse, documents: Source, every: str | None = None
 ) -> StreamingQuery:
     """Append every document's plays and roster spots to their tables, exactly once."""
     plays = warehouse.table("play_by_play").create_if_absent()

@@ -16,10 +16,10 @@ from rinkhouse.analytics.first_to_n import (
 from rinkhouse.functions.conditions import all_filled, any_filled
 from rinkhouse.functions.ordering import nulls_last
 from rinkhouse.loads.backfill import classify_replies
-from rinkhouse.operators.joins import in_key_range, join_lookup
+from rinkhouse.operators.joins import join_lookup
 from rinkhouse.operators.sequences import with_previous
 from rinkhouse.schemas import PLAY_KEY, PLAY_ORDER, SCORES, SHOT_COUNTS
-from rinkhouse.streaming.runner import MicroBatch, start
+from rinkhouse.streaming.runner import MicroBatch, Source, start
 from rinkhouse.streaming.sinks import UpsertSink
 from rinkhouse.warehouse import Warehouse
 
@@ -43,19 +43,61 @@ FETCH_HEALTH = UpsertSink(
 )
 
 
-def scoreboard(warehouse: Warehouse, plays: DataFrame, every: str | None = None) -> StreamingQuery:
+def scoreboard(warehouse: Warehouse, plays: Source, every: str | None = None) -> StreamingQuery:
     """Keep `SCOREBOARD` at each game's latest period, score and shots.
 
     Latest is by the plays' own order, so a late play cannot set the board back. The state is one
     small row per game.
     """
+    write = partial(SCOREBOARD.write, warehouse)
+    return start(warehouse, SCOREBOARD.name, plays, write, every, _boards)
 
+
+def fetch_health(warehouse: Warehouse, replies: Source, every: str | None = None) -> StreamingQuery:
+    """Keep `FETCH_HEALTH` at the number of replies of each class per clock hour."""
+    write = partial(FETCH_HEALTH.write, warehouse)
+    return start(warehouse, FETCH_HEALTH.name, replies, write, every, _hourly_replies)
+
+
+def win_rates(
+    warehouse: Warehouse, plays: Source, games: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep the ``live_win_rates`` table equal to the batch answer for the plays so far.
+
+    A late play changes what its neighbours mean, so a game's scoring plays must be remembered.
+    They go to a table rather than to per-game state, which would put a hot game in one task. Each
+    micro-batch reads the id ranges of its games, recounts those games from their earliest new play
+    on, and applies the difference.
+    """
+    log = warehouse.table("streamed_scores", _STREAMED_SCORES)
+    rates = warehouse.table("live_win_rates").create_if_absent()
+
+    def handle(batch: MicroBatch) -> None:
+        scores = plays_with_outcome(batch.rows.distinct(), games)
+        new = log.append(scores.withColumn("micro_batch", F.lit(batch.number)), batch.label)
+        changes = _count_changes(_affected(log.read_around(new), new), batch.number)
+        totals = (
+            changes.unionByName(rates.read().drop("win_pct"))
+            .groupBy("scored_point")
+            .agg(F.sum("won_cnt").alias("won_cnt"), F.sum("no_won_cnt").alias("no_won_cnt"))
+            .where(F.col("won_cnt") + F.col("no_won_cnt") > 0)
+        )
+        rates.replace(with_win_pct(totals), batch.label)
+        log.absorb_appends()
+
+    def scoring_plays(rows: DataFrame) -> DataFrame:
+        return rows.where(any_filled(*SCORES)).select(*PLAY_KEY, *SCORES)
+
+    return start(warehouse, "win_rates", plays, handle, every, scoring_plays)
+
+
+def _boards(plays: DataFrame) -> DataFrame:
     def latest(*columns: str) -> list[Column]:
         last = F.max(F.when(all_filled(*columns), nulls_last(*PLAY_ORDER, *columns)))
         return [last[name] for name in columns]
 
     counters = zip(_BOARD_COUNTERS, latest(*SCORES) + latest(*SHOT_COUNTS))
-    boards = (
+    return (
         plays.where(all_filled("game_id", "play_sort_order"))
         .groupBy("game_id")
         .agg(
@@ -64,15 +106,11 @@ def scoreboard(warehouse: Warehouse, plays: DataFrame, every: str | None = None)
             *(F.coalesce(value, F.lit(0)).alias(name) for name, value in counters),
         )
     )
-    return start(warehouse, SCOREBOARD.name, boards, partial(SCOREBOARD.write, warehouse), every)
 
 
-def fetch_health(
-    warehouse: Warehouse, replies: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep `FETCH_HEALTH` at the number of replies of each class per clock hour."""
+def _hourly_replies(replies: DataFrame) -> DataFrame:
     outcome, throttled = F.col("outcome"), F.col("http_status") == HTTP_TOO_MANY_REQUESTS
-    hours = (
+    return (
         classify_replies(replies)
         .groupBy(F.window("retrieve_dtm", "1 hour"))
         .agg(
@@ -86,42 +124,13 @@ def fetch_health(
         )
         .withColumn("window_start", F.col("window.start"))
     )
-    return start(warehouse, FETCH_HEALTH.name, hours, partial(FETCH_HEALTH.write, warehouse), every)
-
-
-def win_rates(
-    warehouse: Warehouse, plays: DataFrame, games: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep the ``live_win_rates`` table equal to the batch answer for the plays so far.
-
-    A late play changes what its neighbours mean, so a game's scoring plays must be remembered.
-    They go to a table rather than to per-game state, which would put a hot game in one task. Each
-    micro-batch recounts its games from their earliest new play on, and applies the difference.
-    """
-    log = warehouse.table("streamed_scores", _STREAMED_SCORES)
-    rates = warehouse.table("live_win_rates").create_if_absent()
-
-    def handle(batch: MicroBatch) -> None:
-        scores = plays_with_outcome(batch.rows.distinct(), games)
-        new = log.append(scores.withColumn("micro_batch", F.lit(batch.number)), batch.label)
-        changes = _count_changes(_affected(log.read(), new), batch.number)
-        totals = (
-            changes.unionByName(rates.read().drop("win_pct"))
-            .groupBy("scored_point")
-            .agg(F.sum("won_cnt").alias("won_cnt"), F.sum("no_won_cnt").alias("no_won_cnt"))
-            .where(F.col("won_cnt") + F.col("no_won_cnt") > 0)
-        )
-        rates.replace(with_win_pct(totals), batch.label)
-
-    scoring_plays = plays.where(any_filled(*SCORES)).select(*PLAY_KEY, *SCORES)
-    return start(warehouse, "win_rates", scoring_plays, handle, every)
 
 
 def _affected(log: DataFrame, new: DataFrame) -> DataFrame:
     """Each touched game's logged rows from its earliest new one on, and the one row before."""
     place = nulls_last(*_SCORE_ORDER)
     starts = new.groupBy("game_id").agg(F.min(place).alias("start"))
-    history = join_lookup(in_key_range(log, new, "game_id"), starts, "game_id")
+    history = join_lookup(log, starts, "game_id")
     is_earlier = place < F.col("start")
     last_row = F.max_by(F.struct(*log.columns), place).alias("last")
     lead_in = history.where(is_earlier).groupBy("game_id").agg(last_row).select("last.*")

@@ -1,4 +1,4 @@
-"""Reading landed Parquet files as a stream, and handing its micro-batches to a job.
+"""Reading Parquet files or a table as a stream, and handing its micro-batches to a job.
 
 Spark repeats a micro-batch that a stop interrupted. Jobs therefore label every table write with
 the batch's `MicroBatch.label`, which makes the repeat skip what was already written. A stream's
@@ -9,12 +9,14 @@ No job sets a watermark: the feeds deliver months late, and late rows must still
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rinkhouse.schemas import TABLES
-from rinkhouse.sources.tables import ddl
+from rinkhouse.sources.folders import Folder
+from rinkhouse.sources.tables import APPEND, PATCH, REPLACE, Columns, Table, ddl
 from rinkhouse.warehouse import Warehouse
 
 
@@ -25,55 +27,106 @@ class MicroBatch:
     label: str
 
 
+class TableRewritten(RuntimeError):
+    """Rows that a stream has already handed on were replaced, which it cannot take back."""
+
+
+@dataclass(frozen=True)
+class FollowedTable:
+    """A stream of the rows that a table has at the stream's first start, and of all later appends.
+
+    A compaction adds no rows and is passed over. Replacing rows stops the stream for good.
+    """
+
+    table: Table
+    files_per_batch: int | None = None
+
+    def origin(self, progress: str) -> int:
+        """The number of the table's last write at the first start, noted in the progress folder."""
+        spark = self.table.spark
+        if noted := Folder(spark, f"{progress}/origin").children():
+            return int(noted[0])
+        completed = filter(self.table.is_complete, reversed(self.table.writes()))
+        number = next((write.number for write in completed), 0)
+        Folder(spark, f"{progress}/origin/{number}").create()
+        return number
+
+    def read(self, origin: int) -> DataFrame:
+        self.check(origin)
+        paths, is_current = self.table.locate(self.table.history(up_to=origin))
+        # Future rewrites are listed too, so that they start the micro-batch that reports them.
+        paths += self.table.future_patterns(APPEND, REPLACE, PATCH)
+        later = (write for write in self.table.writes() if write.number > origin)
+        paths += [w.path for w in later if w.mode == APPEND and self.table.is_complete(w)]
+        rows = _files(self.table.spark, paths, self.table.columns, self.files_per_batch)
+        return rows if is_current is None else rows.where(is_current)
+
+    def check(self, origin: int) -> None:
+        for write in self.table.writes():
+            is_rewrite = write.number > origin and write.mode in (REPLACE, PATCH)
+            if is_rewrite and self.table.is_complete(write):
+                raise TableRewritten(
+                    f"{write.path} replaced rows that the stream has read. "
+                    "Start the stream afresh, into new tables."
+                )
+
+
+Source = DataFrame | FollowedTable
+
+
 def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet file at ``path``, or those landing in that folder, as rows of ``table``."""
-    # The file source takes a single file only when it is named by a pattern.
-    folder, separator, name = path.rstrip("/").rpartition("/")
-    return _files(spark, f"{folder}{separator}{{{name}}}", table, files_per_batch)
-
+    return _files(spark, [path.rstrip("/")], TABLES[table], files_per_batch)
 
-def follow(warehouse: Warehouse, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Every row that is landed in, or appended to, a raw table under the warehouse's root.
 
-    Unlike `Table.read`, the stream sees files as they appear. If a writer dies in the middle of
-    committing them, the rows that it had got to are seen again when it is rerun.
-    """
+def follow(warehouse: Warehouse, table: str, files_per_batch: int | None = None) -> FollowedTable:
+    """A warehouse table as the source of a stream."""
     if not warehouse.table(table).exists():
         raise FileNotFoundError(f"There is no table {table} in {warehouse.root}.")
-    pattern = f"{warehouse.root}/{{{table}.parquet,{table}/*-append*}}"
-    return _files(warehouse.spark, pattern, table, files_per_batch)
+    return FollowedTable(warehouse.table(table), files_per_batch)
 
 
 def start(
     warehouse: Warehouse,
     name: str,
-    rows: DataFrame,
+    source: Source,
     handle: Callable[[MicroBatch], object],
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Start or resume the stream ``name``; ``handle`` gets its new or updated rows.
+    """Start or resume the stream ``name``; ``handle`` gets the new or updated rows of ``prepare``.
 
     It looks for input at intervals of ``every``, such as "1 minute". Without one, it works through
     what has landed and ends.
     """
+    progress = f"{warehouse.root}/streams/{name}"
+    origin = source.origin(progress) if isinstance(source, FollowedTable) else None
 
     def handle_batch(batch_rows: DataFrame, number: int) -> None:
+        if origin is not None:
+            source.check(origin)
         handle(MicroBatch(batch_rows, number, f"{name}_{number}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        prepare(source if origin is None else source.read(origin))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", progress)
         .foreachBatch(handle_batch)
         .trigger(**trigger)
         .start()
     )
 
 
-def _files(spark: SparkSession, pattern: str, table: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+def _files(
+    spark: SparkSession, paths: list[str], columns: Columns, files_per_batch: int | None
+) -> DataFrame:
+    # The file source takes a single file, or several folders, only when a pattern names them.
+    folder = "".join(commonprefix(paths).rpartition("/")[:2])
+    names = ",".join(path.removeprefix(folder) for path in paths)
+    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(f"{folder}{{{names}}}")

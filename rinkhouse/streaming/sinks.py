@@ -26,7 +26,7 @@ class UpsertSink:
 
     def write(self, warehouse: Warehouse, batch: MicroBatch) -> None:
         table = self._table(warehouse)
-        if batch.label in table.labels():
+        if table.path_of(batch.label):
             # Spark saves an aggregate's state only once the batch's rows have been computed.
             batch.rows.write.format("noop").mode("append").save()
         table.append(batch.rows.withColumn("micro_batch", F.lit(batch.number)), batch.label)

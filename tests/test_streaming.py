@@ -2,17 +2,22 @@
 
 import json
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rinkhouse import Warehouse
+from rinkhouse.analytics import first_to_n
 from rinkhouse.loads.plays import play_rows, roster_rows
-from rinkhouse.plans import loads_sql, streams_sql
+from rinkhouse.plans import loads_sql, streams, streams_sql
+from rinkhouse.plans.loads import first_load_to_win_rate
 from rinkhouse.plans.shared_sql import BATCH_ELEMENTS
 from rinkhouse.schemas import DOCUMENT_TEXT
+from rinkhouse.sources.ranges import MAX_APPENDS
 from rinkhouse.streaming import loads, monitors
-from rinkhouse.streaming.runner import MicroBatch, follow, read_stream
+from rinkhouse.streaming.runner import MicroBatch, TableRewritten, follow, read_stream
 from rinkhouse.streaming.sinks import UpsertSink
 from tests.support import (
     assert_matches_sql,
@@ -120,6 +125,59 @@ def test_shredding_follows_the_staging_table(spark, warehouse):
     assert rows_of(warehouse.read("play_by_play"), "game_id") == [(1,), (2,), (3,)]
 
 
+def test_streams_read_a_warehouse_that_the_loads_wrote(spark, league, warehouse):
+    answer = rows_of(first_load_to_win_rate(spark, league, into=warehouse.root))
+    assert answer and rows_of(streams.stream_first_to_n(spark, warehouse.root)) == answer
+    games = warehouse.read("play_by_play").select("game_id").distinct()
+    assert rows_of(streams.stream_scoreboard(spark, warehouse.root), "game_id") == rows_of(games)
+
+
+def test_a_stream_reads_no_unfinished_write(spark, warehouse):
+    table = warehouse.table("staged_documents")
+    for _ in range(2):
+        store(warehouse, "staged_documents", [staged(1, {"id": 1, "plays": [{}]})])
+    Path(table.current_paths()[0], "_SUCCESS").unlink()
+    assert rows_of(streams.stream_shred_documents(spark, warehouse.root), "play_rows") == [(1,)]
+
+
+def test_a_stream_starts_from_patched_rows_and_stops_at_a_later_rewrite(spark, warehouse):
+    table = warehouse.table("play_by_play")
+    table.replace(frame(spark, "play_by_play", goals(1, (1, 0), (2, 0)) + goals(999, (0, 1))))
+    corrected = frame(spark, "play_by_play", goals(1, (1, 0)))
+    table.patch(corrected, lambda _: corrected)
+    stream = monitors.scoreboard(warehouse, follow(warehouse, "play_by_play"), every="1 second")
+    try:
+        stream.processAllAvailable()
+        boards = monitors.SCOREBOARD.read(warehouse)
+        assert rows_of(boards, "game_id", "home_score") == [(1, 1), (999, 0)]
+        table.replace(corrected)
+        with pytest.raises(StreamingQueryException, match="replaced rows"):
+            stream.awaitTermination(120)
+    finally:
+        stream.stop()
+    with pytest.raises(TableRewritten):
+        monitors.scoreboard(warehouse, follow(warehouse, "play_by_play"))
+
+
+def test_thirty_micro_batches_with_the_default_game_touch_only_their_ranges(spark, warehouse):
+    default_game, landing = 15_500, Path(f"{warehouse.root}-landing")
+    landing.mkdir()
+    for number, goal in enumerate(goals(default_game, *((n % 3, 0) for n in range(30)))):
+        arrived = frame(spark, "play_by_play", [goal, *goals(1_000 * number, (0, 1))])
+        pq.write_table(arrived.toArrow(), landing / f"{number:02d}.parquet")
+    games = frame(spark, "games", [final(n, 1, 0) for n in range(0, 30_000, 500)])
+    stream = read_stream(spark, str(landing), "play_by_play", files_per_batch=1)
+    monitors.win_rates(warehouse, stream, games).awaitTermination()
+
+    expected = first_to_n.win_rates(spark.read.parquet(str(landing)), games)
+    assert rows_of(warehouse.read("live_win_rates")) == rows_of(expected)
+    log = warehouse.table("streamed_scores", {"game_id": "bigint"})
+    opened = {Path(file).parent for file in log.read_around(arrived).inputFiles()}
+    assert len(opened) <= MAX_APPENDS + 2
+    patched = [folder.name for folder in Path(log.path).glob("*-patch/id_range=*")]
+    assert {name for name in patched if patched.count(name) > 1} == {"id_range=60"}
+
+
 def test_win_rates(copy, league, shuffled, run_with_stop):
     plays = shuffled("play_by_play")
     run_with_stop(lambda: monitors.win_rates(copy, plays, copy.read("games")), "live_win_rates")
