@@ -14,7 +14,7 @@ from rinkhouse.loads.documents import append_documents
 from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.shred import parse
 from rinkhouse.schemas import DOCUMENT_ID, DOCUMENT_TEXT, FINISHED, LEAGUE_GAME_TYPES, PLAYS_KEY
-from rinkhouse.sources.fetch import as_requests
+from rinkhouse.sources.fetch import as_requests, portion_size
 from rinkhouse.sources.folders import new_scratch_folder
 from rinkhouse.sources.tables import Table
 from rinkhouse.sources.transports import HTTP_OK, Transport
@@ -23,6 +23,8 @@ from rinkhouse.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 DOCUMENT_URL = "https://feed.rink.invalid/games/{game_id}/play-by-play"
+MIN_CHEAP_BATCHES = 20
+"""The fewest batches per job for a transport whose requests are cheap to repeat."""
 
 _REPLIES = {
     "game_id": "bigint",
@@ -59,9 +61,12 @@ def classify_replies(replies: DataFrame) -> DataFrame:
 class Backfill:
     """Requests pending games in batches of ascending ids and stages the accepted documents.
 
-    One Spark job fetches and appends as many whole batches as the transport's ``requests_per_job``
-    allows. That is also the most work a stopped run loses: the next run finds what is left from the
-    staged ids alone. Failed games are listed in the ``backfill`` quarantine and stay pending.
+    One Spark job fetches and appends as many whole batches as the transport's portion allows. That
+    is also the most work a stopped run loses: the next run finds what is left from the staged ids
+    alone. Failed games are listed in the ``backfill`` quarantine and stay pending.
+
+    Each batch has its own retrieval time: its job's start, plus a microsecond for each batch before
+    it in the job. So times ascend with the batches, and no document looks fresher than it is.
     """
 
     warehouse: Warehouse
@@ -90,29 +95,30 @@ class Backfill:
         pending = unstaged_games(self.warehouse, self.game_types, self.state)
         return in_batches(pending, self.batch_size)
 
-    def _portions(self, plan: DataFrame) -> Iterator[DataFrame]:
-        """The plan cut into runs of whole batches, one for each append."""
-        if self.transport.requests_per_job is None:
-            yield plan
-            return
-        batches = max(1, self.transport.requests_per_job // self.batch_size)
-        batch_no, start = F.col("batch_no"), 1
-        while start := plan.where(batch_no >= start).agg(F.min(batch_no)).first()[0]:
-            logger.info("Fetching batches %d to %d", start, start + batches - 1)
-            yield plan.where(batch_no.between(start, start + batches - 1))
-            start += batches
+    def _portions(self, plan: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+        """The plan cut into runs of whole batches, one for each append, by their first batch."""
+        batch_no = F.col("batch_no")
+        start, last = plan.agg(F.min(batch_no), F.max(batch_no)).first()
+        planned, least = (last or 0) * self.batch_size, MIN_CHEAP_BATCHES * self.batch_size
+        batches = max(1, portion_size(self.transport, planned, least) // self.batch_size)
+        while start:
+            end = start + batches - 1
+            logger.info("Fetching batches %d to %d of %d", start, min(end, last), last)
+            yield start, plan.where(batch_no.between(start, end))
+            start = end < last and plan.where(batch_no > end).agg(F.min(batch_no)).first()[0]
 
     def _fetch_and_stage(self, plan: DataFrame, attempt: int) -> DataFrame:
         logger.info("Requesting pending games, attempt %d", attempt)
         spark = self.warehouse.spark
         stored = Table(spark, new_scratch_folder(spark, "replies"), _REPLIES).create_if_absent()
-        for portion in self._portions(plan):
-            retrieved = timestamp(utc_now()).alias("retrieve_dtm")
+        for first, portion in self._portions(plan):
+            started = timestamp(utc_now())
+            retrieved = F.timestamp_add("MICROSECOND", F.col("batch_no") - first, started)
             requests = as_requests(portion, "game_id", self.url_template, attempt)
             replies = stored.append(classify_replies(self.transport.send(requests)))
             accepted = replies.where(F.col("outcome") == "staged")
-            documents = accepted.select("game_id", F.col("body").alias(DOCUMENT_TEXT), retrieved)
-            append_documents(self.warehouse, documents)
+            as_staged = {DOCUMENT_TEXT: F.col("body"), "retrieve_dtm": retrieved}
+            append_documents(self.warehouse, accepted.withColumns(as_staged))
         return stored.read().drop("body")
 
     def _report(self, last_replies: DataFrame) -> DataFrame:

@@ -1,13 +1,26 @@
 """Fetching one document per key."""
 
-from functools import reduce
+import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.sources.folders import materialize
+from rinkhouse.operators.rows import numbered, union_all
+from rinkhouse.sources.folders import new_scratch_folder
 from rinkhouse.sources.transports import HTTP_OK, Transport
 
+SAVES_PER_CHEAP_RUN = 16
+MIN_CHEAP_PORTION = 10_000
+
+
+def portion_size(transport: Transport, requests: int, at_least: int = MIN_CHEAP_PORTION) -> int:
+    """How many of a run's requests one job sends before its replies are saved.
+
+    If requests are cheap to repeat, the portions grow with the run, so that the jobs stay few.
+    """
+    return transport.requests_per_job or max(at_least, math.ceil(requests / SAVES_PER_CHEAP_RUN))
+
 
 def as_requests(rows: DataFrame, key: str, url_template: str, attempt: int) -> DataFrame:
     """Add the ``attempt`` number and a ``url``, in which the key's value replaces ``{key}``."""
@@ -23,17 +36,33 @@ def fetch_with_retries(
 ) -> DataFrame:
     """Request every key until it gets status 200 or runs out of attempts; return its last reply.
 
-    Failures are rows like any other. Each attempt is one Spark job over the keys still failing,
-    which spaces out a key's retries, and its raw replies are stored before anything reads them.
+    Failures are rows like any other. An attempt goes through the keys still failing in ascending
+    portions, which spaces out a key's retries. Each portion's raw replies are stored before the
+    next is sent, so a lost task repeats only its share of one portion.
     """
     if max_attempts < 1:
         raise ValueError("There must be at least one attempt.")
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    last_replies = []
-    waiting = keys
+    spark, last_replies, waiting = keys.sparkSession, [], keys
     for attempt in range(1, max_attempts + 1):
-        requests = as_requests(waiting.select(key), key, url_template, attempt)
-        replies = materialize(transport.send(requests), "replies")
+        n_waiting = waiting.count()
+        if last_replies and not n_waiting:
+            break
+        folder = new_scratch_folder(spark, "replies")
+        for number, portion in enumerate(_portions(waiting.select(key), n_waiting, transport)):
+            sent = transport.send(as_requests(portion, key, url_template, attempt))
+            sent.write.parquet(f"{folder}/{number}")
+        replies = spark.read.schema(sent.schema).parquet(folder, recursiveFileLookup=True)
         last_replies.append(replies.where(succeeded))
         waiting = replies.where(~succeeded)
-    return reduce(DataFrame.unionByName, last_replies, waiting)
+    return union_all([waiting, *last_replies])
+
+
+def _portions(keys: DataFrame, n_keys: int, transport: Transport) -> Iterator[DataFrame]:
+    size = portion_size(transport, n_keys)
+    if n_keys <= size:
+        yield keys
+        return
+    placed = numbered(keys, keys.columns[0], "_place")
+    for first in range(0, n_keys, size):
+        yield placed.where(F.col("_place").between(first, first + size - 1)).drop("_place")

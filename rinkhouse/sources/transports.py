@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPConnection, HTTPException, HTTPMessage, HTTPSConnection
 from typing import Protocol
 from urllib.parse import urljoin, urlsplit, urlunsplit
@@ -12,11 +13,10 @@ from urllib.parse import urljoin, urlsplit, urlunsplit
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 HTTP_OK = 200
-MAX_REDIRECTS = 5
-MAX_RETRY_AFTER_SECONDS = 120
 
 _REDIRECTS = (301, 302, 303, 307, 308)
 _HEADERS = {"Accept": "application/json", "User-Agent": "rinkhouse"}
@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 class Transport(Protocol):
     requests_per_job: int | None
-    """How many requests to send before saving progress; None if repeating them costs nothing."""
+    """How many requests to send before saving progress; None if repeating them costs little."""
 
     def send(self, requests: DataFrame) -> DataFrame:
         """Add ``http_status`` and ``body`` to rows that have a ``url`` and an ``attempt``.
@@ -47,6 +47,9 @@ class RecordedTransport:
 
     def send(self, requests: DataFrame) -> DataFrame:
         recorded = self.replies.select(self.key, "attempt", "http_status", "body")
+        for name in (self.key, "attempt"):
+            low, high = (requests.agg(end(name)).scalar() for end in (F.min, F.max))
+            recorded = recorded.where(F.col(name).between(low, high))
         # JSON compresses so well that its file size would invite a broadcast far too large.
         return requests.join(recorded.hint("merge"), [self.key, "attempt"], "left")
 
@@ -59,15 +62,17 @@ def open_connection(scheme: str, host: str, timeout: float) -> HTTPConnection:
 class HttpTransport:
     """Sends GET requests from ``connections`` tasks, each with an equal share of the rate.
 
-    A task keeps its connection open between requests, and waits when told to by ``Retry-After``.
+    Requests are sorted by their columns, and each task sends a consecutive run of them in order. It
+    keeps its connection open between requests, and waits as long as ``Retry-After`` tells it to.
     Run with ``spark.speculation`` off, since a speculative task would send its share again.
     """
 
     requests_per_second: float | None = 2.0
-    requests_per_job: int | None = 500
+    requests_per_job: int | None = 400
     connections: int = 4
     timeout_seconds: float = 30.0
     connect: Callable[[str, str, float], HTTPConnection] = open_connection
+    max_redirects: int = 5
 
     def __post_init__(self):
         if self.connections < 1:
@@ -77,7 +82,7 @@ class HttpTransport:
 
     def send(self, requests: DataFrame) -> DataFrame:
         schema = StructType(list(requests.schema)).add("http_status", "long").add("body", "string")
-        queues = requests.repartition(self.connections, "url")
+        queues = requests.repartitionByRange(self.connections, *requests.columns)
         return queues.sortWithinPartitions(*requests.columns).mapInArrow(self._send_queue, schema)
 
     def _send_queue(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +106,7 @@ class _Client:
 
     def get(self, url: str) -> tuple[int | None, str | None]:
         """The status and body after any redirects; both None if no reply came."""
-        for _ in range(MAX_REDIRECTS + 1):
+        for _ in range(self._transport.max_redirects + 1):
             free_again = time.monotonic() + self._interval
             status, headers, body = self._request(url)
             # Pausing after the last request too keeps the rate from one job to the next.
@@ -132,7 +137,10 @@ class _Client:
             return None, HTTPMessage(), None
 
 
-def _retry_after(headers: HTTPMessage) -> int:
-    """The seconds for which the service asks to be left alone."""
-    seconds = headers.get("Retry-After", "")
-    return min(int(seconds), MAX_RETRY_AFTER_SECONDS) if seconds.isdecimal() else 0
+def _retry_after(headers: HTTPMessage) -> float:
+    """The seconds for which the service asks to be left alone, given as a number or a date."""
+    wish = headers.get("Retry-After", "").strip()
+    if wish.isdecimal():
+        return int(wish)
+    date = parsedate_tz(wish)
+    return max(mktime_tz(date) - time.time(), 0) if date else 0
