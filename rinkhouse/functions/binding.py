@@ -9,6 +9,6 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once.
 
-    Spark would otherwise compute it again in each branch, and for each element that a lambda visits.
+    Spark would otherwise compute it again in each branch and for each element of a lambda.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,8 +5,8 @@ Every job reads JSON by the same rules:
 * Keys are case-sensitive. A missing key, a JSON null and a key of something that is no object
   are all null.
 * A whole number may be quoted (``"0651"``), fractional (rounded half away from zero) or boolean.
-* A date or timestamp is an extended ISO 8601 string. Its offset is dropped, not applied, because
-  the feeds give wall-clock times.
+* A date or timestamp is an ISO 8601 string. Its offset is dropped, not applied, because the
+  feeds give wall-clock times.
 * Whatever else does not fit its type is *uncastable* and reads as null.
 """
 
@@ -20,35 +20,46 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rinkhouse.functions.iso8601 import wall_clock
+
 # Casting a variant to an empty struct tells whether it is an object without decoding its content.
 UNREAD = "struct<>"
 KEYS_ONLY = f"map<string,{UNREAD}>"
 
 _PLAIN_KEY = re.compile(r"\w+")
-_WALL_CLOCK = r"\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?"
-_OFFSET = r"Z|[+-]\d{2}(?::?\d{2})?"
-_ISO_8601 = rf"^{_WALL_CLOCK}(?=(?:{_OFFSET})?\z)"
+_EXPONENT = r"[eE][+-]?\d+\s*\z"
 
-# Spark truncates a variant cast straight to bigint and accepts "2024" as a date, so these
-# types are read through another one first.
-_READ_THROUGH = {"bigint": "decimal(38,0)", "date": "string", "timestamp_ntz": "string"}
+# Spark truncates a variant cast straight to bigint and accepts "2024" as a date, so values of
+# these types are left as variants and cast here.
+_CAST_HERE = ("bigint", "date", "timestamp_ntz")
 
 
 def raw_type(data_type: str) -> str:
     """The type to ask of a variant on the way to ``data_type``."""
-    return _READ_THROUGH.get(data_type, data_type)
+    return "variant" if data_type in _CAST_HERE else data_type
 
 
 def from_raw(value: Column, data_type: str) -> Column:
     """Finish the cast of a value that was read as ``raw_type(data_type)``."""
     if data_type == "bigint":
-        return value.try_cast("bigint")
-    if data_type in ("date", "timestamp_ntz"):
-        wall_clock = F.regexp_substr(value, F.lit(_ISO_8601))
-        return wall_clock.try_cast("timestamp_ntz").cast(data_type)
+        return F.coalesce(F.to_json(value).try_cast("bigint"), _rounded(value))
+    if data_type in _CAST_HERE:
+        text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        return wall_clock(text).cast(data_type)
     return value
 
 
+def _rounded(value: Column) -> Column:
+    """A fraction, a quoted number or a boolean as a whole number.
+
+    Spark's decimal cast fails outright on an extreme exponent, so it gets only values whose size as
+    a double shows that they have none.
+    """
+    size = F.abs(value.try_cast("double"))
+    vanishes = (size < 0.1) & value.cast("string").rlike(_EXPONENT)
+    return F.when(vanishes, 0).when(size < 1e19, value.try_cast("decimal(38,0)").try_cast("bigint"))
+
+
 @dataclass(frozen=True, eq=False)
 class Json:
     """A place inside a variant column, such as ``document["plays"][0]["details"]``.

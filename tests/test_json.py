@@ -25,6 +25,17 @@ CASTS = {
         "-2.5": -3,
         '"-2.49"': -2,
         "25e-1": 3,
+        '"25e-1"': 3,
+        '"5e-1"': 1,
+        '"1e-999999999"': 0,
+        '"-1\\u0065-99999999999"': 0,
+        "1e-999999999": 0,
+        '"0e999999999"': 0,
+        '"1e2147483647"': None,
+        '"1e-999999999d"': None,
+        '"0.49999999999999999999"': 0,
+        '"9223372036854775807"': 2**63 - 1,
+        '"NaN"': None,
         "true": 1,
         "false": 0,
         "9223372036854775807": 2**63 - 1,
@@ -49,6 +60,21 @@ CASTS = {
         '"2024-03-10T23:30:00.25Z"': datetime(2024, 3, 10, 23, 30, 0, 250000),
         '"2024-03-10T23:30"': datetime(2024, 3, 10, 23, 30),
         '"2024-03-10"': datetime(2024, 3, 10),
+        '"20240301"': datetime(2024, 3, 1),
+        '"20240301T190000"': datetime(2024, 3, 1, 19),
+        '"20240301T1905-0500"': datetime(2024, 3, 1, 19, 5),
+        '"2024-03-01T19"': datetime(2024, 3, 1, 19),
+        '"2024-03-01T19:00:00,5"': datetime(2024, 3, 1, 19, 0, 0, 500000),
+        '"2024-03-01 19:00:59.9999999"': datetime(2024, 3, 1, 19, 0, 59, 999999),
+        '"2024-03-01T19,25"': datetime(2024, 3, 1, 19, 15),
+        '"2024-02-29T24:00"': datetime(2024, 3, 1),
+        '"2024-061"': datetime(2024, 3, 1),
+        '"2020-W53-7T01"': datetime(2021, 1, 3, 1),
+        '"2021-W53-1"': None,
+        '"2023-366"': None,
+        '"2024-00-10"': None,
+        '"2024-03-01T24:01"': None,
+        "20240301": None,
         '"2024-02-30"': None,
         '"2024"': None,
         '"to be set"': None,
@@ -95,6 +121,11 @@ def test_strict_mode_names_the_column_and_the_value(spark):
         shredded(spark, ["1", '"2 min"'], "bigint", strict=True)
 
 
+def test_a_vanishing_exponent_is_zero_as_an_id_too(spark):
+    source = documents(spark, {"id": "1e-999999999", "plays": [{"eventId": "1e-999999999"}]})
+    assert rows_of(play_rows(source), "game_id", "play_event_id") == [(0, 0)]
+
+
 def test_only_one_whole_well_formed_value_is_readable(spark):
     readable = ['{"id": 1}', ' {\n"id" : 1}\n', "null", "[]", "3", '"text"']
     unreadable = [None, "", '{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1}]', "1, 2"]
