@@ -11,8 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkhouse.functions.conditions import all_filled
 from rinkhouse.functions.json import Json
 from rinkhouse.functions.times import timestamp, utc_now
+from rinkhouse.operators.joins import with_same_keys
 from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.shred import Field, parse, shred
 from rinkhouse.operators.upsert import unambiguous
@@ -26,6 +28,8 @@ from rinkhouse.warehouse import Warehouse
 
 RECENT_RETRIEVALS = 2
 
+_HANDLED = {"feed": "string", "response_id": "bigint"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -120,21 +124,39 @@ def stage_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def stage_landed_files(warehouse: Warehouse, folder: str) -> DataFrame:
-    """`stage_responses` for a folder of landed files."""
-    return stage_responses(warehouse, read_landed(warehouse.spark, folder))
+    """`stage_responses` for a folder of landed files, with a row for every ``.json`` file.
+
+    An empty file is rejected like any unusable body. So is a file whose path names no feed, time or
+    id: it goes to the ``landed_files`` quarantine and is reported with its ``misnamed_path``.
+    """
+    files = read_landed(warehouse.spark, folder)
+    is_known_feed = F.col("feed").isin([feed.name for feed in FEEDS])
+    is_named = all_filled("feed", "response_id", "retrieve_dtm") & is_known_feed
+    misnamed = materialize(files.where(~is_named), "misnamed-files")
+    set_aside = warehouse.quarantine("landed_files", {"path": "string", "body": "string"})
+    set_aside.append(misnamed.join(set_aside.read(missing_ok=True), "path", "left_anti"))
+    rejected = misnamed.drop("body").withColumnRenamed("path", "misnamed_path")
+    staged = stage_responses(warehouse, files.where(is_named).drop("path"))
+    return union_all([staged, rejected.withColumn("outcome", F.lit("rejected"))])
 
 
 def stage_new_retrievals(warehouse: Warehouse, feeds: Warehouse) -> DataFrame:
-    """`stage_responses` for the response tables in ``feeds``, from staging's last retrieval on."""
+    """`stage_responses` for the responses in ``feeds`` that no run has handled, however old.
+
+    Their ids are noted last, so a stopped run handles them again, which changes nothing.
+    """
+    handled = warehouse.table("handled_responses", _HANDLED).create_if_absent()
 
     def waiting(feed: Feed) -> DataFrame:
         responses = feeds.read(feed.responses).withColumn("feed", F.lit(feed.name))
-        staging = warehouse.table(feed.staging).create_if_absent()
-        if since := staging.read().agg(F.max("retrieve_dtm")).first()[0]:
-            return responses.where(F.col("retrieve_dtm") >= timestamp(since))
-        return responses
-
-    return stage_responses(warehouse, union_all(map(waiting, FEEDS)))
+        if not handled.current_paths():
+            return responses
+        new = responses.select(*_HANDLED).join(handled.read(), list(_HANDLED), "left_anti")
+        return with_same_keys(responses, materialize(new, "new-responses"), "response_id")
+
+    report = stage_responses(warehouse, union_all(map(waiting, FEEDS)))
+    handled.append(report)
+    return report
 
 
 def latest_staged_pages(warehouse: Warehouse, feed: Feed) -> DataFrame:

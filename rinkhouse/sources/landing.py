@@ -1,13 +1,14 @@
 """Response bodies that a downloader has landed as files.
 
 Each response is one file, ``FOLDER/FEED/RETRIEVAL_TIME/RESPONSE_ID.json``, for example
-``landing/games/2024-03-09T21_30_00/17.json``. Spark does not list empty files, so a response
-without a body is landed as a blank line.
+``landing/games/2024-03-09T21_30_00/17.json``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkhouse.sources.tables import local_rows
+
 _LANDED_PATH = r"/([^/]+)/(\d{4}-\d\d-\d\dT\d\d_\d\d_\d\d(?:\.\d+)?)/(-?\d+)\.json$"
 
 
@@ -18,15 +19,27 @@ def landed_name() -> Column:
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``feed, response_id, body, retrieve_dtm`` per file, however many lines it has.
+    """One row of ``feed, response_id, body, retrieve_dtm, path`` for every ``.json`` file.
 
-    Files whose paths do not follow the layout, such as unfinished downloads, are passed over.
+    An empty file has a null body, and what a misnamed file's path does not tell is null. Files with
+    other endings, such as unfinished downloads, are passed over.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    filled = files.select(_spelled_alike("_metadata.file_path"), F.col("content").cast("string"))
+    # Spark lists empty files but does not scan them.
+    names = [(path,) for path in files.inputFiles() if path.endswith(".json")]
+    listed = local_rows(spark, names, {"path": "string"}).select(_spelled_alike("path"))
+    empty = listed.join(filled.select("path"), "path", "left_anti")
     feed, retrieved, response_id = (F.regexp_extract("path", _LANDED_PATH, n) for n in (1, 2, 3))
-    return files.where(F.col("path").rlike(_LANDED_PATH)).select(
-        feed.alias("feed"),
-        response_id.cast("bigint").alias("response_id"),
-        F.col("content").cast("string").alias("body"),
-        F.translate(retrieved, "_", ":").cast("timestamp_ntz").alias("retrieve_dtm"),
+    return filled.unionByName(empty, allowMissingColumns=True).select(
+        F.nullif(feed, F.lit("")).alias("feed"),
+        response_id.try_cast("bigint").alias("response_id"),
+        F.col("content").alias("body"),
+        F.translate(retrieved, "_", ":").try_cast("timestamp_ntz").alias("retrieve_dtm"),
+        "path",
     )
+
+
+def _spelled_alike(uri: str) -> Column:
+    """A URI without a host has one slash after its scheme or three."""
+    return F.regexp_replace(uri, "^([^/]*:)///", "$1/").alias("path")

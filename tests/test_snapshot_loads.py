@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkhouse.loads import history, merges, snapshots
-from tests.support import day, frame, response, rows_of, stopped_at, store
+from tests.support import day, frame, physical_plan, response, rows_of, stopped_at, store
 
 
 def game(game_id, state, home_score=0):
@@ -63,6 +63,33 @@ def test_staged_pages_give_the_same_rows_as_their_responses(spark, warehouse, ot
     assert typed[0] == typed[1] and len(typed[0]) == 64
 
 
+def test_every_landed_file_is_accounted_for(warehouse, tmp_path):
+    folder = tmp_path / "landing area" / "teams" / "2024-01-02T00_00_00"
+    folder.mkdir(parents=True)
+    for name, body in (("1.json", '{"data": [1]}'), ("2.json", ""), ("page3.json", '{"data": []}')):
+        (folder / name).write_text(body)
+    for _ in range(2):
+        report = rows_of(snapshots.stage_landed_files(warehouse, str(tmp_path / "landing area")))
+    assert [row[:5] for row in report] == [
+        ("teams", 1, day(2), "staged", 1),
+        ("teams", 2, day(2), "rejected", None),
+        (None, None, None, "rejected", None),
+    ]
+    assert report[2][5].endswith("/page3.json")
+    assert rows_of(warehouse.quarantine("responses").read(), "response_id") == [(2,)]
+    assert rows_of(warehouse.quarantine("landed_files").read(), "body") == [('{"data": []}',)]
+
+
+def test_a_second_run_handles_responses_that_landed_late(warehouse):
+    for feed in snapshots.FEEDS:
+        store(warehouse, feed.responses, [response(1, day(5), {"id": 1})])
+    snapshots.stage_new_retrievals(warehouse, warehouse)
+    store(warehouse, "season_feed", [response(2, day(1), {"id": 2}), failed(3, day(2))])
+    report = snapshots.stage_new_retrievals(warehouse, warehouse)
+    assert rows_of(report, "response_id", "outcome") == [(2, "staged"), (3, "rejected")]
+    assert rows_of(warehouse.quarantine("responses").read(), "response_id") == [(3,)]
+
+
 def test_a_retrieval_lands_its_pages_under_one_time(warehouse):
     echo = SimpleNamespace(send=lambda requests: requests.withColumn("body", F.col("url")))
     for urls in (["a", "b"], ["c"]):
@@ -93,6 +120,7 @@ def test_games_are_merged_on_a_change_of_state(spark, warehouse):
     assert rejected == [(6, "conflict")] * 2 + [(None, "no_key")] * 2
     written = rows_of(warehouse.read("games"))
     assert written == rows_of(merged.drop("action"))
+    assert "Join" not in physical_plan(merged)
     merges.merge_games(warehouse, snapshot)
     assert rows_of(warehouse.read("games")) == written
 

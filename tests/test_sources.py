@@ -1,5 +1,7 @@
 """Tables, scratch space, landed files and the transports. No test opens a socket."""
 
+import time
+from email.utils import formatdate
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +13,7 @@ from rinkhouse.sources.fetch import as_requests, fetch_with_retries
 from rinkhouse.sources.folders import materialize, new_scratch_folder
 from rinkhouse.sources.landing import landed_name, read_landed
 from rinkhouse.sources.tables import Table
-from rinkhouse.sources.transports import HttpTransport
+from rinkhouse.sources.transports import HttpTransport, _retry_after
 from tests.fake_service import HOST, FakeService
 from tests.support import day, frame, rows_of
 
@@ -65,6 +67,13 @@ def test_a_write_counts_only_once_it_is_complete(spark, table):
     assert ids(table.read()) == [0]
 
 
+def test_a_write_that_is_half_renamed_does_not_count(spark, table):
+    table.append(spark.range(3))
+    Path(table.path, "00000001-unfinished").mkdir()
+    table.append(spark.range(1))
+    assert ids(table.read()) == [0]
+
+
 def test_a_labelled_write_happens_once(spark, table):
     table.append(spark.range(2), "batch-1")
     table.compact()
@@ -98,14 +107,14 @@ def test_a_cluster_must_name_its_scratch_folder(master):
 def test_landed_files_are_read_back_whole(spark, tmp_path):
     rows = [
         {"response_id": 1, "body": '{\n "data": ["é"]\n}', "retrieve_dtm": day(2)},
-        {"response_id": 2, "body": "\n", "retrieve_dtm": day(3).replace(microsecond=250)},
+        {"response_id": 2, "body": None, "retrieve_dtm": day(3).replace(microsecond=250)},
     ]
     responses = frame(spark, "game_feed", rows).select(F.lit("games").alias("feed"), "*")
     files = responses.select(landed_name(), "body").collect()
-    for name, body in [*files, ("games/notes.json", "{}")]:
+    for name, body in [*files, ("games/3.json.part", "{")]:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text(body, encoding="utf-8")
-    assert rows_of(read_landed(spark, str(tmp_path))) == rows_of(responses)
+        (tmp_path / name).write_text(body or "", encoding="utf-8")
+    assert rows_of(read_landed(spark, str(tmp_path)).drop("path")) == rows_of(responses)
 
 
 def test_fetch_retries_failures_and_never_asks_again_on_reuse(spark, tmp_path):
@@ -150,6 +159,12 @@ def test_a_throttled_request_waits_as_long_as_it_is_told(spark, tmp_path):
     assert retried - throttled >= 3
 
 
+def test_a_long_wait_is_not_shortened():
+    in_an_hour = formatdate(time.time() + 3600, usegmt=True)
+    waits = [_retry_after({"Retry-After": wish}) for wish in ("3600", in_an_hour, "soon")]
+    assert waits == pytest.approx([3600, 3600, 0], abs=5)
+
+
 def test_a_url_template_must_use_the_key(spark):
     with pytest.raises(ValueError, match="{id}"):
         as_requests(spark.range(1), "id", f"{HOST}/games", 1)
