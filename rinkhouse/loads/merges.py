@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions.times import timestamp
 from rinkhouse.loads.snapshots import GAMES, SEASONS, TEAMS, Feed, sightings, typed_rows
-from rinkhouse.operators.upsert import Settled, ambiguous, unambiguous, upsert, upsert_in_turn
+from rinkhouse.operators.upsert import (
+    Settled,
+    accepted,
+    check_keys,
+    rejected,
+    upsert,
+    upsert_in_turn,
+)
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
 from rinkhouse.warehouse import Warehouse
@@ -97,10 +104,15 @@ def _merge(
 ) -> DataFrame:
     table = warehouse.table(feed.name).create_if_absent()
     incoming = materialize(typed_rows(pages, feed, strict), feed.name)
-    merged = upsert(table.read(), unambiguous(incoming, [feed.key]), feed.key, settled, PRESERVED)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.quarantine(feed.name).replace(ambiguous(incoming, feed.key)),
-        lambda: table.replace(merged),
-    )
-    return merged
+    checked = materialize(check_keys(incoming, [feed.key]), "checked-keys")
+
+    def merge() -> DataFrame:
+        merged = upsert(table.read(), accepted(checked), feed.key, settled, PRESERVED)
+        with_actions = materialize(merged, "merged")
+        table.replace(with_actions)
+        return with_actions
+
+    def set_aside() -> None:
+        warehouse.quarantine(feed.name).replace(rejected(incoming, checked, feed.key))
+
+    return concurrently(warehouse.spark, merge, set_aside)[0]

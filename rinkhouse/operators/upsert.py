@@ -13,18 +13,33 @@ Settled = Callable[[Column, Column], Column]
 """Given a stored and an incoming row as structs, whether the stored one stays untouched."""
 
 
-def unambiguous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each non-null key whose rows are all alike."""
-    extremes = _extremes(rows, keys)
-    return extremes.where(F.col("least") == F.col("greatest")).select("least.*")
+def check_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each non-null key, and whether the key's rows differ: ``in_conflict``."""
+    values = (F.any_value(name).alias(name) for name in rows.columns if name not in keys)
+    return (
+        rows.where(all_filled(*keys))
+        .distinct()
+        .groupBy(*keys)
+        .agg((F.count("*") > 1).alias("in_conflict"), *values)
+        .select(*rows.columns, "in_conflict")
+    )
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The rows of `check_keys` whose key's rows were all alike."""
+    return checked.where(~F.col("in_conflict")).drop("in_conflict")
 
 
-def ambiguous(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that `unambiguous` leaves out, with the ``reason``."""
-    in_conflict = _extremes(rows, [key]).where(F.col("least") != F.col("greatest"))
-    conflicting = join_lookup(rows, in_conflict.select(key), key, "left_semi")
-    rejected = rows.where(F.isnull(key)).unionByName(conflicting)
-    return rejected.withColumn("reason", F.when(F.isnull(key), "no_key").otherwise("conflict"))
+def rejected(rows: DataFrame, checked: DataFrame, key: str) -> DataFrame:
+    """The rows that `accepted` leaves out, with the ``reason``."""
+    conflicting = join_lookup(rows, checked.where("in_conflict").select(key), key, "left_semi")
+    both = rows.where(F.isnull(key)).unionByName(conflicting)
+    return both.withColumn("reason", F.when(F.isnull(key), "no_key").otherwise("conflict"))
+
+
+def unambiguous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each non-null key whose rows are all alike."""
+    return accepted(check_keys(rows, keys))
 
 
 def unsettled(stored: DataFrame, incoming: DataFrame, key: str, settled: Settled) -> DataFrame:
@@ -103,10 +118,3 @@ def _written(old: Column, new: Column, preserve: Sequence[str]) -> Column:
     for name in preserve:
         written = written.withField(name, F.when(old.isNull(), new[name]).otherwise(old[name]))
     return written
-
-
-def _extremes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's least and greatest row, which are equal exactly if all its rows are."""
-    row = F.struct(*rows.columns)
-    keyed = rows.where(all_filled(*keys))
-    return keyed.groupBy(*keys).agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
