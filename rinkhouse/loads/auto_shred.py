@@ -1,21 +1,33 @@
 """Shredding staged documents without a hand-written field list, into tables under ``auto/``."""
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.layouts import Layout, derive_layouts, shred_by_layout
+from rinkhouse.functions.json import Json
+from rinkhouse.operators.layouts import (
+    Layout,
+    derive_layouts,
+    elements_of,
+    shred_by_layout,
+    unplaced_values,
+)
 from rinkhouse.operators.profile import spelled_path
 from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.shred import parse
 from rinkhouse.schemas import DOCUMENT_TEXT
 from rinkhouse.session import concurrently
+from rinkhouse.sources.folders import materialize
 from rinkhouse.sources.tables import Table, local_rows
 from rinkhouse.warehouse import Warehouse
 
 KEY = "document_id"
 
+_LONGEST_FOLDER_NAME = 200
+_UNPLACED = {KEY: "bigint", "steps": "array<string>", "indexes": "array<int>", "value": "string"}
+
 # One row per column, and one without a column for each table.
 _CATALOG = {
     "position": "int",
@@ -37,6 +49,9 @@ _COUNTS = {
 def auto_shred(warehouse: Warehouse) -> list[Layout]:
     """Shred the documents staged since the last run, adding the tables and columns they need.
 
+    Each text is parsed once, and each table is shredded from the arrays that its parent stored.
+    Values that get no column go to `unplaced_table`.
+
     Every table takes only documents later than its own last one, and the root table is written
     last, so a stopped run can be repeated without doubling any row.
     """
@@ -44,20 +59,34 @@ def auto_shred(warehouse: Warehouse) -> list[Layout]:
     roots = [auto_table(warehouse, layout) for layout in known if not layout.steps]
     documents = warehouse.read("staged_documents")
     parsed, document = parse(_after(documents, roots[0]) if roots else documents, DOCUMENT_TEXT)
-    layouts = derive_layouts(parsed, document, KEY, known)
+    readable = parsed.where(document.is_readable())
+    values = materialize(readable.select(KEY, document.read("variant").alias("value")), "parsed")
+    layouts, all_placed = derive_layouts(values, Json("value"), KEY, known)
     _save_layouts(warehouse, layouts)
-
-    def extend(layout: Layout) -> None:
+    if not all_placed:
+        unplaced = unplaced_table(warehouse)
+        unplaced.append(unplaced_values(_after(values, unplaced), Json("value"), KEY, layouts))
+
+    def extend(layout: Layout, rows: DataFrame, value: Json) -> None:
+        children = [other for other in layouts if other.steps and other.parent == layout.steps]
+        shredded = shred_by_layout(rows, value, KEY, layout, children)
+        if children:
+            shredded = materialize(shredded, "shredded")
+            jobs = (partial(extend, each, *elements_of(shredded, KEY, each)) for each in children)
+            concurrently(warehouse.spark, *jobs)
         table = auto_table(warehouse, layout)
-        table.append(shred_by_layout(_after(parsed, table), document, KEY, layout))
+        table.append(_after(shredded, table))
 
-    concurrently(warehouse.spark, *(partial(extend, layout) for layout in layouts if layout.steps))
-    for layout in layouts:
-        if not layout.steps:
-            extend(layout)
+    if layouts:
+        extend(layouts[0], values, Json("value"))
     return layouts
 
 
+def unplaced_table(warehouse: Warehouse) -> Table:
+    """One row per scalar under a key that is data: its path, its array indexes and its JSON."""
+    return warehouse.table("auto_unplaced", _UNPLACED).create_if_absent()
+
+
 def auto_table(warehouse: Warehouse, layout: Layout) -> Table:
     """A layout's table. Rows written before a column existed are null in it."""
     columns = {
@@ -66,7 +95,9 @@ def auto_table(warehouse: Warehouse, layout: Layout) -> Table:
         **dict(layout.columns.values()),
         "rescued": "map<string,string>",
     }
-    return warehouse.table(f"auto/{layout.name}", columns).create_if_absent()
+    fits = len(layout.name) <= _LONGEST_FOLDER_NAME
+    folder = layout.name if fits else hashlib.sha256(layout.name.encode()).hexdigest()
+    return warehouse.table(f"auto/{folder}", columns).create_if_absent()
 
 
 def load_layouts(warehouse: Warehouse) -> list[Layout]:
@@ -114,5 +145,5 @@ def _save_layouts(warehouse: Warehouse, layouts: list[Layout]) -> None:
 
 
 def _after(documents: DataFrame, table: Table) -> DataFrame:
-    last_id = table.read().agg(F.max(KEY)).first()[0]
+    last_id = table.read().agg(F.max(KEY)).first()[0] if table.current_paths() else None
     return documents if last_id is None else documents.where(F.col(KEY) > last_id)

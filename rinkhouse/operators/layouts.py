@@ -3,6 +3,9 @@
 The root and the elements of every array, at any depth, each get a table. Every scalar that can be
 reached from there through objects alone gets a column. A layout only ever grows: a column keeps its
 name and type, and a later value that does not fit is kept as text in the ``rescued`` map.
+
+Some keys are data rather than names, as in an object keyed by player. Those get no columns, and
+`unplaced_values` lists what they hold by path instead, so that no scalar is ever lost.
 """
 
 import re
@@ -14,13 +17,18 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.json import Json, from_raw
+from rinkhouse.functions.iso8601 import wall_clock
+from rinkhouse.functions.json import Json
 from rinkhouse.operators.profile import count_values
-from rinkhouse.operators.rows import select_once
+from rinkhouse.operators.rows import select_once, union_all
 from rinkhouse.operators.shred import flatten
+from rinkhouse.sources.folders import materialize
+from rinkhouse.sources.tables import local_rows
 
-MAX_PATHS = 2000
-MAX_NAME_LENGTH = 100
+WIDE_OBJECT = 200
+"""In an object that has more distinct keys than this, the rare ones are taken for data."""
+MAX_PLACED_PATHS = 2000
+"""The most tables and columns. The commonest paths get them, and all others stay unplaced."""
 
 Steps = tuple[str | None, ...]
 """The keys that lead to a value, with None for "an element"."""
@@ -40,15 +48,29 @@ class Layout:
         """The columns that hold a row's place in each enclosing array, outermost first."""
         return [f"index_{depth + 1}" for depth in range(self.steps.count(None))]
 
+    @property
+    def parent(self) -> Steps:
+        """The steps of the table whose rows hold this table's arrays."""
+        return _split(self.steps[:-1])[0]
+
+    @property
+    def array_column(self) -> str:
+        return f"_array_{self.name}"
+
 
 def derive_layouts(
     rows: DataFrame, root: Json, key: str, known: Iterable[Layout] = ()
-) -> list[Layout]:
-    """The ``known`` layouts, extended by the arrays and scalars that are new in these rows."""
+) -> tuple[list[Layout], bool]:
+    """The ``known`` layouts with what is new in these rows, and whether every path has a place."""
     layouts = {old.steps: Layout(old.name, old.steps, dict(old.columns)) for old in known}
-    for steps, kinds in sorted(_kinds_by_path(rows, root, key).items(), key=_naming_order):
-        depth = max((place + 1 for place, step in enumerate(steps) if step is None), default=0)
-        outer, inner = steps[:depth], steps[depth:]
+    paths = _commonest_paths(rows, root, key)
+    data_keys = _data_keys(paths)
+    placed = {table.steps + inner for table in layouts.values() for inner in ((), *table.columns)}
+    new = [steps for steps in paths if steps not in placed]
+    named = [s for s in new if not any(s[: n + 1] in data_keys for n in range(len(s)))]
+    admitted = placed.union(named[: max(MAX_PLACED_PATHS - len(placed), 0)]) & paths.keys()
+    for steps, kinds in sorted(((steps, paths[steps]) for steps in admitted), key=_naming_order):
+        outer, inner = _split(steps)
         if outer not in layouts:
             taken = [layout.name for layout in layouts.values()]
             layouts[outer] = Layout(_name(outer, "elements" if outer else "root", taken), outer)
@@ -56,20 +78,53 @@ def derive_layouts(
         if inner not in layout.columns and (data_type := _column_type(kinds)):
             taken = [key, *layout.indexes, "rescued", *dict(layout.columns.values())]
             layout.columns[inner] = (_name(inner, "value", taken), data_type)
-    return list(layouts.values())
+    return list(layouts.values()), len(admitted) == len(paths) <= MAX_PLACED_PATHS
 
 
-def shred_by_layout(rows: DataFrame, root: Json, key: str, layout: Layout) -> DataFrame:
-    """The layout's table: ``key``, the indexes, the typed columns and ``rescued``."""
-    rows, value, identity = rows.where(root.is_readable()), root, [key]
-    for step in layout.steps:
-        if step is None:
-            rows, value = flatten(rows, value, identity)
-            identity = [key, *layout.indexes[: len(identity)]]
-            rows = rows.withColumnRenamed("element_index", identity[-1])
-        else:
-            value = value[step]
+def unplaced_values(rows: DataFrame, root: Json, key: str, layouts: Iterable[Layout]) -> DataFrame:
+    """Every scalar without a column: ``key``, its ``steps``, array ``indexes`` and JSON ``value``.
 
+    Each pass opens one level, of the containers that the pass before it stored.
+    """
+    columns = [(layout.steps + inner,) for layout in layouts for inner in layout.columns]
+    placed = F.broadcast(local_rows(rows.sparkSession, columns, {"steps": "array<string>"}))
+    value, is_element = Json("value"), F.isnull("member")
+    is_container = F.isnotnull(value.length()) | F.isnotnull(value.keys())
+    elements = F.transform(value.elements(), lambda item: F.struct(F.lit(None), item))
+    pairs = "array<struct<member: string, child: variant>>"
+    children = F.coalesce(elements.cast(pairs), F.map_entries(value.members()).cast(pairs))
+    indexes = F.array_compact(F.array_append("indexes", F.when(is_element, F.col("place"))))
+    top = (F.array().cast("array<string>"), F.array().cast("array<int>"), root.read("variant"))
+    levels = [rows.select(key, *top).toDF(key, "steps", "indexes", "value")]
+    while not (containers := levels[-1].where(is_container)).isEmpty():
+        opened = containers.select("*", F.posexplode(children).alias("place", "pair"))
+        below = opened.select("*", "pair.*").select(
+            key, F.array_append("steps", F.col("member")), indexes, "child"
+        )
+        levels.append(materialize(below.toDF(*containers.columns), "json-level"))
+    scalars = union_all(levels).where(~is_container & value.is_filled())
+    return scalars.join(placed, "steps", "left_anti").withColumn("value", value.text())
+
+
+def elements_of(parents: DataFrame, key: str, layout: Layout) -> tuple[DataFrame, Json]:
+    """One row per value of a layout, from the arrays that `shred_by_layout` kept for it."""
+    *outer, own = layout.indexes
+    rows, element = flatten(parents, Json(layout.array_column), [key, *outer])
+    return rows.withColumnRenamed("element_index", own), element
+
+
+def shred_by_layout(
+    rows: DataFrame, value: Json, key: str, layout: Layout, children: Collection[Layout] = ()
+) -> DataFrame:
+    """The layout's table, from one row per value: ``key``, indexes, typed columns and ``rescued``.
+
+    The array of each of the ``children`` follows in a column of its own, for `elements_of`.
+    """
+    identity = [key, *layout.indexes]
+    arrays = [
+        value.at(child.steps[len(layout.steps) : -1]).read("variant").alias(child.array_column)
+        for child in children
+    ]
     texts, text_at = _read_texts(value, list(layout.columns))
     typed, misfits = {}, {}
     for steps, (name, data_type) in layout.columns.items():
@@ -77,8 +132,15 @@ def shred_by_layout(rows: DataFrame, root: Json, key: str, layout: Layout) -> Da
         typed[name] = _from_text(text, data_type)
         if data_type != "string":
             misfits[name] = F.when(F.isnull(name), text)
-    typed_rows = select_once(rows, *identity, texts.alias("_texts")).withColumns(typed)
-    return typed_rows.select(*identity, *typed, _filled_entries(misfits).alias("rescued"))
+    typed_rows = select_once(rows, *identity, texts.alias("_texts"), *arrays).withColumns(typed)
+    rescued = _filled_entries(misfits).alias("rescued")
+    return typed_rows.select(*identity, *typed, rescued, *(each.array_column for each in children))
+
+
+def _split(steps: Steps) -> tuple[Steps, Steps]:
+    """The steps up to the last array element, and the keys after it."""
+    depth = max((place + 1 for place, step in enumerate(steps) if step is None), default=0)
+    return steps[:depth], steps[depth:]
 
 
 def _read_texts(value: Json, paths: list[Steps]) -> tuple[Column, dict[Steps, str]]:
@@ -113,9 +175,9 @@ def _from_text(text: Column, data_type: str) -> Column:
     if data_type == "boolean":
         return F.when(text.isin("true", "false"), text == "true")
     if data_type == "date":
-        return F.when(_text_kind(text) == "DATE", from_raw(text, data_type))
+        return F.when(_text_kind(text) == "DATE", wall_clock(text).cast("date"))
     if data_type == "timestamp_ntz":
-        return from_raw(text, data_type)
+        return wall_clock(text)
     return text.try_cast(data_type)
 
 
@@ -129,32 +191,45 @@ def _filled_entries(values: dict[str, Column]) -> Column:
     return F.when(F.coalesce(*values.values()).isNull(), nothing).otherwise(filled)
 
 
-def _kinds_by_path(rows: DataFrame, root: Json, key: str) -> dict[Steps, Counter]:
-    """How often each path holds each kind of value, named for the column type that fits it."""
+def _commonest_paths(rows: DataFrame, root: Json, key: str) -> dict[Steps, Counter]:
+    """How often each path holds each kind of value, named for the column type that fits it.
+
+    There is one more path than can be placed, if there are so many. Those in the most documents
+    come first, and so a path never comes before one that leads to it.
+    """
     kind = F.when(F.col("kind").startswith("DECIMAL"), "double").otherwise(F.lower("kind"))
-    values = count_values(rows, root, key, _text_kind)
+    values = count_values(rows, root, key, _text_kind).withColumn("kind", kind)
     found = (
-        values.groupBy("steps", kind.alias("kind"))
-        .agg(F.sum("occurrences").alias("occurrences"))
+        values.groupingSets([["steps", "kind"], ["steps"]], "steps", "kind")
+        .agg(F.sum("occurrences").alias("occurrences"), F.count_distinct(key).alias("documents"))
         .groupBy("steps")
-        .agg(F.collect_list(F.struct("kind", "occurrences")))
-        .orderBy("steps")
-        .take(MAX_PATHS + 1)
+        .agg(F.collect_list(F.struct("kind", "occurrences")), F.max("documents").alias("documents"))
+        .orderBy(F.desc("documents"), F.size("steps"), "steps")
+        .take(MAX_PLACED_PATHS + 1)
     )
-    if len(found) > MAX_PATHS:
-        raise ValueError(f"More than {MAX_PATHS} paths: some keys are data, not column names.")
-    return {tuple(steps): Counter(dict(kinds)) for steps, kinds in found}
+    return {tuple(steps): Counter({k: n for k, n in kinds if k}) for steps, kinds, _ in found}
+
+
+def _data_keys(paths: dict[Steps, Counter]) -> set[Steps]:
+    """The keys of wide objects that occur once, or less than half as often as their object."""
+    widths = Counter(steps[:-1] for steps in paths if steps)
+    return {
+        steps
+        for steps, kinds in paths.items()
+        if steps and widths[steps[:-1]] > WIDE_OBJECT
+        if kinds.total() < max(2, paths[steps[:-1]].total() / 2)
+    }
 
 
 def _naming_order(path: tuple[Steps, Counter]) -> tuple:
     """Of keys that want the same name, the commonest gets it, and then the one in lower case."""
     steps, kinds = path
-    return len(steps), -kinds.total(), "".join(filter(None, steps)).swapcase()
+    return len(steps), -kinds.total(), "".join(filter(None, steps)).swapcase(), repr(steps)
 
 
 def _text_kind(text: Column) -> Column:
     """STRING, unless the text spells a date or a timestamp."""
-    is_time = (F.substring(text, 5, 1) == "-") & from_raw(text, "timestamp_ntz").isNotNull()
+    is_time = (F.substring(text, 5, 1) == "-") & wall_clock(text).isNotNull()
     time_type = F.when(F.length(text) == len("YYYY-MM-DD"), "DATE").otherwise("TIMESTAMP_NTZ")
     return F.when(is_time, time_type).otherwise("STRING")
 
@@ -169,6 +244,6 @@ def _column_type(kinds: Counter) -> str | None:
 def _name(steps: Steps, fallback: str, taken: Collection[str]) -> str:
     """The keys in snake case, with a number added if that name is taken."""
     words = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+", " ".join(filter(None, steps)))
-    stem = "_".join(words).lower()[:MAX_NAME_LENGTH] or fallback
+    stem = "_".join(words).lower() or fallback
     candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
     return next(name for name in candidates if name not in taken)

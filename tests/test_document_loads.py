@@ -3,19 +3,22 @@
 import json
 from dataclasses import dataclass, field
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from rinkhouse import Warehouse
 from rinkhouse.loads import backlog, documents, plays
-from rinkhouse.loads.auto_shred import auto_shred, auto_table, describe_columns
+from rinkhouse.loads.auto_shred import auto_shred, auto_table, describe_columns, unplaced_table
 from rinkhouse.loads.backfill import Backfill
 from rinkhouse.loads.refresh import LOADED_TABLES, refresh
 from rinkhouse.operators import layouts
 from rinkhouse.plans import loads, loads_sql
 from rinkhouse.quality.documents import validate_staging
 from rinkhouse.schemas import DOCUMENT_TEXT
-from rinkhouse.sources.transports import RecordedTransport
+from rinkhouse.sources.fetch import fetch_with_retries
+from rinkhouse.sources.transports import HttpTransport, RecordedTransport
+from tests.fake_service import HOST, FakeService
 from tests.support import (
     assert_matches_sql,
     day,
@@ -84,6 +87,35 @@ def test_a_stopped_backfill_resumes_from_the_staged_ids(spark, warehouse):
     assert [size for _, size in rows_of(rows.groupBy("retrieve_dtm").count())] == [20, 100, 100, 30]
 
 
+@pytest.mark.parametrize(("over_http", "size"), [(False, 100), (True, 100), (False, 70)])
+def test_each_batch_has_its_own_retrieval_time(spark, warehouse, tmp_path, over_http, size):
+    store(warehouse, "games", [final(n, 0, 0) for n in range(250)])
+    web = FakeService(tmp_path / "log", {f"/{n}": [(200, reply(n)["body"])] for n in range(250)})
+    recorded = service(spark, map(reply, range(250)))
+    transport = HttpTransport(None, connect=web.connect) if over_http else recorded
+    Backfill(warehouse, transport, HOST + "/{game_id}", size).run()
+
+    staging = warehouse.table("staged_documents")
+    batches = staging.read().groupBy("retrieve_dtm").agg({"staged_game_id": "collect_list"})
+    expected = [list(range(250))[first : first + size] for first in range(0, 250, size)]
+    assert [sorted(ids) for _, ids in rows_of(batches)] == expected
+    assert len(staging.current_paths()) == 1
+
+
+def test_a_stopped_backfill_of_recorded_replies_keeps_its_saved_batches(spark, warehouse):
+    store(warehouse, "games", [final(n, 0, 0) for n in range(250)])
+    with stopped_at("staged_documents", write=2):
+        Backfill(warehouse, service(spark, map(reply, range(250))), batch_size=10).run()
+    assert staged_ids(warehouse) == list(range(200))
+
+
+def test_replies_are_stored_in_portions_and_fetching_stops_when_nothing_waits(spark):
+    transport = service(spark, [*map(reply, (0, 1, 2, 4)), reply(3, 2)], requests_per_job=2)
+    replies = fetch_with_retries(spark.range(5).toDF("game_id"), "game_id", "{game_id}", transport)
+    assert rows_of(replies, "game_id", "attempt") == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 1)]
+    assert transport.asked == [[0, 1], [2, 3], [4], [3]]
+
+
 def test_failed_games_are_reported_and_stay_pending(spark, warehouse):
     store(warehouse, "games", [final(n, 0, 0) for n in range(1, 8)])
     replies = [reply(1), reply(2, status=500), reply(3, status=None), reply(4, body='{"id": 1}')]
@@ -168,6 +200,27 @@ def test_plays_are_updated_only_from_newer_documents(warehouse):
     assert table.current_paths()[:-1] == paths
 
 
+@pytest.mark.parametrize("after", [False, True], ids=["stopped before", "stopped after"])
+def test_replacing_a_game_rewrites_only_its_range_of_ids(spark, warehouse, after):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
+
+    table, games = warehouse.table("play_by_play"), (1, 2, 5_000, 10**13, None)
+    table.replace(frame(spark, "play_by_play", [{"game_id": n} for n in games * 2]))
+    before, others = files(), rows_of(table.read().where("game_id IS DISTINCT FROM 1"))
+    store(warehouse, "staged_documents", [staged(1, with_plays(1, 7, 8, 9), day(2))])
+    with stopped_at("play_by_play", after=after):
+        plays.update_plays(warehouse)
+    assert table.read().where("game_id = 1").count() == (3 if after else 2)
+
+    plays.update_plays(warehouse)
+    assert before.items() < files().items()
+    written = spark.read.parquet(*map(str, files().keys() - before.keys()))
+    assert rows_of(written, "game_id") == [(1,), (1,), (1,), (2,), (2,)]
+    assert len(written.columns) == 47
+    assert rows_of(table.read().where("game_id IS DISTINCT FROM 1")) == others
+
+
 def test_a_stored_id_spares_the_parsing_of_a_loaded_document(warehouse):
     # The first text disagrees with its stored id on purpose: parsing it would add game 9.
     rows = [staged(1, with_plays(9, 1)) | {"staged_game_id": 1}]
@@ -192,7 +245,8 @@ def test_compaction_keeps_one_whole_latest_row(warehouse):
     columns = ("play_detail_reason", "play_detail_duration", "copies")
     assert rows_of(plays.compact_plays(warehouse), *columns) == [("Z", None, 4), ("x", 4, 1)]
     assert rows_of(plays.compact_plays(warehouse), *columns) == [("Z", None, 1), ("x", 4, 1)]
-    assert len(warehouse.read("play_by_play").columns) == 47
+    stored_files = warehouse.table("play_by_play").current_paths()
+    assert len(warehouse.spark.read.parquet(*stored_files).columns) == 47
     assert rows_of(warehouse.quarantine("play_by_play").read(), "play_detail_reason") == [("y",)]
 
 
@@ -298,7 +352,19 @@ def test_auto_shred_loses_no_scalar(spark, league):
     assert sum(column.filled_rows + column.rescued_values for column in columns) == scalars
 
 
-def test_auto_shred_refuses_keys_that_are_data(spark, league, monkeypatch):
-    monkeypatch.setattr(layouts, "MAX_PATHS", 10)
-    with pytest.raises(ValueError, match="More than 10 paths"):
-        auto_shred(Warehouse(spark, league).working_copy())
+def test_auto_shred_keeps_keys_that_are_data_in_a_long_table(warehouse):
+    by_player = {str(n): n for n in range(4_999)} | {"4999": {"shifts": [None, ["x"]]}}
+    store(warehouse, "staged_documents", [staged(1, {"id": 7, "iceTime": by_player})])
+    for _ in range(2):
+        tables = auto_tables(warehouse)
+    assert {name: rows.collect() for name, rows in tables.items()} == {"root": [(1, 7, {})]}
+    expected = [(1, ["iceTime", str(n)], [], str(n)) for n in range(4_999)]
+    expected.append((1, ["iceTime", "4999", "shifts", None, None], [1, 0], '"x"'))
+    assert rows_of(unplaced_table(warehouse).read()) == sorted(expected)
+
+
+def test_auto_shred_gives_columns_to_the_commonest_paths_and_loses_no_other(warehouse, monkeypatch):
+    monkeypatch.setattr(layouts, "MAX_PLACED_PATHS", 2)
+    store(warehouse, "staged_documents", [staged(1, {"id": 1, "a": [5]}), staged(2, {"id": 2})])
+    assert rows_of(auto_tables(warehouse)["root"], "id") == [(1,), (2,)]
+    assert rows_of(unplaced_table(warehouse).read()) == [(1, ["a", None], [0], "5")]
