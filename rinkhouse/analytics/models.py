@@ -22,11 +22,12 @@ from rinkhouse.schemas import AWAY_SCORE, COORDINATES, HOME_SCORE, PLAY_KEY, SCO
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
 
-DECISIVE_LEAD = 6
+LEAD_SCALE = 4
+"""A lead counts in full up to about this many goals, and logarithmically beyond."""
 NET_X = 89
-RINK_HALF_LENGTH, RINK_HALF_WIDTH = 100, 43
-SHOT_TYPES_LEARNED = 24
-"""How many shot types are told apart. Rarer and unknown ones count as the commonest."""
+DISTANCE_SCALE = 100
+PRIOR_ATTEMPTS = 50
+"""A shot type's scoring rate is drawn towards the overall one as if by this many attempts."""
 
 STYLE_ROLES = {
     "shot_share": "play_detail_shooting_player_id",
@@ -49,7 +50,7 @@ def win_probabilities(plays: DataFrame, games: DataFrame) -> DataFrame:
     situations = decided.select(*situation, F.col("home_win").alias("home_won"))
     lead = F.col(HOME_SCORE).cast("double") - F.col(AWAY_SCORE)
     described = situations.withColumns(
-        {"lead": _clamp(lead, -DECISIVE_LEAD, DECISIVE_LEAD), "minutes_left": _minutes_left()}
+        {"lead": LEAD_SCALE * F.asinh(lead / LEAD_SCALE), "minutes_left": _minutes_left()}
     )
     # Every game weighs the same. After the count a game has at most one row per lead and minute.
     game_share = F.col("count") / F.sum("count").over(Window.partitionBy("game_id"))
@@ -77,31 +78,24 @@ def goal_probabilities(plays: DataFrame) -> DataFrame:
         .distinct()
     )
     x, y = (F.abs(F.col(name).cast("double")) for name in COORDINATES)
-    described = attempts.withColumns(
-        {
-            "depth": NET_X - F.least(x, F.lit(RINK_HALF_LENGTH)),
-            "width": F.least(y, F.lit(RINK_HALF_WIDTH)),
-            "technique": F.lower(F.trim(shot_type)),
-        }
-    )
+    technique = F.coalesce(F.lower(F.trim(shot_type)), F.lit(""))
+    described = attempts.withColumns({"depth": NET_X - x, "width": y, "technique": technique})
     cells = described.where(~is_held_out()).groupBy("depth", "width", "technique", "is_goal")
     examples = materialize(cells.agg(F.count("*").alias("weight")), "attempts")
-    techniques = (
-        examples.where(F.isnotnull("technique"))
-        .groupBy("technique")
-        .agg(F.sum("weight").alias("attempts"))
-        .orderBy(F.desc("attempts"), "technique")
-        .take(SHOT_TYPES_LEARNED)
-    )
+    techniques = materialize(_technique_edges(examples), "shot-types")
+
+    def with_edge(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, techniques, "technique", "left")
+
     distance = F.hypot("depth", "width")
     features = [
         F.log1p(distance),
-        distance / RINK_HALF_LENGTH,
+        F.tanh(distance / DISTANCE_SCALE),
         F.atan2("width", "depth"),
-        *(flag(F.col("technique") == row["technique"]) for row in techniques[1:]),
+        F.zeroifnull("edge"),
     ]
-    probability = fit_logistic(examples, features, "is_goal")
-    held_out = described.where(is_held_out())
+    probability = fit_logistic(with_edge(examples), features, "is_goal")
+    held_out = with_edge(described.where(is_held_out()))
     return held_out.select(*attempts.columns, probability.alias("goal_probability"))
 
 
@@ -128,6 +122,15 @@ def playing_styles(plays: DataFrame, min_actions: int = 5, styles: int = 4) -> D
     return tightest.transform(points).drop("features")
 
 
+def _technique_edges(examples: DataFrame) -> DataFrame:
+    """By how much each shot type's smoothed log odds of scoring exceed the overall ones."""
+    goals, tries = F.sum(F.col("weight") * F.col("is_goal")), F.sum("weight")
+    overall = F.lit(examples.agg((goals + 0.5) / (tries + 1)).first()[0] or 0.5)
+    rate = (goals + PRIOR_ATTEMPTS * overall) / (tries + PRIOR_ATTEMPTS)
+    edge = F.ln(rate / (1 - rate)) - F.ln(overall / (1 - overall))
+    return examples.groupBy("technique").agg(edge.alias("edge"))
+
+
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.lit(low), F.least(value, F.lit(high)))
 

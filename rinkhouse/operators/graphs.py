@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.joins import join_lookup
+from rinkhouse.operators.rows import union_all
 from rinkhouse.sources.folders import materialize
 
 STEPS_PER_CHECK = 6
@@ -48,18 +49,21 @@ def distances(members: DataFrame, node: str, group: Sequence[str], origin: Colum
     """The ``distance`` of every node that can be reached from the constant ``origin``.
 
     Two nodes are neighbours if they share a ``group``. The search goes from nodes to their groups
-    and on to the groups' nodes, so the pairs within a group are never formed.
+    and on to the groups' nodes, so the pairs within a group are never formed. Each level reads only
+    the groups that no earlier one has visited.
     """
-    start = members.where(F.col(node) == origin).select(node).distinct()
-    reached = materialize(start.withColumn("distance", F.lit(0)), "reached")
-    for distance in count(1):
-        frontier = reached.where(F.col("distance") == distance - 1).select(node)
+    frontier = materialize(members.where(F.col(node) == origin).select(node).distinct(), "frontier")
+    levels, unvisited = [], members
+    for distance in count():
+        levels.append(frontier.withColumn("distance", F.lit(distance)))
         if frontier.isEmpty():
-            return reached
-        groups = join_lookup(members, frontier, node, "left_semi").select(*group).distinct()
-        unreached = join_lookup(members, reached.select(node), node, "left_anti")
-        new = join_lookup(unreached, groups, list(group), "left_semi").select(node).distinct()
-        reached = materialize(reached.union(new.withColumn("distance", F.lit(distance))), "reached")
+            return union_all(levels)
+        groups = join_lookup(unvisited, frontier, node, "left_semi").select(*group).distinct()
+        visits = groups.withColumn("visited", F.lit(True))
+        marked = materialize(join_lookup(unvisited, visits, list(group), "left"), "groups")
+        met = marked.where("visited").select(node).distinct()
+        frontier = materialize(met.join(frontier, node, "left_anti"), "frontier")
+        unvisited = marked.where(F.isnull("visited")).drop("visited")
 
 
 def _step(links: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Bradley-Terry strengths: a side of strength s beats one of strength o with chance s / (s + o).
 
 Every side also has one win and one defeat against an imaginary opponent of strength 1, which makes
-the solution unique and finite. In log strengths that prior contributes the curvature
-``2 s / (s + 1)**2``, and the largest ratio of a side's unexplained wins to it bounds the remaining
-error. Both solvers stop on that bound.
+the solution unique and finite, also for an unbeaten or a winless side.
 """
 
 import sys
@@ -12,11 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rinkhouse.sources.folders import materialize
-
-PAIRINGS_PER_TASK = 1_000_000
 TOLERANCE = 1e-5
 MAX_STEPS = 2000
 
@@ -26,22 +20,13 @@ _RESULT = "league bigint, side bigint, games bigint, wins double, strength doubl
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def bradley_terry(pairings: DataFrame, pairings_per_task: int = PAIRINGS_PER_TASK) -> DataFrame:
+def bradley_terry(pairings: DataFrame) -> DataFrame:
     """``league, side, games, wins, strength`` from totals of ``games`` and ``wins``.
 
-    ``pairings`` has one row per ``league``, ``side`` and ``opponent``, in both directions, so its
-    size depends on the number of sides and not of games. Leagues are independent. One with at most
-    ``pairings_per_task`` rows is solved inside a task; any larger ones are solved with joins.
+    ``pairings`` has one row per ``league``, ``side`` and ``opponent``, in both directions, so a
+    league's size depends on its number of sides and not of games. Leagues are independent, and
+    each is solved in a task by the same Newton steps.
     """
-    pairings = materialize(pairings, "pairings")
-    large = pairings.groupBy("league").count().where(F.col("count") > pairings_per_task)
-    if large.isEmpty():
-        return _solve_in_tasks(pairings)
-    by_joins = _solve_with_joins(pairings.join(large, "league", "left_semi"))
-    return _solve_in_tasks(pairings.join(large, "league", "left_anti")).unionByName(by_joins)
-
-
-def _solve_in_tasks(pairings: DataFrame) -> DataFrame:
     return pairings.groupBy("league").applyInPandas(_solve_league, _RESULT)
 
 
@@ -81,37 +66,3 @@ def _newton_step(
         error, last_error = residual @ (residual / diagonal), error
         direction = residual / diagonal + error / last_error * direction
     return solution
-
-
-def _solve_with_joins(pairings: DataFrame) -> DataFrame:
-    """Hunter's minorisation steps, each followed by a correction of the league's overall scale.
-
-    Games say nothing about that scale, so without the correction it would settle very slowly.
-    """
-    strength = F.col("strength")
-    prior_wins, prior_curvature = 2 * strength / (strength + 1), 2 * strength / (strength + 1) ** 2
-    chance = strength / (strength + F.col("opposition"))
-    expected = F.col("expected") + prior_wins
-    sides = pairings.select("league", "side").distinct().withColumn("strength", F.lit(1.0))
-    for _ in range(MAX_STEPS):
-        opponents = sides.toDF("league", "opponent", "opposition")
-        fitted = (
-            pairings.join(opponents, ["league", "opponent"])
-            .join(sides, ["league", "side"])
-            .groupBy("league", "side", "strength")
-            .agg(
-                F.sum("games").alias("games"),
-                F.sum("wins").alias("wins"),
-                F.sum(F.col("games") * chance).alias("expected"),
-            )
-        )
-        fitted = materialize(fitted, "strengths")
-        error_bound = F.abs(F.col("wins") + 1 - expected) / prior_curvature
-        if fitted.where(error_bound >= TOLERANCE).isEmpty():
-            return fitted.drop("expected")
-        updated = fitted.withColumn("strength", strength * (F.col("wins") + 1) / expected)
-        odds_against_prior = F.sum(2 - prior_wins) / F.sum(prior_wins)
-        scales = updated.groupBy("league").agg(odds_against_prior.alias("scale"))
-        rescaled = (strength * F.col("scale")).alias("strength")
-        sides = updated.join(scales, "league").select("league", "side", rescaled)
-    raise ArithmeticError("The strengths did not converge.")

@@ -92,7 +92,10 @@ def game_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_documents(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """The most recently staged documents."""
     documents = Warehouse(spark, data_dir).table("staged_documents").read()
-    return documents.drop("staged_game_id").orderBy(F.desc("document_id")).limit(rows)
+    newest_first = F.desc("document_id")
+    latest = documents.select("document_id").orderBy(newest_first).limit(rows)
+    wanted = F.col("document_id") >= latest.agg(F.min("document_id")).first()[0]
+    return documents.where(wanted).drop("staged_game_id").orderBy(newest_first)
 
 
 def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,6 +207,18 @@ def test_expected_goals_fall_with_distance_whatever_the_shot_type(spark):
     assert all(abs(row.goal_probability - row.is_goal) < 0.5 for row in scored)
 
 
+def test_expected_goals_tell_forty_shot_types_apart(spark):
+    def attempt(game_id, kind, number):
+        outcome = {PLAY_TYPE: "goal" if number < kind else "missed-shot"}
+        place = {"play_sort_order": kind, "play_event_id": number, **dict.fromkeys(COORDINATES, 5)}
+        return {"game_id": game_id, "play_detail_shot_type": f"type {kind}", **outcome, **place}
+
+    learned = [attempt(1, kind, number) for kind in range(40) for number in range(50)]
+    plays = frame(spark, "play_by_play", learned + [attempt(3, kind, 0) for kind in range(40)])
+    scored = rows_of(models.goal_probabilities(plays), "play_sort_order", "goal_probability")
+    assert len(scored) == 40 and (np.diff([chance for _, chance in scored]) > 0).all()
+
+
 def test_held_out_results_do_not_reach_the_models(spark, league):
     plays, games = read_tables(spark, league, "play_by_play", "games")
 
