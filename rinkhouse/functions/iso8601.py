@@ -10,6 +10,7 @@ _TIME = r"(\d\d)(?::?([0-5]\d)(?::?([0-5]\d))?)?(?:[.,](\d{1,12})\d*)?"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _ISO_8601 = rf"^{_DATE}(?:[T ]{_TIME})?(?:{_OFFSET})?\z"
 _FIELDS = "year:$1,month:$3,day:$4,ordinal:$5,week:$6,weekday:$7,clock:$8$9$10,fraction:0.$11"
+_KNOWN_TO_SPARK = r"^\d{4}-\d\d-\d\d(?:T(?!24)\d\d:\d\d:\d\d)?\z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -19,6 +20,15 @@ def wall_clock(text: Column) -> Column:
     The date is a calendar, ordinal or week date, with or without separators. The time may end at
     the hour, minute or second, with a fraction after a point or comma; without one it is midnight.
     """
+
+    def read(own: Column) -> Column:
+        as_usual = F.when(own.rlike(_KNOWN_TO_SPARK), own.try_cast("timestamp_ntz"))
+        return as_usual.when(own.isNotNull(), _by_fields(own))
+
+    return let(text, read)
+
+
+def _by_fields(text: Column) -> Column:
     pattern = F.lit(_ISO_8601)
     fields = F.str_to_map(F.regexp_replace(F.regexp_substr(text, pattern), pattern, _FIELDS))
     return let(fields, lambda own: F.timestamp_add("MICROSECOND", _time(own), _midnight(own)))

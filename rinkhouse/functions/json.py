@@ -26,38 +26,14 @@ from rinkhouse.functions.iso8601 import wall_clock
 UNREAD = "struct<>"
 KEYS_ONLY = f"map<string,{UNREAD}>"
 
-_PLAIN_KEY = re.compile(r"\w+")
-_EXPONENT = r"[eE][+-]?\d+\s*\z"
-
-# Spark truncates a variant cast straight to bigint and accepts "2024" as a date, so values of
-# these types are left as variants and cast here.
-_CAST_HERE = ("bigint", "date", "timestamp_ntz")
-
-
-def raw_type(data_type: str) -> str:
-    """The type to ask of a variant on the way to ``data_type``."""
-    return "variant" if data_type in _CAST_HERE else data_type
-
+# Spark truncates a variant cast straight to bigint, but rounds one cast to this type.
+WHOLE_NUMBER = "decimal(38,0)"
+TIME_TYPES = ("date", "timestamp_ntz")
 
-def from_raw(value: Column, data_type: str) -> Column:
-    """Finish the cast of a value that was read as ``raw_type(data_type)``."""
-    if data_type == "bigint":
-        return F.coalesce(F.to_json(value).try_cast("bigint"), _rounded(value))
-    if data_type in _CAST_HERE:
-        text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-        return wall_clock(text).cast(data_type)
-    return value
-
-
-def _rounded(value: Column) -> Column:
-    """A fraction, a quoted number or a boolean as a whole number.
-
-    Spark's decimal cast fails outright on an extreme exponent, so it gets only values whose size as
-    a double shows that they have none.
-    """
-    size = F.abs(value.try_cast("double"))
-    vanishes = (size < 0.1) & value.cast("string").rlike(_EXPONENT)
-    return F.when(vanishes, 0).when(size < 1e19, value.try_cast("decimal(38,0)").try_cast("bigint"))
+_PLAIN_KEY = re.compile(r"\w+")
+_ENDS_IN_EXPONENT = r"[eE][+-]?\d+\s*\z"
+# Four digits after an "e", or an escape that may stand for any part of that.
+_MAY_BE_LONG_EXPONENT = r"[eE\\](?:[+-]?\p{Nd}{4}|[+-]?\p{Nd}*\\u(?!00[89a-fA-F])|u00[46]5)"
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,12 +45,14 @@ class Json:
 
     variant: Column | str
     path: str = "$"
+    source: str | None = None
+    """The column with the text that the variant was parsed from, if the rows still have it."""
 
     def __getitem__(self, step: str | int) -> Json:
         if isinstance(step, int):
-            return Json(self.variant, f"{self.path}[{step}]")
+            return Json(self.variant, f"{self.path}[{step}]", self.source)
         if _PLAIN_KEY.fullmatch(step):
-            return Json(self.variant, f"{self.path}.{step}")
+            return Json(self.variant, f"{self.path}.{step}", self.source)
         # Spark's paths cannot spell every key, but a map lookup can.
         return Json(F.try_element_at(self.members(), F.lit(step)))
 
@@ -90,7 +68,27 @@ class Json:
 
     def cast(self, data_type: str) -> Column:
         """The value as a column of ``data_type``, by the rules of this module."""
-        return from_raw(self.read(raw_type(data_type)), data_type)
+        if data_type == "bigint":
+            return self.rounded().try_cast(data_type)
+        if data_type in TIME_TYPES:
+            text = F.when(self.spark_type() == "STRING", self.read("string"))
+            return wall_clock(text).cast(data_type)
+        return self.read(data_type)
+
+    def rounded(self) -> Column:
+        """The value as a `WHOLE_NUMBER`.
+
+        Spark's decimal cast fails outright on a quoted exponent of many digits, so it gets only
+        the values whose size as a double shows that they have none.
+        """
+        size = F.abs(self.read("double"))
+        vanishes = (size < 0.1) & self.read("string").rlike(_ENDS_IN_EXPONENT)
+        return F.when(vanishes, 0).when(size < 1e19, self.read(WHOLE_NUMBER))
+
+    def needs_careful_rounding(self) -> Column:
+        """False if no value in here can make a plain cast to `WHOLE_NUMBER` fail."""
+        text = F.col(self.source) if self.source else self.read("string")
+        return text.rlike(_MAY_BE_LONG_EXPONENT)
 
     def is_readable(self) -> Column:
         """Whether the text that this place lies in was well-formed JSON."""

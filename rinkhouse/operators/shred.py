@@ -1,16 +1,22 @@
 """Parsing JSON text and shredding its arrays into typed rows, with no shuffle and no Python."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.json import Json, from_raw, raw_type
+from rinkhouse.functions.binding import let
+from rinkhouse.functions.json import TIME_TYPES, WHOLE_NUMBER, Json
 from rinkhouse.operators.rows import computed_once, select_once
 
 _END_OF_TEXT = "end of text 5f0c2a71"
 
+_Node = TypeVar("_Node")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -47,7 +53,7 @@ def parse(rows: DataFrame, text_column: str) -> tuple[DataFrame, Json]:
     wrapped = F.concat(F.lit("["), text_column, F.lit(f',"{_END_OF_TEXT}"]'))
     is_whole = Json(name)[1].cast("string") == _END_OF_TEXT
     parsed = rows.withColumn(name, computed_once(F.try_parse_json(wrapped)))
-    return parsed.withColumn(name, F.when(is_whole, F.col(name))), Json(name)[0]
+    return parsed.withColumn(name, F.when(is_whole, F.col(name))), Json(name, source=text_column)[0]
 
 
 def flatten(
@@ -73,8 +79,9 @@ def shred(
     """
     # One cast of the whole array is about twice as fast as looking up each path in each element,
     # but it cannot tell an uncastable value from a missing one.
-    element_type = "variant" if strict else _struct_type(fields)
-    parents = select_once(rows, *keep, array.read(f"array<{element_type}>").alias("_elements"))
+    types = _types_by_path(fields)
+    in_bulk = array.elements() if strict else _cast_elements(array, types)
+    parents = select_once(rows, *keep, in_bulk.alias("_elements"))
     kept = parents.columns[:-1]
     explode = F.posexplode_outer if outer else F.posexplode
     elements = parents.select(*kept, explode("_elements").alias("element_index", "_element"))
@@ -83,18 +90,64 @@ def shred(
     if strict:
         values = [field.read(Json("_element"), strict) for field in fields]
     else:
-        values = [from_raw(F.col(f"_element.{field.path}"), field.data_type) for field in fields]
+        values = [_finished(field, types[field.path]) for field in fields]
     return elements.select(*kept, *values).toDF(*kept, *(field.column for field in fields))
 
 
-def _struct_type(fields: Sequence[Field], depth: int = 0) -> str:
-    """The nested struct that has each field's raw type at its path."""
-    by_key: dict[str, list[Field]] = {}
+def nest(leaves: dict[str, _Node], wrap: Callable[[dict[str, _Node]], _Node]) -> _Node:
+    """Put things at their dotted paths; ``wrap`` makes one of an object's members."""
+    inside: dict[str, dict[str, _Node]] = {}
+    for path, leaf in leaves.items():
+        key, _, rest = path.partition(".")
+        inside.setdefault(key, {})[rest] = leaf
+    return wrap({key: own[""] if "" in own else nest(own, wrap) for key, own in inside.items()})
+
+
+def as_struct(members: dict[str, Column]) -> Column:
+    return F.struct(*(member.alias(key) for key, member in members.items()))
+
+
+def _types_by_path(fields: Sequence[Field]) -> dict[str, str]:
+    """What the one cast asks of each path: a variant where Spark's own cast would not do."""
+    stand_ins, types = {"bigint": WHOLE_NUMBER} | dict.fromkeys(TIME_TYPES, "variant"), {}
     for field in fields:
-        by_key.setdefault(field.keys[depth], []).append(field)
-    members = []
-    for key, inside in by_key.items():
-        is_leaf = len(inside[0].keys) == depth + 1
-        member_type = raw_type(inside[0].data_type) if is_leaf else _struct_type(inside, depth + 1)
-        members.append(f"`{key}`:{member_type}")
-    return f"struct<{','.join(members)}>"
+        wanted = stand_ins.get(field.data_type, field.data_type)
+        types[field.path] = wanted if types.get(field.path, wanted) == wanted else "variant"
+    return types
+
+
+def _finished(field: Field, read_as: str) -> Column:
+    value = F.col(f"_element.{field.path}")
+    if read_as == "variant":
+        return Json(value).cast(field.data_type)
+    return value if read_as == field.data_type else value.try_cast(field.data_type)
+
+
+def _cast_elements(array: Json, types: dict[str, str]) -> Column:
+    """The elements as structs of these types.
+
+    The rare array that might make the cast fail has its numbers rounded one by one instead.
+    """
+
+    def read_as(leaves: dict[str, str]) -> Column:
+        return array.read(f"array<{nest(leaves, _struct_type)}>")
+
+    numbers = [path for path, data_type in types.items() if data_type == WHOLE_NUMBER]
+    if not numbers:
+        return read_as(types)
+
+    def round_each(element: Column) -> Column:
+        leaves = {path: reduce(getitem, path.split("."), element) for path in types}
+        rounded = F.transform(F.array(*map(leaves.get, numbers)), lambda raw: Json(raw).rounded())
+
+        def with_numbers(values: Column) -> Column:
+            return nest(leaves | {path: values[n] for n, path in enumerate(numbers)}, as_struct)
+
+        return let(rounded, with_numbers)
+
+    careful = F.transform(read_as(types | dict.fromkeys(numbers, "variant")), round_each)
+    return F.when(array.needs_careful_rounding(), careful).otherwise(read_as(types))
+
+
+def _struct_type(members: dict[str, str]) -> str:
+    return f"struct<{','.join(f'`{key}`:{member}' for key, member in members.items())}>"

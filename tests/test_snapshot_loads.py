@@ -53,14 +53,14 @@ def test_staging_replaces_games_and_appends_teams(spark, warehouse):
 @pytest.mark.parametrize("others", [[None, 5], [{}, {}]], ids=["mixed elements", "only objects"])
 def test_staged_pages_give_the_same_rows_as_their_responses(spark, warehouse, others):
     odd_keys = {"Id": "other", "": 1, "a.b": 2, "a b,=": 3}
-    scores = [2.5, -2.5, "07", True, None, "n/a", [1], {"x": 1}, 1e30, 2**63 - 1]
+    scores = [2.5, -2.5, "07", True, None, "n/a", [1], {"x": 1}, 1e30, 2**63 - 1, "1e-999999999"]
     elements = [game(n, 7, score) | odd_keys for n, score in enumerate(scores * 3)]
     responses = frame(spark, "game_feed", [response(n, day(1), *elements, *others) for n in (1, 2)])
     snapshots.stage_responses(warehouse, responses.withColumn("feed", F.lit("games")))
     staged = snapshots.latest_staged_pages(warehouse, snapshots.GAMES)
     direct = snapshots.usable_pages(responses)
     typed = [rows_of(snapshots.typed_rows(each, snapshots.GAMES)) for each in (staged, direct)]
-    assert typed[0] == typed[1] and len(typed[0]) == 64
+    assert typed[0] == typed[1] and len(typed[0]) == 70
 
 
 def test_every_landed_file_is_accounted_for(warehouse, tmp_path):
