@@ -13,7 +13,7 @@ copies first where there may be very many. A null key is a sequence too, but is
 Pass only the columns that are needed: Spark generates no code for rows of more than 100 fields.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,8 +52,8 @@ def with_latest(
     slices = _Slices(rows, keys, [*order, column])
     filled = slices.rows.where(F.isnotnull(column)).withColumn("_value", slices.place)
     within_slice = F.last(column, ignorenulls=True).over(slices.so_far)
-    latest = F.coalesce(within_slice, F.col("_carried")[column]).alias(f"latest_{column}")
-    return slices.with_carried(slices.rows, filled, F.max).select(*rows.columns, latest)
+    latest = F.coalesce(within_slice, F.col("_carried._value")[column]).alias(f"latest_{column}")
+    return slices.with_carried(slices.rows, filled, {"_value": F.max}).select(*rows.columns, latest)
 
 
 def with_run_number(
@@ -71,9 +71,38 @@ def with_run_number(
     slices = _Slices(rows, keys, [*order, column])
     breaks = ~continues(slices.previous(column, F.col(column)), F.col(column))
     flagged = slices.rows.withColumn("_value", flag(breaks))
-    changes = F.sum("_value").over(slices.so_far) + F.coalesce("_carried", F.lit(0))
+    changes = F.sum("_value").over(slices.so_far) + F.zeroifnull("_carried._value")
     run_number = (changes + 1).alias("run_number")
-    return slices.with_carried(flagged, flagged, F.sum).select(*rows.columns, run_number)
+    carried = slices.with_carried(flagged, flagged, {"_value": F.sum})
+    return carried.select(*rows.columns, run_number)
+
+
+def with_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+    minima: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``preceding_NAME``: a column's sum, maximum or minimum over the key's earlier rows.
+
+    ``order`` must tell a key's rows apart. Over no values, a sum is 0 and the others are null.
+    """
+
+    def add(one: Column, other: Column) -> Column:
+        return F.zeroifnull(one) + F.zeroifnull(other)
+
+    slices = _Slices(rows, keys, order)
+    earlier = slices.window.rowsBetween(Window.unboundedPreceding, -1)
+    kinds = ((sums, F.sum, add), (maxima, F.max, F.greatest), (minima, F.min, F.least))
+    totals = {name: total for names, total, _ in kinds for name in names}
+    preceding = (
+        combine(total(name).over(earlier), F.col("_carried")[name]).alias(f"preceding_{name}")
+        for names, total, combine in kinds
+        for name in names
+    )
+    return slices.with_carried(slices.rows, slices.rows, totals).select(*rows.columns, *preceding)
 
 
 class _Slices:
@@ -102,19 +131,20 @@ class _Slices:
         )
 
     def with_carried(
-        self, rows: DataFrame, values: DataFrame, total: Callable[[str], Column]
+        self, rows: DataFrame, values: DataFrame, totals: Mapping[str, Callable[[str], Column]]
     ) -> DataFrame:
-        """Add ``_carried`` to sliced rows: the ``total`` of ``_value`` in all earlier slices."""
+        """Add the struct ``_carried`` to sliced rows: the ``totals`` of all earlier slices."""
         every_slice = self._cuts.select(
             *self.keys, F.explode(F.sequence(F.lit(1), F.size("_cuts"))).alias("_slice")
         )
         by_slice = Window.partitionBy(self.keys).orderBy("_slice")
-        earlier = total("_value").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
+        before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = [total(name).over(before).alias(name) for name, total in totals.items()]
         carried = (
             union_all([values.where(F.isnotnull("_slice")), every_slice])
             .groupBy(*self.keys, "_slice")
-            .agg(total("_value").alias("_value"))
-            .select(*self.keys, "_slice", earlier.alias("_carried"))
+            .agg(*(total(name).alias(name) for name, total in totals.items()))
+            .select(*self.keys, "_slice", F.struct(earlier).alias("_carried"))
         )
         return rows.join(F.broadcast(carried), [*self.keys, "_slice"], "left")
 

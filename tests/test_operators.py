@@ -15,7 +15,7 @@ from rinkhouse.operators.graphs import distances, page_rank
 from rinkhouse.operators.logistic import fit_logistic
 from rinkhouse.operators.membership import with_not_in
 from rinkhouse.operators.paired_comparisons import bradley_terry
-from rinkhouse.operators.upsert import ambiguous, unambiguous, upsert, upsert_in_turn
+from rinkhouse.operators.upsert import check_keys, rejected, unambiguous, upsert, upsert_in_turn
 from rinkhouse.sources.tables import local_rows
 from tests.support import in_order, rows_of, settings
 
@@ -72,6 +72,18 @@ def test_run_numbers(spark, sequence_rows):
     assert rows_of(result) == in_order(expected)
 
 
+def test_totals_of_preceding_rows(spark, sequence_rows):
+    distinct, expected = set(sequence_rows), []
+    for group in by_key(distinct):
+        for n, row in enumerate(group):
+            places = [place for _, place, _ in group[:n] if place is not None]
+            total = sum(value or 0 for *_, value in group[:n])
+            expected.append((*row, total, min(places, default=None)))
+    rows = numbers(spark, "key place value", list(distinct))
+    result = sequences.with_preceding(rows, ["key"], ["place", "value"], ["value"], [], ["place"])
+    assert rows_of(result) == expected
+
+
 def test_numbering_is_gapless_across_partitions(spark):
     ids = random.Random(1).sample(range(-(2**61), 2**61), 500)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -91,7 +103,8 @@ def test_keys_are_either_unambiguous_or_rejected(spark):
     rows = numbers(spark, "id value", values)
     assert rows_of(unambiguous(rows, ["id"])) == [(1, None), (3, 8)]
     conflicts = [(2, 5, "conflict"), (2, 5, "conflict"), (2, None, "conflict")]
-    assert rows_of(ambiguous(rows, "id")) == [*conflicts, (None, 7, "no_key")]
+    set_aside = rejected(rows, check_keys(rows, ["id"]), "id")
+    assert rows_of(set_aside) == [*conflicts, (None, 7, "no_key")]
 
 
 def test_merging_in_turn_equals_merging_one_by_one(spark):
@@ -166,17 +179,17 @@ def test_distances_follow_long_chains_and_shortcuts(spark):
     assert dict(distances(members, "node", ["team"], F.lit(0)).collect()) == expected
 
 
-@pytest.mark.parametrize("pairings_per_task", [1000, 7], ids=["in tasks", "with joins"])
-def test_strengths_solve_their_equations(spark, pairings_per_task):
-    # League 1 is lopsided and falls into two parts; only league 2 has more than seven pairings.
+def test_strengths_solve_their_equations(spark):
+    # League 1 is lopsided and falls into two parts; league 3 has an unbeaten team among 38.
     records = [(1, 1, 2, 10**6, 10**6), (1, 2, 3, 5, 2.5), (1, 8, 9, 1, 0)]
     records += [(2, a, b, 6, (a * b) % 5 + 1) for a in range(4) for b in range(a)]
+    records += [(3, a, b, 10, 10 if a == 37 else (a + b) % 9) for a in range(38) for b in range(a)]
     records += [(league, b, a, games, games - wins) for league, a, b, games, wins in records]
     columns = dict.fromkeys(["league", "side", "opponent", "games"], "bigint") | {"wins": "double"}
-    result = bradley_terry(local_rows(spark, records, columns), pairings_per_task).collect()
+    result = bradley_terry(local_rows(spark, records, columns)).collect()
 
     strengths = {(row.league, row.side): row.strength for row in result}
-    assert len(strengths) == len(result) == 9
+    assert len(strengths) == len(result) == 47
     for league, side, games, wins, strength in result:
         own = [record for record in records if record[:2] == (league, side)]
         assert (games, wins) == (sum(r[3] for r in own), sum(r[4] for r in own))
