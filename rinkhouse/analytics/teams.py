@@ -21,11 +21,12 @@ def team_names(teams: DataFrame) -> DataFrame:
     return teams.groupBy("team_id").agg(F.min_by("team_name", preference).alias("team_name"))
 
 
-def team_games(games: DataFrame, game_types: Sequence[int]) -> DataFrame:
-    """Each finished game with a result and two teams, once from either team's side."""
+def from_both_sides(games: DataFrame, *columns: str) -> DataFrame:
+    """These columns of each game between two teams, once as either team sees it."""
 
     def seen_by(own: str, other: str) -> Column:
         return F.struct(
+            F.lit(own).alias("side"),
             F.col(f"{own}_team_id").alias("team_id"),
             F.col(f"{other}_team_id").alias("opponent_id"),
             F.col(f"{own}_score").alias("goals_for"),
@@ -33,13 +34,15 @@ def team_games(games: DataFrame, game_types: Sequence[int]) -> DataFrame:
         )
 
     sides = F.inline(F.array(seen_by("home", "visiting"), seen_by("visiting", "home")))
+    return games.where(F.col("home_team_id") != F.col("visiting_team_id")).select(*columns, sides)
+
+
+def team_games(games: DataFrame, game_types: Sequence[int]) -> DataFrame:
+    """Each finished game with a result and two teams, once from either team's side."""
+    results = games.where(is_finished(game_types) & all_filled("home_score", "visiting_score"))
+    sides = from_both_sides(results, "season_id", "game_id", "game_date", "period").drop("side")
     scored, conceded = F.col("goals_for"), F.col("goals_against")
-    return (
-        games.where(is_finished(game_types) & all_filled("home_score", "visiting_score"))
-        .where(F.col("home_team_id") != F.col("visiting_team_id"))
-        .select("season_id", "game_id", "game_date", "period", sides)
-        .withColumns({"won": scored > conceded, "tied": scored == conceded})
-    )
+    return sides.withColumns({"won": scored > conceded, "tied": scored == conceded})
 
 
 def standings(games: DataFrame, seasons: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.analytics import (
     first_to_n,
+    form,
     leads,
+    manpower,
     models,
     networks,
     play_stats,
@@ -74,6 +76,11 @@ def penalty_kill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return play_stats.penalty_kills(*read_tables(spark, data_dir, PLAYS, "games"))
 
 
+def manpower_time_and_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's time and goals per hour at every skater strength, by season."""
+    return manpower.time_and_goals_by_strength(*read_tables(spark, data_dir, PLAYS, "games"))
+
+
 def team_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One box score per game and team."""
     return play_stats.box_scores(*read_tables(spark, data_dir, PLAYS))
@@ -94,6 +101,13 @@ def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.win_streaks(*read_tables(spark, data_dir, "games"))
 
 
+def pregame_team_form(
+    spark: SparkSession, data_dir: str, recent_games: int = form.RECENT_GAMES
+) -> DataFrame:
+    """Both teams' recent results and rest before each game, played or scheduled."""
+    return form.pregame_form(*read_tables(spark, data_dir, "games"), recent_games)
+
+
 def franchise_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time record between franchises, across moves and renamings."""
     return teams.head_to_head(*read_tables(spark, data_dir, "games", "teams"))

@@ -275,3 +275,57 @@ records AS (
     HAVING (games_played >= max(minimum_regular_games_for_goalie_stats_leaders)) IS NOT FALSE)
 SELECT *, rank() OVER (PARTITION BY season_id ORDER BY save_rate DESC)::INT AS standing FROM records
 """
+
+PREGAME_TEAM_FORM = """
+WITH taken AS (
+    FROM games
+    WHERE game_type IN (2, 3) AND game_date IS NOT NULL AND home_team_id <> visiting_team_id),
+sides AS (
+    SELECT *, 'home' AS side, home_team_id AS team_id, home_score AS scored,
+           visiting_score AS conceded FROM taken
+    UNION ALL SELECT *, 'visiting', visiting_team_id, visiting_score, home_score FROM taken),
+paired AS (
+    SELECT now.game_id, now.team_id, now.side, now.game_date, old.game_date AS played_on,
+           old.scored, old.conceded,
+           row_number() OVER (PARTITION BY now.game_id, now.team_id
+                              ORDER BY old.game_date DESC, old.game_id DESC) <= 10 AS recent
+    FROM sides now
+    LEFT JOIN (FROM sides WHERE game_state_id = 7 AND scored + conceded IS NOT NULL) old
+    ON old.team_id = now.team_id AND old.game_date < now.game_date)
+SELECT game_id, team_id, side, game_date, count(played_on) AS prior_games,
+       game_date - max(played_on) AS days_since_last,
+       avg((scored > conceded)::INT) FILTER (recent) AS recent_win_rate,
+       avg(scored) FILTER (recent) AS recent_goals_for,
+       avg(conceded) FILTER (recent) AS recent_goals_against
+FROM paired GROUP BY game_id, team_id, side, game_date"""
+
+MANPOWER_TIME_AND_GOALS = """
+WITH moments AS (
+    SELECT game_id, season_id, home_team_id, visiting_team_id, play_sort_order, play_event_id,
+           play_period_num AS part, play_situation_code AS code,
+           try_cast(play_time_in_period[:2] AS INT) * 60 + try_cast(play_time_in_period[4:] AS INT)
+           AS clock,
+           list(play_detail_event_owner_team_id) FILTER (play_type_description_key = 'goal')
+           AS scorers
+    FROM play_by_play JOIN games USING (game_id)
+    WHERE home_team_id <> visiting_team_id AND play_sort_order IS NOT NULL AND part IS NOT NULL
+    AND code BETWEEN 0 AND 9999 AND regexp_full_match(play_time_in_period, '[0-9]{2}:[0-5][0-9]')
+    GROUP BY ALL),
+timed AS (
+    SELECT *, if(lead(part) OVER game = part, greatest(lead(clock) OVER game - clock, 0), 0) AS span
+    FROM moments
+    WINDOW game AS (PARTITION BY game_id
+                    ORDER BY play_sort_order, play_event_id NULLS LAST, part, clock, code)),
+sides AS (
+    SELECT *, home_team_id AS team_id, visiting_team_id AS opponent_id,
+           (code // 10 % 10)::INT AS own_skaters, (code // 100 % 10)::INT AS opponent_skaters
+    FROM timed
+    UNION ALL
+    SELECT *, visiting_team_id, home_team_id, (code // 100 % 10)::INT, (code // 10 % 10)::INT
+    FROM timed)
+SELECT season_id, team_id, own_skaters, opponent_skaters, sum(span)::BIGINT AS seconds_played,
+       count(*) FILTER (list_contains(scorers, team_id)) AS goals_for,
+       count(*) FILTER (list_contains(scorers, opponent_id)) AS goals_against,
+       goals_for * 3600 / nullif(seconds_played, 0) AS goals_for_per_hour,
+       goals_against * 3600 / nullif(seconds_played, 0) AS goals_against_per_hour
+FROM sides GROUP BY season_id, team_id, own_skaters, opponent_skaters"""

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.analytics import first_to_n, players
-from rinkhouse.loads import auto_shred, backlog, documents, history, merges, plays
+from rinkhouse.analytics import first_to_n, game_logs, players
+from rinkhouse.loads import auto_shred, backlog, documents, export, history, merges, plays
 from rinkhouse.loads.backfill import DOCUMENT_URL, Backfill, classify_replies
 from rinkhouse.loads.backlog import BATCH_SIZE
 from rinkhouse.loads.refresh import refresh
@@ -173,6 +173,20 @@ def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy.table("players").replace(records)
 
 
+def player_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what every player did in every game, including those who only dressed."""
+    copy = Warehouse(spark, data_dir).working_copy()
+    logs = game_logs.game_logs(copy.read("play_by_play"), copy.read("game_roster"))
+    return copy.table("player_game_logs").replace(logs)
+
+
+def export_game_documents(
+    spark: SparkSession, data_dir: str, plays_per_piece: int = export.PLAYS_PER_PIECE
+) -> DataFrame:
+    """Archive the curated plays and rosters as JSON documents that can be shredded again."""
+    return export.archive_documents(Warehouse(spark, data_dir).working_copy(), plays_per_piece)
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recurring load and report each table's size before and after."""
     copy = Warehouse(spark, data_dir).working_copy()

@@ -228,3 +228,43 @@ play_by_play AS (
           FROM replies WHERE accepted AND attempt = 1)),
 {counter_steps("score")}
 SELECT scored_point, {WIN_COUNTS} FROM arrivals GROUP BY scored_point ORDER BY scored_point"""
+
+PLAYER_GAME_LOGS = """
+WITH kept AS (
+    SELECT *, (play_sort_order, play_event_id) AS play,
+           max(play_detail_duration) OVER (PARTITION BY game_id, play_sort_order, play_event_id)
+           AS minutes
+    FROM (FROM play_by_play WHERE game_id IS NOT NULL
+          QUALIFY create_dtm = max(create_dtm)
+          OVER (PARTITION BY game_id, play_sort_order, play_event_id))
+    WHERE play_period_type IS DISTINCT FROM 'SO'),
+named AS (
+    SELECT DISTINCT game_id, play, minutes, role, player_id
+    FROM (SELECT game_id, play, minutes, COLUMNS('play_detail_(.+)_player_id') AS '\\1' FROM kept)
+    UNPIVOT (player_id FOR role IN (scoring, assist1, assist2, shooting, hitting, winning, losing,
+                                    committed_by, drawn_by))),
+dressed AS (
+    SELECT DISTINCT ON (game_id, player_id) game_id, player_id, team_id, true AS listed
+    FROM game_roster WHERE game_id IS NOT NULL AND player_id IS NOT NULL
+    ORDER BY create_dtm DESC, team_id NULLS LAST)
+SELECT game_id, player_id, team_id, listed IS TRUE AS dressed,
+       count(*) FILTER (role = 'scoring') AS goals,
+       count(DISTINCT play) FILTER (role IN ('assist1', 'assist2')) AS assists,
+       count(DISTINCT play) FILTER (role IN ('shooting', 'scoring')) AS shot_attempts,
+       count(*) FILTER (role = 'hitting') AS hits,
+       count(*) FILTER (role = 'winning') AS faceoffs_won,
+       count(*) FILTER (role = 'losing') AS faceoffs_lost,
+       count(*) FILTER (role = 'committed_by') AS penalties,
+       count(*) FILTER (role = 'drawn_by') AS penalties_drawn,
+       coalesce(sum(minutes) FILTER (role = 'committed_by'), 0)::BIGINT AS penalty_minutes
+FROM dressed FULL JOIN named USING (game_id, player_id) GROUP BY ALL"""
+
+EXPORT_GAME_DOCUMENTS_WITHOUT_TEXT = """
+WITH versions AS (
+    SELECT game_id, create_dtm, count(*) FILTER (is_play) AS plays, count(*) - plays AS spots
+    FROM (SELECT game_id, create_dtm, true AS is_play FROM play_by_play
+          UNION ALL SELECT game_id, create_dtm, false FROM game_roster)
+    WHERE game_id IS NOT NULL GROUP BY game_id, create_dtm)
+SELECT game_id, create_dtm AS retrieve_dtm, skipped // 1000 + 1 AS piece_no,
+       least(plays - skipped, 1000) AS play_count, if(skipped = 0, spots, 0) AS roster_count
+FROM (SELECT *, unnest(range(0, greatest(plays, 1), 1000)) AS skipped FROM versions)"""

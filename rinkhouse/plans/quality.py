@@ -6,7 +6,7 @@ from rinkhouse.analytics.sketches import column_profile
 from rinkhouse.loads.documents import staged_game_ids
 from rinkhouse.loads.history import missed_corrections
 from rinkhouse.loads.snapshots import FEEDS, GAMES, latest_pages
-from rinkhouse.quality import documents, feeds, integrity, scores
+from rinkhouse.quality import documents, feeds, freshness, integrity, paging, scores
 from rinkhouse.schemas import PLAYS_KEY
 from rinkhouse.warehouse import Warehouse, read_tables
 
@@ -74,6 +74,18 @@ def missed_game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_corrections(latest_pages(responses), games)
 
 
+def stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished games whose staged documents were all fetched before they ended."""
+    names = ("games", "game_endings", "staged_documents", "gameday_documents")
+    games, endings, staged, polled = read_tables(spark, data_dir, *names)
+    return freshness.stale_games(games, endings, staged.union(polled))
+
+
+def lost_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each retrieval of the paged games feed, and how many known games they hide."""
+    return paging.find_lost_pages(Warehouse(spark, data_dir).working_copy())
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the curated tables, the rows that have no parent."""
     return integrity.orphans(Warehouse(spark, data_dir).read)

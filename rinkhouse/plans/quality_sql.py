@@ -12,6 +12,7 @@ from rinkhouse.plans.shared_sql import (
     TEAM_FEED,
     key_positions,
     length,
+    parsed,
     value,
 )
 from rinkhouse.schemas import GAME_FIELDS, PLAY_FIELDS, ROSTER_FIELDS
@@ -235,3 +236,51 @@ WITH counted AS (
 SELECT season_id, game_type, max(total) AS announced_games, count(game_id) AS stored_games,
        announced_games - stored_games AS missing_games
 FROM counted GROUP BY season_id, game_type"""
+
+STALE_DOCUMENTS = f"""
+WITH staged AS (
+    SELECT {value("j", "id")} AS game_id, retrieve_dtm, {length("j", "plays")} AS plays
+    FROM (SELECT retrieve_dtm, {parsed("play_by_play_json")} AS j
+          FROM (FROM staged_documents UNION ALL FROM gameday_documents))),
+ended AS (
+    SELECT game_id, coalesce(max(e.end_dtm), update_dtm) AS end_dtm,
+           count(e.end_dtm) > 0 AS end_known
+    FROM games LEFT JOIN game_endings e USING (game_id) WHERE {ELIGIBLE}
+    GROUP BY game_id, update_dtm)
+SELECT game_id, end_dtm, end_known, max(retrieve_dtm) AS last_retrieve_dtm, count(*) AS copies,
+       first(plays ORDER BY retrieve_dtm DESC, plays DESC) AS play_count
+FROM ended JOIN staged USING (game_id)
+GROUP BY game_id, end_dtm, end_known HAVING bool_and(retrieve_dtm < end_dtm)"""
+
+LOST_FEED_PAGES = f"""
+WITH responses AS (
+    SELECT *, json_type(j, '$.data') IS NOT DISTINCT FROM 'ARRAY' AS usable
+    FROM (SELECT *, {parsed("body")} AS j FROM paged_game_feed)),
+elements AS (
+    SELECT list_id, retrieve_dtm, place, {value("e", "id")} AS id
+    FROM (SELECT *, unnest(json_extract(j, '$.data[*]')) AS e,
+                 page_offset + generate_subscripts(json_extract(j, '$.data[*]'), 1) - 1 AS place
+          FROM responses WHERE usable)),
+uncovered AS (
+    SELECT *, place - row_number() OVER (PARTITION BY list_id, retrieve_dtm ORDER BY place) AS run
+    FROM (SELECT list_id, retrieve_dtm, max(list_total) AS total, unnest(range(total)) AS place
+          FROM responses GROUP BY list_id, retrieve_dtm)
+    ANTI JOIN elements USING (list_id, retrieve_dtm, place)),
+gaps AS (
+    SELECT list_id, retrieve_dtm, min(place) AS first_offset, count(*) AS missing_elements,
+           total AS list_total
+    FROM uncovered GROUP BY list_id, retrieve_dtm, total, run),
+bounded AS (
+    SELECT *,
+           (SELECT count(*) FROM responses r
+            WHERE r.list_id = g.list_id AND r.retrieve_dtm = g.retrieve_dtm AND NOT usable
+            AND page_offset - first_offset BETWEEN 0 AND missing_elements - 1) AS failed_responses,
+           (SELECT max(id) FROM elements e WHERE e.list_id = g.list_id
+            AND e.retrieve_dtm = g.retrieve_dtm AND place < first_offset) AS lower_game_id,
+           (SELECT min(id) FROM elements e WHERE e.list_id = g.list_id
+            AND e.retrieve_dtm = g.retrieve_dtm AND place > first_offset) AS upper_game_id
+    FROM gaps g)
+SELECT *, (SELECT count(DISTINCT id) FROM elements e
+           WHERE e.list_id = g.list_id AND e.retrieve_dtm < g.retrieve_dtm
+           AND (id > lower_game_id AND id < upper_game_id) IS NOT FALSE) AS unseen_games
+FROM bounded g"""

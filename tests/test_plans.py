@@ -6,9 +6,11 @@ from importlib import import_module
 
 import pytest
 
+from rinkhouse import Warehouse
+from rinkhouse.loads.plays import play_rows, roster_rows
 from rinkhouse.plans import catalog, loads, loads_sql, quality, quality_sql, raw_views
 from tests.damaged_tables import write_damaged, write_empty
-from tests.support import assert_matches_sql, day, duck
+from tests.support import assert_matches_sql, day, duck, rows_of
 
 PLANS = catalog()
 SQL = {
@@ -89,6 +91,16 @@ def test_rebuild_matches_its_sql_given_the_time(spark, data_dir, plan, sql):
     assert_matches_sql(plan(spark, data_dir, as_of=day(9)), stamped, data_dir)
 
 
+def test_exported_documents_shred_back_to_their_rows(spark, data_dir):
+    documents = loads.export_game_documents(spark, data_dir)
+    sql = loads_sql.EXPORT_GAME_DOCUMENTS_WITHOUT_TEXT
+    assert_matches_sql(documents.drop("play_by_play_json"), sql, data_dir)
+    not_kept = ("update_dtm", "period_num", "ot_periods", "period_type")
+    for table, shred in (("play_by_play", play_rows), ("game_roster", roster_rows)):
+        stored = Warehouse(spark, data_dir).read(table).where("game_id IS NOT NULL")
+        assert rows_of(shred(documents).drop(*not_kept)) == rows_of(stored.drop(*not_kept))
+
+
 def test_flattened_elements_equal_the_landed_ones(spark, data_dir):
     elements = quality.flatten_indexed(spark, data_dir)
     sql = quality_sql.FLATTEN_INDEXED_WITHOUT_TEXT

@@ -5,7 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rinkhouse.analytics import first_to_n, leads, play_stats, players, teams
+from rinkhouse.analytics import (
+    first_to_n,
+    form,
+    game_logs,
+    leads,
+    manpower,
+    play_stats,
+    players,
+    teams,
+)
 from rinkhouse.operators import rows as row_operators
 from rinkhouse.operators import sequences
 from rinkhouse.operators.joins import join_lookup
@@ -94,6 +103,9 @@ CASES = [
     (players.team_stints, (ROSTER, "games"), analytics_sql.PLAYER_TEAM_STINTS),
     (players.scoring_leaders, (PLAYS, "games", ROSTER), analytics_sql.SCORING_LEADERS),
     (teams.win_streaks, ("games",), analytics_sql.TEAM_WIN_STREAKS),
+    (form.pregame_form, ("games",), analytics_sql.PREGAME_TEAM_FORM),
+    (manpower.time_and_goals_by_strength, (PLAYS, "games"), analytics_sql.MANPOWER_TIME_AND_GOALS),
+    (game_logs.game_logs, (PLAYS, ROSTER), loads_sql.PLAYER_GAME_LOGS),
     (scores.sequence_anomalies, (PLAYS,), quality_sql.SCORE_SEQUENCE_ANOMALIES),
     (scores.sessions, (PLAYS,), quality_sql.PLAY_SESSIONS),
     (latest_plays, (PLAYS,), loads_sql.DEDUPE_PLAYS),
