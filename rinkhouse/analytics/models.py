@@ -22,8 +22,8 @@ from rinkhouse.schemas import AWAY_SCORE, COORDINATES, HOME_SCORE, PLAY_KEY, SCO
 from rinkhouse.session import concurrently
 from rinkhouse.sources.folders import materialize
 
-LEAD_SCALE = 4
-"""A lead counts in full up to about this many goals, and logarithmically beyond."""
+LEAD_SCALE = 6
+"""Each further goal of a lead counts for less, and next to nothing well beyond this many."""
 NET_X = 89
 DISTANCE_SCALE = 100
 PRIOR_ATTEMPTS = 50
@@ -50,7 +50,7 @@ def win_probabilities(plays: DataFrame, games: DataFrame) -> DataFrame:
     situations = decided.select(*situation, F.col("home_win").alias("home_won"))
     lead = F.col(HOME_SCORE).cast("double") - F.col(AWAY_SCORE)
     described = situations.withColumns(
-        {"lead": LEAD_SCALE * F.asinh(lead / LEAD_SCALE), "minutes_left": _minutes_left()}
+        {"lead": LEAD_SCALE * F.tanh(lead / LEAD_SCALE), "minutes_left": _minutes_left()}
     )
     # Every game weighs the same. After the count a game has at most one row per lead and minute.
     game_share = F.col("count") / F.sum("count").over(Window.partitionBy("game_id"))
