@@ -12,7 +12,7 @@ A key lies in one range and a patch counts as a whole, so no key is ever half re
 """
 
 from collections.abc import Callable, Collection
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +42,7 @@ class RangedTable(Table):
         super().__init__(spark, path, columns, base)
         self.key = key
         self._range = f"coalesce(shiftright(`{key}`, {RANGE_BITS}), {_NULL_RANGE})"
+        self._ranges_in = cache(lambda patch: Folder(spark, patch).children(f"{_RANGE}=*"))
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """At least the rows with these keys. The files of other ranges are skipped."""
@@ -59,7 +60,7 @@ class RangedTable(Table):
         if appended := _appends_since_patch(history):
             touched = touched.union(self._scan(appended).select(self.key))
         ranges = self._ranges_of(touched)
-        if len(ranges | _patched(self.spark, history).keys()) > MAX_RANGES:
+        if len(ranges | self._patched(history).keys()) > MAX_RANGES:
             self.replace(self._evenly(change(self.read())), label)
         elif ranges:
             rows = change(self._read_ranges(ranges))
@@ -73,7 +74,7 @@ class RangedTable(Table):
     def locate(
         self, history: list[Write], ranges: Collection[int] | None = None
     ) -> tuple[list[str], Column | None]:
-        patched = _patched(self.spark, history)
+        patched = self._patched(history)
         if not patched:
             return super().locate(history)
         paths = [path for number, path in patched.items() if ranges is None or number in ranges]
@@ -88,6 +89,15 @@ class RangedTable(Table):
         spread = rows.repartitionByRange(self.key, F.xxhash64(*rows.columns))
         return spread.sortWithinPartitions(self.key)
 
+    def _patched(self, history: list[Write]) -> dict[int, str]:
+        """The latest folder of each range that has been patched."""
+        return {
+            int(name.partition("=")[2]): f"{write.path}/{name}"
+            for write in history
+            if write.mode == PATCH
+            for name in self._ranges_in(write.path)
+        }
+
     def _ranges_of(self, keys: DataFrame) -> set[int]:
         return {row[0] for row in keys.selectExpr(self._range).distinct().take(MAX_RANGES + 1)}
 
@@ -110,16 +120,6 @@ class RangedTable(Table):
         marked_writer(by_range).mode("append").partitionBy(_RANGE).parquet(path)
 
 
-def _patched(spark: SparkSession, history: list[Write]) -> dict[int, str]:
-    """The latest folder of each range that has been patched."""
-    return {
-        int(name.partition("=")[2]): f"{write.path}/{name}"
-        for write in history
-        if write.mode == PATCH
-        for name in Folder(spark, write.path).children(f"{_RANGE}=*")
-    }
-
-
 def _appends_since_patch(history: list[Write]) -> list[str]:
     first = max((place for place, write in enumerate(history) if write.mode == PATCH), default=0)
     return [write.path for write in history[first:] if write.mode == APPEND]

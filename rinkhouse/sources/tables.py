@@ -118,6 +118,7 @@ class Table:
         self._base = base
         self._folder = Folder(spark, path)
         self._plain = Folder(spark, f"{path}.parquet")
+        self._known_complete: set[Write] = set()
 
     def exists(self) -> bool:
         inherited = self._base.exists() if self._base else self._plain.exists()
@@ -178,8 +179,11 @@ class Table:
         return [w for w in found if w.mode == _UNFINISHED or w.number not in stopped]
 
     def is_complete(self, write: Write) -> bool:
-        name = write.path.rpartition("/")[2]
-        return write.mode != _UNFINISHED and self._folder.holds(f"{name}/_SUCCESS")
+        """A complete write never changes, so a long-running job looks into each only once."""
+        if write not in self._known_complete and write.mode != _UNFINISHED:
+            if self._folder.holds(f"{write.path.rpartition('/')[2]}/_SUCCESS"):
+                self._known_complete.add(write)
+        return write in self._known_complete
 
     def history(self, up_to: int | None = None) -> list[Write]:
         """The last whole write and the completed ones after it. No earlier one is opened."""
