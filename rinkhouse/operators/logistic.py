@@ -18,7 +18,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: str) ->
     three times; store it first if it is costly to compute.
     """
     values = [feature.cast("double") for feature in features]
-    total_weight, average = examples.agg(F.sum("weight"), F.array(*map(F.avg, values))).first()
+    # Rounding must not give a constant feature a tiny spread, which standardising would blow up.
+    means = (F.greatest(F.min(value), F.least(F.avg(value), F.max(value))) for value in values)
+    total_weight, average = examples.agg(F.sum("weight"), F.array(*means)).first()
     if not total_weight:
         return F.lit(0.5)
     both_labels = examples.sparkSession.range(2, numPartitions=1)
