@@ -1,7 +1,8 @@
 """Pieces of DuckDB SQL that several plans' SQL statements share.
 
 DuckDB's parser admits repeated keys and trailing commas, so on such text the SQL and the plans
-differ by design.
+differ by design. Nor does the SQL read extreme exponents or the rarer ISO 8601 forms, which are
+tested against values written by hand.
 """
 
 from collections.abc import Sequence

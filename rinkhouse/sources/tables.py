@@ -172,7 +172,8 @@ class Table:
 
     def writes(self) -> list[Write]:
         """All numbered subfolders in order, from one listing and without opening any."""
-        names = ((name, *name.split("-", 2)) for name in self._folder.children("[0-9]*-*"))
+        numbered = self._folder.children(f"{'[0-9]' * _DIGITS}-*")
+        names = ((name, *name.split("-", 2)) for name in numbered)
         found = [Write(f"{self.path}/{name}", int(number), *rest) for name, number, *rest in names]
         # An object store renames file by file, so a stop can leave a write under both its names.
         stopped = {write.number for write in found if write.mode == _UNFINISHED}

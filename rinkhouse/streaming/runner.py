@@ -53,7 +53,9 @@ class FollowedTable:
 
     def read(self, origin: int) -> DataFrame:
         self.check(origin)
-        paths, is_current = self.table.locate(self.table.history(up_to=origin))
+        # Once the origin has been cleared away, older files must not stand in for it.
+        is_cleared = origin and all(write.number != origin for write in self.table.writes())
+        paths, is_current = self.table.locate([] if is_cleared else self.table.history(origin))
         # Future rewrites are listed too, so that they start the micro-batch that reports them.
         paths += self.table.future_patterns(APPEND, REPLACE, PATCH)
         later = (write for write in self.table.writes() if write.number > origin)

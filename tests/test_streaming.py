@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -122,6 +123,9 @@ def test_shredding_follows_the_staging_table(spark, warehouse):
         store(warehouse, "staged_documents", [document(number)])
         warehouse.table("staged_documents").compact()
         loads.shred_documents(warehouse, follow(warehouse, "staged_documents")).awaitTermination()
+    for path in warehouse.table("staged_documents").unused_paths():
+        shutil.rmtree(path)
+    loads.shred_documents(warehouse, follow(warehouse, "staged_documents")).awaitTermination()
     assert rows_of(warehouse.read("play_by_play"), "game_id") == [(1,), (2,), (3,)]
 
 
