@@ -55,11 +55,11 @@ def join_lookup(
     is_hot = F.struct(*keys) == F.col(hot_key)
     salts = F.coalesce(hot_salts, F.lit(1))
     own_salt = F.pmod(F.hash(*_origin(rows), *(salt_by or rows.columns)), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted, copies = (
-        side.join(hot_keys, is_hot, "left").withColumn(salt, value).drop(hot_key, hot_salts)
-        for side, value in ((rows, own_salt), (lookup, every_salt))
-    )
+    salted = rows.join(hot_keys, is_hot, "left").withColumn(salt, own_salt).drop(hot_key, hot_salts)
+    # Spark drops a generator's input by position, and loses count if it has meanwhile pruned a
+    # struct before it into several fields. So that input comes first.
+    counted = lookup.join(hot_keys, is_hot, "left").select(hot_salts, *lookup.columns)
+    copies = counted.select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(salt))
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
 

@@ -22,6 +22,7 @@ from rinkhouse.operators.revisions import latest_revisions
 from rinkhouse.plans import analytics, analytics_sql, loads_sql, quality_sql
 from rinkhouse.quality import scores
 from rinkhouse.schemas import PLAY_KEY
+from rinkhouse.sources.folders import materialize
 from rinkhouse.warehouse import read_tables
 from tests.support import SOURCE_TABLES, assert_matches_sql, duck, physical_plan, rows_of, settings
 
@@ -135,6 +136,15 @@ def test_a_salted_join_equals_a_plain_one(large_cluster, how):
     assert (salted.columns, rows_of(salted)) == (plain.columns, rows_of(plain))
 
 
+def test_fields_of_a_struct_can_be_read_after_a_salted_join(large_cluster):
+    rows = large_cluster.range(50).selectExpr("id % 5 AS key", "id")
+    stored = materialize(large_cluster.range(5), "keys")
+    lookup = stored.selectExpr("id AS key", "struct(id a, -id b, id > 1 c, id unused) AS own")
+    joined = join_lookup(rows, lookup, "key", "left").where("own.c AND id <=> own.a")
+    packed = joined.select("own.b", F.struct("*").dropFields("own"))
+    assert rows_of(packed) == [(-n, (n, n)) for n in (4, 3, 2)]
+
+
 def test_identical_rows_in_one_file_are_spread(large_cluster, tmp_path):
     copies = large_cluster.range(50_000, numPartitions=1).selectExpr("1L AS id")
     copies.write.parquet(f"{tmp_path}/t")
