@@ -28,7 +28,7 @@ from rinkhouse.llm.batches import (
     struct_array,
     window_hashes,
 )
-from rinkhouse.llm.columns import digest, text_of, with_lookup
+from rinkhouse.llm.columns import digest, record, text_of, with_fields, with_lookup
 from rinkhouse.llm.components import connected_components
 from rinkhouse.operators.joins import join_lookup, unused_name
 from rinkhouse.sources.folders import materialize
@@ -107,14 +107,17 @@ def drop_near_duplicates(
     found = unused_name("class", documents)
     classed = _with_classes(documents, join, identifier, text, found)
     own, document = F.col(found), F.struct("*").dropFields(found)
-    leading = classed.where(own["leads"] & F.col(identifier).eqNullSafe(own["class_id"]))
+    leads = own["leads"] & F.col(identifier).eqNullSafe(own["class_id"])
+    fate = record(stays=own.isNull() | leads, component=own["component"])
+    # No filter gets below this step, so the two branches after it share one shuffle of the texts.
+    staying = with_fields(classed, F.struct(fate.alias(found))).where(own["stays"])
     # Repeated rows tie for the least id, so each class is reduced to one of them.
     leaders = (
-        leading.select(own["component"].alias("component"), document.alias("document"))
+        staying.select(own["component"].alias("component"), document.alias("document"))
+        .where(F.isnotnull("component"))
         .dropDuplicates(["component"])
-        .select("document.*")
     )
-    return classed.where(own.isNull()).drop(found).union(leaders)
+    return staying.where(own["component"].isNull()).drop(found).union(leaders.select("document.*"))
 
 
 def _with_classes(

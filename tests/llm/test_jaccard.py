@@ -87,9 +87,11 @@ def test_one_row_of_each_class_stays(spark):
     rows = [(3, text, "a"), (2, edited(text, 1, 1), "b"), (2, edited(text, 1, 1), "b")]
     rows += [(None, text, "c"), (None, prose(1), "d"), (None, prose(1), "d"), (5, None, "e")]
     documents = with_clashing_columns(corpus(spark, rows), "component")
-    kept = drop_near_duplicates(documents)
+    with settings(spark, NO_BROADCAST):
+        kept = drop_near_duplicates(documents)
+        survivors = in_order((row.doc_id, row.source) for row in kept.collect())
     assert kept.columns == documents.columns
-    assert rows_of(kept, "doc_id", "source") == [(2, "b"), (5, "e"), (None, "d")]
+    assert survivors == [(2, "b"), (5, "e"), (None, "d")]
 
 
 def test_no_documents_have_no_classes(spark):
