@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import getitem
 from typing import TypeVar
 
@@ -116,7 +116,9 @@ def _types_by_path(fields: Sequence[Field]) -> dict[str, str]:
     return types
 
 
+@cache
 def _finished(field: Field, read_as: str) -> Column:
+    """The field's column from the one cast. That of a time takes long enough to build to keep."""
     value = F.col(f"_element.{field.path}")
     if read_as == "variant":
         return Json(value).cast(field.data_type)
