@@ -35,6 +35,7 @@ from rinkhouse.sources.folders import materialize
 
 _SIGNATURE = "struct<n_grams: long, bands: array<long>>"
 _CELLS_PER_PRODUCT = 1 << 22
+_MARKS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,9 @@ def similarity_classes(
     gram. A text without words, such as null, is linked to nothing. Every row is a document:
     repeated rows are linked like other copies, and a null id names a class only if it has no other.
     """
-    found = unused_name("class", documents)
-    classed = _with_classes(documents, join, identifier, text, found)
+    key, found = digest(text_of(text)), unused_name("class", documents)
+    classes, texts = _classify(documents, key, join, identifier, text)
+    classed = with_lookup(documents, key, classes, found, F.col(identifier), texts)
     own = F.col(found)
     columns = {
         "class_id": F.coalesce(own["class_id"], identifier),
@@ -103,9 +105,24 @@ def drop_near_duplicates(
     identifier: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each class of `similarity_classes`, one with the least id, unchanged."""
-    found = unused_name("class", documents)
-    classed = _with_classes(documents, join, identifier, text, found)
+    """Exactly one row of each class of `similarity_classes`, one with the least id, unchanged.
+
+    Linked texts are hashed to one of 2 ** 22 marks, which bounds their broadcast. A document with
+    any other mark has no link, and stays without being shuffled.
+    """
+    key, found = digest(text_of(text)), unused_name("class", documents)
+    classes, texts = _classify(documents, key, join, identifier, text)
+    marks = classes.select(F.pmod(F.hash("key"), F.lit(_MARKS)).alias(found)).distinct()
+    unlinked, marked = (
+        documents.join(F.broadcast(marks), F.pmod(F.hash(key), F.lit(_MARKS)) == F.col(found), how)
+        for how in ("left_anti", "left_semi")
+    )
+    classed = with_lookup(marked, key, classes, found, F.col(identifier), texts)
+    return unlinked.union(_one_per_class(classed, found, identifier))
+
+
+def _one_per_class(classed: DataFrame, found: str, identifier: str) -> DataFrame:
+    """The rows whose struct ``found`` is null, and one leading row of each class."""
     own, document = F.col(found), F.struct("*").dropFields(found)
     leads = own["leads"] & F.col(identifier).eqNullSafe(own["class_id"])
     fate = record(stays=own.isNull() | leads, component=own["component"])
@@ -120,16 +137,14 @@ def drop_near_duplicates(
     return staying.where(own["component"].isNull()).drop(found).union(leaders.select("document.*"))
 
 
-def _with_classes(
-    documents: DataFrame, join: JaccardJoin, identifier: str, text: str, into: str
-) -> DataFrame:
-    """Add the struct ``into``, which is null for a document without links."""
-    key = digest(text_of(text))
+def _classify(
+    documents: DataFrame, key: Column, join: JaccardJoin, identifier: str, text: str
+) -> tuple[DataFrame, DataFrame]:
+    """The results of `_classes` and of `_distinct_texts`."""
     texts = _distinct_texts(documents, key, join, identifier, text)
     spelled = documents.select(key.alias("key"), F.col(text).cast("binary").alias("text"))
     links = materialize(_links(_neighbourhoods(texts, join), spelled, join), "links")
-    classes = materialize(_classes(texts, links), "classes")
-    return with_lookup(documents, key, classes, into, F.col(identifier), texts)
+    return materialize(_classes(texts, links), "classes"), texts
 
 
 def _distinct_texts(
