@@ -9,7 +9,16 @@ _DATE = r"(\d{4})(-?)(?:(\d\d)\2(\d\d)|(\d{3})|W(\d\d)\2([1-7]))"
 _TIME = r"(\d\d)(?::?([0-5]\d)(?::?([0-5]\d))?)?(?:[.,](\d{1,12})\d*)?"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _ISO_8601 = rf"^{_DATE}(?:[T ]{_TIME})?(?:{_OFFSET})?\z"
-_FIELDS = "year:$1,month:$3,day:$4,ordinal:$5,week:$6,weekday:$7,clock:$8$9$10,fraction:0.$11"
+_FIELDS = {
+    "year": "$1",
+    "month": "$3",
+    "day": "$4",
+    "ordinal": "$5",
+    "week": "$6",
+    "weekday": "$7",
+    "clock": "$8$9$10",
+    "fraction": "0.$11",
+}
 _KNOWN_TO_SPARK = r"^\d{4}-\d\d-\d\d(?:T(?!24)\d\d:\d\d:\d\d)?\z"
 _SECONDS_PER_DAY = 86_400
 
@@ -29,12 +38,17 @@ def wall_clock(text: Column) -> Column:
 
 
 def _by_fields(text: Column) -> Column:
+    def assemble(values: Column) -> Column:
+        fields = {name: values[place] for place, name in enumerate(_FIELDS)}
+        return F.timestamp_add("MICROSECOND", _time(fields), _midnight(fields))
+
     pattern = F.lit(_ISO_8601)
-    fields = F.str_to_map(F.regexp_replace(F.regexp_substr(text, pattern), pattern, _FIELDS))
-    return let(fields, lambda own: F.timestamp_add("MICROSECOND", _time(own), _midnight(own)))
+    listed = F.regexp_replace(F.regexp_substr(text, pattern), pattern, ",".join(_FIELDS.values()))
+    # Not str_to_map, whose first use stalls each JVM for seconds.
+    return let(F.split(listed, ","), assemble)
 
 
-def _midnight(fields: Column) -> Column:
+def _midnight(fields: dict[str, Column]) -> Column:
     year, month, day, ordinal, week, weekday = (
         F.lpad(fields[name], 4, "0").cast("int")
         for name in ("year", "month", "day", "ordinal", "week", "weekday")
@@ -51,7 +65,7 @@ def _midnight(fields: Column) -> Column:
     )
 
 
-def _time(fields: Column) -> Column:
+def _time(fields: dict[str, Column]) -> Column:
     """Microseconds since midnight, up to 24:00."""
     digits = F.rpad(fields["clock"], 6, "0")
     hour, minute, second = (F.substring(digits, start, 2).cast("int") for start in (1, 3, 5))
