@@ -1,6 +1,8 @@
 """Merging incoming rows into stored ones, and checking their keys beforehand."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +16,23 @@ Settled = Callable[[Column, Column], Column]
 
 
 def check_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each non-null key, and whether the key's rows differ: ``in_conflict``."""
-    values = (F.any_value(name).alias(name) for name in rows.columns if name not in keys)
+    """One row for each non-null key, and whether the key's rows differ: ``in_conflict``.
+
+    Rows differ if some column has two values, or a value and a null. A single aggregate tells
+    that, so a hot key shrinks to a row per task before the shuffle. The other columns of a key
+    in conflict mean nothing.
+    """
+
+    def varies(name: str) -> Column:
+        differs = (F.min(name) != F.max(name)) | (F.count(name) < F.count("*"))
+        return (F.count(name) > 0) & differs
+
+    others = [name for name in rows.columns if name not in keys]
+    in_conflict = reduce(or_, map(varies, others), F.lit(False))
     return (
         rows.where(all_filled(*keys))
-        .distinct()
         .groupBy(*keys)
-        .agg((F.count("*") > 1).alias("in_conflict"), *values)
+        .agg(in_conflict.alias("in_conflict"), *(F.min(name).alias(name) for name in others))
         .select(*rows.columns, "in_conflict")
     )
 

@@ -107,6 +107,14 @@ def test_keys_are_either_unambiguous_or_rejected(spark):
     assert rows_of(set_aside) == [*conflicts, (None, 7, "no_key")]
 
 
+def test_a_null_conflicts_with_a_value_but_not_with_a_null(spark):
+    alike = [(1, None, None), (1, None, None), (2, 5, None), (2, 5, None)]
+    differing = [(3, 5, None), (3, None, 5), (4, 5, 6), (4, 5, None), (5, 1, 2), (5, 2, 1)]
+    rows = numbers(spark, "key one other", alike + differing)
+    assert rows_of(unambiguous(rows, ["key"])) == [(1, None, None), (2, 5, None)]
+    assert unambiguous(rows.select("key"), ["key"]).count() == 5
+
+
 def test_merging_in_turn_equals_merging_one_by_one(spark):
     def settled(old, new):
         return old["state"] == new["state"]
