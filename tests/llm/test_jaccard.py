@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rinkhouse.llm import queries, queries_sql
+from rinkhouse.llm import jaccard, queries, queries_sql
 from rinkhouse.llm.components import connected_components
 from rinkhouse.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from tests.llm.support import (
@@ -94,6 +94,13 @@ def test_one_row_of_each_class_stays(spark):
     assert survivors == [(2, "b"), (5, "e"), (None, "d")]
 
 
+def test_texts_that_merely_share_a_mark_all_stay(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MARKS", 1)
+    texts = [prose(0, 100), edited(prose(0, 100), 1, 1), prose(1), prose(2), prose(2), None]
+    kept = drop_near_duplicates(corpus(spark, texts))
+    assert rows_of(kept, "doc_id") == [(0,), (2,), (3,), (5,)]
+
+
 def test_no_documents_have_no_classes(spark):
     assert similarity_classes(corpus(spark, [])).isEmpty()
 
