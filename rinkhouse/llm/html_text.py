@@ -37,6 +37,8 @@ _PREFORMATTED = tag_set("listing pre textarea xmp")
 _INDENTED = tag_set("blockquote dd")
 _PARAGRAPHS = HEADINGS | LISTS | tag_set("blockquote dl figure hr listing p pre table xmp")
 _OWN_LINES = BLOCKS | CELLS | tag_set("caption optgroup option textarea tr")
+_NEVER_INLINE = _PREFORMATTED | LISTS | {"table"}
+_BLOCK_DISPLAYS = frozenset({"block", "flex", "flow-root", "grid", "list-item", "table"})
 _UNEVEN_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
@@ -65,6 +67,13 @@ def _lines_of(nodes: Iterable[Element | str], verbatim: bool = False) -> list[st
     return box.finish()
 
 
+def _is_block(element: Element) -> bool:
+    """Whether an element gets lines of its own. Its style overrules its tag."""
+    if element.display == "inline":
+        return element.tag in _NEVER_INLINE
+    return element.tag in _OWN_LINES or element.display in _BLOCK_DISPLAYS
+
+
 class _Box:
     """Lines of text that flow within one block."""
 
@@ -92,7 +101,7 @@ class _Box:
                 self.add_all(["\n"], verbatim)
             elif node.tag == "br":
                 self._wants_blank = not self._end_line()
-            elif node.tag in _OWN_LINES:
+            elif _is_block(node):
                 self._add_block(node, verbatim or node.tag in _PREFORMATTED, markers)
             else:
                 self.add_all(node.children, verbatim, markers)

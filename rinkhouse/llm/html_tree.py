@@ -54,6 +54,15 @@ _ENDS_OPEN = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
+# For an end tag: the open elements beyond which it does not look. All others stop at any block.
+_END_SCOPES = {
+    **dict.fromkeys(BLOCKS | _FORMATTING | _FOREIGN | _SCOPE | {"button", "select"}, _SCOPE),
+    **dict.fromkeys(_TABLE_PARTS | {"table"}, _TABLE_SCOPE),
+    "li": _SCOPE | LISTS,
+    "template": frozenset(),
+}
+_INLINE_SCOPE = _SCOPE | BLOCKS
+
 # A tag, a comment or a declaration. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
@@ -73,6 +82,8 @@ class Element:
     depth: int = 0
     invisible: bool = False
     """Whether its own text is hidden by ``visibility``, which its children may set again."""
+    display: str = ""
+    """The ``display`` of its own style, if that sets one."""
     children: list["Element | str"] = field(default_factory=list)
 
 
@@ -159,13 +170,10 @@ class _TreeBuilder:
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
+        scope = _END_SCOPES.get(tag, _INLINE_SCOPE)
         if tag == "br":
             self.start(tag)
-        elif tag == "template":
-            self._close({tag}, frozenset())
-        elif tag == "table" or tag in _TABLE_PARTS:
-            self._close({tag}, _TABLE_SCOPE)
-        elif not self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE) and tag == "p":
+        elif not self._close(HEADINGS if tag in HEADINGS else {tag}, scope) and tag == "p":
             self._attach(Element("p"))
 
     def _attach(self, element: Element) -> Element:
@@ -175,9 +183,10 @@ class _TreeBuilder:
         element.invisible = visibility in ("hidden", "collapse") or (
             parent.invisible and visibility != "visible"
         )
+        element.display = style.get("display", "none" if "hidden" in attributes else "")
         hidden = (
             element.tag in _NEVER_SHOWN
-            or style.get("display", "none" if "hidden" in attributes else "") == "none"
+            or element.display == "none"
             or _is_closed(element, "dialog")
             or (_is_closed(parent, "details") and element.tag != "summary")
         )

@@ -46,8 +46,17 @@ PAGES = {
     "<b><p>bold</b> on</p>after</p>end": "bold on\n\nafter\n\nend",
     "<svg><title/><path d='M0'/><desc>x</desc></svg>a<div class='cut": "a",
     "</html>text<!-- never closed": "text",
+    "<span><div>o</span>ne</div><label><p hidden>x</label>x</p>two": "one\ntwo",
+    "<button><div hidden>x</button>a<object><p hidden>x</object>b": "ab",
+    "<ul><li>a<ol></li><li>b<li>c</ol><li>d</ul>": "* a\n  1. b\n  2. c\n* d",
+    "<a style=display:block>Home</a><span style='display: FLEX'>News</span>end": "Home\nNews\nend",
+    "<h2 style=display:inline>Owls</h2> <div style=display:inline>win</div>": "Owls win",
+    "<table style=display:inline><td>a<td>b</table><ol style=display:inline><li>c": (
+        "a  b\n\n1. c"
+    ),
 }
-TAGS = "p div b li ul ol table tr td caption pre br h1 dd a select option form blockquote".split()
+TAGS = """p div b span li ul ol table tr td caption pre br h1 dd a select option form button
+    blockquote""".split()
 
 
 @pytest.mark.parametrize(("page", "text"), PAGES.items())
