@@ -2,7 +2,7 @@
 
 A line that many documents of one host share is boilerplate: a menu, a footer, a cookie notice.
 Such lines are removed, and a document that has little else is rejected, as is one that is too
-short or repeats itself.
+short or repeats itself. Near copies share their lines too, so one of them keeps those lines.
 """
 
 from dataclasses import dataclass
@@ -34,8 +34,9 @@ class QualityLimits:
     """The limits of the rules.
 
     A line goes if it is in more than ``line_documents`` documents of a host and also in more than
-    ``line_share`` of them. A document needs ``min_words`` words, before and after that, of which
-    at most ``max_repeat_percent`` lie in repeated windows and at least ``min_kept_share`` remain.
+    ``line_share`` of them or in more than ``line_ceiling``, so the limit stops growing with the
+    host. A document needs ``min_words`` words, before and after that, of which at most
+    ``max_repeat_percent`` lie in repeated windows and at least ``min_kept_share`` remain.
     """
 
     line_documents: int = 4
@@ -43,6 +44,7 @@ class QualityLimits:
     min_words: int = 10
     max_repeat_percent: int = 20
     min_kept_share: float = 0.5
+    line_ceiling: int = 24
 
 
 def apply_quality_rules(
@@ -63,6 +65,10 @@ def apply_quality_rules(
     stay. Documents are told apart by their text, not their id, so exact copies and repeated rows
     count once and all get the same result. Null is a host like any other. A null text fails like
     an empty one, and its ``clean_text`` is null.
+
+    A frequent line is the body of a group of near copies if most of its documents would be depleted
+    and, with those counted as one, it is in ``line_documents`` at most. Such lines stay in the most
+    complete copy, if that saves it from depletion.
     """
     content = text_of(text)
     key = record(host=F.xxhash64(host), text=digest(content))
@@ -70,6 +76,7 @@ def apply_quality_rules(
     distinct = copies.groupBy("key").agg(
         F.count("*").alias("count"), F.any_value("lines").alias("lines")
     )
+    distinct = distinct.withColumn("words", total(F.col("lines.n_words")))
     distinct = materialize(distinct, "line-hashes")
     removals = materialize(_boilerplate(distinct, limits), "boilerplate")
 
@@ -78,8 +85,7 @@ def apply_quality_rules(
     joined = with_lookup(measured, key, removals, removed, F.col(identifier), distinct)
     places, lost = F.col(removed)["places"], F.coalesce(F.col(removed)["n_words"], F.lit(0))
     words = F.col("n_words")
-    needed = F.greatest(F.lit(limits.min_words), limits.min_kept_share * words)
-    depleted = (lost > 0) & (words - lost < needed)
+    depleted = _is_depleted(words, lost, limits)
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
     base_failed = (words < limits.min_words) | repetitive
     clean_text = F.when(lost > 0, _without_lines(content, places)).otherwise(F.col(text))
@@ -175,9 +181,35 @@ def _line_hashes(text: Column) -> Column:
     return F.array_compact(F.transform(F.transform(lines, evenly_spaced), described))
 
 
+def _is_depleted(words: Column, lost: Column, limits: QualityLimits) -> Column:
+    needed = F.greatest(F.lit(limits.min_words), limits.min_kept_share * words)
+    return (lost > 0) & (words - lost < needed)
+
+
 def _boilerplate(distinct: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The ``places`` and ``n_words`` of the frequent lines, for each document that has any."""
-    lines = distinct.select("key", "key.host", F.inline("lines"))
+    """The ``places`` and ``n_words`` of the lines that go, for each document with frequent ones."""
+    lines = distinct.select("key", "key.host", "words", F.inline("lines"))
+    frequent = materialize(_frequent_lines(distinct, limits), "frequent-lines")
+    losses = (
+        join_lookup(lines, frequent, ["host", "line"], "left_semi", key_counts=frequent)
+        .groupBy("key", "words")
+        .agg(
+            F.collect_list(F.struct("place", "line", "n_words")).alias("lines"),
+            F.sum("n_words").alias("lost"),
+        )
+    )
+    losses = materialize(losses, "losses")
+    places, still_lost = F.col("lines.place"), F.col("lost") - F.col("body_words")
+    saved = ~_is_depleted(F.col("words"), still_lost, limits)
+    return losses.join(_copied_bodies(losses, limits), "key", "left").select(
+        "key",
+        F.when(saved, F.array_except(places, "body_places")).otherwise(places).alias("places"),
+        F.when(saved, still_lost).otherwise(F.col("lost")).alias("n_words"),
+    )
+
+
+def _frequent_lines(distinct: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each ``host`` and ``line`` over the limit, with its ``count`` of documents."""
     once_each = F.explode(F.array_distinct("lines.line")).alias("line")
     shared = (
         distinct.select("key.host", once_each)
@@ -186,15 +218,40 @@ def _boilerplate(distinct: DataFrame, limits: QualityLimits) -> DataFrame:
         .where(F.col("documents") > limits.line_documents)
     )
     hosts = materialize(distinct.groupBy("key.host").count(), "hosts")
-    frequent = join_lookup(shared, hosts, "host", key_counts=hosts).where(
-        F.col("documents") > limits.line_share * F.col("count")
+    limit = F.least(limits.line_share * F.col("count"), F.lit(limits.line_ceiling))
+    return (
+        join_lookup(shared, hosts, "host", key_counts=hosts)
+        .where(F.col("documents") > limit)
+        .select("host", "line", F.col("documents").alias("count"))
+    )
+
+
+def _copied_bodies(losses: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The ``body_places`` and ``body_words`` that a document holds on behalf of its near copies.
+
+    Every line ranks its depleted documents alike, so a group's lines fall to the same member.
+    """
+    once_each = F.array_distinct("lines.line")
+    rank = record(lacking=-F.size(once_each), words=F.col("words"), key=F.col("key"))
+    depleted = _is_depleted(F.col("words"), F.col("lost"), limits)
+    holders = (
+        with_fields(losses, record(rank=F.when(depleted, rank)))
+        .select("key.host", "rank", F.explode(once_each).alias("line"))
+        .groupBy("host", "line")
+        .agg(
+            F.min("rank").alias("best"),
+            F.count("rank").alias("depleted"),
+            F.count_if(F.isnull("rank")).alias("others"),
+        )
+        .where(F.col("others") < F.least("depleted", F.lit(limits.line_documents)))
+        .select("best.key", "line")
     )
-    frequent = frequent.select("host", "line", F.col("documents").alias("count"))
-    frequent = materialize(frequent, "frequent-lines")
     return (
-        join_lookup(lines, frequent, ["host", "line"], "left_semi", key_counts=frequent)
+        losses.where(depleted)
+        .select("key", F.inline("lines"))
+        .join(holders, ["key", "line"], "left_semi")
         .groupBy("key")
-        .agg(F.collect_list("place").alias("places"), F.sum("n_words").alias("n_words"))
+        .agg(F.collect_list("place").alias("body_places"), F.sum("n_words").alias("body_words"))
     )
 
 

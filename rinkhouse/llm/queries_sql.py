@@ -69,17 +69,32 @@ repeats AS (
     SELECT doc_id, count(DISTINCT place) AS covered
     FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated) GROUP BY doc_id),
 lines AS (
-    SELECT doc_id, [source] AS host, md5(body) AS content,
+    SELECT doc_id, [source] AS host, sha256(body) AS content, len(w) AS words,
            regexp_extract_all(regexp_replace(lower(unnest(filled)), '[0-9]+', '0', 'g'), '{_WORD}')
            AS line
     FROM docs),
 hosts AS (SELECT [source] AS host, count(DISTINCT body) AS size FROM docs GROUP BY ALL),
 frequent AS (
     SELECT host, line FROM lines JOIN hosts USING (host) GROUP BY host, line, size
-    HAVING count(DISTINCT content) > 4 AND 100 * count(DISTINCT content) > size),
+    HAVING count(DISTINCT content) > greatest(4, least(size / 100, 24))),
+hits AS (
+    SELECT *, count(DISTINCT line) OVER own AS n_frequent,
+           words - sum(len(line)) OVER own < greatest(10, words / 2) AS depleted
+    FROM lines JOIN frequent USING (host, line) WINDOW own AS (PARTITION BY doc_id)),
+holders AS (
+    SELECT host, line,
+           first(content ORDER BY n_frequent DESC, words, content) FILTER (depleted) AS holder
+    FROM hits GROUP BY host, line
+    HAVING count(DISTINCT content) FILTER (NOT depleted)
+           < least(count(DISTINCT content) FILTER (depleted), 4)),
+going AS (
+    SELECT doc_id, line, content IS DISTINCT FROM holder AS goes,
+           sum(len(line) * goes::INT) OVER (PARTITION BY doc_id) AS still_lost
+    FROM hits LEFT JOIN holders USING (host, line)
+    QUALIFY goes OR still_lost > 0 AND words - still_lost < greatest(10, words / 2)),
 removed AS (
     SELECT doc_id, count(*) AS lost_lines, sum(len(line))::BIGINT AS lost
-    FROM lines JOIN frequent USING (host, line) GROUP BY doc_id)
+    FROM going GROUP BY doc_id)
 SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
        len(filled) - len(list_distinct(filled)) AS n_dup_lines,

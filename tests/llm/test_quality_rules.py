@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from rinkhouse.llm import queries, queries_sql
@@ -77,6 +78,32 @@ def test_a_line_must_also_be_in_a_share_of_its_host(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(kept))
 
 
+@pytest.mark.parametrize("host_size", [500, 50_000])
+def test_a_line_in_fifty_documents_goes_whatever_the_size_of_the_host(spark, host_size):
+    texts = [f"{prose(n, 20 if n else 11)}\n{FOOTER}" for n in range(50)]
+    texts += [prose(n, 10) for n in range(50, host_size)]
+    changed = apply_quality_rules(corpus(spark, texts)).where("n_removed_lines > 0 OR NOT kept")
+    expected = [(0, prose(0, 11), False), *((n, prose(n, 20), True) for n in range(1, 50))]
+    assert rows_of(changed, "doc_id", "clean_text", "kept") == expected
+
+
+@pytest.mark.parametrize("changes", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
+def test_each_group_of_near_copies_keeps_one_member(spark, tmp_path, changes):
+    bodies = [[prose(first + n, 20) for n in range(5)] for first in (100, 200)]
+    texts = [*(prose(n) for n in range(5)), *map("\n".join, bodies)]
+    expected = list(enumerate(texts))
+    for body in bodies:
+        for n in range(30):
+            texts.append("\n".join(body).replace(body[n % 5], f"{body[n % 5]} {prose(n, 2)}"))
+    documents = corpus(spark, [f"{text}\n{FOOTER}" for text in (*texts, "little else")])
+    with settings(spark, changes):
+        assert rows_of(filter_by_rules(documents), "doc_id", "text") == expected
+    for name in ("documents", "benchmark"):
+        pq.write_table(documents.toArrow(), tmp_path / f"{name}.parquet")
+    result = queries.quality_rule_verdicts(spark, str(tmp_path))
+    assert_matches_corpus_sql(result, queries_sql.QUALITY_RULE_VERDICTS, str(tmp_path))
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert apply_quality_rules(corpus(spark, [])).isEmpty()
 
