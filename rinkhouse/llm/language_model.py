@@ -2,32 +2,50 @@
 
 Every token is counted, into a vocabulary that stays on the cluster. Training is iterative parameter
 mixing: tasks start from the broadcast weights and take gradient steps over their own documents, a
-shuffle averages their updates, and the next share of the documents starts from that average. Only
-tables of a fixed size are ever collected or broadcast. Tokens are told apart by 64-bit hashes.
+shuffle averages their updates, and the next share of the documents starts from that average. Tasks
+are sent a bounded table of common tokens; rarer ones are joined to the vocabulary with their
+contexts, and then learned and scored in the same way. Tokens are told apart by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.batches import list_array, map_texts, offsets_of, pieces, struct_array
-from rinkhouse.llm.maxent import OWN_SLOTS, SHARED_SLOTS, SLOTS, WIDTH, Model, Outcomes, tokenize
+from rinkhouse.llm.maxent import (
+    OWN_SLOTS,
+    PSEUDO_COUNT,
+    SHARED_SLOTS,
+    UNKNOWN_RANK,
+    WIDTH,
+    Model,
+    Occurrences,
+    Outcomes,
+    Tokens,
+    WordTrees,
+    contexts_of,
+    tokenize,
+)
 from rinkhouse.operators.joins import join_lookup
 from rinkhouse.sources.folders import materialize
 
-PSEUDO_COUNT = 0.5
 MAX_BROADCAST_TOKENS = 1 << 22
 
 _ROWS_PER_BLOCK = 64
+# With its context, a rare token takes up about as many bytes as this many tokens of text.
+_RARE_TOKEN_LOAD = 4
 _UPDATES = "block long, update array<float>"
-_SCORES = """struct<
-    n_tokens: long, n_known: long, log_counts: double, per_count: double, rare: array<long>>"""
+# A token's four context hashes travel as two longs.
+_RARE = "token: long, ending: int, grams: long, skips: long"
+_SCORES = f"""struct<
+    n_tokens: long, n_known: long, log_counts: double, per_count: double,
+    rare: array<struct<{_RARE}>>>"""
 
 
 @dataclass(frozen=True)
@@ -38,7 +56,7 @@ class Training:
     over tasks of about ``tokens_per_task`` tokens, so their updates cost a fixed part of the input.
     """
 
-    hash_bits: int = 16
+    hash_bits: int = 18
     epochs: int = 1
     averagings: int = 2
     learning_rate: float = 0.5
@@ -51,15 +69,21 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` has the ``count`` of every training ``token``."""
+    """A trained model. ``ranked`` is the `vocabulary` with each token's ``rank`` in its slot."""
 
-    vocabulary: DataFrame
+    ranked: DataFrame
     n_tokens: int
     n_distinct: int
     own_tokens: np.ndarray
     slot_masses: np.ndarray
+    trees: WordTrees
     weights: np.ndarray
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        """The ``ending`` and ``count`` of every training ``token``."""
+        return self.ranked.select("token", "ending", "count")
+
     def score(
         self,
         documents: DataFrame,
@@ -73,26 +97,35 @@ class LanguageModel:
         same under the unigram model with half a count added to every token and to one unknown.
         A null or empty text is just its end. Rows with null or repeated ids are each scored.
 
-        Tasks are sent the counts of the tokens whose share is one in ``max_broadcast_tokens`` or
-        more, so of that many at most. The counts of all rarer ones are joined in.
+        Tasks are sent the tokens whose share is one in ``max_broadcast_tokens`` or more, so that
+        many at most, and those with their own slot. All others are joined in, to the same scores.
         """
-        common = F.col("count") >= self.n_tokens / max_broadcast_tokens
-        table = self.vocabulary.where(common).select("token", "count").toArrow()
-        shared = documents.sparkSession.sparkContext.broadcast(
-            (table, self.own_tokens, self.slot_masses, self.weights)
-        )
-        scores = map_texts(F.col(text), _SCORES, lambda: _Scorer(*shared.value).score)
+        common = self._is_common(max_broadcast_tokens)
+        broadcast = documents.sparkSession.sparkContext.broadcast
+        table, shared = broadcast(self.ranked.where(common).toArrow()), broadcast(self._parts())
+
+        def add_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model, trees = shared.value
+            for batch in batches:
+                gains = model.log10_word_gains(trees, _occurrences(batch))
+                yield batch.select(["row", "count"]).append_column("gain", pa.array(gains))
+
+        scores = map_texts(F.col(text), _SCORES, lambda: _Reader(table.value, *shared.value).score)
         scored = documents.select(F.col(identifier).alias("id"), scores.alias("scores"))
         numbered = scored.select(F.monotonically_increasing_id().alias("row"), "id", "scores.*")
         numbered = materialize(numbered, "scores")
 
-        asked = numbered.select("row", F.explode("rare").alias("token"))
+        asked = numbered.select("row", F.inline("rare"))
+        lookup = self.ranked.where(~common).select("token", "count", "rank")
         rare = (
-            join_lookup(asked, self.vocabulary.where(~common).select("token", "count"), "token")
+            join_lookup(asked, lookup, "token", "left")
+            .fillna(UNKNOWN_RANK, "rank")
+            .mapInArrow(add_gains, "row long, count long, gain double")
             .groupBy("row")
             .agg(
-                F.count("*").alias("rare_known"),
+                F.count("count").alias("rare_known"),
                 F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare_log_counts"),
+                F.sum("gain").alias("rare_gain"),
             )
         )
         known = F.col("n_known") + F.zeroifnull("rare_known")
@@ -104,21 +137,29 @@ class LanguageModel:
             "n_tokens",
             known.alias("n_known"),
             (log_counts - F.col("n_tokens") * math.log10(all_counts)).alias("base_score"),
-            (log_counts + F.col("per_count")).alias("score"),
+            (log_counts + F.col("per_count") + F.zeroifnull("rare_gain")).alias("score"),
         )
 
+    def _is_common(self, max_broadcast_tokens: int) -> Column:
+        return F.col("is_own") | (F.col("count") >= self.n_tokens / max_broadcast_tokens)
+
+    def _parts(self) -> tuple[Model, WordTrees]:
+        return Model(Outcomes(self.own_tokens, self.slot_masses), self.weights), self.trees
+
 
 def train_language_model(
     documents: DataFrame,
     training: Training = Training(),
     identifier: str = "doc_id",
     text: str = "text",
+    max_broadcast_tokens: int = MAX_BROADCAST_TOKENS,
 ) -> LanguageModel:
     """Learn from every token of every row, repeated rows included.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Ids
     only deal the rows into shares. Without any rows the model knows no token. Counts are exact;
-    the weights depend a little on how the rows are partitioned.
+    the weights depend a little on how the rows are partitioned, and on which tokens
+    ``max_broadcast_tokens`` leaves to be joined in, as in `LanguageModel.score`.
     """
     texts = documents.select(identifier, F.col(text).cast("binary")).toDF("id", "text")
     counted = texts.select("text").mapInArrow(_count_tokens, "token long, ending int, count long")
@@ -127,26 +168,36 @@ def train_language_model(
     )
     vocabulary = materialize(vocabulary, "vocabulary")
 
-    by_ending = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
     commonest = vocabulary.orderBy(F.desc("count"), "token").take(OWN_SLOTS)
-    # Each shared slot also holds one unknown word, which stands for all with its endings.
-    masses = PSEUDO_COUNT * (np.arange(SLOTS) < SHARED_SLOTS)
-    for ending, tokens, distinct in by_ending:
-        masses[ending] += tokens + PSEUDO_COUNT * distinct
-    for slot, (_, ending, count) in enumerate(commonest, SHARED_SLOTS):
-        masses[slot] = count + PSEUDO_COUNT
-        masses[ending] -= masses[slot]
     own = np.array([row.token for row in commonest], np.int64)
-    n_tokens, n_distinct = (sum(row[column] for row in by_ending) for column in (1, 2))
+    in_slot = Window.partitionBy("is_own", "ending").orderBy(F.desc("count"), "token")
+    ranked = vocabulary.withColumn("is_own", F.col("token").isin(own.tolist()))
+    ranked = materialize(ranked.withColumn("rank", F.row_number().over(in_slot) - 1), "word-ranks")
+
+    # Different counts add up to the tokens at most, so these rows grow only as the root of those.
+    alike = ranked.where("NOT is_own").groupBy("ending", "count").agg(F.count("*").alias("size"))
+    endings, counts, sizes = (column.to_numpy() for column in alike.toArrow().columns)
+    trees = WordTrees(endings, counts, sizes)
+    masses = np.append(trees.masses, np.zeros(OWN_SLOTS))
+    for slot, row in enumerate(commonest, SHARED_SLOTS):
+        masses[slot] = row["count"] + PSEUDO_COUNT
+    n_tokens = int(counts @ sizes) + sum(row["count"] for row in commonest)
+    n_distinct = int(sizes.sum()) + len(own)
 
     weights = np.zeros((1 << training.hash_bits, WIDTH), np.float32)
-    tasks = math.ceil(max(n_tokens, 1) / training.averagings / training.tokens_per_task)
+    model = LanguageModel(ranked, n_tokens, n_distinct, own, masses, trees, weights)
+    common = model._is_common(max_broadcast_tokens)
+    table = ranked.where(common).toArrow()
+    rare = ranked.where(~common).select("token", "rank") if len(table) < n_distinct else None
+    loads = max(n_tokens, 1), _RARE_TOKEN_LOAD * (n_tokens - table["count"].to_numpy().sum())
+    tasks = [math.ceil(load / training.averagings / training.tokens_per_task) for load in loads]
     for epoch in range(training.epochs):
         dealt = F.pmod(F.xxhash64("id", "text", F.lit(epoch)), F.lit(training.averagings))
         for share in range(training.averagings):
-            own_texts = texts.where(dealt == share).select("text").coalesce(tasks)
-            weights = weights + _mean_update(own_texts, (own, masses, weights), training)
-    return LanguageModel(vocabulary, n_tokens, n_distinct, own, masses, weights)
+            own_texts = texts.where(dealt == share).select("text")
+            update = _mean_update(own_texts, rare, (table, *model._parts()), training, tasks)
+            model = replace(model, weights=model.weights + update)
+    return model
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,27 +213,43 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(columns), names=["token", "ending", "count"])
 
 
-def _mean_update(texts: DataFrame, start: tuple, training: Training) -> np.ndarray:
+def _mean_update(
+    texts: DataFrame, rare: DataFrame | None, start: tuple, training: Training, tasks: list[int]
+) -> np.ndarray:
     """The tasks' changes to the weights, each row's weighted by how often the task visited it.
 
     An update has the weighted change and then the visits in each row, and travels in blocks.
+    ``rare`` has the ranks of the tokens that the table in ``start`` lacks, if there are any.
     """
+    text_tasks, rare_tasks = tasks
     shared = texts.sparkSession.sparkContext.broadcast(start)
     shape = ((1 << training.hash_bits) // _ROWS_PER_BLOCK, _ROWS_PER_BLOCK * (WIDTH + 1))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, masses, weights = shared.value
-        model, visits = Model(Outcomes(own, masses), weights.copy()), np.zeros(len(weights), int)
+        table, before, trees = shared.value
+        weights = before.weights
+        model, visits = Model(before.outcomes, weights.copy()), np.zeros(len(weights), int)
+        reader = _Reader(table, model, trees)
         for batch in batches:
-            for piece in pieces(batch["text"]):
-                model.learn(tokenize(piece), visits, training.learning_rate)
+            reader.learn(batch, visits, training.learning_rate)
         evidence = visits.astype(np.float32)[:, None]
         yield _as_blocks(np.hstack([(model.weights - weights) * evidence, evidence]).reshape(shape))
 
+    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Reader(*shared.value)
+        for batch in batches:
+            yield from map(reader.rare, pieces(batch["text"]))
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_blocks(_sum_blocks(batches, shape))
 
-    updates = texts.mapInArrow(descend, _UPDATES).repartition("block").mapInArrow(add_up, _UPDATES)
+    updates = texts.coalesce(text_tasks).mapInArrow(descend, _UPDATES)
+    if rare is not None:
+        # No rare token is a hot key. A merge join would hand them to the descent in sorted runs.
+        asked = texts.mapInArrow(list_rare, f"struct<{_RARE}>")
+        joined = asked.join(rare.hint("shuffle_hash"), "token")
+        updates = updates.union(joined.coalesce(rare_tasks).mapInArrow(descend, _UPDATES))
+    updates = updates.repartition("block").mapInArrow(add_up, _UPDATES)
     update = _sum_blocks(updates.toArrow().to_batches(), shape).reshape(-1, WIDTH + 1)
     shared.destroy()
     return update[:, :WIDTH] / np.maximum(update[:, WIDTH:], 1)
@@ -202,23 +269,63 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> np
     return update
 
 
-class _Scorer:
-    """Sums over each text's tokens, and lists those whose counts the task was not sent."""
+def _occurrences(rare: pa.RecordBatch) -> Occurrences:
+    """Unpack rare tokens that have been joined to their ranks."""
+    contexts = np.column_stack([rare["grams"].to_numpy(), rare["skips"].to_numpy()])
+    return Occurrences(contexts.view(np.uint32), rare["ending"].to_numpy(), rare["rank"].to_numpy())
+
 
-    def __init__(self, common: pa.Table, own: np.ndarray, masses: np.ndarray, weights: np.ndarray):
-        self._model = Model(Outcomes(own, masses), weights)
+def _packed(tokens: Tokens, contexts: np.ndarray, wanted: np.ndarray) -> pa.StructArray:
+    grams, skips = contexts[wanted].view(np.int64).T
+    return struct_array(
+        token=tokens.ids[wanted], ending=tokens.endings[wanted], grams=grams, skips=skips
+    )
+
+
+class _Reader:
+    """Learns or scores the tokens of texts, and lists those whose ranks the task was not sent."""
+
+    def __init__(self, common: pa.Table, model: Model, trees: WordTrees):
+        self._model, self._trees = model, trees
         self._common = pd.Index(common["token"].to_numpy())
-        # A token that is not found has the index -1, and so adds this last 0.
+        self._ranks = common["rank"].to_numpy()
+        # A token that is not found has the index -1, and so gets these last values.
         self._log_counts = np.append(np.log10(common["count"].to_numpy() + PSEUDO_COUNT), 0)
+        self._in_tree = np.append(~common["is_own"].to_numpy(), False)
+
+    def learn(self, batch: pa.RecordBatch, visits: np.ndarray, rate: float) -> None:
+        """Learn from a batch of texts, or from one of rare tokens with their ranks."""
+        if "rank" in batch.column_names:
+            self._model.learn_words(self._trees, _occurrences(batch), visits, rate)
+            return
+        for piece in pieces(batch["text"]):
+            tokens, contexts, entries = self._read(piece)
+            self._model.learn(tokens, visits, rate)
+            words = self._words(tokens, contexts, entries)
+            self._model.learn_words(self._trees, words, visits, rate)
+
+    def rare(self, texts: list[bytes]) -> pa.RecordBatch:
+        tokens, contexts, entries = self._read(texts)
+        return pa.RecordBatch.from_struct_array(_packed(tokens, contexts, entries < 0))
 
     def score(self, texts: list[bytes]) -> pa.StructArray:
-        tokens = tokenize(texts)
-        entries, firsts = self._common.get_indexer(tokens.ids), offsets_of(tokens.sizes)[:-1]
+        tokens, contexts, entries = self._read(texts)
+        words, firsts = self._words(tokens, contexts, entries), offsets_of(tokens.sizes)[:-1]
+        per_count = self._model.log10_per_count(tokens)
+        per_count[self._in_tree[entries]] += self._model.log10_word_gains(self._trees, words)
         n_rare = np.add.reduceat(entries < 0, firsts, dtype=np.int64)
         return struct_array(
             n_tokens=tokens.sizes,
             n_known=tokens.sizes - n_rare,
             log_counts=np.add.reduceat(self._log_counts[entries], firsts),
-            per_count=np.add.reduceat(self._model.log10_per_count(tokens), firsts),
-            rare=list_array(n_rare, tokens.ids[entries < 0]),
+            per_count=np.add.reduceat(per_count, firsts),
+            rare=list_array(n_rare, _packed(tokens, contexts, entries < 0)),
         )
+
+    def _read(self, texts: list[bytes]) -> tuple[Tokens, np.ndarray, np.ndarray]:
+        tokens = tokenize(texts)
+        return tokens, contexts_of(tokens), self._common.get_indexer(tokens.ids)
+
+    def _words(self, tokens: Tokens, contexts: np.ndarray, entries: np.ndarray) -> Occurrences:
+        at = np.flatnonzero(self._in_tree[entries])
+        return Occurrences(contexts.take(at, axis=0), tokens.endings[at], self._ranks[entries[at]])

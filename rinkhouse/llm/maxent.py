@@ -1,9 +1,9 @@
 """A hashed maximum-entropy language model: its features, softmax and gradient, on NumPy batches.
 
-The model predicts one of `WIDTH` classes and then one of that class's `WIDTH` slots, each by a
-softmax over hashed n-gram and skip features. The commonest words have a slot of their own. All
-others share slots by their last bytes, which keeps inflection and punctuation predictable, and
-are told apart within a slot by their counts alone. With zero weights it is the unigram model.
+The model predicts one of `WIDTH` classes, then one of that class's `WIDTH` slots, and then the word
+within the slot, down a tree in which every known word has a leaf. Each step is a softmax over
+hashed n-gram and skip features of the words before. The commonest words have a slot of their own,
+and the others are grouped by their last bytes. With zero weights it is the unigram model.
 """
 
 from collections.abc import Iterator
@@ -12,19 +12,22 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from rinkhouse.llm.batches import hash_ranges, mix, ranks_within, split_words
+from rinkhouse.llm.batches import hash_ranges, mix, offsets_of, ranks_within, split_words
 
 WIDTH = 32
 SLOTS = WIDTH * WIDTH
 SHARED_SLOTS = 768
 OWN_SLOTS = SLOTS - SHARED_SLOTS
 ENDING_BYTES = 3
+PSEUDO_COUNT = 0.5
+UNKNOWN_RANK = -1
 
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 """How far back each feature looks: a bigram, a trigram and two skip features."""
 
 MINIBATCH = 1000
 
+_START_OF_TEXT = 0
 _END_OF_TEXT = 1
 _GREATEST_LOGIT = 30.0
 _PRIOR_VISITS = 16
@@ -69,61 +72,143 @@ class Outcomes:
         return self._numbers[np.where(own < 0, tokens.endings, SHARED_SLOTS + own)]
 
 
+class Occurrences(NamedTuple):
+    """Words of shared slots, each with its row of `contexts_of`."""
+
+    contexts: np.ndarray
+    endings: np.ndarray
+    ranks: np.ndarray
+    """Each word's place in its slot by falling count, from 0, or `UNKNOWN_RANK`."""
+
+
+class _Level(NamedTuple):
+    """One decision for each of several tokens: at which node, and which child is the truth."""
+
+    contexts: np.ndarray
+    nodes: np.ndarray
+    truths: np.ndarray
+    names: np.ndarray
+    """For each node, a number that no other node of the model has."""
+    priors: np.ndarray
+    """For each node, the unigram shares of its children."""
+
+
+class WordTrees:
+    """For each shared slot, a tree with a leaf for each of its words and a last for the unknown.
+
+    A node is a range of ranks, so the trees need no list of words: only, as ``sizes``, how many
+    words have each of the ``endings`` and ``counts``.
+    """
+
+    def __init__(self, endings: np.ndarray, counts: np.ndarray, sizes: np.ndarray):
+        endings = np.append(endings, np.arange(SHARED_SLOTS))
+        counts = np.append(counts, np.zeros(SHARED_SLOTS))
+        sizes = np.append(sizes, np.ones(SHARED_SLOTS, np.int64))
+        order, masses = np.lexsort((-counts, endings)), sizes * (counts + PSEUDO_COUNT)
+        self.masses = np.bincount(endings, masses)
+        self._roots = offsets_of(np.bincount(endings, sizes).astype(np.int64))
+        self._words_before = offsets_of(sizes[order]).astype(np.float64)
+        self._mass_before = np.append(0, np.cumsum(masses[order]))
+
+    def levels(self, words: Occurrences) -> Iterator[tuple[np.ndarray, _Level]]:
+        """From the slots down: which words have not reached their leaves, and their decisions."""
+        low, high = self._roots[words.endings], self._roots[words.endings + 1]
+        leaves = np.where(words.ranks == UNKNOWN_RANK, high - 1, low + words.ranks)
+        which, steps, depth = np.arange(len(leaves)), np.arange(WIDTH + 1), 0
+        while len(going := np.flatnonzero(high - low > 1)):
+            which, leaves = which[going], leaves[going]
+            starts = np.sort(pd.unique(low[going]))
+            sizes = (np.sort(pd.unique(high[going])) - starts)[:, None]
+            # A root's children grow geometrically, which gives common words short paths.
+            cuts = sizes * steps // WIDTH if depth else sizes ** (steps / WIDTH) * (steps > 0)
+            edges = starts[:, None] + np.minimum(np.maximum(cuts.astype(np.int64), steps), sizes)
+            before = np.interp(edges, self._words_before, self._mass_before)
+            priors = (np.diff(before) / (before[:, -1:] - before[:, :1])).astype(np.float32)
+            children = np.searchsorted(edges[:, :-1].ravel(), leaves, "right") - 1
+            nodes, truths = np.divmod(children, WIDTH)
+            contexts, names = words.contexts.take(which, axis=0), SLOTS + starts * WIDTH + depth
+            yield which, _Level(contexts, nodes, truths, names, priors)
+            low, high, depth = edges[nodes, truths], edges[nodes, truths + 1], depth + 1
+
+
 class Model:
-    """``weights`` has a row of `WIDTH` logits per hash bucket, shared by both levels."""
+    """``weights`` has a row of `WIDTH` logits per hash bucket, shared by all levels."""
 
     def __init__(self, outcomes: Outcomes, weights: np.ndarray):
         self.outcomes = outcomes
         self.weights = weights
         shares = (outcomes.masses / outcomes.masses.sum()).astype(np.float32)
         self._slot_priors = shares.reshape(WIDTH, WIDTH)
-        self._class_prior = self._slot_priors.sum(axis=1)
+        self._class_prior = self._slot_priors.sum(axis=1)[None]
 
     def log10_per_count(self, tokens: Tokens) -> np.ndarray:
-        """For each token, log10 of its probability in its context over its smoothed count."""
+        """For each token, log10 of its slot's probability in its context over the slot's mass."""
         slots = self.outcomes.slots(tokens)
-        contexts = _contexts(slots, tokens.sizes)
-        result = -np.log10(self.outcomes.masses[slots])
-        for first in range(0, len(slots), MINIBATCH):
-            part = slice(first, first + MINIBATCH)
-            for _, chances, chosen in self._decisions(contexts[:, part], slots[part]):
-                result[part] += np.log10(chances[chosen], dtype=np.float64)
-        return result
+        levels = self._slot_levels(_slot_contexts(tokens, slots), slots)
+        return sum(map(self._log10_chances, levels)) - np.log10(self.outcomes.masses[slots])
+
+    def log10_word_gains(self, trees: WordTrees, words: Occurrences) -> np.ndarray:
+        """For each word, log10 of its probability within its slot over its unigram share of it."""
+        gains = np.zeros(len(words.ranks))
+        for which, level in trees.levels(words):
+            shares = level.priors[level.nodes, level.truths]
+            gains[which] += self._log10_chances(level) - np.log10(shares, dtype=np.float64)
+        return gains
 
     def learn(self, tokens: Tokens, visits: np.ndarray, rate: float) -> None:
-        """Take gradient steps over the tokens in shuffled minibatches, and count the ``visits``.
+        """Take gradient steps toward the slots in shuffled minibatches, and count the ``visits``.
 
         As in AdaGrad, a row's step shrinks with the root of the times that it has been visited.
         """
         slots = self.outcomes.slots(tokens)
-        contexts = _contexts(slots, tokens.sizes)
         order = np.random.default_rng(0).permutation(len(slots))
-        for first in range(0, len(slots), MINIBATCH):
-            part = order[first : first + MINIBATCH]
-            for features, gradient, chosen in self._decisions(contexts[:, part], slots[part]):
-                gradient[chosen] -= 1
-                np.add.at(visits, features.ravel(), 1)
-                steps = -rate / np.sqrt(_PRIOR_VISITS + visits[features], dtype=np.float32)
-                for rows, step in zip(features, steps):
-                    _add_to_rows(self.weights, rows, gradient * step[:, None])
-
-    def _decisions(self, contexts: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """The feature rows, the softmax and the index of the truth, for classes and then slots."""
+        contexts = _slot_contexts(tokens, slots).take(order, axis=0)
+        for level in self._slot_levels(contexts, slots[order]):
+            self._descend(level, visits, rate)
+
+    def learn_words(
+        self, trees: WordTrees, words: Occurrences, visits: np.ndarray, rate: float
+    ) -> None:
+        """Like `learn`, for the words within their slots."""
+        order = np.random.default_rng(0).permutation(len(words.ranks))
+        for _, level in trees.levels(Occurrences(*(part.take(order, axis=0) for part in words))):
+            self._descend(level, visits, rate)
+
+    def _slot_levels(self, contexts: np.ndarray, slots: np.ndarray) -> Iterator[_Level]:
         classes, members = np.divmod(slots, WIDTH)
-        within_class = mix(contexts + classes.astype(np.uint64))
-        levels = (
-            (contexts, self._class_prior, classes),
-            (within_class, self._slot_priors.take(classes, axis=0), members),
-        )
-        for hashed, prior, truth in levels:
-            features = hashed.view(np.int64) & (len(self.weights) - 1)
+        yield _Level(contexts, np.zeros_like(slots), classes, np.array([WIDTH]), self._class_prior)
+        yield _Level(contexts, classes, members, np.arange(WIDTH), self._slot_priors)
+
+    def _log10_chances(self, level: _Level) -> np.ndarray:
+        found = [chances[chosen] for _, chances, chosen in self._decisions(level)]
+        return np.log10(np.concatenate([[], *found]))
+
+    def _descend(self, level: _Level, visits: np.ndarray, rate: float) -> None:
+        for features, gradient, chosen in self._decisions(level):
+            gradient[chosen] -= 1
+            before = visits[features]
+            np.add.at(visits, features.ravel(), 1)
+            after = visits[features]
+            steps = rate / np.sqrt(_PRIOR_VISITS + after, dtype=np.float32)
+            # A row's repeats in a minibatch would overshoot together, so their mean is the most.
+            steps = -np.minimum(steps, 1 / (after - before).astype(np.float32))
+            for rows, step in zip(features, steps):
+                _add_to_rows(self.weights, rows, gradient * step[:, None])
+
+    def _decisions(self, level: _Level) -> Iterator[tuple]:
+        """The feature rows, the softmax and the index of the truth, for each minibatch."""
+        salts = mix(level.names.astype(np.uint64))[level.nodes]
+        hashed = mix(level.contexts.T.astype(np.uint64, order="C") + salts)
+        for first in range(0, len(salts), MINIBATCH):
+            part = slice(first, first + MINIBATCH)
+            features = hashed[:, part].view(np.int64) & (len(self.weights) - 1)
             logits = self.weights.take(features[0], axis=0)
             for rows in features[1:]:
                 logits += self.weights.take(rows, axis=0)
             chances = np.exp(logits.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, logits), logits)
-            chances *= prior
+            chances *= level.priors.take(level.nodes[part], axis=0)
             chances /= (chances @ np.ones(WIDTH, np.float32))[:, None]
-            yield features, chances, (np.arange(len(truth)), truth)
+            yield features, chances, (np.arange(len(chances)), level.truths[part])
 
 
 def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -135,17 +220,23 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Non
     np.add.at(table.view(np.complex64).ravel(), cells.ravel(), values.view(np.complex64).ravel())
 
 
-def _contexts(slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash per feature and token, of the earlier slots in its text that the feature looks at."""
-    places = ranks_within(sizes)
+def contexts_of(tokens: Tokens) -> np.ndarray:
+    """A hash per token and feature, of the earlier words in its text that the feature looks at."""
+    places = ranks_within(tokens.sizes)
     earlier = {
-        distance: np.where(places < distance, SLOTS, np.roll(slots, distance))
+        distance: np.where(places < distance, _START_OF_TEXT, np.roll(tokens.ids, distance))
         for distance in set().union(*CONTEXTS)
     }
-    codes = np.zeros((len(CONTEXTS), len(slots)), np.int64)
-    for number, (code, distances) in enumerate(zip(codes, CONTEXTS), 1):
-        code += number
+    contexts = np.empty((len(places), len(CONTEXTS)), np.uint32)
+    for number, distances in enumerate(CONTEXTS):
+        code = np.uint64(number + 1)
         for distance in distances:
-            code *= SLOTS + 1
-            code += earlier[distance]
-    return mix(codes.view(np.uint64))
+            code = mix(code + earlier[distance].view(np.uint64))
+        contexts[:, number] = code
+    return contexts
+
+
+def _slot_contexts(tokens: Tokens, slots: np.ndarray) -> np.ndarray:
+    """`contexts_of` and the slot before, which still tells something after a word never seen."""
+    before = np.where(ranks_within(tokens.sizes) == 0, SLOTS, np.roll(slots, 1))
+    return np.column_stack([contexts_of(tokens), before.astype(np.uint32)])

@@ -9,7 +9,17 @@ import pytest
 
 from rinkhouse.llm import queries
 from rinkhouse.llm.language_model import Training, train_language_model
-from rinkhouse.llm.maxent import SHARED_SLOTS, Model, Outcomes, Tokens, tokenize
+from rinkhouse.llm.maxent import (
+    OWN_SLOTS,
+    SHARED_SLOTS,
+    UNKNOWN_RANK,
+    Model,
+    Occurrences,
+    Outcomes,
+    Tokens,
+    contexts_of,
+    tokenize,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_words,
@@ -65,6 +75,35 @@ def test_the_probabilities_of_all_next_tokens_sum_to_one(model):
     per_count = maxent.log10_per_count(Tokens(all_ids, all_endings, np.full(len(ids), 3)))
     assert (10 ** per_count[2::3] * (counts + 0.5)).sum() == pytest.approx(1, abs=1e-4)
 
+    rank_of = dict(model.ranked.select("token", "rank").collect())
+    ranks = np.array([rank_of.get(token, UNKNOWN_RANK) for token in ids])
+    shared = ~np.isin(ids, model.own_tokens)
+    contexts = np.tile(contexts_of(context)[2], (shared.sum(), 1))
+    words = Occurrences(contexts, endings[shared], ranks[shared])
+    gains = maxent.log10_word_gains(model.trees, words)
+    per_count[2::3][shared] += gains
+    assert np.abs(gains).max() > 0.01
+    assert (10 ** per_count[2::3] * (counts + 0.5)).sum() == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("max_broadcast_tokens", [1, 1 << 22], ids=["joined", "broadcast"])
+def test_uncommon_words_with_one_ending_predict_each_other(spark, max_broadcast_tokens):
+    commoner = " ".join(f"w{n}" for n in range(OWN_SLOTS))
+    seen, exchanged = ["boxing ring", "bowling string"], ["boxing string", "bowling ring"]
+    documents = corpus(spark, [commoner] * 60 + seen * 50)
+    trained = train_language_model(documents, max_broadcast_tokens=max_broadcast_tokens)
+    scores = [row.score for row in sorted(trained.score(corpus(spark, seen + exchanged)).collect())]
+    assert min(scores[:2]) > max(scores[2:]) + 1
+
+
+def test_joined_and_broadcast_tokens_score_alike(spark, model):
+    documents = corpus(spark, [*PATTERNED[:5], prose(0, 500), "red never seen"])
+    joined, broadcast = (
+        [row.score for row in sorted(model.score(documents, max_broadcast_tokens=n).collect())]
+        for n in (1, 1 << 22)
+    )
+    assert joined == pytest.approx(broadcast)
+
 
 def test_word_order_and_words_two_places_back_are_learned(spark, model):
     texts = [
