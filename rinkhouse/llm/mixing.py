@@ -34,7 +34,7 @@ class MixTarget:
 
     entropy: float | None = 0.98
     max_epochs: float | None = 4.0
-    size: float = 0.8
+    size: float = 1.0
     seed: int = 0
 
     def __post_init__(self):

@@ -52,7 +52,7 @@ def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, planted
     expected = [(n, sentence(n), len(sentence(n))) for n in sorted(CLEAN)]
     assert rows_of(documents, "doc_id", "text", "n_chars") == expected
     shares = dict(mix(spark, documents, planted).groupBy("source").count().collect())
-    assert shares == {"big": 9, None: 7}
+    assert shares == {"big": 12, None: 8}
 
 
 def test_no_documents_in_give_no_documents_out(spark, tmp_path):

@@ -82,6 +82,12 @@ def test_odd_rows_are_mixed_like_others(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(mixed))
 
 
+def test_even_sources_keep_every_document_once(spark):
+    rows = [(n, prose(n, 20 + n % 7), f"source {n % 3}") for n in range(90)]
+    mixed = mix_sources(corpus(spark, rows))
+    assert rows_of(mixed, "doc_id", "epoch") == [(n, 0) for n in range(90)]
+
+
 def test_no_documents_give_no_mixture(spark):
     assert mix_sources(corpus(spark, [])).isEmpty()
 
