@@ -31,7 +31,9 @@ BULLET = "* "
 INDENT = "  "
 COLUMN_GAP = 2
 MAX_ALIGNED_WIDTH = 240
-"""A table wider than this lays out a page, not data, and its cells are set one below another."""
+"""A table wider than this has its columns set apart by tabs, since padding would swamp its text."""
+MAX_COLSPAN = 1000
+"""The HTML standard reads a greater ``colspan`` as this."""
 
 _PREFORMATTED = tag_set("listing pre textarea xmp")
 _INDENTED = tag_set("blockquote dd")
@@ -182,7 +184,8 @@ def _table_lines(table: Element, verbatim: bool) -> list[str]:
         [(cell, _lines_of(cell.children, verbatim)) for cell in _parts(row, CELLS, outside)]
         for row in _parts(table, {"tr"}, outside)
     ]
-    body = _aligned(rows) or [line for row in rows for _, lines in row for line in lines]
+    grid = _grid(rows)
+    body = _aligned(grid) or [line for row in grid for line in _tabbed_lines(row)]
     return _lines_of(outside, verbatim) + body
 
 
@@ -197,8 +200,8 @@ def _parts(parent: Element, tags: set | frozenset, outside: list) -> Iterator[El
             outside.append(child)
 
 
-def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str] | None:
-    """The rows with each cell padded to its columns; None if that would be too wide."""
+def _grid(rows: list[list[tuple[Element, list[str]]]]) -> list[list[_Cell]]:
+    """Each row's cells that have text, with the columns that they take up."""
     grid, taken_until = [], {}
     for number, row in enumerate(rows):
         grid.append([])
@@ -206,17 +209,20 @@ def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str] | None:
         for cell, lines in row:
             while taken_until.get(column, 0) > number:
                 column += 1
-            end = column + max(_number(cell, "colspan", 1), 1)
-            if end > MAX_ALIGNED_WIDTH:
-                return None
-            taken_until |= dict.fromkeys(range(column, end), number + _number(cell, "rowspan", 1))
+            end = column + min(max(_number(cell, "colspan", 1), 1), MAX_COLSPAN)
+            if (height := _number(cell, "rowspan", 1)) > 1:
+                taken_until |= dict.fromkeys(range(column, end), number + height)
             if lines:
                 to_right = cell.attributes.get("align", "").lower() == "right"
                 grid[-1].append(_Cell(lines, column, end, to_right))
             column = end
+    return grid
+
 
-    widths = [0] * (max(taken_until, default=0) + 1)
-    cells = (cell for row in grid for cell in row)
+def _aligned(grid: list[list[_Cell]]) -> list[str] | None:
+    """The rows with each cell padded to its columns; None if that would be too wide."""
+    cells = [cell for row in grid for cell in row]
+    widths = [0] * max((cell.end_column for cell in cells), default=0)
     for cell in sorted(cells, key=lambda cell: cell.end_column - cell.column):
         room = sum(widths[cell.column : cell.end_column]) - COLUMN_GAP
         widths[cell.end_column - 1] += max(max(map(_width, cell.lines)) - room, 0)
@@ -237,6 +243,17 @@ def _row_lines(row: list[_Cell], stops: list[int]) -> list[str]:
     return [line.rstrip() for line in lines]
 
 
+def _tabbed_lines(row: list[_Cell]) -> list[str]:
+    """A row without padding: each text has as many tabs before it as it has columns before it."""
+    lines = [[] for _ in range(max((len(cell.lines) for cell in row), default=0))]
+    reached = [0] * len(lines)
+    for cell in row:
+        for number, text in enumerate(cell.lines):
+            lines[number].append("\t" * (cell.column - reached[number]) + text.expandtabs())
+            reached[number] = cell.column
+    return ["".join(parts).rstrip() for parts in lines]
+
+
 def _width(text: str) -> int:
     """The columns that a text takes up in a fixed-width font."""
     if text.isascii():

@@ -81,8 +81,19 @@ def test_hidden_elements_stay_hidden_at_any_depth():
     assert render(page) == "a  b"
 
 
-def test_a_table_too_wide_to_align_is_set_cell_by_cell():
-    assert render(f"<table><td>{'a' * 300}<td colspan=999999999>b") == "a" * 300 + "\nb"
+def test_a_table_too_wide_to_pad_has_tabs_between_its_cells():
+    assert render(f"<table><td>{'a' * 300}<td colspan=999999999>b") == "a" * 300 + "\tb"
+
+
+def test_a_wide_table_keeps_its_rows_spans_and_empty_cells():
+    page = f"<table><td rowspan=2>{'a' * 300}<td><td>b<tr><td>c<td>d<br>e<tr><td colspan=2>f<td>g"
+    assert render(page).split("\n") == ["a" * 300 + "\t\tb", "\tc\td", "\t\te", "f\t\tg"]
+
+
+def test_a_table_of_many_columns_keeps_each_row_on_one_line():
+    rows = [[f"{row}{n}" for n in range(300)] for row in "ab"]
+    page = "<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows)
+    assert [line.split("\t") for line in render(page).split("\n")] == rows
 
 
 def test_an_absurd_character_reference_is_replaced():
