@@ -40,7 +40,8 @@ MAX_BROADCAST_TOKENS = 1 << 22
 _ROWS_PER_BLOCK = 64
 # With its context, a rare token takes up about as many bytes as this many tokens of text.
 _RARE_TOKEN_LOAD = 4
-_UPDATES = "block long, update array<float>"
+# As bytes, a block of 32-bit floats passes through Spark without being converted one by one.
+_UPDATES = "block long, update binary"
 # A token's four context hashes travel as two longs.
 _RARE = "token: long, ending: int, grams: long, skips: long"
 _SCORES = f"""struct<
@@ -227,13 +228,14 @@ def _mean_update(
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, before, trees = shared.value
-        weights = before.weights
-        model, visits = Model(before.outcomes, weights.copy()), np.zeros(len(weights), int)
+        model, visits = before.copy(), np.zeros(len(before.weights), np.int32)
         reader = _Reader(table, model, trees)
         for batch in batches:
             reader.learn(batch, visits, training.learning_rate)
         evidence = visits.astype(np.float32)[:, None]
-        yield _as_blocks(np.hstack([(model.weights - weights) * evidence, evidence]).reshape(shape))
+        model.weights -= before.weights
+        model.weights *= evidence
+        yield _as_blocks(np.hstack([model.weights, evidence]).reshape(shape))
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(*shared.value)
@@ -257,7 +259,7 @@ def _mean_update(
 
 def _as_blocks(update: np.ndarray) -> pa.RecordBatch:
     blocks = np.flatnonzero(update.any(axis=1))
-    values = list_array(np.full(len(blocks), update.shape[1]), update[blocks].ravel())
+    values = pa.array([update[block].tobytes() for block in blocks], pa.binary())
     return pa.record_batch({"block": blocks, "update": values})
 
 
@@ -265,7 +267,7 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> np
     update = np.zeros(shape, np.float32)
     for batch in batches:
         for block, values in zip(batch["block"].to_pylist(), batch["update"]):
-            update[block] += values.values.to_numpy()
+            update[block] += np.frombuffer(values.as_buffer(), np.float32)
     return update
 
 
@@ -300,7 +302,7 @@ class _Reader:
             return
         for piece in pieces(batch["text"]):
             tokens, contexts, entries = self._read(piece)
-            self._model.learn(tokens, visits, rate)
+            self._model.learn(tokens, contexts, visits, rate)
             words = self._words(tokens, contexts, entries)
             self._model.learn_words(self._trees, words, visits, rate)
 
@@ -311,7 +313,7 @@ class _Reader:
     def score(self, texts: list[bytes]) -> pa.StructArray:
         tokens, contexts, entries = self._read(texts)
         words, firsts = self._words(tokens, contexts, entries), offsets_of(tokens.sizes)[:-1]
-        per_count = self._model.log10_per_count(tokens)
+        per_count = self._model.log10_per_count(tokens, contexts)
         per_count[self._in_tree[entries]] += self._model.log10_word_gains(self._trees, words)
         n_rare = np.add.reduceat(entries < 0, firsts, dtype=np.int64)
         return struct_array(

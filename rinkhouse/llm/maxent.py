@@ -7,12 +7,13 @@ and the others are grouped by their last bytes. With zero weights it is the unig
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from rinkhouse.llm.batches import hash_ranges, mix, offsets_of, ranks_within, split_words
+from rinkhouse.llm.batches import hash_ranges, mix, offsets_of, split_words
 
 WIDTH = 32
 SLOTS = WIDTH * WIDTH
@@ -30,7 +31,13 @@ MINIBATCH = 1000
 _START_OF_TEXT = 0
 _END_OF_TEXT = 1
 _GREATEST_LOGIT = 30.0
+# The exponentials of five such weights still have a product that fits a 32-bit float.
+_GREATEST_WEIGHT = 16.0
 _PRIOR_VISITS = 16
+_HASHED_AT_ONCE = 4 * MINIBATCH
+_ROW = np.dtype((np.void, 4 * WIDTH))
+_ONES = np.ones(WIDTH, np.float32)
+_ROW_STARTS = np.arange(MINIBATCH) * WIDTH
 
 
 class Tokens(NamedTuple):
@@ -85,12 +92,22 @@ class _Level(NamedTuple):
     """One decision for each of several tokens: at which node, and which child is the truth."""
 
     contexts: np.ndarray
-    nodes: np.ndarray
-    truths: np.ndarray
     names: np.ndarray
-    """For each node, a number that no other node of the model has."""
+    """A number for the token's node that no other node of the model has."""
+    shapes: np.ndarray
+    truths: np.ndarray
     priors: np.ndarray
-    """For each node, the unigram shares of its children."""
+    """For each shape of node, the unigram shares of its children."""
+
+
+class _Shapes(NamedTuple):
+    """A row per shape of node and a column per child."""
+
+    priors: np.ndarray
+    offsets: np.ndarray
+    """How many of the node's words come before the child."""
+    below: np.ndarray
+    """The child's own shape, or -1 for a leaf."""
 
 
 class WordTrees:
@@ -112,23 +129,50 @@ class WordTrees:
 
     def levels(self, words: Occurrences) -> Iterator[tuple[np.ndarray, _Level]]:
         """From the slots down: which words have not reached their leaves, and their decisions."""
-        low, high = self._roots[words.endings], self._roots[words.endings + 1]
-        leaves = np.where(words.ranks == UNKNOWN_RANK, high - 1, low + words.ranks)
-        which, steps, depth = np.arange(len(leaves)), np.arange(WIDTH + 1), 0
-        while len(going := np.flatnonzero(high - low > 1)):
-            which, leaves = which[going], leaves[going]
-            starts = np.sort(pd.unique(low[going]))
-            sizes = (np.sort(pd.unique(high[going])) - starts)[:, None]
+        priors, offsets, below = self._shapes
+        sizes = np.diff(self._roots).take(words.endings)
+        which, depth = np.flatnonzero(sizes > 1), 0
+        ranks = np.where(words.ranks == UNKNOWN_RANK, sizes - 1, words.ranks).astype(np.int32)
+        ranks, shapes = ranks.take(which), words.endings.take(which).astype(np.int64)
+        starts = self._roots.take(shapes)
+        while len(which):
+            children = shapes * WIDTH
+            for bit in reversed(range(WIDTH.bit_length() - 1)):
+                children += (offsets.take(children + (1 << bit)) <= ranks) << bit
+            contexts, names = words.contexts.take(which, axis=0), SLOTS + starts * WIDTH + depth
+            yield which, _Level(contexts, names, shapes, children - shapes * WIDTH, priors)
+            passed, shapes, depth = offsets.take(children), below.take(children), depth + 1
+            going = np.flatnonzero(shapes >= 0)
+            which, shapes = which.take(going), shapes.take(going).astype(np.int64)
+            ranks, starts = (ranks - passed).take(going), (starts + passed).take(going)
+
+    @cached_property
+    def _shapes(self) -> _Shapes:
+        """Every way in which a node divides its words, the roots' first.
+
+        Nodes of one size whose words are equally common share a shape. So there are about as many
+        shapes as different counts, however many words there are.
+        """
+        starts, sizes = self._roots[:-1, None], np.diff(self._roots)[:, None]
+        depths, steps, n_shapes = [], np.arange(WIDTH + 1), 0
+        while len(starts):
             # A root's children grow geometrically, which gives common words short paths.
-            cuts = sizes * steps // WIDTH if depth else sizes ** (steps / WIDTH) * (steps > 0)
-            edges = starts[:, None] + np.minimum(np.maximum(cuts.astype(np.int64), steps), sizes)
-            before = np.interp(edges, self._words_before, self._mass_before)
+            cuts = sizes * steps // WIDTH if depths else sizes ** (steps / WIDTH) * (steps > 0)
+            offsets = np.minimum(np.maximum(cuts.astype(np.int64), steps), sizes)
+            before = np.interp(starts + offsets, self._words_before, self._mass_before)
             priors = (np.diff(before) / (before[:, -1:] - before[:, :1])).astype(np.float32)
-            children = np.searchsorted(edges[:, :-1].ravel(), leaves, "right") - 1
-            nodes, truths = np.divmod(children, WIDTH)
-            contexts, names = words.contexts.take(which, axis=0), SLOTS + starts * WIDTH + depth
-            yield which, _Level(contexts, nodes, truths, names, priors)
-            low, high, depth = edges[nodes, truths], edges[nodes, truths + 1], depth + 1
+            n_shapes += len(starts)
+
+            inner = np.diff(offsets) > 1
+            starts, sizes = (starts + offsets[:, :-1])[inner], np.diff(offsets)[inner]
+            next_count = self._words_before[np.searchsorted(self._words_before, starts, "right")]
+            alike = np.where(starts + sizes <= next_count, -sizes, starts)
+            _, examples, shapes = np.unique(alike, return_index=True, return_inverse=True)
+            below = np.full(inner.shape, -1, np.int32)
+            below[inner] = n_shapes + shapes
+            depths.append((priors, offsets[:, :-1].astype(np.int32), below))
+            starts, sizes = starts[examples, None], sizes[examples, None]
+        return _Shapes(*map(np.concatenate, zip(*depths)))
 
 
 class Model:
@@ -141,29 +185,36 @@ class Model:
         self._slot_priors = shares.reshape(WIDTH, WIDTH)
         self._class_prior = self._slot_priors.sum(axis=1)[None]
 
-    def log10_per_count(self, tokens: Tokens) -> np.ndarray:
-        """For each token, log10 of its slot's probability in its context over the slot's mass."""
+    def copy(self) -> "Model":
+        """A model with weights of its own."""
+        return Model(self.outcomes, _aligned_copy(self.weights))
+
+    def log10_per_count(self, tokens: Tokens, contexts: np.ndarray | None = None) -> np.ndarray:
+        """For each token, log10 of its slot's probability in its context over the slot's mass.
+
+        ``contexts`` are the tokens' `contexts_of`, for a caller that has them already.
+        """
         slots = self.outcomes.slots(tokens)
-        levels = self._slot_levels(_slot_contexts(tokens, slots), slots)
-        return sum(map(self._log10_chances, levels)) - np.log10(self.outcomes.masses[slots])
+        contexts = contexts_of(tokens) if contexts is None else contexts
+        levels = self._slot_levels(_with_slot_before(contexts, tokens, slots), slots)
+        return sum(map(self._log10_chances, levels)) - np.log10(self.outcomes.masses.take(slots))
 
     def log10_word_gains(self, trees: WordTrees, words: Occurrences) -> np.ndarray:
         """For each word, log10 of its probability within its slot over its unigram share of it."""
         gains = np.zeros(len(words.ranks))
         for which, level in trees.levels(words):
-            shares = level.priors[level.nodes, level.truths]
-            gains[which] += self._log10_chances(level) - np.log10(shares, dtype=np.float64)
+            gains[which] += np.log10(self._gains(level))
         return gains
 
-    def learn(self, tokens: Tokens, visits: np.ndarray, rate: float) -> None:
+    def learn(self, tokens: Tokens, contexts: np.ndarray, visits: np.ndarray, rate: float) -> None:
         """Take gradient steps toward the slots in shuffled minibatches, and count the ``visits``.
 
         As in AdaGrad, a row's step shrinks with the root of the times that it has been visited.
         """
         slots = self.outcomes.slots(tokens)
         order = np.random.default_rng(0).permutation(len(slots))
-        contexts = _slot_contexts(tokens, slots).take(order, axis=0)
-        for level in self._slot_levels(contexts, slots[order]):
+        contexts = _with_slot_before(contexts, tokens, slots).take(order, axis=0)
+        for level in self._slot_levels(contexts, slots.take(order)):
             self._descend(level, visits, rate)
 
     def learn_words(
@@ -175,40 +226,91 @@ class Model:
             self._descend(level, visits, rate)
 
     def _slot_levels(self, contexts: np.ndarray, slots: np.ndarray) -> Iterator[_Level]:
-        classes, members = np.divmod(slots, WIDTH)
-        yield _Level(contexts, np.zeros_like(slots), classes, np.array([WIDTH]), self._class_prior)
-        yield _Level(contexts, classes, members, np.arange(WIDTH), self._slot_priors)
+        classes, root = slots // WIDTH, np.zeros_like(slots)
+        yield _Level(contexts, root + WIDTH, root, classes, self._class_prior)
+        yield _Level(contexts, classes, classes, slots - classes * WIDTH, self._slot_priors)
 
     def _log10_chances(self, level: _Level) -> np.ndarray:
-        found = [chances[chosen] for _, chances, chosen in self._decisions(level)]
-        return np.log10(np.concatenate([[], *found]))
+        shares = level.priors.take(level.shapes * WIDTH + level.truths)
+        return np.log10(self._gains(level) * shares)
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """The weights' exponentials, so that scoring only multiplies."""
+        factors = _aligned_copy(self.weights)
+        return np.exp(factors.clip(-_GREATEST_WEIGHT, _GREATEST_WEIGHT, factors), factors)
+
+    def _gains(self, level: _Level) -> np.ndarray:
+        """Each truth's probability over its unigram share."""
+        of_truths, totals = np.empty((2, len(level.truths)))
+        for part, features, chosen in self._minibatches(level):
+            odds = self._factors.take(features[0], axis=0)
+            for rows in features[1:]:
+                odds *= self._factors.take(rows, axis=0)
+            of_truths[part] = odds.take(chosen)
+            odds *= level.priors.take(level.shapes[part], axis=0)
+            totals[part] = odds @ _ONES
+        return of_truths / totals
 
     def _descend(self, level: _Level, visits: np.ndarray, rate: float) -> None:
-        for features, gradient, chosen in self._decisions(level):
-            gradient[chosen] -= 1
-            before = visits[features]
-            np.add.at(visits, features.ravel(), 1)
-            after = visits[features]
-            steps = rate / np.sqrt(_PRIOR_VISITS + after, dtype=np.float32)
+        vars(self).pop("_factors", None)
+        for part, features, chosen in self._minibatches(level):
+            so_far, repeats, earlier = _visit(visits, features.ravel())
+            steps = rate / np.sqrt((_PRIOR_VISITS + so_far).astype(np.float32))
             # A row's repeats in a minibatch would overshoot together, so their mean is the most.
-            steps = -np.minimum(steps, 1 / (after - before).astype(np.float32))
-            for rows, step in zip(features, steps):
-                _add_to_rows(self.weights, rows, gradient * step[:, None])
-
-    def _decisions(self, level: _Level) -> Iterator[tuple]:
-        """The feature rows, the softmax and the index of the truth, for each minibatch."""
-        salts = mix(level.names.astype(np.uint64))[level.nodes]
-        hashed = mix(level.contexts.T.astype(np.uint64, order="C") + salts)
-        for first in range(0, len(salts), MINIBATCH):
-            part = slice(first, first + MINIBATCH)
-            features = hashed[:, part].view(np.int64) & (len(self.weights) - 1)
-            logits = self.weights.take(features[0], axis=0)
-            for rows in features[1:]:
-                logits += self.weights.take(rows, axis=0)
-            chances = np.exp(logits.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, logits), logits)
-            chances *= level.priors.take(level.nodes[part], axis=0)
-            chances /= (chances @ np.ones(WIDTH, np.float32))[:, None]
-            yield features, chances, (np.arange(len(chances)), level.truths[part])
+            steps = np.minimum(steps, 1 / repeats.astype(np.float32)).reshape(features.shape)
+
+            rows = self.weights.take(features, axis=0)
+            logits = np.add.reduce(rows)
+            if max(logits.max(), -logits.min()) > _GREATEST_LOGIT:
+                logits.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, logits)
+            gradient = np.exp(logits, logits)
+            gradient *= level.priors.take(level.shapes[part], axis=0)
+            # The softmax's division is left to the steps, which are far fewer numbers.
+            totals = gradient @ _ONES
+            gradient.ravel()[chosen] -= totals
+            steps /= -totals
+
+            for of_feature, step in zip(rows, steps):
+                of_feature += np.einsum("t,tw->tw", step, gradient)
+            # Storing whole rows is quick, but of a row's repeats it keeps only the last.
+            self.weights.view(_ROW).put(features, rows.view(_ROW))
+            lost = gradient.take(earlier, axis=0, mode="wrap")
+            lost = np.einsum("t,tw->tw", steps.take(earlier), lost)
+            _add_to_rows(self.weights, features.take(earlier), lost)
+
+    def _minibatches(self, level: _Level) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Each minibatch's tokens, their feature rows, and the flat index of their truths."""
+        for start in range(0, len(level.truths), _HASHED_AT_ONCE):
+            run = slice(start, start + _HASHED_AT_ONCE)
+            hashed = level.contexts[run].T.astype(np.uint64, order="C")
+            hashed += mix(level.names[run].astype(np.uint64))
+            hashed = mix(hashed).view(np.int64)
+            for first in range(0, hashed.shape[1], MINIBATCH):
+                features = hashed[:, first : first + MINIBATCH] & (len(self.weights) - 1)
+                part = slice(start + first, start + first + MINIBATCH)
+                yield part, features, _ROW_STARTS[: features.shape[1]] + level.truths[part]
+
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy in which each row lies in two cache lines rather than three."""
+    space = np.empty(weights.nbytes + _ROW.itemsize, np.uint8)
+    copy = np.ndarray(weights.shape, np.float32, space, -space.ctypes.data % _ROW.itemsize)
+    copy[:] = weights
+    return copy
+
+
+def _visit(visits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count a visit to each of ``rows``.
+
+    Returns each one's visits in all and among ``rows``, and the places of those that come again.
+    """
+    before, places = visits.take(rows), np.arange(len(rows), dtype=visits.dtype)
+    visits[rows] = places
+    last = visits.take(rows)
+    repeats = np.bincount(last).astype(visits.dtype).take(last)
+    visits[rows] = so_far = before + repeats
+    return so_far, repeats, np.flatnonzero(last != places)
 
 
 def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -222,12 +324,10 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Non
 
 def contexts_of(tokens: Tokens) -> np.ndarray:
     """A hash per token and feature, of the earlier words in its text that the feature looks at."""
-    places = ranks_within(tokens.sizes)
-    earlier = {
-        distance: np.where(places < distance, _START_OF_TEXT, np.roll(tokens.ids, distance))
-        for distance in set().union(*CONTEXTS)
-    }
-    contexts = np.empty((len(places), len(CONTEXTS)), np.uint32)
+    earlier = [tokens.ids]
+    for _ in range(max(map(max, CONTEXTS))):
+        earlier.append(_one_before(earlier[-1], tokens.sizes, _START_OF_TEXT))
+    contexts = np.empty((len(tokens.ids), len(CONTEXTS)), np.uint32)
     for number, distances in enumerate(CONTEXTS):
         code = np.uint64(number + 1)
         for distance in distances:
@@ -236,7 +336,13 @@ def contexts_of(tokens: Tokens) -> np.ndarray:
     return contexts
 
 
-def _slot_contexts(tokens: Tokens, slots: np.ndarray) -> np.ndarray:
+def _with_slot_before(contexts: np.ndarray, tokens: Tokens, slots: np.ndarray) -> np.ndarray:
     """`contexts_of` and the slot before, which still tells something after a word never seen."""
-    before = np.where(ranks_within(tokens.sizes) == 0, SLOTS, np.roll(slots, 1))
-    return np.column_stack([contexts_of(tokens), before.astype(np.uint32)])
+    return np.column_stack([contexts, _one_before(slots.astype(np.uint32), tokens.sizes, SLOTS)])
+
+
+def _one_before(values: np.ndarray, sizes: np.ndarray, at_start: int) -> np.ndarray:
+    """For each token, the value of the one before it in its text."""
+    before = np.roll(values, 1)
+    before[offsets_of(sizes)[:-1]] = at_start
+    return before

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,10 +14,13 @@ from rinkhouse.llm.maxent import (
     OWN_SLOTS,
     SHARED_SLOTS,
     UNKNOWN_RANK,
+    WIDTH,
     Model,
     Occurrences,
     Outcomes,
     Tokens,
+    WordTrees,
+    _add_to_rows,
     contexts_of,
     tokenize,
 )
@@ -116,6 +120,43 @@ def test_word_order_and_words_two_places_back_are_learned(spark, model):
     assert right.score > max(swapped.score, mismatched.score, right.base_score) + 1
 
 
+def one_slot_of(n_words):
+    """An untrained model, and trees whose first slot has so many words that were each seen once."""
+    trees = WordTrees(np.array([0]), np.array([1]), np.array([n_words]))
+    outcomes = Outcomes(np.arange(OWN_SLOTS), np.append(trees.masses, np.ones(OWN_SLOTS)))
+    return Model(outcomes, np.zeros((1 << 18, WIDTH), np.float32)), trees
+
+
+def test_only_repeated_rows_are_updated_cell_by_cell_and_none_of_their_steps_is_lost():
+    maxent, trees = one_slot_of(2)
+    contexts = np.arange(40, dtype=np.uint32).reshape(10, 4)[[0, 0, *range(10)]]
+    words = Occurrences(contexts, np.zeros(12, int), np.zeros(12, int))
+    visits = np.zeros(len(maxent.weights), int)
+    assert maxent.log10_word_gains(trees, words) == pytest.approx(0, abs=1e-6)
+    with patch("rinkhouse.llm.maxent._add_to_rows", wraps=_add_to_rows) as scatter:
+        maxent.learn_words(trees, words, visits, 0.5)
+
+    times = visits[visits > 0]
+    assert Counter(times) == {1: 36, 3: 4}
+    expected = np.outer(times * 0.5 / np.sqrt(16 + times), [4 / 7, -3 / 7, -1 / 7])
+    assert maxent.weights[visits > 0, :3] == pytest.approx(expected, rel=1e-5)
+    assert maxent.log10_word_gains(trees, words).min() > 0.05
+    assert sum(len(call.args[1]) for call in scatter.call_args_list) == 8
+
+
+def test_a_tree_of_many_words_is_divided_once_and_into_few_shapes():
+    _, trees = one_slot_of(10**8)
+    ranks = np.arange(0, 10**8, 5_000)
+    words = Occurrences(np.zeros((len(ranks), 4), np.uint32), np.zeros_like(ranks), ranks)
+    tables = [level.priors for _ in range(2) for _, level in trees.levels(words)]
+    assert all(table is tables[0] and len(table) < 2_000 for table in tables)
+
+    shares = np.ones(len(ranks))
+    for which, level in trees.levels(words):
+        shares[which] *= level.priors[level.shapes, level.truths]
+    assert shares * 10**8 == pytest.approx(1, rel=1e-5)
+
+
 def test_an_empty_corpus_trains_and_scores(spark):
     untrained = train_language_model(corpus(spark, []))
     assert untrained.score(corpus(spark, [])).isEmpty()
