@@ -4,10 +4,18 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 LOCAL_SCRATCH_VARIABLE = "RINKHOUSE_LOCAL_SCRATCH"
 
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.block.row.count.limit": 256}
+"""Write options for rows that hold whole documents.
+
+By default a reader decodes 4,096 rows at once, however long they are, but never more than a row
+group. So these bound the memory of writer and readers, whatever their sessions' settings.
+"""
+
 
 class Folder:
     """A path on any Hadoop file system. It can be listed, created and moved, never removed."""
@@ -56,11 +64,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     The result is computed once, outlives any executor, and has a known size to plan joins by.
+
+    Parsed JSON is stored in `SMALL_ROW_GROUPS` and inside an array. Spark would split a bare
+    variant into columns for each of its paths, which take many times its size to read back.
     """
     spark = rows.sparkSession
     path = new_scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    variants = [name for name, data_type in rows.dtypes if data_type == "variant"]
+    if not variants:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    wrapped = rows.withColumns({name: F.array(name) for name in variants})
+    wrapped.write.options(**SMALL_ROW_GROUPS).parquet(path)
+    stored = spark.read.schema(wrapped.schema).parquet(path)
+    return stored.withColumns({name: F.col(name)[0] for name in variants})
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -8,8 +8,10 @@ from datetime import datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlsplit
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +106,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def row_groups(rows: DataFrame) -> list[pq.RowGroupMetaData]:
+    """The row groups of the files that the rows are read from."""
+    files = [pq.read_metadata(urlsplit(uri).path) for uri in rows.inputFiles()]
+    return [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per table."""
     connection = duckdb.connect()

@@ -17,6 +17,7 @@ from rinkhouse.plans import loads, loads_sql
 from rinkhouse.quality.documents import validate_staging
 from rinkhouse.schemas import DOCUMENT_TEXT
 from rinkhouse.sources.fetch import fetch_with_retries
+from rinkhouse.sources.folders import materialize
 from rinkhouse.sources.transports import HttpTransport, RecordedTransport
 from tests.fake_service import HOST, FakeService
 from tests.support import (
@@ -25,6 +26,7 @@ from tests.support import (
     duck,
     final,
     frame,
+    row_groups,
     rows_of,
     staged,
     stopped_at,
@@ -344,6 +346,22 @@ def test_auto_shred_takes_any_key_and_a_path_of_mixed_shape(warehouse):
     ]
 
 
+def test_auto_shred_stores_parsed_documents_whole_and_few_at_a_time(warehouse, monkeypatch):
+    stored = []
+
+    def in_one_file(rows, purpose):
+        stored.append(materialize(rows.coalesce(1), purpose))
+        return stored[-1]
+
+    monkeypatch.setattr("rinkhouse.loads.auto_shred.materialize", in_one_file)
+    play = {f"key{n}": n for n in range(20)}
+    store(warehouse, "staged_documents", [staged(n, {"plays": [play]}) for n in range(600)])
+    assert rows_of(auto_tables(warehouse)["plays"], *play) == [tuple(play.values())] * 600
+    groups = [group for rows in stored for group in row_groups(rows)]
+    assert max(group.num_rows for group in groups) <= 256
+    assert max(group.num_columns for group in groups) < len(play)
+
+
 def test_auto_shred_loses_no_scalar(spark, league):
     columns = loads.auto_shred_documents(spark, league).collect()
     readable = f"SELECT {DOCUMENT_TEXT} FROM staged_documents WHERE json_valid({DOCUMENT_TEXT})"
