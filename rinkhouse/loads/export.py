@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conditions import any_filled
+from rinkhouse.functions.ordering import nulls_last
+from rinkhouse.operators.joins import join_lookup
+from rinkhouse.operators.rows import union_all
 from rinkhouse.operators.sequences import with_preceding
 from rinkhouse.operators.shred import Field, as_struct, nest
 from rinkhouse.schemas import (
@@ -18,6 +21,7 @@ from rinkhouse.schemas import (
     ROSTER_KEY,
 )
 from rinkhouse.session import concurrently
+from rinkhouse.sources.folders import materialize
 from rinkhouse.warehouse import Warehouse
 
 PLAYS_PER_PIECE = 1000
@@ -51,56 +55,81 @@ def game_documents(
     """
     if plays_per_piece < 1:
         raise ValueError("A piece must hold at least one play.")
-    spots = (
-        roster.where(F.isnotnull("game_id"))
-        .groupBy(*_VERSION, F.lit(1).cast("bigint").alias("piece_no"))
-        .agg(F.sort_array(F.collect_list(F.to_json(_nested(ROSTER_FIELDS)))).alias("spots"))
+    spots = roster.where(F.isnotnull("game_id")).select(
+        *_VERSION, F.lit(1).alias("piece_no"), F.to_json(_nested(ROSTER_FIELDS)).alias("spot")
     )
-    pieces = _play_pieces(plays.where(F.isnotnull("game_id")), plays_per_piece)
+    placed = _in_pieces(plays.where(F.isnotnull("game_id")), plays_per_piece)
+    run = F.struct(nulls_last(*PLAY_ORDER), _tie_break(), "play", "times")
+    runs = F.sort_array(F.collect_list(F.when(F.isnotnull("play"), run)))
+    texts = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["play"], run["times"])))
     text = F.format_string(
         f'%s,"{PLAYS_KEY}":[%s],"{ROSTER_KEY}":[%s]}}',
         F.regexp_replace(F.to_json(_nested(DOCUMENT_FIELDS)), r"\}\z", ""),
         F.concat_ws(",", "plays"),
         F.concat_ws(",", "spots"),
     )
+    # Collecting makes nothing smaller, so it waits until a shuffle has brought each piece together.
     return (
-        pieces.join(spots, _PIECE, "full_outer")
+        union_all([placed, spots])
+        .repartition(*_PIECE)
+        .groupBy(_PIECE)
+        .agg(
+            F.max("ending").alias("ending"),
+            texts.alias("plays"),
+            F.sort_array(F.collect_list("spot")).alias("spots"),
+        )
         .select("*", "ending.*")
         .select(
             "game_id",
             F.col("create_dtm").alias("retrieve_dtm"),
             "piece_no",
-            F.zeroifnull(F.array_size("plays")).cast("bigint").alias("play_count"),
-            F.zeroifnull(F.array_size("spots")).cast("bigint").alias("roster_count"),
+            F.array_size("plays").cast("bigint").alias("play_count"),
+            F.array_size("spots").cast("bigint").alias("roster_count"),
             text.alias(DOCUMENT_TEXT),
         )
     )
 
 
-def _play_pieces(plays: DataFrame, size: int) -> DataFrame:
-    """Each piece's ``plays`` as JSON texts in order, and the ``ending`` fields of one of them.
+def _in_pieces(plays: DataFrame, size: int) -> DataFrame:
+    """`_as_texts`, with each play's ``piece_no`` and the ``times`` that it occurs there.
 
-    Identical rows travel as one with their number of copies, which may span several pieces.
+    Only the versions too long for one piece have to be numbered.
     """
-    ending = F.struct(*(field.column for field in DOCUMENT_FIELDS[1:])).alias("ending")
-    distinct = (
-        plays.groupBy(*_VERSION, *PLAY_ORDER, ending, F.to_json(_nested(PLAY_FIELDS)).alias("play"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("tie_break", F.md5(F.concat(F.to_json("ending"), "play")))
+    too_long = plays.groupBy(_VERSION).count().where(F.col("count") > size)
+    too_long = materialize(too_long.select(_VERSION), "long-versions")
+    short, long = (
+        _as_texts(join_lookup(plays, too_long, _VERSION, how)) for how in ("left_anti", "left_semi")
     )
+    whole = short.withColumns({"piece_no": F.lit(1).cast("bigint"), "times": F.lit(1)})
+    return whole.unionByName(_cut(long, size))
+
+
+def _as_texts(plays: DataFrame) -> DataFrame:
+    """Each play's version and order, its ``ending`` fields, and the ``play`` as JSON."""
+    ending = F.struct(*(field.column for field in DOCUMENT_FIELDS[1:])).alias("ending")
+    play = F.to_json(_nested(PLAY_FIELDS)).alias("play")
+    return plays.select(*_VERSION, *PLAY_ORDER, ending, play)
+
+
+def _tie_break() -> Column:
+    return F.md5(F.concat(F.to_json("ending"), "play"))
+
+
+def _cut(plays: DataFrame, size: int) -> DataFrame:
+    """Add ``piece_no`` and ``times``.
+
+    Identical rows travel as one with their number of copies, which may span several pieces.
+    """
+    distinct = plays.groupBy(plays.columns).agg(F.count("*").alias("copies"))
+    distinct = distinct.withColumn("tie_break", _tie_break())
     placed = with_preceding(distinct, _VERSION, [*PLAY_ORDER, "tie_break"], sums=["copies"])
     first = F.col("preceding_copies")
     end, piece_end = first + F.col("copies"), F.col("piece_no") * size
     first_piece = F.expr(f"preceding_copies div {size:d} + 1")
     last_piece = F.expr(f"(preceding_copies + copies - 1) div {size:d} + 1")
     times = (F.least(end, piece_end) - F.greatest(first, piece_end - size)).cast("int")
-    runs = F.sort_array(F.collect_list(F.struct(first, "play", times.alias("times"))))
-    texts = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["play"], run["times"])))
-    return (
-        placed.withColumn("piece_no", F.explode(F.sequence(first_piece, last_piece)))
-        .groupBy(_PIECE)
-        .agg(F.max("ending").alias("ending"), texts.alias("plays"))
-    )
+    spread = placed.withColumn("piece_no", F.explode(F.sequence(first_piece, last_piece)))
+    return spread.select(*plays.columns, "piece_no", times.alias("times"))
 
 
 def _nested(fields: Sequence[Field]) -> Column:

@@ -205,6 +205,9 @@ TABLES: dict[str, Columns] = {
     },
 }
 
+# The tables in which each row holds a whole game document.
+WITH_LONG_ROWS = ("staged_documents", "document_archive")
+
 # The tables in which a few games can be read or replaced without touching the others.
 BY_GAME_RANGE = ("games", "play_by_play", "game_roster", "streamed_games", "streamed_scores")
 

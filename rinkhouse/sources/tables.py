@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rinkhouse.sources.folders import Folder
+from rinkhouse.sources.folders import SMALL_ROW_GROUPS, Folder
 
 Columns = dict[str, str]
 """Column names and their Spark types, in table order."""
@@ -102,7 +102,8 @@ class Table:
     """The table in folder ``path``, conformed to ``columns`` where they are declared.
 
     Until it is first replaced it starts from the rows of ``base``, or from a plain Parquet file or
-    folder named ``path.parquet``. Neither is ever written to.
+    folder named ``path.parquet``. Neither is ever written to. Set ``long_rows`` if a row holds a
+    whole document.
     """
 
     def __init__(
@@ -111,11 +112,13 @@ class Table:
         path: str,
         columns: Columns | None = None,
         base: Table | None = None,
+        long_rows: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.columns = columns
         self._base = base
+        self._options = SMALL_ROW_GROUPS if long_rows else {}
         self._folder = Folder(spark, path)
         self._plain = Folder(spark, f"{path}.parquet")
         self._known_complete: set[Write] = set()
@@ -224,12 +227,15 @@ class Table:
         rows = self.spark.read.schema(ddl(self.columns)).parquet(*paths)
         return rows if is_current is None else rows.where(is_current)
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        marked_writer(rows).options(**self._options).parquet(path)
+
     def _write(
         self,
         rows: DataFrame,
         mode: str,
         label: str | None,
-        save: Callable[[DataFrame, str], None] = lambda rows, to: marked_writer(rows).parquet(to),
+        save: Callable[[DataFrame, str], None] | None = None,
     ) -> DataFrame:
         if self.columns:
             rows = conform(rows, self.columns)
@@ -238,6 +244,6 @@ class Table:
             number = max((write.number for write in self.writes()), default=0) + 1
             stem = f"{self.path}/{number:0{_DIGITS}d}"
             path = "-".join(filter(None, [stem, mode, label]))
-            save(rows, f"{stem}-{_UNFINISHED}")
+            (save or self._save)(rows, f"{stem}-{_UNFINISHED}")
             Folder(self.spark, f"{stem}-{_UNFINISHED}").move_to(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkhouse.schemas import BY_GAME_RANGE, RAW_TABLES, TABLES
+from rinkhouse.schemas import BY_GAME_RANGE, RAW_TABLES, TABLES, WITH_LONG_ROWS
 from rinkhouse.sources.folders import new_scratch_folder
 from rinkhouse.sources.ranges import RangedTable
 from rinkhouse.sources.tables import Columns, Table, spread_if_small
@@ -35,7 +35,9 @@ class Warehouse:
     def table(self, name: str, columns: Columns | None = None) -> Table:
         base = self.base.table(name, columns) if self.base else None
         arguments = (self.spark, f"{self.root}/{name}", columns or TABLES.get(name), base)
-        return RangedTable(*arguments, "game_id") if name in BY_GAME_RANGE else Table(*arguments)
+        if name in BY_GAME_RANGE:
+            return RangedTable(*arguments, "game_id")
+        return Table(*arguments, long_rows=name in WITH_LONG_ROWS)
 
     def quarantine(self, name: str, columns: Columns | None = None) -> Table:
         """The table for the rows that a load of ``name`` had to set aside."""

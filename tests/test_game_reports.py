@@ -10,7 +10,7 @@ from rinkhouse.loads.export import archive_documents
 from rinkhouse.quality import paging
 from rinkhouse.quality.freshness import stale_games
 from rinkhouse.schemas import OWNER, PLAY_TYPE, SCORER
-from tests.support import day, final, frame, response, rows_of, staged, store
+from tests.support import day, final, frame, response, row_groups, rows_of, staged, store
 
 
 def test_one_copy_from_the_end_on_clears_a_game(spark):
@@ -54,6 +54,22 @@ def test_an_export_cuts_plays_in_order_and_sets_homeless_rows_aside(warehouse):
     assert warehouse.quarantine("export/play_by_play").read().count() == 1
 
 
+def test_an_archive_is_read_a_few_documents_at_a_time(warehouse):
+    store(warehouse, "play_by_play", [{"game_id": n} for n in range(3_000)])
+    store(warehouse, "game_roster", [{"game_id": 0}])
+    sizes = [group.num_rows for group in row_groups(archive_documents(warehouse))]
+    assert sum(sizes) == 3_000 and max(sizes) <= 256
+
+
+def test_a_version_that_just_fits_one_piece_keeps_its_order_and_its_copies(warehouse):
+    plays = [{"game_id": 1, "play_sort_order": order} for order in (None, 7, 3, 7)]
+    store(warehouse, "play_by_play", plays)
+    store(warehouse, "game_roster", [{"game_id": 1}] * 2)
+    ((*counts, text),) = rows_of(archive_documents(warehouse, plays_per_piece=4))
+    assert counts == [1, day(1), 1, 4, 2]
+    assert [play.get("sortOrder") for play in json.loads(text)["plays"]] == [3, 7, 7, None]
+
+
 def test_a_revised_goal_counts_for_its_new_scorer_only(spark):
     versions = [(1, 7), (2, 8), (2, 8)]
     plays = [{"game_id": 1, SCORER: player, "create_dtm": day(d)} for d, player in versions]
