@@ -46,7 +46,7 @@ class Json:
     variant: Column | str
     path: str = "$"
     source: str | None = None
-    """The column with the text that the variant was parsed from, if the rows still have it."""
+    """The column with the text that the variant was parsed from, or with its `long_exponent`."""
 
     def __getitem__(self, step: str | int) -> Json:
         if isinstance(step, int):
@@ -128,6 +128,11 @@ class Json:
         return F.substring_index(F.schema_of_variant(self.read("variant")), "<", 1)
 
 
+def long_exponent(text: Column | str) -> Column:
+    """The part of a JSON text, if any, because of which it `Json.needs_careful_rounding`."""
+    return F.regexp_extract(text, _MAY_BE_LONG_EXPONENT, 0)
+
+
 def json_type(spark_type: Column) -> Column:
     """A `Json.spark_type` as object, array, string, number, boolean or null."""
     return (

@@ -76,9 +76,12 @@ class Backfill:
     game_types: Sequence[int] = LEAGUE_GAME_TYPES
     state: int = FINISHED
 
-    def run(self) -> DataFrame:
-        """Request each pending game once; return its ``outcome`` and ``play_count``."""
-        return self._report(self._fetch_and_stage(self._plan(), attempt=1))
+    def run(self, staging: DataFrame | None = None) -> DataFrame:
+        """Request each pending game once; return its ``outcome`` and ``play_count``.
+
+        ``staging`` is as for `unstaged_games`.
+        """
+        return self._report(self._fetch_and_stage(self._plan(staging), attempt=1))
 
     def run_until_drained(self) -> DataFrame:
         """Repeat for the failed games until a pass stages nothing; return each one's last reply."""
@@ -91,8 +94,8 @@ class Backfill:
                 return self._report(union_all([*staged, waiting]))
             staged.append(replies.where(is_staged))
 
-    def _plan(self) -> DataFrame:
-        pending = unstaged_games(self.warehouse, self.game_types, self.state)
+    def _plan(self, staging: DataFrame | None = None) -> DataFrame:
+        pending = unstaged_games(self.warehouse, self.game_types, self.state, staging)
         return in_batches(pending, self.batch_size)
 
     def _portions(self, plan: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -110,7 +113,8 @@ class Backfill:
     def _fetch_and_stage(self, plan: DataFrame, attempt: int) -> DataFrame:
         logger.info("Requesting pending games, attempt %d", attempt)
         spark = self.warehouse.spark
-        stored = Table(spark, new_scratch_folder(spark, "replies"), _REPLIES).create_if_absent()
+        folder = new_scratch_folder(spark, "replies")
+        stored = Table(spark, folder, _REPLIES, long_rows=True).create_if_absent()
         for first, portion in self._portions(plan):
             started = timestamp(utc_now())
             retrieved = F.timestamp_add("MICROSECOND", F.col("batch_no") - first, started)

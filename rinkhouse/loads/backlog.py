@@ -32,10 +32,18 @@ def pending_games(
 
 
 def unstaged_games(
-    warehouse: Warehouse, game_types: Sequence[int] = LEAGUE_GAME_TYPES, state: int = FINISHED
+    warehouse: Warehouse,
+    game_types: Sequence[int] = LEAGUE_GAME_TYPES,
+    state: int = FINISHED,
+    staging: DataFrame | None = None,
 ) -> DataFrame:
-    """The backlog. Curated plays do not count, because a rebuild reads only staging."""
-    staged = staged_game_ids(warehouse.read("staged_documents", missing_ok=True))
+    """The backlog. Curated plays do not count, because a rebuild reads only staging.
+
+    A caller that has the staged documents from `store_parsed` passes them as ``staging``.
+    """
+    if staging is None:
+        staging = warehouse.read("staged_documents", missing_ok=True)
+    staged = staged_game_ids(staging)
     return pending_games(warehouse.read("games"), staged, game_types=game_types, state=state)
 
 

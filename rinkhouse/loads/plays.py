@@ -44,19 +44,28 @@ def roster_rows(
 
 
 def rebuild_plays(
-    warehouse: Warehouse, as_of: datetime | None = None, strict: bool = False
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+    strict: bool = False,
+    staging: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the play table with the plays of all staged documents and return it."""
-    rows = play_rows(warehouse.read("staged_documents"), as_of, strict)
-    return warehouse.table("play_by_play").replace(rows)
+    """Replace the play table with the plays of all staged documents and return it.
+
+    A caller that has those documents from `store_parsed` passes them as ``staging``.
+    """
+    documents = warehouse.read("staged_documents") if staging is None else staging
+    return warehouse.table("play_by_play").replace(play_rows(documents, as_of, strict))
 
 
 def rebuild_roster(
-    warehouse: Warehouse, as_of: datetime | None = None, strict: bool = False
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+    strict: bool = False,
+    staging: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the roster table with the roster spots of all staged documents and return it."""
-    rows = roster_rows(warehouse.read("staged_documents"), as_of, strict)
-    return warehouse.table("game_roster").replace(rows)
+    """`rebuild_plays` for the roster table and the documents' roster spots."""
+    documents = warehouse.read("staged_documents") if staging is None else staging
+    return warehouse.table("game_roster").replace(roster_rows(documents, as_of, strict))
 
 
 def update_roster(

@@ -18,6 +18,8 @@ from rinkhouse.loads.snapshots import (
     stage_new_retrievals,
 )
 from rinkhouse.operators.rows import one_row_each, union_all
+from rinkhouse.operators.shred import store_parsed
+from rinkhouse.schemas import DOCUMENT_TEXT
 from rinkhouse.session import concurrently
 from rinkhouse.sources.transports import Transport
 from rinkhouse.warehouse import Warehouse
@@ -47,23 +49,34 @@ def refresh(
     spark = warehouse.spark
     before = _all_rows(warehouse, "before")
 
-    def load_games_and_plays() -> None:
-        logger.info("Merging games")
-        merge_games(warehouse, latest_staged_pages(warehouse, GAMES), strict=strict)
-        Backfill(warehouse, transport, url_template).run()
-        logger.info("Shredding plays and rosters")
-        as_of = utc_now()
-        jobs = (update_plays, update_roster) if incremental else (rebuild_plays, rebuild_roster)
-        concurrently(spark, *(partial(job, warehouse, as_of, strict) for job in jobs))
-
-    logger.info("Staging the feeds")
-    stage_new_retrievals(warehouse, feeds or warehouse)
-    concurrently(
-        spark,
-        load_games_and_plays,
-        lambda: reload_teams(warehouse, latest_staged_pages(warehouse, TEAMS), strict),
-        lambda: merge_seasons(warehouse, latest_staged_pages(warehouse, SEASONS), strict=strict),
-    )
+    def load_feeds() -> None:
+        logger.info("Staging the feeds")
+        stage_new_retrievals(warehouse, feeds or warehouse)
+        logger.info("Loading games, teams and seasons")
+        latest = partial(latest_staged_pages, warehouse)
+        concurrently(
+            spark,
+            lambda: merge_games(warehouse, latest(GAMES), strict=strict),
+            lambda: reload_teams(warehouse, latest(TEAMS), strict),
+            lambda: merge_seasons(warehouse, latest(SEASONS), strict=strict),
+        )
+
+    backfill = Backfill(warehouse, transport, url_template)
+    if incremental:
+        load_feeds()
+        backfill.run()
+        jobs = [update_plays, update_roster]
+    else:
+        # The backlog, the plays and the rosters share one parse of the staged documents.
+        parse_staging = partial(store_parsed, warehouse.read("staged_documents"), DOCUMENT_TEXT)
+        _, staging = concurrently(spark, load_feeds, parse_staging)
+        backfill.run(staging)
+        staging = staging.union(store_parsed(_staged_since(warehouse, staging), DOCUMENT_TEXT))
+        jobs = [partial(job, staging=staging) for job in (rebuild_plays, rebuild_roster)]
+    logger.info("Shredding plays and rosters")
+    as_of = utc_now()
+    concurrently(spark, *(partial(job, warehouse, as_of, strict) for job in jobs))
+
     names = one_row_each(spark, "table_name", LOADED_TABLES)
     return (
         union_all([names, before, _all_rows(warehouse, "after")])
@@ -72,6 +85,12 @@ def refresh(
     )
 
 
+def _staged_since(warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
+    """The documents appended after ``earlier`` was read, which all have higher ids."""
+    last_id = earlier.agg(F.max("document_id")).first()[0] or 0
+    return warehouse.read("staged_documents").where(F.col("document_id") > last_id)
+
+
 def _all_rows(warehouse: Warehouse, mark: str) -> DataFrame:
     """One row per row that the loaded tables hold now. Later writes do not change it."""
     tables = {name: warehouse.table(name).create_if_absent().read() for name in LOADED_TABLES}

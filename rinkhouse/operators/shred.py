@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.binding import let
-from rinkhouse.functions.json import TIME_TYPES, WHOLE_NUMBER, Json
+from rinkhouse.functions.json import TIME_TYPES, WHOLE_NUMBER, Json, long_exponent
 from rinkhouse.operators.rows import computed_once, select_once
+from rinkhouse.sources.folders import materialize
 
 _END_OF_TEXT = "end of text 5f0c2a71"
 
@@ -45,9 +46,11 @@ def parse(rows: DataFrame, text_column: str) -> tuple[DataFrame, Json]:
     """Parse a text column once; return the rows and a handle on each row's value.
 
     Text that is null, cut off, repeats a key or goes on after its value is *unreadable*: every
-    place inside it reads as null.
+    place inside it reads as null. Rows from `store_parsed` are not parsed again.
     """
-    name = f"_parsed_{text_column}"
+    name, exponent = f"_parsed_{text_column}", f"_exponent_{text_column}"
+    if exponent in rows.columns:
+        return rows, Json(name, source=exponent)[0]
     # Spark stops reading after the first value. Only if nothing else follows that value does the
     # marker come out as the second element.
     wrapped = F.concat(F.lit("["), text_column, F.lit(f',"{_END_OF_TEXT}"]'))
@@ -56,6 +59,13 @@ def parse(rows: DataFrame, text_column: str) -> tuple[DataFrame, Json]:
     return parsed.withColumn(name, F.when(is_whole, F.col(name))), Json(name, source=text_column)[0]
 
 
+def store_parsed(rows: DataFrame, text_column: str) -> DataFrame:
+    """The rows with their text replaced by its value, for several jobs that each `parse` it."""
+    parsed, _ = parse(rows, text_column)
+    parsed = parsed.withColumn(f"_exponent_{text_column}", long_exponent(text_column))
+    return materialize(parsed.drop(text_column), "parsed")
+
+
 def flatten(
     rows: DataFrame, array: Json, keep: Sequence[Column | str] = ()
 ) -> tuple[DataFrame, Json]:

@@ -4,6 +4,7 @@ import json
 from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -18,6 +19,7 @@ from rinkhouse.quality.documents import validate_staging
 from rinkhouse.schemas import DOCUMENT_TEXT
 from rinkhouse.sources.fetch import fetch_with_retries
 from rinkhouse.sources.folders import materialize
+from rinkhouse.sources.tables import Table
 from rinkhouse.sources.transports import HttpTransport, RecordedTransport
 from tests.fake_service import HOST, FakeService
 from tests.support import (
@@ -26,6 +28,7 @@ from tests.support import (
     duck,
     final,
     frame,
+    response,
     row_groups,
     rows_of,
     staged,
@@ -291,6 +294,27 @@ def test_a_stopped_refresh_restarts_to_the_same_tables(spark, league, warehouse)
         assert rows_of(actual) == rows_of(expected), name
 
 
+def test_a_refresh_rebuilds_plays_and_rosters_without_parsing_again(spark, warehouse):
+    games = [{"id": n, "gameType": 2, "gameStateId": 7} for n in (1, 2)]
+    for feed in ("game_feed", "team_feed", "season_feed"):
+        store(warehouse, feed, [response(1, day(1), *games)])
+    # The vanishing exponent and the cut-off text are made up for the test.
+    old = {"id": 1, "plays": [{"eventId": "1e-999999999"}], "rosterSpots": [{"playerId": 5}]}
+    store(warehouse, "staged_documents", [staged(-2, old), staged(-1, "{")])
+    transport = service(spark, [reply(1), reply(2)])
+    with patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replace:
+        refresh(warehouse, transport)
+
+    assert transport.asked == [[2]]
+    assert set(rows_of(warehouse.read("play_by_play"), "game_id", "play_event_id")) == {
+        (1, 0),
+        (2, None),
+    }
+    assert rows_of(warehouse.read("game_roster"), "game_id", "player_id") == [(1, 5)]
+    sources = [path for call in replace.call_args_list for path in call.args[1].inputFiles()]
+    assert not any("/staged_documents/" in path for path in sources)
+
+
 def auto_tables(warehouse):
     return {layout.name: auto_table(warehouse, layout).read() for layout in auto_shred(warehouse)}
 
